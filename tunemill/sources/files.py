@@ -1,0 +1,67 @@
+"""Small files and folder listings on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute URI of `path`, so that two spellings of one place compare equal."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is absent."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that appears whole or not at all. False if `path` is already taken."""
+    file_system, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    # HDFS refuses to rename onto an existing file; other file systems rely on the check.
+    if not file_system.exists(location) and file_system.rename(draft, location):
+        return True
+    file_system.delete(draft, False)
+    if not file_system.exists(location):
+        raise OSError(f"cannot create {path}")
+    return False
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name under `parent`; it is removed when the application exits."""
+    folder = f"{parent.rstrip('/')}/tunemill-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder

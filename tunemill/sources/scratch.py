@@ -1,0 +1,47 @@
+"""Working tables in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tunemill.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return tempfile.gettempdir()
+
+
+@cache
+def _working_folder(spark: SparkSession, parent: str) -> str:
+    return files.make_temporary_folder(spark, parent)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder; what is written there lasts as long as the application."""
+    return f"{_working_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new Parquet folder and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage.
+
+    A written table, unlike a checkpoint, has a true size for later joins to be planned by, and
+    lets each reader skip the columns that it does not need.
+    """
+    return write_table(rows, scratch_path(rows.sparkSession, "rows"))

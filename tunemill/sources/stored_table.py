@@ -1,0 +1,244 @@
+"""Parquet tables that take upserts, on a cluster without a transactional table format.
+
+Every write goes to a new folder and becomes visible only when a small, numbered JSON file names
+that folder. So a failed write leaves the table as it was, and nothing is ever overwritten. An
+upsert writes just its own rows: readers keep the latest row per key in the partitions that have
+been written more than once, until `compact` has rewritten those.
+"""
+
+import json
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunemill.operators.ranking import keep_latest
+from tunemill.schemas import ddl
+from tunemill.sources import files
+
+PARTITION = "part"
+WRITE_NUMBER = "_write"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What a table holds and how its rows are arranged.
+
+    Of the rows with one `key`, that with the greatest `precedence` columns counts, and of equals
+    the one written later; without a key all rows count. `partition` is a SQL expression that gives
+    a plain folder name, the same for all rows of a key. Files are sorted by `order`, which runs
+    backwards for the `descending` columns.
+    """
+
+    columns: Mapping[str, str]
+    key: Sequence[str] = ()
+    precedence: Sequence[str] = ()
+    partition: str = "'all'"
+    order: Sequence[str] = ()
+    descending: Sequence[str] = ()
+
+
+class Batch(NamedTuple):
+    """One micro-batch of one stream. A table takes each of them at most once."""
+
+    stream: str
+    number: int
+
+
+@dataclass
+class Snapshot:
+    """A table's state after a write: each partition's folders, and where keys may repeat."""
+
+    layout: dict
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    unmerged: list[str] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether the micro-batch has been written already."""
+        return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
+
+    def select(self, partitions: Collection[str] | None) -> dict[str, list[str]]:
+        """The folders of the given partitions, or of all."""
+        return {p: f for p, f in self.folders.items() if partitions is None or p in partitions}
+
+
+class StoredTable:
+    """An existing table at `path`; see `create`."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.layout = Layout(**self.snapshot().layout)
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, layout: Layout) -> "StoredTable":
+        """Create the table unless it exists; an existing one must have the same columns and key."""
+        if not _snapshot_names(spark, path):
+            _publish(spark, path, Snapshot(asdict(layout)))
+        table = cls(spark, path)
+        found = table.layout
+        if ddl(found.columns) != ddl(layout.columns) or list(found.key) != list(layout.key):
+            raise ValueError(f"{path} holds a different table: {ddl(found.columns)}")
+        return table
+
+    def snapshot(self) -> Snapshot:
+        """The current state."""
+        names = _snapshot_names(self.spark, self.path)
+        if not names:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return Snapshot(**json.loads(files.read_text(self.spark, f"{self.path}/log/{names[-1]}")))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows that count, in the given partitions or all. Later writes do not affect them."""
+        return self._merged(self.snapshot(), partitions).drop(WRITE_NUMBER)
+
+    def read_unmerged(self) -> DataFrame:
+        """Every stored row, including those that a later one of the same key overrides."""
+        return self._scan(self.snapshot().folders).drop(WRITE_NUMBER)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows belong in."""
+        return [name for (name,) in self._partitioned(rows).select(PARTITION).distinct().collect()]
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add the rows as they come, leaving repeated keys for readers to settle."""
+        self._write(self.snapshot(), rows, batch, merged=not self.layout.key)
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, unique: bool = False) -> None:
+        """Add the latest of the rows per key. `unique` promises one row per key: a shuffle less."""
+        if not unique:
+            rows = keep_latest(rows, self.layout.key, self.layout.precedence or self.layout.key)
+        self._write(self.snapshot(), rows, batch)
+
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None
+    ) -> None:
+        """Put the rows, one per key, in place of the given partitions or the whole table."""
+        snapshot = self.snapshot()
+        self._write(snapshot, rows, batch, replaced=snapshot.select(partitions))
+
+    def compact(self, most_folders: int = 1) -> list[str]:
+        """Rewrite the partitions with more folders than that, or with repeated keys in a single
+        folder, and return them. What readers see does not change, and writers may carry on."""
+        snapshot = self.snapshot()
+        due = [
+            partition
+            for partition, folders in snapshot.folders.items()
+            if len(folders) > most_folders or (most_folders == 1 and partition in snapshot.unmerged)
+        ]
+        if due:
+            rows = self._merged(snapshot, due)
+            if not self.layout.order:
+                rows = self._partitioned(rows).hint("rebalance", PARTITION)
+            self._write(snapshot, rows, None, replaced=snapshot.select(due))
+        return sorted(due)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced, failed or still running writes, for a retention policy to judge."""
+        folders = self.snapshot().folders
+        return [
+            self._folder_path(folder, partition)
+            for folder in files.list_names(self.spark, f"{self.path}/data")
+            for partition in self._partitions_in(folder)
+            if folder not in folders.get(partition, ())
+        ]
+
+    def _folder_path(self, folder: str, partition: str) -> str:
+        return f"{self.path}/data/{folder}/{PARTITION}={partition}"
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/data/{folder}")
+        return [name.partition("=")[2] for name in names if name.startswith(f"{PARTITION}=")]
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION, F.expr(self.layout.partition).cast("string"))
+
+    def _scan(self, folders: Mapping[str, list[str]]) -> DataFrame:
+        paths = [self._folder_path(f, partition) for partition in folders for f in folders[partition]]
+        schema = ddl({**self.layout.columns, WRITE_NUMBER: "bigint"})
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _merged(self, snapshot: Snapshot, partitions: Collection[str] | None) -> DataFrame:
+        settled = snapshot.select(partitions)
+        unmerged = {p: settled.pop(p) for p in snapshot.unmerged if p in settled}
+        parts = [self._scan(settled)] if settled or not unmerged else []
+        if unmerged:
+            precedence = [*self.layout.precedence, WRITE_NUMBER]
+            parts.append(keep_latest(self._scan(unmerged), self.layout.key, precedence))
+        return reduce(DataFrame.union, parts)
+
+    def _conformed(self, rows: DataFrame, write_number: int) -> DataFrame:
+        """The declared columns in their order and types. A null in the key fails the write."""
+        columns = []
+        for name, data_type in self.layout.columns.items():
+            value = f"CAST(`{name}` AS {data_type})"
+            if name in self.layout.key:
+                value = f"coalesce({value}, raise_error('key column {name} is null'))"
+            columns.append(f"{value} AS `{name}`")
+        # Compacted rows keep their number, so that a write made meanwhile still wins over them.
+        number = WRITE_NUMBER if WRITE_NUMBER in rows.columns else f"{write_number}L"
+        return rows.selectExpr(*columns, f"{number} AS {WRITE_NUMBER}")
+
+    def _write(
+        self,
+        snapshot: Snapshot,
+        rows: DataFrame,
+        batch: Batch | None,
+        merged: bool = True,
+        replaced: Mapping[str, list[str]] | None = None,
+    ) -> None:
+        if snapshot.holds(batch):
+            return
+        rows = self._partitioned(self._conformed(rows, snapshot.number + 1))
+        if self.layout.order:
+            descending = self.layout.descending
+            order = [PARTITION, *[F.desc(c) if c in descending else c for c in self.layout.order]]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        folder = f"{snapshot.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(PARTITION).parquet(f"{self.path}/data/{folder}")
+        added = {partition: folder for partition in self._partitions_in(folder)}
+        while not snapshot.holds(batch):
+            following = self._following(snapshot, added, merged, replaced or {}, batch)
+            if _publish(self.spark, self.path, following):
+                return
+            snapshot = self.snapshot()
+
+    def _following(
+        self,
+        snapshot: Snapshot,
+        added: Mapping[str, str],
+        merged: bool,
+        replaced: Mapping[str, list[str]],
+        batch: Batch | None,
+    ) -> Snapshot:
+        folders = dict(snapshot.folders)
+        unmerged = set(snapshot.unmerged)
+        for partition, old in replaced.items():
+            current = folders.pop(partition, [])
+            if not set(old) <= set(current):
+                raise RuntimeError(f"another job has rewritten {partition} in {self.path}")
+            if added_meanwhile := [folder for folder in current if folder not in old]:
+                folders[partition] = added_meanwhile
+            else:
+                unmerged.discard(partition)
+        for partition, folder in added.items():
+            if self.layout.key and (partition in folders or not merged):
+                unmerged.add(partition)
+            folders[partition] = [*folders.get(partition, []), folder]
+        batches = snapshot.batches | dict([batch] if batch else [])
+        return Snapshot(snapshot.layout, snapshot.number + 1, folders, sorted(unmerged), batches)
+
+
+def _snapshot_names(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in files.list_names(spark, f"{path}/log") if name.endswith(".json")]
+
+
+def _publish(spark: SparkSession, path: str, snapshot: Snapshot) -> bool:
+    name = f"{path}/log/{snapshot.number:012d}.json"
+    return files.publish_text(spark, name, json.dumps(asdict(snapshot)))
