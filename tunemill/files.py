@@ -1,4 +1,7 @@
-"""Small files and folder listings on any file system that Spark can reach."""
+"""Small files and folder listings on any file system that Spark can reach.
+
+PySpark has no public API for these, so this module alone talks to Hadoop's `FileSystem`.
+"""
 
 import uuid
 
@@ -10,6 +13,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def unique_suffix() -> str:
+    """A random part for the name of a new file or folder."""
+    return uuid.uuid4().hex[:16]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
     file_system, location = _resolve(spark, path)
@@ -40,28 +48,44 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file that appears whole or not at all. False if `path` is already taken."""
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
     file_system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    _, new_location = _resolve(spark, new_path)
+    if not file_system.exists(new_location) and file_system.rename(location, new_location):
+        return
+    if file_system.exists(new_location):
+        raise FileExistsError(f"{new_path} exists")
+    raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all; `FileExistsError` if it is there."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{unique_suffix()}"
+    file_system, draft_location = _resolve(spark, draft)
+    stream = file_system.create(draft_location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    # HDFS refuses to rename onto an existing file; other file systems rely on the check.
-    if not file_system.exists(location) and file_system.rename(draft, location):
-        return True
-    file_system.delete(draft, False)
-    if not file_system.exists(location):
-        raise OSError(f"cannot create {path}")
-    return False
+    try:
+        rename(spark, draft, path)
+    except OSError:
+        file_system.delete(draft_location, False)
+        raise
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"cannot make the folder {path}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name under `parent`; it is removed when the application exits."""
-    folder = f"{parent.rstrip('/')}/tunemill-{uuid.uuid4().hex}"
+    folder = f"{parent.rstrip('/')}/tunemill-{unique_suffix()}"
+    make_folder(spark, folder)
     file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder

@@ -1,9 +1,12 @@
 """Three ways to cut a CSV line into fields, from forgiving to strict.
 
 Spark's CSV reader repairs broken quoting silently, so it cannot tell good lines from bad ones.
-All patterns here are possessive: they take linear time and no stack, however long a line is.
+Each function here returns an array of fields, which is empty if the line has another shape. All
+patterns are possessive: they take linear time and no stack, however long a line is.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,38 +16,42 @@ QUOTED_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
 QUOTED_FIELD = rf'"{QUOTED_CONTENT}"'
 WELL_FORMED_FIELD = rf'(?:{QUOTED_FIELD}|[^",]*+)'
 RAW_FIELD = r'[^",]*+(?:"[^"]*+"[^",]*+)*+'
+UP_TO_UNPAIRED_QUOTE = r'(?:[^"]*+")??'
 
 
-def _captures(line: Column, field: str) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G{field},"), 1)
+def _series(field: str, count: int, positions: Collection[int]) -> str:
+    """A pattern for `count` fields, each with a comma, that captures those at `positions`."""
+    return "".join(f"({field},)" if index in positions else f"{field}," for index in range(count))
 
 
-def _consists_of(line: Column, field: str, count: int) -> Column:
-    return line.rlike(rf"\A{field}(?:,{field}){{{count - 1}}}+\z")
+def _cut(line: Column, shape: str, captures: int, value: str) -> Column:
+    """Check the line's shape and narrow it to the captured fields in one scan, then split those."""
+    captured = "".join(f"${group + 1}" for group in range(captures))
+    narrowed = F.regexp_replace(F.concat(line, F.lit(",")), rf"(?s)\A(?:{shape}\z|.+)", captured)
+    return F.regexp_extract_all(narrowed, F.lit(rf"\G{value},"), 1)
 
 
-def raw_fields(line: Column) -> Column:
-    """Split at each comma that an even number of double quotes follows; quotes stay in place.
+def raw_fields(line: Column, positions: Collection[int]) -> Column:
+    """The fields at `positions` above 0, in line order and with their quotes in place.
 
-    Quotes pair up from the end of the line, so an odd one out is the first, and the first field
-    reaches past it. Knowing that saves looking ahead to the line's end from every comma.
+    The line splits at each comma that an even number of double quotes follows. Quotes so pair up
+    from the end, and an odd one out is the first; knowing that saves a look-ahead from every comma.
     """
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    balanced = _captures(line, f"({RAW_FIELD})")
-    unbalanced = _captures(line, rf'((?:\A[^"]*+")?+{RAW_FIELD})')
-    return F.when(quotes % 2 == 0, balanced).otherwise(unbalanced)
+    leading = _series(RAW_FIELD, max(positions) + 1, positions)
+    shape = f"{UP_TO_UNPAIRED_QUOTE}{leading}(?:{RAW_FIELD},)*+"
+    return _cut(line, shape, len(positions), f"({RAW_FIELD})")
 
 
-def quoted_fields(line: Column, count: int) -> Column:
-    """The contents of exactly `count` quoted fields, still to be `unescape`d; else null."""
-    contents = _captures(line, f'"({QUOTED_CONTENT})"')
-    return F.when(_consists_of(line, QUOTED_FIELD, count), contents)
+def quoted_fields(line: Column, positions: Collection[int], count: int) -> Column:
+    """The contents at `positions` of exactly `count` quoted fields, still to be `unescape`d."""
+    shape = _series(QUOTED_FIELD, count, positions)
+    return _cut(line, shape, len(positions), f'"({QUOTED_CONTENT})"')
 
 
 def well_formed_fields(line: Column, count: int) -> Column:
-    """Exactly `count` fields, each plain or quoted and still to be `unquote`d; else null."""
-    fields = _captures(line, f"({WELL_FORMED_FIELD})")
-    return F.when(_consists_of(line, WELL_FORMED_FIELD, count), fields)
+    """Exactly `count` fields, each plain or quoted and still to be `unquote`d."""
+    shape = _series(WELL_FORMED_FIELD, count, positions=())
+    return _cut(line, f"({shape})", 1, f"({WELL_FORMED_FIELD})")
 
 
 def unescape(content: Column) -> Column:

@@ -8,6 +8,6 @@ LOG_REGISTERS = 14
 
 
 def distinct_sketch(column: str) -> Column:
-    """A HyperLogLog aggregate of a non-null column, for `hll_union_agg` and `hll_sketch_estimate`."""
+    """A HyperLogLog aggregate of a non-null column, to be merged with `hll_union_agg`."""
     # The sketch would pass over an empty text, but not over its hash.
     return F.hll_sketch_agg(F.xxhash64(column), LOG_REGISTERS)

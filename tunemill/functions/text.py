@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 CONTROLS_AND_SPACE = "".join(map(chr, range(0x21)))
 WORD_GAP = r"[\t-\r ]+"
 LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
-TERM_EDGE = r"[^\x00-\x20\p{Punct}]"
-TERM = rf"{TERM_EDGE}(?:[^\x00-\x20]*{TERM_EDGE})?"
+UNPUNCTUATED = r"[^\x00-\x20\p{Punct}]++"
+TERM = rf"{UNPUNCTUATED}(?:\p{{Punct}}++{UNPUNCTUATED})*+"
 
 
 def trim_controls(text: Column) -> Column:

@@ -13,11 +13,12 @@ from tunemill.plans.chart_stats import (
     statistics,
 )
 from tunemill.schemas import LINE_ADDRESS
+from tunemill.scratch import materialize, scratch_path
+from tunemill.sources.batch_table import Batch
 from tunemill.sources.chart_lines import REPORT_COLUMNS, check_report_lines
 from tunemill.sources.feed import stream_text_files
+from tunemill.sources.keyed_table import KeyedTable, Layout
 from tunemill.sources.quarantine import Checked, write_checked
-from tunemill.sources.scratch import materialize, scratch_path
-from tunemill.sources.stored_table import Batch, Layout, StoredTable
 from tunemill.sources.tables import read_for_parsing
 from tunemill.sources.text_files import check_output, read_key_values, read_lines, write_key_values
 from tunemill.streaming.runner import DRAIN, run_stream
@@ -47,7 +48,7 @@ def update_chart_stats(
     `added_lines` are the lines that came with the latest new files. A run that finds none changes
     nothing.
     """
-    table = StoredTable.create(spark, table_path, STATS_LAYOUT)
+    table = KeyedTable.create(spark, table_path, STATS_LAYOUT)
 
     def add(lines: DataFrame, batch: Batch) -> None:
         new = month_summaries(lines).withColumn("added_lines", F.col("line_count"))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.schemas import DELIVERED_LINE, DELIVERY_ORDER
+from tunemill.scratch import scratch_path
 from tunemill.sources.chart_lines import ENTRY_KEY, check_entries
+from tunemill.sources.keyed_table import KeyedTable, Layout
 from tunemill.sources.quarantine import write_checked
-from tunemill.sources.scratch import scratch_path
-from tunemill.sources.stored_table import Layout, StoredTable
 from tunemill.sources.tables import read_for_parsing
 
 ENTRY = {
@@ -24,7 +24,6 @@ ENTRIES_LAYOUT = Layout(
     key=ENTRY_KEY,
     precedence=DELIVERY_ORDER,
     partition="trunc(snapshot_date, 'week')",
-    order=["snapshot_date", "country", "daily_rank", "track_id"],
 )
 QUARANTINE_LAYOUT = Layout({**DELIVERED_LINE, "verdict": "string"}, key=DELIVERY_ORDER)
 
@@ -32,11 +31,11 @@ QUARANTINE_LAYOUT = Layout({**DELIVERED_LINE, "verdict": "string"}, key=DELIVERY
 def load_chart_entries(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Merge delivered lines into the chart table, quarantine the rest, and return the table.
 
-    The delivery decides which entry stands, not the order of loads, so any file may be loaded again.
+    The delivery decides which entry stands, not the order of loads, so a file can be loaded again.
     """
     spark = lines.sparkSession
-    table = StoredTable.create(spark, table_path, ENTRIES_LAYOUT)
-    quarantine = StoredTable.create(spark, quarantine_path, QUARANTINE_LAYOUT)
+    table = KeyedTable.create(spark, table_path, ENTRIES_LAYOUT)
+    quarantine = KeyedTable.create(spark, quarantine_path, QUARANTINE_LAYOUT)
     staging = scratch_path(spark, "chart-delivery")
     checked = write_checked(check_entries(lines), DELIVERY_ORDER, list(ENTRY), "line_text", staging)
     quarantine.append(checked.quarantined)
@@ -44,8 +43,10 @@ def load_chart_entries(lines: DataFrame, table_path: str, quarantine_path: str)
     return table.read().select(*ENTRY, "delivered_at")
 
 
-def chart_entries_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2024-02-01") -> DataFrame:
-    """The chart table after loading the deliveries before `cutoff` and merging in the later ones."""
+def chart_entries_upsert(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-02-01"
+) -> DataFrame:
+    """The chart table after loading the earlier deliveries and merging in the later ones."""
     lines = read_for_parsing(spark, data_dir, "chart_lines")
     is_early = F.col("delivered_at") < F.lit(cutoff).cast("timestamp_ntz")
     paths = scratch_path(spark, "chart-entries"), scratch_path(spark, "chart-quarantine")

@@ -2,36 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemill.plans.history import first_rows, means_at_hour, songs_at_hour
-from tunemill.sources.scratch import materialize, scratch_path
+from tunemill.plans.history import SAMPLE_ROWS, first_rows, means_at_hour, songs_at_hour
+from tunemill.scratch import materialize, scratch_path
 from tunemill.sources.tables import read_table
 from tunemill.sources.text_files import export_text
 
-# The listener, date and hour that the ready-made lookups ask about unless told otherwise.
+# The listener, date and hour that the ready-made lookups ask about.
 EXAMPLE_HOUR = ("Orvaneth Quilbrask", "2024-03-03", 10)
 
 
-def exported(answer: DataFrame, path: str | None = None) -> DataFrame:
-    """Export the answer to `path`, or to the application's working folder, and return it."""
-    export_text(answer, path or scratch_path(answer.sparkSession, "export"))
+def _exported(answer: DataFrame, path: str | None) -> DataFrame:
+    if path is not None:
+        export_text(answer, path)
     return answer
 
 
-def history_songs_at_hour(
-    spark: SparkSession, data_dir: str, hour: tuple[str, str, int] = EXAMPLE_HOUR
+def export_songs(
+    history: DataFrame, listener: str, date: str, hour: int, path: str | None
 ) -> DataFrame:
-    """The songs that one listener played in one hour of one day, latest first."""
-    return exported(songs_at_hour(read_table(spark, data_dir, "listening_history"), *hour))
+    """Look up one listener's songs of one hour, and save them at `path` if there is one."""
+    songs = materialize(songs_at_hour(history, listener, date, hour))
+    return _exported(songs.orderBy("place"), path)
 
 
-def history_means_at_hour(
-    spark: SparkSession, data_dir: str, hour: tuple[str, str, int] = EXAMPLE_HOUR
+def export_means(
+    history: DataFrame, listener: str, date: str, hour: int, path: str | None
 ) -> DataFrame:
+    """Look up the means of one listener's hour, and save them at `path` if there is one."""
+    return _exported(materialize(means_at_hour(history, listener, date, hour)), path)
+
+
+def export_sample(history: DataFrame, path: str | None, count: int = SAMPLE_ROWS) -> DataFrame:
+    """Take the first rows in key order, and save them at `path` if there is one."""
+    sample = materialize(first_rows(history, count))
+    return _exported(first_rows(sample, count), path)
+
+
+def history_songs_at_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs that one listener played in one hour of one day, latest first."""
+    history = read_table(spark, data_dir, "listening_history")
+    return export_songs(history, *EXAMPLE_HOUR, scratch_path(spark, "songs"))
+
+
+def history_means_at_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean danceability, tempo and acousticness of one listener's hour."""
-    return exported(means_at_hour(read_table(spark, data_dir, "listening_history"), *hour))
+    history = read_table(spark, data_dir, "listening_history")
+    return export_means(history, *EXAMPLE_HOUR, scratch_path(spark, "means"))
 
 
 def history_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's first 50 rows in key order, with all columns."""
-    sample = materialize(first_rows(read_table(spark, data_dir, "listening_history")))
-    return exported(first_rows(sample))
+    history = read_table(spark, data_dir, "listening_history")
+    return export_sample(history, scratch_path(spark, "sample"))

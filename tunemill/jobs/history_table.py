@@ -1,64 +1,32 @@
-"""The keyed listening history: creating, loading, backfilling, compacting and refreshing it."""
+"""Upkeep of the listening history: backfilling, compacting and refreshing it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.functions.times import ISO_DATE
 from tunemill.operators.joins import lookup, measured
 from tunemill.operators.ranking import keep_latest
 from tunemill.plans.catalog import current_songs, history_rows, named_songs
 from tunemill.schemas import AUDIO_FEATURES, HISTORY, HISTORY_KEY
+from tunemill.scratch import materialize, scratch_path
+from tunemill.sources.history import WRITE_ORDER, create_history, load_history
+from tunemill.sources.keyed_table import KeyedTable
 from tunemill.sources.messages import delivered_plays
-from tunemill.sources.scratch import materialize, scratch_path
-from tunemill.sources.stored_table import Layout, StoredTable
 from tunemill.sources.tables import read_for_parsing, read_table
 
-# Which of two writes to a key wins. Rows that came from no message have only `written_at`.
-WRITE_ORDER = {
-    "written_at": "timestamp_ntz",
-    "partition_id": "bigint",
-    "msg_offset": "bigint",
-    "song_id": "bigint",
-}
-# `play_date` is any text a sender wrote. What is no date shares one partition.
-UNDATED = "undated"
-DAY_PARTITION = (
-    f"if(play_date RLIKE r'{ISO_DATE}' AND try_cast(play_date AS date) IS NOT NULL,"
-    f" play_date, '{UNDATED}')"
-)
-HISTORY_LAYOUT = Layout(
-    HISTORY | WRITE_ORDER,
-    key=HISTORY_KEY,
-    precedence=list(WRITE_ORDER),
-    partition=DAY_PARTITION,
-    order=HISTORY_KEY,
-    descending=["play_time"],
-)
 SOURCE_KEY = ["song", "artists", "album_name"]
 
 
-def create_history(spark: SparkSession, path: str) -> StoredTable:
-    """The history table at `path`, created empty if it is absent."""
-    return StoredTable.create(spark, path, HISTORY_LAYOUT)
+def backfill(table: KeyedTable, messages: DataFrame, songs: DataFrame) -> DataFrame:
+    """Merge archived messages into the history, and return what happened to each key they touch.
 
-
-def load_history(table: StoredTable, rows: DataFrame, unique: bool = False) -> None:
-    """Upsert finished history rows. `unique` says that they come from a table with the same key."""
-    absent = {name: F.lit(None) for name in WRITE_ORDER if name not in rows.columns}
-    table.upsert(rows.withColumns(absent), unique=unique)
-
-
-def read_date(table: StoredTable, date: str) -> DataFrame:
-    """The one partition in which rows of that `play_date` can lie."""
-    return table.read([date if date in table.snapshot().folders else UNDATED])
-
-
-def backfill(table: StoredTable, messages: DataFrame, songs: DataFrame) -> DataFrame:
-    """Merge archived messages into the history, and return what happened to each key they touch."""
-    candidates = materialize(history_rows(delivered_plays(messages), measured(current_songs(songs))))
-    shown = ["song", "danceability", "written_at"]
+    A key is `inserted` if it is new, `kept` if the stored row was written later than the message
+    came, and `replaced` otherwise. Only the dates of the messages are read.
+    """
+    catalog = measured(current_songs(songs))
+    candidates = materialize(history_rows(delivered_plays(messages), catalog))
+    shown = F.struct("song", "danceability", "written_at")
     stored = table.read(table.partitions_of(candidates)).select(
-        *HISTORY_KEY, F.struct(*shown).alias("old"), F.struct(*WRITE_ORDER).alias("old_write")
+        *HISTORY_KEY, shown.alias("old"), F.struct(*WRITE_ORDER).alias("old_write")
     )
     table.upsert(candidates, unique=True)
 
@@ -66,12 +34,12 @@ def backfill(table: StoredTable, messages: DataFrame, songs: DataFrame) -> DataF
     outcome = F.when(F.col("old").isNull(), "inserted").when(is_kept, "kept").otherwise("replaced")
     return (
         candidates.join(stored, HISTORY_KEY, "left")
-        .withColumn("now", F.when(is_kept, F.col("old")).otherwise(F.struct(*shown)))
-        .select(*HISTORY_KEY, outcome.alias("outcome"), F.col("old.song").alias("old_song"), "now.*")
+        .withColumns({"outcome": outcome, "now": F.when(is_kept, F.col("old")).otherwise(shown)})
+        .select(*HISTORY_KEY, "outcome", F.col("old.song").alias("old_song"), "now.*")
     )
 
 
-def compact_history(table: StoredTable) -> DataFrame:
+def compact_history(table: KeyedTable) -> DataFrame:
     """Rewrite the dates that were appended to; return each date's size before and after."""
     before = table.read_unmerged().groupBy("play_date").agg(F.count("*").alias("rows_before"))
     table.compact()
@@ -87,7 +55,7 @@ def compact_history(table: StoredTable) -> DataFrame:
     return before.join(after, "play_date")
 
 
-def refresh_features(table: StoredTable, songs: DataFrame) -> DataFrame:
+def refresh_features(table: KeyedTable, songs: DataFrame) -> DataFrame:
     """Copy corrected audio features from the catalog into the history; return the changes.
 
     A row's source is the last catalog row with its song, artists and album. Only rows that differ
@@ -108,11 +76,11 @@ def refresh_features(table: StoredTable, songs: DataFrame) -> DataFrame:
         .drop("source_key", "source")
     )
     table.upsert(changed, unique=True)
-    new_danceability = F.col("danceability").alias("new_danceability")
-    return changed.select(*HISTORY_KEY, "song", "changed_features", "old_danceability", new_danceability)
+    shown = [*HISTORY_KEY, "song", "changed_features", "old_danceability"]
+    return changed.select(*shown, F.col("danceability").alias("new_danceability"))
 
 
-def working_history(spark: SparkSession, data_dir: str) -> StoredTable:
+def working_history(spark: SparkSession, data_dir: str) -> KeyedTable:
     """A new history table filled from `listening_history`, which itself is never changed."""
     table = create_history(spark, scratch_path(spark, "history"))
     load_history(table, read_table(spark, data_dir, "listening_history"), unique=True)
@@ -127,7 +95,8 @@ def history_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the archived feed into the history does to each key."""
     messages = read_for_parsing(spark, data_dir, "play_messages")
-    return backfill(working_history(spark, data_dir), messages, read_table(spark, data_dir, "songs"))
+    songs = read_table(spark, data_dir, "songs")
+    return backfill(working_history(spark, data_dir), messages, songs)
 
 
 def history_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

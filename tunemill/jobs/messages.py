@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.times import twelve_hour_text
 from tunemill.schemas import MESSAGE_ADDRESS, PLAY
+from tunemill.scratch import materialize, scratch_path
 from tunemill.sources.feed import publish
 from tunemill.sources.messages import (
     MESSAGE_FIELDS,
@@ -14,7 +15,6 @@ from tunemill.sources.messages import (
     has_storable_time,
 )
 from tunemill.sources.quarantine import Checked, write_checked
-from tunemill.sources.scratch import materialize, scratch_path
 from tunemill.sources.tables import read_for_parsing, read_table
 
 
@@ -30,7 +30,7 @@ def publish_plays(plays: DataFrame, destination: str) -> None:
 
 
 def republish_untimed(messages: DataFrame, destination: str) -> DataFrame:
-    """Send again, stamped with their arrival, the plays that only lack a usable time; return them."""
+    """Stamp the plays that only lack a usable time with their arrival, send and return them."""
     untimed = (
         check_messages(messages)
         .where(F.col("listener").isNotNull() & F.col("song").isNotNull() & ~has_storable_time())

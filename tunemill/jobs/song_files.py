@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.operators.ranking import keep_latest
 from tunemill.schemas import CATALOG, DELIVERY_ORDER, LINE_ADDRESS, SONG
+from tunemill.scratch import scratch_path, write_table
 from tunemill.sources.quarantine import OK, Checked, write_checked
-from tunemill.sources.scratch import scratch_path, write_table
 from tunemill.sources.song_files import check_song_lines
 from tunemill.sources.tables import read_for_parsing, read_table
 
@@ -15,40 +14,45 @@ SONG_IDENTITY = ["song_name", "artists", "album_name"]
 
 def load_song_lines(lines: DataFrame, output_path: str) -> Checked:
     """Store the good lines as a typed table with the catalog's names, and quarantine the others."""
-    return write_checked(check_song_lines(lines), LINE_ADDRESS, list(SONG), "line_text", output_path)
+    checked = check_song_lines(lines)
+    return write_checked(checked, LINE_ADDRESS, list(SONG), "line_text", output_path)
 
 
-def _latest_versions(songs: DataFrame, precedence: list[str]) -> DataFrame:
-    # Joined as one struct, the identity's null parts equal each other.
-    latest = keep_latest(songs.where(F.col("song_name").isNotNull()), SONG_IDENTITY, precedence)
-    return latest.withColumn("identity", F.struct(*SONG_IDENTITY))
+def _named_deliveries(lines: DataFrame, path: str) -> DataFrame:
+    is_nameless = (F.col("verdict") == OK) & F.col("song_name").isNull()
+    verdict = F.when(is_nameless, "no_name").otherwise(F.col("verdict"))
+    checked = check_song_lines(lines).withColumn("verdict", verdict)
+    return write_checked(checked, DELIVERY_ORDER, list(SONG), "line_text", path).accepted
 
 
 def merge_catalog(songs: DataFrame, lines: DataFrame, output_path: str) -> DataFrame:
-    """Write a new catalog, with one row per name, artists and album, to `songs.parquet` in a folder.
+    """Write a new catalog, one row per name, artists and album, to `songs.parquet` in a folder.
 
     The last delivered version of a song replaces the stored one whole and keeps its `song_id`. New
-    songs follow the stored ones in the order of delivery. `outcome` says which happened. The checked
-    lines go to `delivery` in the same folder, with bad and nameless ones in quarantine.
+    songs follow the stored ones in the order of delivery. `outcome` says which happened. The
+    checked lines go to `delivery` in the same folder, with bad and nameless ones in quarantine.
     """
-    is_nameless = (F.col("verdict") == OK) & F.col("song_name").isNull()
-    verdict = F.when(is_nameless, "no_name").otherwise(F.col("verdict"))
-    checked = check_song_lines(lines).withColumn("verdict", verdict)
-    good, _ = write_checked(checked, DELIVERY_ORDER, list(SONG), "line_text", f"{output_path}/delivery")
-    delivered = _latest_versions(good, DELIVERY_ORDER)
-    stored = _latest_versions(songs, ["song_id"])
-
-    last_id = songs.agg(F.coalesce(F.max("song_id"), F.lit(0))).scalar()
-    new = delivered.join(stored, "identity", "left_anti").orderBy(*DELIVERY_ORDER)
-    outcomes = {
-        "kept": stored.join(delivered, "identity", "left_anti"),
-        "replaced": delivered.join(stored.select("identity", "song_id"), "identity"),
-        "inserted": new.withColumn("song_id", last_id + 1 + F.monotonically_increasing_id()),
-    }
-    kept, replaced, inserted = (
-        rows.select(*CATALOG, F.lit(outcome).alias("outcome")) for outcome, rows in outcomes.items()
+    delivered = _named_deliveries(lines, f"{output_path}/delivery")
+    outcome = (
+        F.when(F.col("song_id").isNull(), "inserted")
+        .when(F.col("latest.line_no").isNull(), "kept")
+        .otherwise("replaced")
+    )
+    # Stored rows have a null delivery, which sorts before all others.
+    latest = F.max_by(F.struct(*SONG, *DELIVERY_ORDER), F.struct(*DELIVERY_ORDER, "song_id"))
+    merged = (
+        songs.where(F.col("song_name").isNotNull())
+        .unionByName(delivered, allowMissingColumns=True)
+        .groupBy(*SONG_IDENTITY)
+        .agg(latest.alias("latest"), F.max("song_id").alias("song_id"))
+        .select("song_id", "latest.*", outcome.alias("outcome"))
     )
-    return write_table(kept.union(replaced).union(inserted), f"{output_path}/songs.parquet")
+    last_id = songs.agg(F.coalesce(F.max("song_id"), F.lit(0))).scalar()
+    is_new = F.col("song_id").isNull()
+    new = merged.where(is_new).orderBy(*DELIVERY_ORDER)
+    numbered = new.withColumn("song_id", last_id + 1 + F.monotonically_increasing_id())
+    catalog = merged.where(~is_new).union(numbered).select(*CATALOG, "outcome")
+    return write_table(catalog, f"{output_path}/songs.parquet")
 
 
 def song_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +63,6 @@ def song_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with the delivered song files merged in, and what happened to each song."""
-    songs, lines = read_table(spark, data_dir, "songs"), read_for_parsing(spark, data_dir, "song_lines")
+    songs = read_table(spark, data_dir, "songs")
+    lines = read_for_parsing(spark, data_dir, "song_lines")
     return merge_catalog(songs, lines, scratch_path(spark, "catalog")).drop("song_id")

@@ -12,12 +12,12 @@ def _typed(field: str, data_type: str) -> str:
 
 SONG_COLUMNS = ", ".join(SONG)
 FIELDS = {name: f"f[{position}]" for position, name in enumerate(SONG, start=1)}
+TYPED = [f"{_typed(field, SONG[name])} AS {name}" for name, field in FIELDS.items()]
+READABLE = [f"({name} IS NOT NULL OR {field} = '')" for name, field in FIELDS.items()]
 GOOD_LINES = f"""{SONG_FIELDS},
 good_lines AS (
-    SELECT file_id, line_no, delivered_at,
-        {", ".join(f"{_typed(field, SONG[name])} AS {name}" for name, field in FIELDS.items())}
-    FROM song_fields WHERE line_no <> 1 AND
-        {" AND ".join(f"({name} IS NOT NULL OR {field} = '')" for name, field in FIELDS.items())})"""
+    SELECT file_id, line_no, delivered_at, {", ".join(TYPED)}
+    FROM song_fields WHERE line_no <> 1 AND {" AND ".join(READABLE)})"""
 
 SONG_FILE_LOAD = f"WITH {GOOD_LINES} SELECT file_id, line_no, {SONG_COLUMNS} FROM good_lines"
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.sketches import distinct_sketch
 from tunemill.plans.history import dated_song_plays
-from tunemill.sources.scratch import scratch_path, write_table
+from tunemill.scratch import scratch_path, write_table
 from tunemill.sources.tables import read_table
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.plans.words import count_words
+from tunemill.sources.batch_table import Batch
 from tunemill.sources.feed import stream_text_files
-from tunemill.sources.stored_table import Batch, Layout, StoredTable
+from tunemill.sources.keyed_table import KeyedTable, Layout
 from tunemill.sources.text_files import check_output, read_key_values, read_lines, write_key_values
 from tunemill.streaming.runner import DRAIN, run_stream
 
@@ -31,7 +32,7 @@ def update_word_counts(
     `added` is the part of a count that came with the latest new files. A run that finds none
     changes nothing.
     """
-    table = StoredTable.create(spark, table_path, COUNTS_LAYOUT)
+    table = KeyedTable.create(spark, table_path, COUNTS_LAYOUT)
 
     def add(lines: DataFrame, batch: Batch) -> None:
         new = count_words(lines).withColumn("added", F.col("occurrences"))

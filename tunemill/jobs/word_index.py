@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.text import terms_of
 from tunemill.plans.terms import SECTION_BITS
-from tunemill.sources.scratch import scratch_path
+from tunemill.scratch import scratch_path
 from tunemill.sources.tables import read_for_parsing
 
 SHELVES = 16

@@ -1,6 +1,6 @@
 """The topics of a collection of books, by online latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunemill.plans.terms import count_terms
+from tunemill.scratch import materialize, scratch_path
 from tunemill.session import shuffle_partitions
-from tunemill.sources.scratch import materialize, scratch_path
 from tunemill.sources.tables import read_for_parsing
 
 TOPICS = 12
@@ -17,76 +17,79 @@ TOPICS = 12
 MODEL_TERMS = 10_000
 TERMS_SHOWN = 8
 ITERATIONS = 15
-BOOKS_PER_ITERATION = 2000
+BOOKS_PER_ITERATION = 1000
+MIX_SCHEMA = "book_id bigint, topic_mix array<double>, main_topic int, topic_terms array<string>"
 
 
 def _model_terms(counts: DataFrame, books: int) -> DataFrame:
     """Number the terms that tell books apart best: held by several of them, but not by most."""
-    spread = counts.groupBy("term").agg(F.count("*").alias("books"))
-    telling = spread.where(F.col("books").between(min(2, books), max(2, books // 2)))
     order = [F.desc("books"), "term"]
-    index = F.row_number().over(Window.orderBy(*order)) - 1
-    return materialize(telling.orderBy(*order).limit(MODEL_TERMS).select("term", index.alias("index")))
+    return materialize(
+        counts.groupBy("term")
+        .agg(F.count("*").alias("books"))
+        .where(F.col("books").between(min(2, books), max(2, books // 2)))
+        .orderBy(*order)
+        .limit(MODEL_TERMS)
+        .select("term", (F.row_number().over(Window.orderBy(*order)) - 1).alias("index"))
+    )
 
 
 def _count_vectors(counts: DataFrame, terms: DataFrame, width: int) -> DataFrame:
-    """Each book's counts of the model's terms as a sparse vector of at most `MODEL_TERMS` entries."""
+    """Each book's counts of the model's terms as a sparse vector, at most `MODEL_TERMS` long."""
     spark = counts.sparkSession
     entries = F.sort_array(F.collect_list(F.struct("index", "occurrences")))
     # Written in the form in which Parquet stores a vector, they read back as one without a UDF.
     stored = F.struct(F.lit(0), F.lit(width), entries["index"], entries["occurrences"])
     form = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
     path = scratch_path(spark, "book-vectors")
-    indexed = counts.join(F.broadcast(terms), "term").repartition(shuffle_partitions(spark), "book_id")
-    indexed.groupBy("book_id").agg(stored.cast(form).alias("features")).write.parquet(path)
+    indexed = counts.join(F.broadcast(terms), "term")
+    books = indexed.repartition(shuffle_partitions(spark), "book_id").groupBy("book_id")
+    books.agg(stored.cast(form).alias("features")).write.parquet(path)
     schema = StructType([counts.schema["book_id"]]).add("features", VectorUDT())
     return spark.read.schema(schema).parquet(path)
 
 
-def learn_topics(lines: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Every book's `topic_mix`, which adds up to 1, its `main_topic` and that topic's leading terms.
+def _leading_terms(model: LDAModel, terms: DataFrame) -> DataFrame:
+    """One row per topic: its number as `main_topic`, and its weightiest `topic_terms`."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return (
+        model.describeTopics(TERMS_SHOWN)
+        .select("topic", F.posexplode("termIndices").alias("place", "index"))
+        .join(terms, "index")
+        .groupBy(F.col("topic").alias("main_topic"))
+        .agg(in_order.alias("topic_terms"))
+    )
 
-    A book without any of the model's terms gets an even mix and no main topic.
-    """
-    counts = materialize(count_terms(lines))
-    books = lines.select("book_id").distinct()
-    book_count = books.count()
-    terms = _model_terms(counts, book_count)
+
+def _mixes(counts: DataFrame, books: int, topics: int) -> DataFrame:
+    """The `MIX_SCHEMA` of each book that holds any of the model's terms."""
+    terms = _model_terms(counts, books)
     width = terms.count()
-    even_mix = F.array_repeat(F.lit(1 / topics), topics)
     if width == 0:
-        return books.select(
-            "book_id",
-            even_mix.alias("topic_mix"),
-            F.lit(None).cast("int").alias("main_topic"),
-            F.lit(None).cast("array<string>").alias("topic_terms"),
-        )
-
+        return counts.sparkSession.createDataFrame([], MIX_SCHEMA)
     vectors = _count_vectors(counts, terms, width)
-    share_per_iteration = min(1.0, max(2 / ITERATIONS, BOOKS_PER_ITERATION / book_count))
-    model = LDA(
-        k=topics, maxIter=ITERATIONS, subsamplingRate=share_per_iteration, learningOffset=1.0, seed=1
-    ).fit(vectors)
-
-    leading_terms = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    descriptions = (
-        model.describeTopics(TERMS_SHOWN)
-        .select(F.col("topic").alias("main_topic"), F.posexplode("termIndices").alias("place", "index"))
-        .join(terms, "index")
-        .groupBy("main_topic")
-        .agg(leading_terms.alias("topic_terms"))
-    )
+    # Each iteration learns from a mini-batch; together they go through the books at least twice.
+    batch_share = min(1.0, max(2 / ITERATIONS, BOOKS_PER_ITERATION / books))
+    lda = LDA(k=topics, maxIter=ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=1)
+    model = lda.fit(vectors)
     mix = F.col("topic_mix")
-    mixes = (
+    return (
         model.transform(vectors)
         .select("book_id", vector_to_array(F.col("topicDistribution")).alias("topic_mix"))
         .withColumn("main_topic", (F.array_position(mix, F.array_max(mix)) - 1).cast("int"))
+        .join(F.broadcast(_leading_terms(model, terms)), "main_topic", "left")
     )
-    return (
-        books.join(mixes, "book_id", "left")
-        .join(F.broadcast(descriptions), "main_topic", "left")
-        .select("book_id", F.coalesce(mix, even_mix).alias("topic_mix"), "main_topic", "topic_terms")
-    )
+
+
+def learn_topics(lines: DataFrame, topics: int = TOPICS) -> DataFrame:
+    """Every book's `topic_mix`, which adds up to 1, its `main_topic` and that topic's terms.
+
+    A book without any of the model's terms gets an even mix and no main topic.
+    """
+    books = lines.select("book_id").distinct()
+    mixes = _mixes(materialize(count_terms(lines)), books.count(), topics)
+    mix = F.coalesce("topic_mix", F.array_repeat(F.lit(1 / topics), topics)).alias("topic_mix")
+    return books.join(mixes, "book_id", "left").select("book_id", mix, "main_topic", "topic_terms")
 
 
 def book_topics(spark: SparkSession, data_dir: str) -> DataFrame:

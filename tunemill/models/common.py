@@ -8,12 +8,14 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.sources import files
+from tunemill import files
 
 Ranges = Mapping[str, tuple[float, float]]
 
 
-def input_stages(training: DataFrame, ranges: Ranges, powers: Sequence[int] = (1,)) -> list[Transformer]:
+def input_stages(
+    training: DataFrame, ranges: Ranges, powers: Sequence[int] = (1,)
+) -> list[Transformer]:
     """Pipeline stages that turn the columns in `ranges` into a `features` vector without gaps.
 
     Each input is held to its plausible range, scaled by it and centred on the training rows. A
@@ -47,6 +49,5 @@ def with_prior(training: DataFrame, labels: Sequence[float]) -> DataFrame:
 def report(spark: SparkSession, output_path: str, title: str, metrics: Mapping) -> None:
     """Print a model's metrics and keep them as `metrics.json` in its output folder."""
     text = json.dumps(metrics)
-    if not files.publish_text(spark, f"{output_path}/metrics.json", text):
-        raise FileExistsError(f"{output_path} already holds a model's metrics")
+    files.create_text(spark, f"{output_path}/metrics.json", text)
     print(f"{title}: {text}")

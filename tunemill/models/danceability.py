@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.models.common import input_stages, report, with_prior
-from tunemill.sources.scratch import scratch_path, write_table
+from tunemill.scratch import scratch_path, write_table
 from tunemill.sources.tables import read_table
 
 INPUTS = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunemill.models.common import report
 from tunemill.plans.history import dated_song_plays
-from tunemill.sources.scratch import materialize, scratch_path, write_table
+from tunemill.scratch import materialize, scratch_path, write_table
 from tunemill.sources.tables import read_table
 
 WEEK = 7
@@ -27,12 +27,15 @@ def _plays_on(offset: int) -> Column:
 
 
 def forecast_plays(
-    history: DataFrame, output_path: str, first_day: str = "2024-02-26", min_plays: int = TRAINING_DAYS
+    history: DataFrame,
+    output_path: str,
+    first_day: str = "2024-02-26",
+    min_plays: int = TRAINING_DAYS,
 ) -> DataFrame:
     """Forecast the week from `first_day` for the songs with `min_plays` in the eight weeks before.
 
-    A song's level is the exponentially weighted mean of its daily plays. The table also has the true
-    plays, as far as the history knows them, and those of a week earlier as the baseline to beat.
+    A song's level is the exponentially weighted mean of its daily plays. The table also has the
+    true plays, as far as the history knows them, and those of a week earlier as a baseline.
     """
     start = date.fromisoformat(first_day)
     days = materialize(
@@ -44,7 +47,8 @@ def forecast_plays(
     )
     is_training = F.col("offset") < 0
     factors = _weekday_factors(days.where(is_training))
-    exposure = sum(2 ** (day / HALF_LIFE_DAYS) * factors[day % WEEK] for day in range(-TRAINING_DAYS, 0))
+    past = range(-TRAINING_DAYS, 0)
+    exposure = sum(2 ** (day / HALF_LIFE_DAYS) * factors[day % WEEK] for day in past)
     training_plays = F.when(is_training, F.col("plays"))
     level = F.sum(training_plays * 2 ** (F.col("offset") / HALF_LIFE_DAYS)) / exposure
     week = [
@@ -56,7 +60,9 @@ def forecast_plays(
         )
         for offset in range(WEEK)
     ]
-    songs = days.groupBy("song").agg(F.sum(training_plays).alias("plays"), F.array(*week).alias("week"))
+    songs = days.groupBy("song").agg(
+        F.sum(training_plays).alias("plays"), F.array(*week).alias("week")
+    )
     regular = songs.where(F.col("plays") >= min_plays)
     forecasts = write_table(regular.select("song", F.inline("week")), f"{output_path}/forecasts")
 

@@ -1,9 +1,10 @@
 """Recommending songs: what else is played by those who share one of a listener's favourites.
 
-The model is a table of the songs most related to each favourite. It is learned by setting every
-song that a listener played against their few favourites, so the work grows with the plays and not
-with the square of anyone's collection. Where the model has too little to say, the list is filled
-with the most popular songs that the listener has not played.
+A listener belongs to the *circle* of the fans of each of their favourite songs, and to the circle
+of everyone. The model is each circle's ranking of all songs by the share of its members who play
+them, and a song's score for a listener is its best share in any of their circles. The work grows
+with the plays, not with the square of anyone's collection, and the lists are exact for that score:
+whoever has played n songs finds their best k unplayed ones among the first n + k of a ranking.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,62 +14,70 @@ from tunemill.models.common import report
 from tunemill.operators.joins import lookup
 from tunemill.operators.ranking import running_totals, top_per_group
 from tunemill.plans.history import dated_song_plays
+from tunemill.scratch import materialize, scratch_path, write_table
 from tunemill.session import shuffle_partitions
-from tunemill.sources.scratch import materialize, scratch_path, write_table
 from tunemill.sources.tables import read_table
 
 PLACES = 10
-FAVOURITES_PER_LISTENER = 10
-RELATED_PER_FAVOURITE = 50
-# Added to a song's fans, so that what a handful of them happen to play weighs little.
-DOUBT = 5
-RANKS_PER_ROW = 1024
+FAVOURITES = 5
+EVERYONE = "everyone"
+# Added to a circle's members, so that what a handful of them happen to play weighs little.
+PRIOR_MEMBERS = 5
+# A large collection's stretch of a ranking is gone through in parts of this length.
+POSITIONS_PER_PART = 1024
 LISTENER_SONG = ["listener", "song"]
 
 
-def popular_unplayed(heard: DataFrame, places: int) -> DataFrame:
-    """Each listener's unplayed songs with the most listeners, and their popularity `rank`.
-
-    Whoever has played n songs finds them among the n + `places` most popular.
-    """
-    audiences = heard.groupBy("song").count()
-    ranks = materialize(running_totals(audiences, [F.desc("count"), "song"], {"rank": F.lit(1)}))
-    last_rank = F.least(F.col("first_rank") + RANKS_PER_ROW - 1, "depth")
-    wanted = (
-        heard.groupBy("listener")
-        .agg((F.count("*") + places).alias("depth"))
-        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_ROW))))
-        .repartition("listener", "first_rank")
-        .select("listener", F.explode(F.sequence("first_rank", last_rank)).alias("rank"))
+def _memberships(heard: DataFrame, places: int) -> DataFrame:
+    """Each `listener`'s `circle`s, and the `depth` to which their rankings have to be searched."""
+    most_played = [F.desc("plays"), F.xxhash64(*LISTENER_SONG), "song"]
+    favourites = top_per_group(heard, ["listener"], most_played, FAVOURITES)
+    fans = favourites.select("listener", F.concat(F.lit("fans of "), "song").alias("circle"))
+    depths = heard.groupBy("listener").agg((F.count("*") + places).alias("depth"))
+    return depths.join(fans, "listener").union(depths.withColumn("circle", F.lit(EVERYONE)))
+
+
+def _rankings(heard: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The `players` of each song in each circle. The rankings lie end to end, by `position`."""
+    # The join yields several times what it reads, so its input is dealt out over all tasks.
+    played = heard.select(*LISTENER_SONG)
+    played = played.repartition(shuffle_partitions(heard.sparkSession), *LISTENER_SONG)
+    counts = (
+        lookup(played, memberships.drop("depth"), ["listener"])
+        .groupBy("circle", "song")
+        .agg(F.count("*").alias("players"))
     )
-    unplayed = lookup(wanted, ranks.drop("count"), ["rank"]).join(heard, LISTENER_SONG, "left_anti")
-    return top_per_group(unplayed, ["listener"], ["rank"], places).drop("place")
+    # One fan's song scores zero in their circle, and it scores no less in that of everyone.
+    telling = counts.where((F.col("players") > 1) | (F.col("circle") == EVERYONE))
+    return running_totals(telling, ["circle", F.desc("players"), "song"], {"position": F.lit(1)})
 
 
-def related_unplayed(heard: DataFrame) -> DataFrame:
-    """Score unplayed songs by the share of each favourite's fans who play them, summed up."""
-    most_played = [F.desc("plays"), F.xxhash64(*LISTENER_SONG), "song"]
-    favourites = top_per_group(heard, ["listener"], most_played, FAVOURITES_PER_LISTENER)
-    favourites = materialize(favourites.select("listener", F.col("song").alias("favourite")))
-    fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
-
-    # Both joins yield many times what they read, so their input is dealt out over all tasks.
-    tasks = shuffle_partitions(heard.sparkSession)
-    together = (
-        lookup(heard.select(*LISTENER_SONG).repartition(tasks, *LISTENER_SONG), favourites, ["listener"])
-        .where(F.col("song") != F.col("favourite"))
-        .groupBy("favourite", "song")
-        .count()
+def unplayed_candidates(heard: DataFrame, places: int) -> DataFrame:
+    """`(listener, song, score, popularity)` rows that include every listener's best `places` songs.
+
+    That holds by `score` as well as by `popularity`, the song's listeners overall, which is null
+    for songs that only a circle of fans proposes.
+    """
+    memberships = materialize(_memberships(heard, places))
+    rankings = materialize(_rankings(heard, memberships))
+    spans = rankings.groupBy("circle").agg(
+        F.min("position").alias("first"), F.max("position").alias("last")
     )
-    related = materialize(
-        top_per_group(together, ["favourite"], [F.desc("count"), "song"], RELATED_PER_FAVOURITE)
-        .join(fans, "favourite")
-        .select("favourite", "song", (F.col("count") / (F.col("fans") + DOUBT)).alias("share"))
+    sizes = memberships.groupBy("circle").agg(F.count("*").alias("members"))
+    part_end = F.least(F.col("part") + POSITIONS_PER_PART - 1, "last")
+    searched = (
+        lookup(memberships, materialize(spans.join(sizes, "circle")), ["circle"])
+        .withColumn("last", F.least("last", F.col("first") + F.col("depth") - 1))
+        .withColumn("part", F.explode(F.sequence("first", "last", F.lit(POSITIONS_PER_PART))))
+        .repartition(shuffle_partitions(heard.sparkSession), "listener", "part")
+        .select("listener", "members", F.explode(F.sequence("part", part_end)).alias("position"))
     )
+    share = (F.col("players") - 1) / (F.col("members") + PRIOR_MEMBERS)
+    popularity = F.when(F.col("circle") == EVERYONE, F.col("players"))
     return (
-        lookup(favourites.repartition(tasks, "listener"), related, ["favourite"])
+        lookup(searched, rankings, ["position"])
         .groupBy(*LISTENER_SONG)
-        .agg(F.round(F.sum("share"), 9).alias("score"))
+        .agg(F.max(share).alias("score"), F.max(popularity).alias("popularity"))
         .join(heard, LISTENER_SONG, "left_anti")
     )
 
@@ -82,18 +91,17 @@ def recommend_songs(
     """
     plays = dated_song_plays(history)
     is_held_out = F.col("play_day") >= hold_out_from
-    heard = materialize(plays.where(~is_held_out).groupBy(*LISTENER_SONG).agg(F.count("*").alias("plays")))
-    popular = materialize(popular_unplayed(heard, places))
-    # A filler's score is below zero, and so below that of every related song.
-    candidates = related_unplayed(heard).union(popular.select(*LISTENER_SONG, -F.log1p("rank")))
-    scores = candidates.groupBy(*LISTENER_SONG).agg(F.max("score").alias("score"))
-    best = top_per_group(scores, ["listener"], [F.desc("score"), "song"], places)
-    recommended = write_table(
-        best.select("listener", "place", "song", "score"), f"{output_path}/recommendations"
-    )
+    heard = plays.where(~is_held_out).groupBy(*LISTENER_SONG).agg(F.count("*").alias("plays"))
+    candidates = materialize(unplayed_candidates(materialize(heard), places))
+
+    def best_by(measure: str) -> DataFrame:
+        return top_per_group(candidates, ["listener"], [F.desc(measure), "song"], places)
+
+    recommended = best_by("score").select("listener", "place", "song", "score")
+    recommended = write_table(recommended, f"{output_path}/recommendations")
 
     lists = recommended.select(*LISTENER_SONG, F.lit(True).alias("is_model"))
-    lists = lists.union(popular.select(*LISTENER_SONG, F.lit(False)))
+    lists = lists.union(best_by("popularity").select(*LISTENER_SONG, F.lit(False)))
     played_later = plays.where(is_held_out).select(*LISTENER_SONG).distinct()
     hits = lists.join(played_later, LISTENER_SONG, "left_semi").agg(
         F.count_if("is_model").alias("hits"), F.count_if(~F.col("is_model")).alias("baseline_hits")

@@ -13,9 +13,9 @@ from tunemill.operators.ranking import running_totals
 from tunemill.operators.sequences import with_next
 from tunemill.plans.listening import minute_received, with_following_play
 from tunemill.schemas import MESSAGE_ORDER
+from tunemill.scratch import materialize
 from tunemill.session import shuffle_partitions
 from tunemill.sources.messages import original_plays
-from tunemill.sources.scratch import materialize
 from tunemill.sources.tables import read_table
 
 DIMENSIONS = 16
@@ -38,7 +38,7 @@ def count_contexts(plays: DataFrame) -> DataFrame:
 
     pairs = [pair(song, F.lit(None))]
     for later in (second, third):
-        pairs += [F.when(song != later, pair(song, later)), F.when(song != later, pair(later, song))]
+        pairs += [F.when(song != later, pair(*ends)) for ends in ((song, later), (later, song))]
     contexts = linked.select(F.inline(F.array(*pairs))).where(song.isNotNull())
     return contexts.groupBy("song", "other_song").count()
 
@@ -68,11 +68,11 @@ def learn_song_vectors(plays: DataFrame, dimensions: int = DIMENSIONS) -> DataFr
     for name, role in (("song", "user"), ("other_song", "item")):
         ratings = lookup(ratings, songs.select("song", "id").toDF(name, role), [name])
     blocks = min(shuffle_partitions(plays.sparkSession), songs.count() // SONGS_PER_BLOCK + 1)
-    factoriser = ALS(rank=dimensions, implicitPrefs=True, alpha=20.0, regParam=1.0, maxIter=6, seed=1)
-    factors = factoriser.setNumBlocks(blocks).fit(ratings).userFactors
+    als = ALS(rank=dimensions, implicitPrefs=True, alpha=20.0, regParam=1.0, maxIter=6, seed=1)
+    factors = als.setNumBlocks(blocks).fit(ratings).userFactors
     squares = F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value)
-    vector = F.coalesce(_unit_length(F.col("features"), F.sqrt(squares)), zeros)
-    return songs.join(factors, "id", "left").select("song", "plays", "contexts", vector.alias("vector"))
+    vector = F.coalesce(_unit_length(F.col("features"), F.sqrt(squares)), zeros).alias("vector")
+    return songs.join(factors, "id", "left").select("song", "plays", "contexts", vector)
 
 
 def song_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def cluster_moods(songs: DataFrame, moods: int = MOODS) -> DataFrame:
 def similar_songs(songs: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     """For each fully measured song, `count` others that are its nearest or close to it."""
     points = _measured_songs(songs).withColumnRenamed("song_id", "id")
-    return nearest_neighbours(points, SOUND, count).toDF("song_id", "place", "other_song_id", "distance")
+    nearest = nearest_neighbours(points, SOUND, count)
+    return nearest.toDF("song_id", "place", "other_song_id", "distance")
 
 
 def song_mood_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

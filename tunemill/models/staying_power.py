@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tunemill.models.common import input_stages, report, with_prior
 from tunemill.operators.joins import lookup, measured
 from tunemill.plans.chart_days import CHART
-from tunemill.sources.chart_lines import ENTRY_KEY, ENTRY_NUMBERS, current_entries
-from tunemill.sources.scratch import materialize, scratch_path, write_table
+from tunemill.scratch import materialize, scratch_path, write_table
+from tunemill.sources.chart_lines import ENTRY_KEY, current_entries
 from tunemill.sources.tables import read_for_parsing
 
 # A track has stayed if it is on the chart on `STAY_DAYS` of its first `WATCHED_DAYS` days.
 STAY_DAYS, WATCHED_DAYS = 10, 28
+DEBUT = ["country", "track_id", "debut_date", "stayed"]
+CHART_NUMBERS = ["danceability", "energy", "valence", "popularity", "streams", "saves"]
 INPUTS = {
     "relative_rank": (0, 1),
     "danceability": (0, 1),
@@ -28,22 +30,24 @@ INPUTS = {
 }
 
 
-def find_debuts(entries: DataFrame) -> DataFrame:
+def find_debuts(lines: DataFrame) -> DataFrame:
     """Each track's first entry in a country: the `INPUTS` as of that day, and if it `stayed`."""
-    entries = materialize(entries.select(*ENTRY_KEY, "daily_rank", *ENTRY_NUMBERS))
+    entries = current_entries(lines, CHART_NUMBERS)
+    entries = materialize(entries.select(*ENTRY_KEY, "daily_rank", *CHART_NUMBERS))
     depths = entries.groupBy(*CHART).agg(F.count("*").alias("depth"))
     days = Window.partitionBy("track_id", "country").orderBy("snapshot_date")
     last_day_needed = F.lead("snapshot_date", STAY_DAYS - 1).over(days)
     stayed = (F.datediff(last_day_needed, "snapshot_date") < WATCHED_DAYS).eqNullSafe(True)
-    debuts = entries.withColumns({"stayed": stayed, "day": F.row_number().over(days)}).where("day = 1")
+    numbered = entries.withColumns({"stayed": stayed, "day": F.row_number().over(days)})
     ratios = {
         "relative_rank": F.col("daily_rank") / F.col("depth"),
         "save_rate": F.try_divide("saves", "streams"),
     }
     return (
-        lookup(debuts, measured(depths), CHART)
+        lookup(numbered.where("day = 1"), measured(depths), CHART)
         .withColumns(ratios)
-        .select("country", "track_id", F.col("snapshot_date").alias("debut_date"), "stayed", *INPUTS)
+        .withColumnRenamed("snapshot_date", "debut_date")
+        .select(*DEBUT, *INPUTS)
     )
 
 
@@ -58,7 +62,7 @@ def fit_model(debuts: DataFrame) -> PipelineModel:
 def score_debuts(model: PipelineModel, debuts: DataFrame) -> DataFrame:
     """Each debut's `probability` of staying, by a fitted or loaded model."""
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(debuts).select("country", "track_id", "debut_date", "stayed", probability)
+    return model.transform(debuts).select(*DEBUT, probability)
 
 
 def _quality(scores: DataFrame) -> dict:
@@ -70,7 +74,7 @@ def _quality(scores: DataFrame) -> dict:
 
 
 def predict_staying_power(
-    entries: DataFrame,
+    lines: DataFrame,
     output_path: str,
     train_before: str = "2023-12-15",
     score_from: str = "2024-01-12",
@@ -79,17 +83,17 @@ def predict_staying_power(
     """Learn from early debuts, save the `model`, and write and judge its `scores` of later ones."""
     if (date.fromisoformat(score_from) - date.fromisoformat(train_before)).days < WATCHED_DAYS - 1:
         raise ValueError("the training debuts must be watched to the end before scoring begins")
-    debuts = materialize(find_debuts(entries))
+    debuts = materialize(find_debuts(lines))
     fit_model(debuts.where(F.col("debut_date") < train_before)).save(f"{output_path}/model")
     # The loaded model has no training summary, which cannot always be sent to executors.
     model = PipelineModel.load(f"{output_path}/model")
-    scored = score_debuts(model, debuts.where(F.col("debut_date").between(score_from, score_through)))
-    scores = write_table(scored, f"{output_path}/scores")
-    report(entries.sparkSession, output_path, "Staying power model", _quality(scores))
+    later = debuts.where(F.col("debut_date").between(score_from, score_through))
+    scores = write_table(score_debuts(model, later), f"{output_path}/scores")
+    report(lines.sparkSession, output_path, "Staying power model", _quality(scores))
     return scores
 
 
 def chart_staying_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of each recent chart debut to stay, and whether it did."""
-    entries = current_entries(read_for_parsing(spark, data_dir, "chart_lines"))
-    return predict_staying_power(entries, scratch_path(spark, "staying-power"))
+    lines = read_for_parsing(spark, data_dir, "chart_lines")
+    return predict_staying_power(lines, scratch_path(spark, "staying-power"))

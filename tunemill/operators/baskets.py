@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tunemill.operators.joins import lookup
 from tunemill.operators.pairs import TILE_ROWS, crowded_groups, match_within
 from tunemill.operators.ranking import top_per_group
-from tunemill.sources.scratch import materialize
+from tunemill.scratch import materialize
 
 # A basket is known by a 128-bit fingerprint of its columns.
 BASKET = ["basket_high", "basket_low"]

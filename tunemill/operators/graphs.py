@@ -6,8 +6,15 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tunemill.operators.joins import SkewedRows, lookup
-from tunemill.sources.scratch import materialize
+from tunemill.operators.joins import joined_repeatedly, lookup
+from tunemill.scratch import materialize
+
+
+def _stored_with_total(rows: DataFrame, value: str) -> tuple[DataFrame, float]:
+    """Store the rows, and sum up a SQL expression over them in the same pass."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.expr(f"coalesce(sum({value}), 0) AS total")))
+    return stored, seen.get["total"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,26 +30,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     members = both_ways.select("source", "source", F.lit(False))
     graph = materialize(links.union(members).distinct())
     for step in count():
-        if graph.where("is_link").isEmpty():
+        graph, links_left = _stored_with_total(_contract(graph, step), "int(is_link)")
+        if links_left == 0:
             break
-        graph = materialize(_contract(graph, seed=step))
     return graph.select(F.col("source").alias("node"), F.col("target").alias("component"))
 
 
-def _contract(graph: DataFrame, seed: int) -> DataFrame:
+def _contract(graph: DataFrame, step: int) -> DataFrame:
     ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        F.struct(F.xxhash64(F.lit(f"step {step}"), end).alias("hash"), F.col(end).alias("node"))
         for end in ("source", "target")
     ]
     merges = graph.where("is_link").groupBy("source").agg(F.min(F.least(*ends))["node"])
+    merges = materialize(merges.toDF("node", "merged"))
 
     def relabel(rows: DataFrame, end: str) -> DataFrame:
-        merged = lookup(rows, merges.toDF(end, "merged"), [end], "left")
+        merged = lookup(rows, merges.withColumnRenamed("node", end), [end], "left")
         return merged.withColumn(end, F.coalesce("merged", end)).drop("merged")
 
     links = relabel(relabel(graph.where("is_link"), "source"), "target")
     members = relabel(graph.where(~F.col("is_link")), "target")
-    return links.where(F.col("source") != F.col("target")).distinct().unionByName(members)
+    return links.where(F.col("source") != F.col("target")).unionByName(members).distinct()
 
 
 def hop_distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
@@ -51,26 +59,33 @@ def hop_distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
     Returns `(node, hops, reached_from)` for the nodes reached, `reached_from` being the smallest
     linked node that is one hop nearer. Steps go through the cliques and never list their pairs.
     """
-    by_node = SkewedRows(memberships, ["node"])
-    by_clique = SkewedRows(memberships, ["clique"])
     nowhere = F.lit(None).cast(start.schema["node"].dataType).alias("reached_from")
     levels = [materialize(start.select("node", F.lit(0).alias("hops"), nowhere))]
-    while not levels[-1].isEmpty():
-        entered = (
-            by_node.join(levels[-1].select("node"), "left_semi")
-            .groupBy("clique")
-            .agg(F.min("node").alias("reached_from"))
-        )
-        # A neighbour of the last level lies in that level, the one before it or the new one.
-        known = reduce(DataFrame.union, levels[-2:])
-        reached = (
-            by_clique.join(entered)
-            .groupBy("node")
-            .agg(F.lit(len(levels)).alias("hops"), F.min("reached_from").alias("reached_from"))
-            .join(known, "node", "left_anti")
-        )
-        levels.append(materialize(reached))
-    return reduce(DataFrame.union, levels)
+    with (
+        joined_repeatedly(memberships, ["node"]) as by_node,
+        joined_repeatedly(memberships, ["clique"]) as by_clique,
+    ):
+        while True:
+            entered = (
+                by_node.join(levels[-1].drop("reached_from"))
+                .groupBy("clique", (F.col("hops") + 1).alias("hops"))
+                .agg(F.min("node").alias("reached_from"))
+            )
+            # A neighbour of the last level lies in that level, the one before it or the new one.
+            # Nodes of the first two come along as rows without `hops`, which rule them out.
+            known = reduce(DataFrame.union, levels[-2:]).select("node")
+            reached = (
+                by_clique.join(entered)
+                .unionByName(known, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.min(F.struct("hops", "reached_from")).alias("way"))
+                .where(F.col("way.hops").isNotNull())
+                .select("node", "way.*")
+            )
+            level, size = _stored_with_total(reached, "1")
+            if size == 0:
+                return reduce(DataFrame.union, levels)
+            levels.append(level)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -81,29 +96,30 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = materialize(edges)
     leaving = edges.select("source", F.lit(0), "weight").toDF("node", "weight_in", "weight_out")
-    nodes = materialize(
+    nodes, node_count = _stored_with_total(
         leaving.union(edges.select("target", "weight", F.lit(0)))
         .groupBy("node")
-        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
+        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out")),
+        "1",
     )
-    node_count = max(nodes.count(), 1)
+    if node_count == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"), "weight_in", "weight_out")
     shares = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
         "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
-    flows = SkewedRows(materialize(shares), ["node"])
 
     # A score is what came along edges plus an even part, which makes up the rest of 1.
     inflows = nodes.select("node", F.lit(0.0).alias("inflow"))
     score = F.lit(1 / node_count)
-    for _ in range(iterations):
-        moved = Observation()
-        inflows = materialize(
-            flows.join(inflows, "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * score).alias("inflow"))
-            .observe(moved, F.coalesce(F.sum("inflow"), F.lit(0.0)).alias("total"))
-        )
-        score = F.coalesce("inflow", F.lit(0.0)) + (1 - moved.get["total"]) / node_count
+    with joined_repeatedly(materialize(shares), ["node"]) as flows:
+        for _ in range(iterations):
+            inflows, moved = _stored_with_total(
+                flows.join(inflows, "left")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("share") * score).alias("inflow")),
+                "inflow",
+            )
+            score = F.coalesce("inflow", F.lit(0.0)) + (1 - moved) / node_count
     return nodes.join(inflows, "node", "left").select(
         "node", score.alias("score"), "weight_in", "weight_out"
     )

@@ -1,13 +1,18 @@
 """Joins from many rows to a table about their keys, where a few keys may hold most of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.session import shuffle_partitions
-from tunemill.sources.scratch import materialize
+from tunemill.scratch import materialize
+from tunemill.session import broadcast_limit, shuffle_partitions
+
+# A hot key is cut into pieces of which this many make up one task's share of the rows.
+PIECES_PER_TASK = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,8 +22,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -30,40 +34,62 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that is too large for one piece, and the pieces that it needs.
+
+    There cannot be more such keys than pieces, which bounds what is collected.
+    """
+    pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    # A hash is never null, so the null key of the rollup holds the total.
+    counts = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(pieces + 1).collect())
+    piece = largest.pop(None, 0) // pieces + 1
+    return {key: math.ceil(count / piece) for key, count in largest.items() if count > piece}
+
+
 class SkewedRows:
-    """The many-rows side of a join. Loops keep one of these so that hot keys are counted once."""
+    """The many-rows side of one or more joins; see `lookup` and `joined_repeatedly`."""
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self.rows = rows
-        self.on = list(on)
+    def __init__(self, rows: DataFrame, on: Sequence[str], keep_shuffled: bool = False):
+        self._rows = rows
+        self._on = list(on)
+        self._keep_shuffled = keep_shuffled
+        self._kept: DataFrame | None = None
 
     @cached_property
-    def hot_keys(self) -> dict[int, int]:
-        """The hash of each key with more than one task's share of rows, and its number of shares.
-
-        There cannot be more such keys than tasks, which bounds what is collected.
-        """
-        tasks = shuffle_partitions(self.rows.sparkSession)
-        counts = self.rows.select(F.xxhash64(*self.on).alias("key")).rollup("key").count()
-        largest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
-        share = largest.pop(None, 0) // tasks + 1
-        return {key: count // share + 1 for key, count in largest.items() if count > share}
-
-    def _salts(self) -> Column:
-        entries = ", ".join(f"{key}L, {salts}L" for key, salts in self.hot_keys.items())
-        salts = F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*self.on))
-        return F.coalesce(salts, F.lit(1))
+    def _pieces(self) -> Column:
+        """The number of pieces of a row's key."""
+        hot = hot_keys(self._rows, self._on)
+        entries = ", ".join(f"{key}L, {pieces}" for key, pieces in hot.items())
+        by_hash = F.expr(f"map({entries})").cast("map<bigint, bigint>")
+        return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*self._on)), F.lit(1))
+
+    def _salted(self) -> DataFrame:
+        if self._kept is not None:
+            return self._kept
+        # Nothing random goes into the salt, so a retried task sends each row to the same place.
+        # The partition number parts rows that are exact copies.
+        scatter = F.xxhash64(F.spark_partition_id(), *self._rows.columns)
+        salted = self._rows.withColumn("_salt", F.pmod(scatter, self._pieces))
+        if self._keep_shuffled:
+            key = [*self._on, "_salt"]
+            tasks = shuffle_partitions(salted.sparkSession)
+            salted = self._kept = salted.repartition(tasks, *key).sortWithinPartitions(*key).cache()
+        return salted
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join as `lookup` does."""
         if fits_broadcast(table):
-            return self.rows.join(F.broadcast(table), self.on, how)
-        if fits_broadcast(self.rows) or not self.hot_keys:
-            return self.rows.join(table, self.on, how)
-        salts = self._salts()
-        salted = self.rows.withColumn("_salt", F.pmod(F.xxhash64(*self.rows.columns), salts))
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [*self.on, "_salt"], how).drop("_salt")
+            return self._rows.join(F.broadcast(table), self._on, how)
+        if fits_broadcast(self._rows):
+            return self._rows.join(table, self._on, how)
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+        return self._salted().join(copies, [*self._on, "_salt"], how).drop("_salt")
+
+    def release(self) -> None:
+        """Free the shuffled rows, if any were kept."""
+        if self._kept is not None:
+            self._kept.unpersist()
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -71,7 +97,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     `table` is broadcast if its size allows. Otherwise the keys of `rows` are counted, the rows of
     each hot key are salted over as many tasks as they need, and only the matching rows of `table`
-    are copied to those tasks. The salt is a hash of the row, so a retried task repeats it. The key
-    columns must have the same types on both sides.
+    are copied to those tasks. The key columns must have the same types on both sides.
     """
     return SkewedRows(rows, on).join(table, how)
+
+
+@contextmanager
+def joined_repeatedly(rows: DataFrame, on: Sequence[str]) -> Iterator[SkewedRows]:
+    """For loops of lookups from the same rows, which are then counted and shuffled only once."""
+    skewed = SkewedRows(rows, on, keep_shuffled=True)
+    try:
+        yield skewed
+    finally:
+        skewed.release()

@@ -1,4 +1,4 @@
-"""Finding similar sets with MinHash signatures and banding (Broder 1997; Indyk and Motwani 1998)."""
+"""Finding similar sets by MinHash and banding (Broder 1997; Indyk and Motwani 1998)."""
 
 import math
 import random
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.joins import lookup
 from tunemill.operators.pairs import TILE_ROWS, crowded_groups, match_within
+from tunemill.scratch import materialize
 from tunemill.session import shuffle_partitions
-from tunemill.sources.scratch import materialize
 
 HASHES = 256
 SKETCH_WORDS = HASHES // 64
@@ -39,7 +39,7 @@ def _sketch() -> Column:
 
 
 def _buckets(signatures: DataFrame, threshold: float) -> DataFrame:
-    """One row per set and band. Bands widen with the number of sets, to keep chance meetings rare."""
+    """One row per set and band. Bands widen as sets get more, so chance meetings stay few."""
     width = max(4, math.ceil(math.log10(signatures.count() + 1)))
     draw = random.Random(0)
     bands = [

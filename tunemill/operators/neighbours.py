@@ -6,7 +6,6 @@ data in MapReduce", 2012). Spark sorts the points along each curve, and each poi
 with a short stretch around it. The work is linear in the points, however densely they cluster.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
@@ -48,8 +47,8 @@ def _on_curves(points: DataFrame, axes: Sequence[str], quantiles: np.ndarray) ->
         coordinate = F.expr(" + ".join([*terms, f"frame[{axis}][{dimensions}]"]))
         cell = F.floor((F.tanh(coordinate) + 1) / 2 * int(cells[-1]))
         position += F.shiftleft(F.expr(_sql_array(spaced, "L"))[cell], axis)
-    framed = points.select("*", F.posexplode(F.expr(_sql_array(frames, "D"))).alias("curve", "frame"))
-    return framed.select("curve", position.alias("position"), "id", *axes)
+    curves = F.posexplode(F.expr(_sql_array(frames, "D"))).alias("curve", "frame")
+    return points.select("*", curves).select("curve", position.alias("position"), "id", *axes)
 
 
 def _stretch_search(axes: Sequence[str], count: int):
@@ -102,7 +101,7 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], count: int) -> Da
         candidates = points.sparkSession.createDataFrame([], schema)
     else:
         order = ["curve", "position", "id"]
-        tasks = min(shuffle_partitions(points.sparkSession), math.ceil(point_count / STRETCH_POINTS))
+        tasks = min(shuffle_partitions(points.sparkSession), point_count // STRETCH_POINTS + 1)
         candidates = (
             _on_curves(points, axes, np.array(quantiles))
             .repartitionByRange(tasks, *order)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.joins import lookup
+from tunemill.scratch import materialize
 from tunemill.session import shuffle_partitions
-from tunemill.sources.scratch import materialize
 
 TILE_ROWS = 512
 

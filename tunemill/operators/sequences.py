@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunemill.functions.times import minutes, time_slot
+from tunemill.operators.joins import lookup
 
 
 def _lane(is_block_end: Column) -> Column:
@@ -52,25 +53,26 @@ def with_next(
     return _with_lagged(rows, key, [F.desc(name) for name in order], block, columns, "next")
 
 
-def with_session_start(rows: DataFrame, key: Sequence[str], time: str, gap_minutes: int) -> DataFrame:
-    """Add `session_start`: the time of the key's latest row that follows a longer gap, or none.
+def with_session_start(
+    rows: DataFrame, key: Sequence[str], time: str, gap_minutes: int
+) -> DataFrame:
+    """Add `session_start`: when the key's rows began, or last resumed after more than the gap.
 
-    All rows of one minute share a session, so one of them finds it and tells the others.
+    The rows of a block as long as the gap share a session, so sessions are found from the first
+    and last time of each block. That reads the rows twice; store them first if they are costly.
     """
-    in_block = Window.partitionBy("_block", *key).orderBy(time)
-    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_lane = Window.partitionBy(*key, "_lane").orderBy(time)
-    pause = F.col(time) - F.lag("_block_end").over(in_lane)
-    starts = F.col("_lane").isNull() & ~(pause <= minutes(gap_minutes)).eqNullSafe(True)
-    return (
-        rows.withColumn("_block", time_slot(F.col(time), 60))
-        .withColumn("_block_end", F.max(time).over(whole_block))
-        .withColumn("_lane", _lane(F.row_number().over(in_block) == 1))
-        .withColumn("session_start", F.when(starts, F.col(time)))
-        .withColumn("session_start", F.max("session_start").over(in_lane))
-        .withColumn("session_start", F.max("session_start").over(Window.partitionBy("_block", *key)))
-        .drop("_block", "_block_end", "_lane")
+    block = [*key, "_block"]
+    rows = rows.withColumn("_block", time_slot(F.col(time), 60 * gap_minutes))
+    timeline = Window.partitionBy(*key).orderBy("_block")
+    pause = F.col("first") - F.lag("last").over(timeline)
+    start = F.when(pause.isNull() | (pause > minutes(gap_minutes)), F.col("first"))
+    sessions = (
+        rows.groupBy(*block)
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        .withColumn("start", start)
+        .select(*block, F.max("start").over(timeline).alias("session_start"))
     )
+    return lookup(rows, sessions, block).drop("_block")
 
 
 def _join_stretches(stretches: DataFrame, window: WindowSpec, continues: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from tunemill.functions.text import artists_of
 from tunemill.operators.graphs import connected_components, hop_distances
 from tunemill.operators.joins import lookup, measured
 from tunemill.plans.history import dated_plays
-from tunemill.sources.scratch import materialize
+from tunemill.scratch import materialize
 from tunemill.sources.tables import read_table
 
 MILLISECONDS_PER_MINUTE = 60_000

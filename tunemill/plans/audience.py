@@ -1,13 +1,13 @@
 """Who listens, how much and how faithfully, from the listening history."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemill.functions.numbers import finite
 from tunemill.operators.joins import lookup, measured
 from tunemill.operators.ranking import top_per_group
 from tunemill.plans.history import dated_plays, dated_song_plays
-from tunemill.sources.scratch import materialize
+from tunemill.scratch import materialize
 from tunemill.sources.tables import read_table
 
 SONGS_PER_DAY = 50
@@ -76,28 +76,29 @@ def rolling_active_listeners(history: DataFrame) -> DataFrame:
     """Exact distinct listeners over the `ACTIVITY_SPANS` ending on each day, and the newcomers.
 
     Each listener counts through their latest visit. A visit is the latest until the next one, so
-    visits can be counted by day and length of reign before they are spread over the calendar.
+    visits can be counted by their day and that distance before they are spread over the calendar.
     """
     longest = F.lit(max(ACTIVITY_SPANS))
     visits = Window.partitionBy("listener").orderBy("play_day")
-    reigns = (
+    until_next_visit = F.datediff(F.lead("play_day").over(visits), "play_day")
+    visit_counts = (
         dated_plays(history)
         .select("listener", "play_day")
         .distinct()
-        .withColumn("days", F.least(F.datediff(F.lead("play_day").over(visits), "play_day"), longest))
+        .withColumn("days", F.least(until_next_visit, longest))
         .withColumn("is_first", F.lag("play_day").over(visits).isNull())
         .groupBy("play_day", "days")
         .agg(F.count("*").alias("listeners"), F.count_if("is_first").alias("newcomers"))
     )
 
-    def seen_within(span: int, column: str):
+    def seen_within(span: int, column: str = "listeners") -> Column:
         return F.sum(F.when(F.col("age") < span, F.col(column)))
 
     return (
-        reigns.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+        visit_counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
         .groupBy(F.date_add("play_day", "age").alias("play_day"))
         .agg(
-            *[seen_within(span, "listeners").alias(f"listeners_{span}d") for span in ACTIVITY_SPANS],
+            *[seen_within(span).alias(f"listeners_{span}d") for span in ACTIVITY_SPANS],
             seen_within(1, "newcomers").alias("new_listeners"),
         )
         .where(F.col("new_listeners").isNotNull())

@@ -1,5 +1,7 @@
 """The song catalog: joining plays to it, and checking what would go into it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,20 @@ from tunemill.functions.numbers import parse_decimal, parse_integer
 from tunemill.functions.text import ascii_lower
 from tunemill.operators.joins import lookup
 from tunemill.operators.ranking import keep_latest
-from tunemill.schemas import HISTORY, HISTORY_KEY, MESSAGE_ADDRESS, MESSAGE_ORDER, PLAY
+from tunemill.schemas import (
+    HISTORY,
+    HISTORY_KEY,
+    MESSAGE_ADDRESS,
+    MESSAGE_ORDER,
+    PLAY,
+    SONG_DETAILS,
+)
 from tunemill.sources.messages import distinct_plays
 from tunemill.sources.quarantine import OK
 from tunemill.sources.song_files import with_song_fields
 from tunemill.sources.tables import read_for_parsing, read_table
 
+FATES = ["messages", "malformed", "unmatched", "records"]
 # From narrow to wide: each type holds all values of those before it.
 INFERRED_TYPES = ["int", "bigint", "double", "string"]
 
@@ -23,9 +33,15 @@ def named_songs(songs: DataFrame) -> DataFrame:
     return songs.withColumnRenamed("song_name", "song").where(F.col("song").isNotNull())
 
 
-def current_songs(songs: DataFrame) -> DataFrame:
-    """One row per `song`: of several with one name, the last in the catalog."""
-    return keep_latest(named_songs(songs), ["song"], ["song_id"])
+def current_songs(songs: DataFrame, details: Iterable[str] = tuple(SONG_DETAILS)) -> DataFrame:
+    """One row per `song`: its `catalog_rows`, and the `song_id` and details of the last of them."""
+    last = F.max_by(F.struct("song_id", *details), "song_id")
+    return (
+        named_songs(songs)
+        .groupBy("song")
+        .agg(F.count("*").alias("catalog_rows"), last.alias("last"))
+        .select("song", "catalog_rows", "last.*")
+    )
 
 
 def name_counts(songs: DataFrame) -> DataFrame:
@@ -39,32 +55,25 @@ def enrich(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def history_rows(plays: DataFrame, current: DataFrame) -> DataFrame:
-    """What the plays leave in the history: per key the last one of a song in `current_songs`.
-
-    The winners are picked while the rows are still narrow, and get their details afterwards.
-    """
-    known = lookup(plays, current.select("song"), ["song"], "left_semi")
-    winners = keep_latest(known, HISTORY_KEY, MESSAGE_ORDER)
-    return lookup(winners, current, ["song"]).withColumnRenamed("received_at", "written_at")
+    """What the plays leave in the history: per key the last one of a song in `current_songs`."""
+    matched = lookup(plays, current.drop("catalog_rows"), ["song"])
+    winners = keep_latest(matched, HISTORY_KEY, MESSAGE_ORDER)
+    return winners.withColumnRenamed("received_at", "written_at")
 
 
 def message_fates(checked: DataFrame, names: DataFrame, *by: str) -> DataFrame:
     """Count checked messages: all, `malformed`, `unmatched`, and the `records` that the join makes.
 
-    `names` are the catalog's `name_counts`. Messages are counted per song before they meet them,
-    so a hit song is a single row of the join.
+    `names` has the `catalog_rows` of each `song`. Messages are counted per song before they meet
+    it, so a hit song is a single row of the join.
     """
-    song = F.when(F.col("verdict") == OK, F.col("song"))
-    per_song = checked.groupBy(*by, song.alias("song")).agg(F.count("*").alias("rows"))
-    weights = {
-        "messages": F.lit(1),
-        "malformed": F.col("song").isNull(),
-        "unmatched": F.col("song").isNotNull() & F.col("catalog_rows").isNull(),
-        "records": F.col("catalog_rows"),
-    }
+    song, matches = F.col("song"), F.col("catalog_rows")
+    played = F.when(F.col("verdict") == OK, song).alias("song")
+    per_song = checked.groupBy(*by, played).agg(F.count("*").alias("rows"))
+    weights = [F.lit(1), song.isNull(), song.isNotNull() & matches.isNull(), matches]
     totals = [
-        F.coalesce(F.sum(F.col("rows") * weight.cast("bigint")), F.lit(0)).alias(name)
-        for name, weight in weights.items()
+        F.coalesce(F.sum(F.col("rows") * weight.cast("bigint")), F.lit(0)).alias(fate)
+        for fate, weight in zip(FATES, weights, strict=True)
     ]
     return per_song.join(names, "song", "left").groupBy(*by).agg(*totals)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.joins import lookup, measured
 from tunemill.plans.history import dated_song_plays
+from tunemill.scratch import materialize
 from tunemill.sources.chart_lines import ENTRY_KEY, WORLDWIDE, all_entries, current_entries
-from tunemill.sources.scratch import materialize
 from tunemill.sources.tables import read_for_parsing, read_table
 
 CHART = ["country", "snapshot_date"]
@@ -118,8 +118,9 @@ def _delivered_charts(entries: DataFrame) -> DataFrame:
 
 
 def delivery_problems(entries: DataFrame) -> DataFrame:
-    """The days within a country's span whose chart is missing, has holes, was late or came twice."""
-    next_chart = F.lead("snapshot_date").over(Window.partitionBy("country").orderBy("snapshot_date"))
+    """The days of a country's span whose chart is missing, has holes, was late or came twice."""
+    charts = Window.partitionBy("country").orderBy("snapshot_date")
+    next_chart = F.lead("snapshot_date").over(charts)
     missing_days = F.coalesce(F.datediff(next_chart, "snapshot_date") - 1, F.lit(0))
     came = F.col("days_after") == 0
     return (

@@ -14,8 +14,8 @@ from tunemill.operators.ranking import top_per_group
 from tunemill.operators.sequences import with_next, with_session_start
 from tunemill.plans.catalog import current_songs
 from tunemill.schemas import MESSAGE_ORDER
+from tunemill.scratch import materialize
 from tunemill.sources.messages import original_plays
-from tunemill.sources.scratch import materialize
 from tunemill.sources.tables import read_table
 
 SESSION_GAP_MINUTES = 30
@@ -32,11 +32,12 @@ def minute_received() -> Column:
 
 def describe_sessions(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """One row per listener and stretch of plays without a pause above `SESSION_GAP_MINUTES`."""
-    ratings = current_songs(songs).select("song", "danceability")
-    rated = lookup(plays.select("listener", "song", *MESSAGE_ORDER), ratings, ["song"], "left")
+    plays = materialize(plays.select("listener", "song", *MESSAGE_ORDER))
+    in_sessions = with_session_start(plays, ["listener"], "received_at", SESSION_GAP_MINUTES)
+    ratings = current_songs(songs, ["danceability"]).select("song", "danceability")
     in_order = F.struct(*MESSAGE_ORDER)
     return (
-        with_session_start(rated, ["listener"], "received_at", SESSION_GAP_MINUTES)
+        lookup(in_sessions, ratings, ["song"], "left")
         .groupBy("listener", "session_start")
         .agg(
             F.max("received_at").alias("session_end"),

@@ -8,7 +8,7 @@ from tunemill.functions.text import terms_of
 from tunemill.operators.joins import lookup, measured
 from tunemill.operators.ranking import top_per_group
 from tunemill.operators.sequences import with_previous
-from tunemill.sources.scratch import materialize
+from tunemill.scratch import materialize
 from tunemill.sources.tables import read_for_parsing
 
 KEYWORDS_PER_BOOK = 10
@@ -28,9 +28,9 @@ def find_keywords(lines: DataFrame, places: int = KEYWORDS_PER_BOOK) -> DataFram
     counts = materialize(count_terms(lines))
     all_books = counts.agg(F.count_distinct("book_id")).first()[0]
     spread = counts.groupBy("term").agg(F.count("*").alias("books"))
-    scored = lookup(counts, measured(spread.where(F.col("books") < all_books)), ["term"]).withColumn(
-        "score", F.col("occurrences") * F.log(all_books / F.col("books"))
-    )
+    telling = measured(spread.where(F.col("books") < all_books))
+    score = F.col("occurrences") * F.log(all_books / F.col("books"))
+    scored = lookup(counts, telling, ["term"]).withColumn("score", score)
     leading = top_per_group(scored, ["book_id"], [F.round("score", 6).desc(), "term"], places)
     return leading.select("book_id", "place", "term", "occurrences", "books", "score")
 
@@ -56,7 +56,7 @@ def neighbouring_terms(lines: DataFrame) -> DataFrame:
 
 
 def score_term_pairs(lines: DataFrame, min_occurrences: int = MIN_PAIR_OCCURRENCES) -> DataFrame:
-    """Common pairs of neighbouring terms; `lift` is how much more often than by chance they meet."""
+    """Common pairs of neighbours; `lift` is how much more often than by chance they meet."""
     pair = ["first_term", "second_term"]
     pairs = materialize(
         neighbouring_terms(lines)

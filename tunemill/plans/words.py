@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunemill.functions.sketches import distinct_sketch
 from tunemill.functions.text import lines_of, words_of
 from tunemill.operators.ranking import running_totals
-from tunemill.sources.scratch import materialize
+from tunemill.scratch import materialize
 from tunemill.sources.tables import read_for_parsing
 
 PREVIEW_WORDS = 100

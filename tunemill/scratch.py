@@ -1,12 +1,11 @@
 """Working tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemill.sources import files
+from tunemill import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,8 +27,8 @@ def _working_folder(spark: SparkSession, parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder; what is written there lasts as long as the application."""
-    return f"{_working_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder. What is written there lasts until the program ends."""
+    return f"{_working_folder(spark, shared_folder(spark))}/{label}-{files.unique_suffix()}"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -5,6 +5,8 @@ The monthly danceability report is defined by it. The *entry reading* is strict:
 complete, well-quoted lines, and is the base of the typed chart table and of day-by-day analyses.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,28 +27,36 @@ CHART_FIELDS = """
 """.split()
 # The country of lines that name none: the worldwide chart.
 WORLDWIDE = "GLOBAL"
-REPORT_DECIMALS = 6
+
+REPORT_FIELDS = ["name", "country", "snapshot_date", "danceability"]
 REPORT_COLUMNS = ["song", "country", "chart_year", "chart_month", "danceability"]
+REPORT_DECIMALS = 6
 
+ENTRY_FIELDS = ["track_id", "name", "artists", "daily_rank", "country", "snapshot_date"]
 ENTRY_KEY = ["country", "snapshot_date", "track_id"]
-ENTRY_NUMBERS = ["danceability", "energy", "valence", "popularity", "streams", "saves"]
+USUAL_NUMBERS = ("danceability",)
 RANK = r"\A[0-9]{1,9}\z"
 
 
-def _field(name: str) -> Column:
-    return F.get("fields", CHART_FIELDS.index(name))
+def _locate(names: Sequence[str]) -> tuple[list[int], dict[str, Column]]:
+    """The named fields' positions in a line, and their values in the `fields` cut at those."""
+    positions = sorted(CHART_FIELDS.index(name) for name in names)
+    values = {CHART_FIELDS[p]: F.get("fields", index) for index, p in enumerate(positions)}
+    return positions, values
 
 
 def check_report_lines(lines: DataFrame) -> DataFrame:
     """Add to each `line_text` a `verdict` and the `REPORT_COLUMNS`, which count only if it is ok.
 
     Fields lose their first and last character whether or not those are quotes, doubled quotes stay
-    doubled, and `#` is deleted from song names: published reports name songs this way.
+    doubled, and `#` is deleted from song names: published reports name songs this way. A header
+    needs no rule of its own, since its year and danceability are no numbers.
     """
-    song = drop_ends(F.replace(trim_controls(_field("name")), F.lit("#")))
-    country = drop_ends(trim_controls(_field("country")))
-    date = drop_ends(_field("snapshot_date"))
-    danceability = trim_controls(drop_ends(_field("danceability")))
+    positions, field = _locate(REPORT_FIELDS)
+    song = drop_ends(F.replace(trim_controls(field["name"]), F.lit("#")))
+    country = drop_ends(trim_controls(field["country"]))
+    date = drop_ends(field["snapshot_date"])
+    danceability = trim_controls(drop_ends(field["danceability"]))
     numbers = F.struct(
         parse_integer(date.substr(1, 4)).alias("chart_year"),
         F.when(F.length(date) >= 7, parse_integer(date.substr(6, 2))).alias("chart_month"),
@@ -54,14 +64,14 @@ def check_report_lines(lines: DataFrame) -> DataFrame:
     )
     year, month, value = (F.col("numbers")[name] for name in REPORT_COLUMNS[2:])
     verdict = (
-        F.when(_field("danceability").isNull(), "short")
+        F.when(F.size("fields") == 0, "short")
         .when(is_blank(date), "no_date")
         .when(danceability == "", "no_danceability")
         .when(year.isNull() | month.isNull() | value.isNull(), "bad_number")
         .otherwise(OK)
     )
     return (
-        lines.withColumn("fields", evaluated_once(raw_fields(F.col("line_text"))))
+        lines.withColumn("fields", evaluated_once(raw_fields(F.col("line_text"), positions)))
         .withColumn("numbers", evaluated_once(numbers))
         .select(
             *lines.columns,
@@ -78,25 +88,26 @@ def report_rows(lines: DataFrame) -> DataFrame:
     return check_report_lines(lines).where(F.col("verdict") == OK).select(*REPORT_COLUMNS)
 
 
-def check_entries(lines: DataFrame) -> DataFrame:
+def check_entries(lines: DataFrame, numbers: Sequence[str] = USUAL_NUMBERS) -> DataFrame:
     """Add to each `line_text` a `verdict` and the typed columns of an entry.
 
     An entry has exactly 25 quoted fields, a real date and a rank of up to nine digits. Its text is
-    not trimmed, and its `ENTRY_NUMBERS` are null where the field is no finite number.
+    not trimmed. The fields named in `numbers` are read too, and are null unless they are finite.
     """
-    rank = _field("daily_rank")
+    positions, field = _locate([*ENTRY_FIELDS, *numbers])
+    rank = field["daily_rank"]
     placing = F.struct(
-        real_date(_field("snapshot_date")).alias("snapshot_date"),
+        real_date(field["snapshot_date"]).alias("snapshot_date"),
         F.when(rank.rlike(RANK), rank.try_cast("int")).alias("daily_rank"),
     )
     verdict = (
-        F.when(F.col("fields").isNull(), "bad_fields")
+        F.when(F.size("fields") == 0, "bad_fields")
         .when(F.col("placing.snapshot_date").isNull(), "bad_date")
         .when(F.col("placing.daily_rank").isNull(), "bad_rank")
         .otherwise(OK)
     )
-    country = unescape(_field("country"))
-    fields = quoted_fields(F.col("line_text"), len(CHART_FIELDS))
+    country = unescape(field["country"])
+    fields = quoted_fields(F.col("line_text"), positions, len(CHART_FIELDS))
     return (
         lines.withColumn("fields", evaluated_once(fields))
         .withColumn("placing", evaluated_once(placing))
@@ -104,20 +115,20 @@ def check_entries(lines: DataFrame) -> DataFrame:
             *lines.columns,
             verdict.alias("verdict"),
             F.when(F.trim(country) == "", WORLDWIDE).otherwise(country).alias("country"),
-            unescape(_field("track_id")).alias("track_id"),
-            unescape(_field("name")).alias("song"),
-            unescape(_field("artists")).alias("artists"),
+            unescape(field["track_id"]).alias("track_id"),
+            unescape(field["name"]).alias("song"),
+            unescape(field["artists"]).alias("artists"),
             "placing.*",
-            *[parse_decimal(_field(name)).alias(name) for name in ENTRY_NUMBERS],
+            *[parse_decimal(field[name]).alias(name) for name in numbers],
         )
     )
 
 
-def all_entries(lines: DataFrame) -> DataFrame:
+def all_entries(lines: DataFrame, numbers: Sequence[str] = USUAL_NUMBERS) -> DataFrame:
     """Every entry that was delivered, repeated and superseded ones included."""
-    return check_entries(lines).where(F.col("verdict") == OK).drop("verdict", "line_text")
+    return check_entries(lines, numbers).where(F.col("verdict") == OK).drop("verdict", "line_text")
 
 
-def current_entries(lines: DataFrame) -> DataFrame:
+def current_entries(lines: DataFrame, numbers: Sequence[str] = USUAL_NUMBERS) -> DataFrame:
     """The last delivered entry of each country, day and track."""
-    return keep_latest(all_entries(lines), ENTRY_KEY, DELIVERY_ORDER)
+    return keep_latest(all_entries(lines, numbers), ENTRY_KEY, DELIVERY_ORDER)

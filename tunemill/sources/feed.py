@@ -33,7 +33,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -44,10 +44,12 @@ def stream_parquet_files(
     return _file_reader(spark, files_per_batch).schema(ddl(columns)).parquet(folder)
 
 
-def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_text_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The lines of the text files that arrive in a folder: `(uploaded_at, line_text)`."""
     uploaded_at = from_instant(F.col("_metadata.file_modification_time"))
-    lines = _file_reader(spark, None).text(folder)
+    lines = _file_reader(spark, files_per_batch).text(folder)
     return lines.select(uploaded_at.alias("uploaded_at"), F.col("value").alias("line_text"))
 
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.sources import files
+from tunemill import files
 
 OK = "ok"
 
@@ -31,6 +31,7 @@ def write_checked(
     Both keep the `address` columns. Accepted rows add the `typed` ones, quarantined rows the
     verdict and their `raw` input. One write makes both, so the input is parsed once.
     """
+    spark = rows.sparkSession
     is_ok = F.col("verdict") == OK
     rows.select(
         *address,
@@ -41,7 +42,7 @@ def write_checked(
 
     def stored(status: str, columns: Sequence[str]) -> DataFrame:
         folder = f"{path}/status={status}"
-        folders = [folder] if files.exists(rows.sparkSession, folder) else []
-        return rows.sparkSession.read.schema(rows.select(*address, *columns).schema).parquet(*folders)
+        folders = [folder] if files.exists(spark, folder) else []
+        return spark.read.schema(rows.select(*address, *columns).schema).parquet(*folders)
 
     return Checked(stored("accepted", typed), stored("quarantined", ["verdict", raw]))

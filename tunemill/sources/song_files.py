@@ -20,11 +20,11 @@ FILE_COLUMNS = {HEADER_NAMES.get(column, column): data_type for column, data_typ
 CSV_DIALECT = {"header": True, "escape": '"'}
 
 
-def read_catalog_file(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_catalog_file(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read the catalog from CSV against its declared schema; any other header is an error.
 
     Without a last column `song_id`, rows are numbered as they lie in the file. `multiline` allows
-    line breaks inside quotes, at the price of one task per file.
+    line breaks inside quotes; turn it off to have one very large file read in splits.
     """
     options = {**CSV_DIALECT, "multiLine": multiline}
     has_ids = "song_id" in spark.read.options(**options).csv(path).columns
@@ -45,7 +45,7 @@ def write_catalog_file(songs: DataFrame, path: str) -> None:
 
 
 def with_song_fields(lines: DataFrame) -> DataFrame:
-    """Add `fields`: the 16 fields of `line_text` as written, null if it has no such shape."""
+    """Add `fields`: the 16 fields of `line_text` as written, or none if it has another shape."""
     fields = well_formed_fields(F.col("line_text"), len(SONG))
     return lines.withColumn("fields", evaluated_once(fields))
 
@@ -66,7 +66,7 @@ def check_song_lines(lines: DataFrame) -> DataFrame:
         if data_type != "string"
     ]
     verdict = (
-        F.when(F.col("fields").isNull(), "bad_fields")
+        F.when(F.size("fields") == 0, "bad_fields")
         .when(reduce(operator.or_, unreadable), "bad_number")
         .otherwise(OK)
     )

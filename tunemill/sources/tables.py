@@ -16,9 +16,14 @@ SMALLEST_WORTH_SPREADING = 512 << 10
 ROW_GROUP_BYTES = 128 << 20
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files against the declared schema of the named table."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table against its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read one table of the folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,17 +1,17 @@
 """Plain text in and out: lines, sorted key and value files, and small exports."""
 
-import re
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunemill import files
 from tunemill.functions.times import from_instant
 from tunemill.schemas import DELIVERED_LINE
-from tunemill.sources import files
-from tunemill.sources.scratch import materialize
+from tunemill.scratch import materialize
 
-SPARK_OUTPUT_NAME = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc")
+log = logging.getLogger(__name__)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -47,8 +47,7 @@ def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
 def check_output(spark: SparkSession, input_path: str, output_path: str, replace: bool) -> None:
     """Fail before any work is done if the output may not go to `output_path`.
 
-    An existing folder is accepted only with `replace`, and even then only if it holds nothing but
-    an earlier output and is not where the input lies.
+    An existing folder is accepted only with `replace`, and never if the input lies in it.
     """
     if not files.exists(spark, output_path):
         return
@@ -57,18 +56,28 @@ def check_output(spark: SparkSession, input_path: str, output_path: str, replace
     output_folder = files.qualified(spark, output_path).rstrip("/") + "/"
     if (files.qualified(spark, input_path) + "/").startswith(output_folder):
         raise ValueError(f"{output_path} holds the input and cannot be replaced")
-    for name in files.list_names(spark, output_path):
-        if not SPARK_OUTPUT_NAME.fullmatch(name):
-            raise FileExistsError(f"{output_path} holds {name}, which is no part of a job's output")
 
 
 def write_key_values(
     pairs: DataFrame, order: Sequence[Column | str], path: str, replace: bool = False
 ) -> None:
-    """Write the first two columns as `key<TAB>value` lines, in order across the files' names."""
+    """Write the first two columns as `key<TAB>value` lines, in order across the files' names.
+
+    With `replace`, the new folder takes the place of an old one only once it is complete, so a
+    failed run changes nothing. The old folder is not deleted: it becomes `<path>.replaced-<id>`.
+    """
+    spark = pairs.sparkSession
     key, value = pairs.columns[:2]
     lines = pairs.orderBy(*order).select(F.concat_ws("\t", key, value))
-    lines.write.mode("overwrite" if replace else "errorifexists").text(path)
+    if not (replace and files.exists(spark, path)):
+        lines.write.text(path)
+        return
+    folder, run = files.qualified(spark, path), files.unique_suffix()
+    draft, replaced = f"{folder}.draft-{run}", f"{folder}.replaced-{run}"
+    lines.write.text(draft)
+    files.rename(spark, folder, replaced)
+    files.rename(spark, draft, folder)
+    log.info("the earlier output is now at %s", replaced)
 
 
 def read_key_values(spark: SparkSession, path: str, key_pattern: str = r"[^\t]*") -> DataFrame:

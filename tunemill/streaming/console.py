@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.schemas import MESSAGE
+from tunemill.sources.batch_table import Batch, BatchTable
 from tunemill.sources.feed import Feed
-from tunemill.sources.stored_table import Batch, Layout, StoredTable
 from tunemill.streaming.runner import LIVE, Schedule, consume
 
 SHOWN_ROWS = 20
 
 
-def show_batch(rows: DataFrame, batch: Batch, capture: StoredTable | None) -> None:
+def show_batch(rows: DataFrame, batch: Batch, capture: BatchTable | None) -> None:
     """Print a batch's leading rows unshortened, and keep all of them in `capture` if there is one.
 
     Spark's console sink would first collect the whole batch in one process.
@@ -30,7 +30,7 @@ def tap_feed(
     schedule: Schedule = LIVE,
 ) -> None:
     """Show the feed's messages unparsed, as bytes and as text, to see what senders deliver."""
-    capture = schedule.open_table(spark, capture_path, Layout(MESSAGE)) if capture_path else None
+    capture = BatchTable(spark, capture_path, MESSAGE) if capture_path else None
 
     def with_text(messages: DataFrame) -> DataFrame:
         return messages.withColumn("text", F.make_valid_utf8(F.col("payload").cast("string")))
@@ -43,5 +43,5 @@ def tap_feed(
 
 def read_tapped(spark: SparkSession, capture_path: str) -> DataFrame:
     """Everything that a tap has passed on, with each payload in hexadecimal."""
-    captured = StoredTable(spark, capture_path).read()
+    captured = BatchTable(spark, capture_path, MESSAGE).read()
     return captured.withColumn("payload_hex", F.hex("payload")).drop("payload")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.times import hours, real_date, seconds
 from tunemill.schemas import MESSAGE, MESSAGE_ORDER
+from tunemill.sources.batch_table import Batch, BatchTable
 from tunemill.sources.feed import Feed
-from tunemill.sources.stored_table import Batch, Layout, StoredTable
+from tunemill.sources.keyed_table import KeyedTable, Layout
 from tunemill.streaming.event_time import plays_once
 from tunemill.streaming.runner import LIVE, Schedule, after_state, cached, consume
 
@@ -18,51 +19,58 @@ GRACE_HOURS = 6
 SONG_DAY = {"play_day": "date", "song": "string"}
 COUNTS = SONG_DAY | {"on_time_plays": "bigint"}
 LATE_PLAY = SONG_DAY | {"listener": "string"} | {name: MESSAGE[name] for name in MESSAGE_ORDER}
-LAYOUTS = {
-    "closed": Layout(COUNTS, partition="play_day"),
-    "open": Layout(COUNTS),
-    "late": Layout(LATE_PLAY, partition="CAST(received_at AS date)"),
-}
 
 
-def _closing_time() -> Column:
-    return F.col("play_day").cast("timestamp_ntz") + hours(24 + GRACE_HOURS)
+def _first_open_day(moment: Column) -> Column:
+    return (moment - hours(GRACE_HOURS)).cast("date")
+
+
+def _final_tables(spark: SparkSession, output_path: str) -> tuple[BatchTable, BatchTable]:
+    closed = BatchTable(spark, f"{output_path}/closed", COUNTS)
+    return closed, BatchTable(spark, f"{output_path}/late", LATE_PLAY)
 
 
 def close_days(
     spark: SparkSession, feed: Feed, output_path: str, progress_path: str, schedule: Schedule = LIVE
 ) -> None:
-    """Count on-time plays, and write a day's counts once the feed has moved past its close.
+    """Count plays per day and song, and write a day's counts once at 06:00 on the next day.
 
     Whether a play is late depends only on its own times, never on the batch that brings it.
     """
-    closed, still_open, late = (
-        schedule.open_table(spark, f"{output_path}/{name}", layout) for name, layout in LAYOUTS.items()
-    )
+    closed, late = _final_tables(spark, output_path)
+    still_open = schedule.open_table(spark, f"{output_path}/open", Layout(COUNTS, list(SONG_DAY)))
 
     def dated(messages: DataFrame) -> DataFrame:
-        plays = plays_once(messages, feed).withColumn("play_day", real_date(F.col("play_date")))
+        plays = plays_once(messages, feed, "listener", "song", "play_date")
+        plays = plays.withColumn("play_day", real_date(F.col("play_date")))
         return plays.where(F.col("play_day").isNotNull()).select(*LATE_PLAY)
 
     # The open counts move on last, so a batch that is run again finds them as they were.
     def settle(plays: DataFrame, batch: Batch) -> None:
-        is_late = F.col("received_at") >= _closing_time()
-        late.append(plays.where(is_late), batch)
+        is_late = F.col("play_day") < _first_open_day(F.col("received_at"))
+        watermark = F.max("received_at") - seconds(feed.disorder_seconds)
+        late_plays, open_from = plays.agg(F.count_if(is_late), _first_open_day(watermark)).first()
+        if late_plays:
+            late.append(plays.where(is_late), batch)
         on_time = still_open.read().union(plays.where(~is_late).select(*SONG_DAY, F.lit(1)))
         totals = on_time.groupBy(*SONG_DAY).agg(F.sum("on_time_plays").alias("on_time_plays"))
-        watermark = plays.agg(F.max("received_at") - seconds(feed.disorder_seconds)).scalar()
         with cached(totals):
-            closed.append(totals.where(_closing_time() <= watermark), batch)
-            still_open.replace(totals.where(_closing_time() > watermark), batch)
+            closing = totals.where(F.col("play_day") < open_from)
+            if not closing.isEmpty():
+                closed.append(closing, batch)
+            still_open.replace(totals.where(F.col("play_day") >= open_from), batch)
 
     consume(spark, feed, dated, after_state(settle), progress_path, schedule)
 
 
 def read_daily_counts(spark: SparkSession, output_path: str) -> DataFrame:
     """The on-time and late plays of every day and song, days that are still open included."""
-    closed, still_open, late = (StoredTable(spark, f"{output_path}/{name}").read() for name in LAYOUTS)
+    closed, late = (table.read() for table in _final_tables(spark, output_path))
+    # A day is in both tables for a moment while it is being closed.
+    still_open = KeyedTable(spark, f"{output_path}/open").read()
+    still_open = still_open.join(closed.select("play_day").distinct(), "play_day", "left_anti")
     return (
-        closed.union(still_open)
+        closed.unionByName(still_open)
         .withColumn("late_plays", F.lit(0))
         .union(late.select(*SONG_DAY, F.lit(0), F.lit(1)))
         .groupBy(*SONG_DAY)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.functions.times import to_instant
-from tunemill.schemas import MESSAGE_ADDRESS
+from tunemill.schemas import MESSAGE_ADDRESS, MESSAGE_ORDER
 from tunemill.sources.feed import Feed
 from tunemill.sources.messages import delivered_plays
 from tunemill.streaming.runner import has_progress
@@ -17,9 +17,9 @@ def _watermarked(rows: DataFrame, feed: Feed) -> DataFrame:
     return timed.withWatermark(EVENT_TIME, f"{feed.disorder_seconds} seconds")
 
 
-def plays_once(messages: DataFrame, feed: Feed) -> DataFrame:
-    """The stream's plays without repeated deliveries, watermarked on `EVENT_TIME`."""
-    plays = _watermarked(delivered_plays(messages), feed)
+def plays_once(messages: DataFrame, feed: Feed, *columns: str) -> DataFrame:
+    """The given columns of the plays without repeated deliveries, watermarked on `EVENT_TIME`."""
+    plays = _watermarked(delivered_plays(messages).select(*MESSAGE_ORDER, *columns), feed)
     return plays.dropDuplicates([*MESSAGE_ADDRESS, EVENT_TIME])
 
 

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemill.jobs.history_table import DAY_PARTITION, HISTORY_LAYOUT
-from tunemill.plans.catalog import current_songs, enrich, history_rows, message_fates, name_counts
+from tunemill.plans.catalog import current_songs, enrich, history_rows, message_fates
 from tunemill.plans.history import AVERAGED_FEATURES, MEAN_COLUMNS, hourly_means
 from tunemill.schemas import CATALOG, HISTORY, LISTENER_HOUR, PLAY, ddl
+from tunemill.scratch import materialize
+from tunemill.sources.batch_table import Batch, BatchTable
 from tunemill.sources.feed import Feed
+from tunemill.sources.history import DAY_PARTITION, HISTORY_LAYOUT
+from tunemill.sources.keyed_table import KeyedTable, Layout
 from tunemill.sources.messages import check_messages, delivered_plays
 from tunemill.sources.quarantine import OK
-from tunemill.sources.scratch import materialize
 from tunemill.sources.song_files import read_catalog_file
-from tunemill.sources.stored_table import Batch, Layout, StoredTable
 from tunemill.streaming.console import show_batch
-from tunemill.streaming.runner import LIVE, MOST_FOLDERS, Schedule, cached, consume
+from tunemill.streaming.runner import COMPACT_AT_FOLDERS, LIVE, Schedule, cached, consume
 
 FLUSH_SECONDS = 30
 FLUSHING = replace(LIVE, flush_seconds=FLUSH_SECONDS)
@@ -46,7 +47,7 @@ def run_history_job(
     With `debug`, the joined plays go to the console, and to `capture_path` if given. The table is
     then left alone, and so is the job's own progress.
     """
-    songs = materialize(read_catalog_file(spark, song_file))
+    songs = read_catalog_file(spark, song_file)
     if debug:
         show_joined_plays(feed, songs, f"{progress_path}/debug", capture_path, schedule)
     else:
@@ -57,35 +58,34 @@ def run_history_job(
 def upsert_plays(
     feed: Feed,
     songs: DataFrame,
-    table: StoredTable,
+    table: KeyedTable,
     progress_path: str,
     schedule: Schedule = FLUSHING,
     after_flush: Callable[[DataFrame, Batch], None] | None = None,
 ) -> None:
     """Upsert each batch's plays into the history, report on it, and pass them to `after_flush`.
 
-    The table orders writes by when their messages were received, so neither the cut of the batches
-    nor a repeated batch changes the result.
+    `songs` are read once, at the start. The table orders writes by when their messages were
+    received, so neither the cut of the batches nor a repeated batch changes the result.
     """
+    catalog = materialize(current_songs(songs))
 
     def decode(messages: DataFrame) -> DataFrame:
         return check_messages(messages).drop("payload")
 
-    with cached(current_songs(songs)) as current, cached(name_counts(songs)) as names:
+    def flush(checked: DataFrame, batch: Batch) -> None:
+        with cached(checked):
+            fates = message_fates(checked, catalog).first()
+            plays = checked.where(F.col("verdict") == OK).drop("verdict")
+            table.upsert(history_rows(plays, catalog), batch, unique=True)
+            if after_flush is not None:
+                after_flush(plays, batch)
+        print(
+            f"Batch {batch.number}: flushed {fates.records} records from {fates.messages}"
+            f" messages; dropped {fates.malformed} malformed and {fates.unmatched} unmatched"
+        )
 
-        def flush(checked: DataFrame, batch: Batch) -> None:
-            with cached(checked):
-                fates = message_fates(checked, names).first()
-                plays = checked.where(F.col("verdict") == OK).drop("verdict")
-                table.upsert(history_rows(plays, current), batch, unique=True)
-                if after_flush is not None:
-                    after_flush(plays, batch)
-            print(
-                f"Batch {batch.number}: flushed {fates.records} records from {fates.messages}"
-                f" messages; dropped {fates.malformed} malformed and {fates.unmatched} unmatched"
-            )
-
-        consume(songs.sparkSession, feed, decode, flush, progress_path, schedule)
+    consume(songs.sparkSession, feed, decode, flush, progress_path, schedule)
 
 
 def show_joined_plays(
@@ -97,13 +97,14 @@ def show_joined_plays(
 ) -> None:
     """Print the schemas of the join, then each batch's plays with every catalog row they match."""
     spark = songs.sparkSession
-    capture = schedule.open_table(spark, capture_path, Layout(HISTORY)) if capture_path else None
+    catalog = materialize(songs)
+    capture = BatchTable(spark, capture_path, HISTORY) if capture_path else None
 
     def decode(messages: DataFrame) -> DataFrame:
         return delivered_plays(messages).select(*PLAY)
 
     def show(plays: DataFrame, batch: Batch) -> None:
-        show_batch(enrich(plays, songs).select(*HISTORY), batch, capture)
+        show_batch(enrich(plays, catalog).select(*HISTORY), batch, capture)
 
     for title, columns in {"Song": CATALOG, "Play": PLAY, "Joined": HISTORY}.items():
         print(f"{title} schema:\n{StructType.fromDDL(ddl(columns)).treeString()}")
@@ -128,10 +129,10 @@ def maintain_hourly_means(
     means = schedule.open_table(spark, means_path, MEANS_LAYOUT)
 
     def recompute(plays: DataFrame, batch: Batch) -> None:
-        stored = history.read(history.partitions_of(plays)).select(*LISTENER_HOUR, *AVERAGED_FEATURES)
+        days = history.read(history.partitions_of(plays)).select(*LISTENER_HOUR, *AVERAGED_FEATURES)
         hours = plays.select(*LISTENER_HOUR).distinct()
-        changed = hourly_means(stored.join(hours, LISTENER_HOUR, "left_semi"))
-        means.upsert(changed, batch, unique=True)
-        means.compact(MOST_FOLDERS)
+        means.upsert(hourly_means(days.join(hours, LISTENER_HOUR, "left_semi")), batch, unique=True)
+        for table in (history, means):
+            table.compact(COMPACT_AT_FOLDERS)
 
     upsert_plays(feed, songs, history, progress_path, schedule, after_flush=recompute)

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tunemill.operators.sequences import collapse_runs
 from tunemill.plans.listening import minute_received
 from tunemill.schemas import MESSAGE, MESSAGE_ADDRESS, MESSAGE_ORDER
+from tunemill.scratch import materialize
+from tunemill.sources.batch_table import Batch
 from tunemill.sources.feed import Feed
+from tunemill.sources.keyed_table import KeyedTable, Layout
 from tunemill.sources.messages import delivered_plays
-from tunemill.sources.stored_table import Batch, Layout, StoredTable
 from tunemill.streaming.event_time import held_back, settled
-from tunemill.streaming.runner import LIVE, MOST_FOLDERS, Schedule, after_state, consume
+from tunemill.streaming.runner import COMPACT_AT_FOLDERS, LIVE, Schedule, after_state, consume
 
 LAST_PLAY = [*MESSAGE_ORDER, "song"]
 NOW_PLAYING_LAYOUT = Layout(
@@ -45,7 +47,10 @@ def advance(standing: DataFrame, plays: DataFrame) -> DataFrame:
 def follow_listeners(
     spark: SparkSession, feed: Feed, table_path: str, progress_path: str, schedule: Schedule = LIVE
 ) -> None:
-    """After each batch, upsert the listeners who played in it into a table."""
+    """Keep each listener's current song, plays, and current and longest run of one song.
+
+    After each batch, the listeners who played in it are upserted into the table.
+    """
     table = schedule.open_table(spark, table_path, NOW_PLAYING_LAYOUT)
 
     def prepare(messages: DataFrame) -> DataFrame:
@@ -53,17 +58,17 @@ def follow_listeners(
 
     def upsert(plays: DataFrame, batch: Batch) -> None:
         table.upsert(advance(table.read(), plays), batch, unique=True)
-        table.compact(MOST_FOLDERS)
+        table.compact(COMPACT_AT_FOLDERS)
 
     consume(spark, feed, prepare, after_state(upsert), progress_path, schedule)
 
 
 def read_now_playing(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
-    """Every listener's standing, including the newest plays, which a stopped job still holds back."""
-    standing = StoredTable(spark, table_path).read()
+    """Every listener's standing, including the newest plays that a stopped job holds back."""
+    standing = KeyedTable(spark, table_path).read()
     waiting = held_back(spark, progress_path)
     if waiting is not None:
-        changed = advance(standing, waiting.select("key.*"))
-        unchanged = standing.join(waiting.select("key.listener").distinct(), "listener", "left_anti")
-        standing = unchanged.unionByName(changed)
+        plays = materialize(waiting.select("key.*"))
+        unchanged = standing.join(plays.select("listener").distinct(), "listener", "left_anti")
+        standing = unchanged.unionByName(advance(standing, plays))
     return standing.drop(*MESSAGE_ADDRESS)

@@ -3,26 +3,32 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.sources.batch_table import Batch, BatchTable
 from tunemill.sources.feed import Feed
 from tunemill.sources.messages import check_records
-from tunemill.sources.stored_table import Batch, Layout
 from tunemill.streaming.runner import LIVE, Schedule, consume
 
-RECORDS_LAYOUT = Layout({"play_id": "bigint", "listener": "string", "song": "string"})
+RECORD = {"play_id": "bigint", "listener": "string", "song": "string"}
 
 
 def run_records_job(
     spark: SparkSession, feed: Feed, table_path: str, progress_path: str, schedule: Schedule = LIVE
 ) -> None:
-    """Append every message's id, listener and song to a table, and report those that lack one."""
-    table = schedule.open_table(spark, table_path, RECORDS_LAYOUT)
+    """Append every message's id, listener and song to a table, and count those that lack one."""
+    table = BatchTable(spark, table_path, RECORD)
 
     def append(checked: DataFrame, batch: Batch) -> None:
-        if table.snapshot().holds(batch):
+        if table.holds(batch):
             return
         seen = Observation()
-        counts = F.count_if("is_record").alias("kept"), F.count_if(~F.col("is_record")).alias("dropped")
+        counts = F.count("*").alias("messages"), F.count_if("is_record").alias("records")
         table.append(checked.observe(seen, *counts).where("is_record"), batch)
-        print("Batch {}: appended {kept} records; dropped {dropped}".format(batch.number, **seen.get))
+        records, dropped = seen.get["records"], seen.get["messages"] - seen.get["records"]
+        print(f"Batch {batch.number}: appended {records} records; dropped {dropped} messages")
 
     consume(spark, feed, check_records, append, progress_path, schedule)
+
+
+def read_records(spark: SparkSession, table_path: str) -> DataFrame:
+    """All records so far; a message that came twice is there twice."""
+    return BatchTable(spark, table_path, RECORD).read()

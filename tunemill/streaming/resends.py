@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.times import minutes, time_slot
 from tunemill.schemas import MESSAGE, MESSAGE_ORDER
+from tunemill.sources.batch_table import Batch, BatchTable
 from tunemill.sources.feed import Feed
-from tunemill.sources.stored_table import Batch, Layout, StoredTable
+from tunemill.sources.keyed_table import KeyedTable, Layout
 from tunemill.streaming.event_time import held_back, settled
 from tunemill.streaming.runner import LIVE, Schedule, after_state, consume
 
 RESEND_MINUTES = 10
-CLEAN_FEED_LAYOUT = Layout(MESSAGE, partition="CAST(received_at AS date)")
 SIGHTINGS_LAYOUT = Layout({"payload": "binary", "last_seen": "timestamp_ntz"}, key=["payload"])
 
 
@@ -26,9 +26,10 @@ def without_resends(messages: DataFrame, sightings: DataFrame) -> DataFrame:
     Only the first copy in a slot of `RESEND_MINUTES` can pass, so a payload is reduced to one row
     per slot before the shuffle, however often it is sent.
     """
+    first = F.min(F.struct(*MESSAGE_ORDER))
     slots = (
         messages.groupBy(time_slot(F.col("received_at"), 60 * RESEND_MINUTES), "payload")
-        .agg(F.min(F.struct(*MESSAGE_ORDER)).alias("first"), F.max("received_at").alias("last_seen"))
+        .agg(first.alias("first"), F.max("received_at").alias("last_seen"))
         .select("payload", "first", "last_seen")
     )
     seen_before = F.lag("last_seen").over(Window.partitionBy("payload").orderBy("last_seen"))
@@ -52,8 +53,8 @@ def _recent_sightings(messages: DataFrame, sightings: DataFrame) -> DataFrame:
 def drop_resends(
     spark: SparkSession, feed: Feed, table_path: str, progress_path: str, schedule: Schedule = LIVE
 ) -> None:
-    """Append each message with a payload, unless it is a retry, to the clean feed."""
-    clean = schedule.open_table(spark, table_path, CLEAN_FEED_LAYOUT)
+    """Copy the feed without null payloads and retries to a folder that other jobs can read."""
+    clean = BatchTable(spark, table_path, MESSAGE)
     sightings = schedule.open_table(spark, f"{progress_path}/sightings", SIGHTINGS_LAYOUT)
 
     def prepare(messages: DataFrame) -> DataFrame:
@@ -70,9 +71,9 @@ def drop_resends(
 
 def read_clean_feed(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
     """The clean feed, completed by the newest messages, which a stopped job still holds back."""
-    clean = StoredTable(spark, table_path).read()
+    clean = BatchTable(spark, table_path, MESSAGE).read()
     waiting = held_back(spark, progress_path)
     if waiting is None:
         return clean
-    sightings = StoredTable(spark, f"{progress_path}/sightings").read()
+    sightings = KeyedTable(spark, f"{progress_path}/sightings").read()
     return clean.union(without_resends(waiting.select("key.*"), sightings))

@@ -10,10 +10,12 @@ from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tunemill.sources import files
+from tunemill import files
+from tunemill.sources.batch_table import Batch
 from tunemill.sources.feed import Feed
-from tunemill.sources.stored_table import Batch, Layout, StoredTable
+from tunemill.sources.keyed_table import KeyedTable, Layout
 
 log = logging.getLogger(__name__)
 
@@ -21,15 +23,17 @@ Result = TypeVar("Result")
 BatchWriter = Callable[[DataFrame, Batch], None]
 
 LONGEST_WAIT_SECONDS = 60
-# Small keyed tables are compacted by their stream once a partition has more folders than this.
-MOST_FOLDERS = 20
+WATCH_SECONDS = 30
+# A stream compacts a partition of its own table once that has this many folders.
+COMPACT_AT_FOLDERS = 20
 
 
 @dataclass(frozen=True)
 class Schedule:
     """How a stream runs: for ever, or with `drain` until it has caught up with its source.
 
-    A write that fails is tried `attempts` times, or without end, with ever longer waits.
+    A live stream starts a batch every `flush_seconds`, or as soon as it can. A write that fails is
+    tried `attempts` times, or without end, with ever longer waits.
     """
 
     drain: bool = False
@@ -51,13 +55,15 @@ class Schedule:
                 time.sleep(wait)
                 wait = min(2 * wait, LONGEST_WAIT_SECONDS)
 
-    def open_table(self, spark: SparkSession, path: str, layout: Layout) -> StoredTable:
+    def open_table(self, spark: SparkSession, path: str, layout: Layout) -> KeyedTable:
         """Create or open a stream's table, waiting for its storage like any other write."""
-        return self.retrying(lambda: StoredTable.create(spark, path, layout))
+        return self.retrying(lambda: KeyedTable.create(spark, path, layout))
 
     def trigger(self) -> dict:
         """The arguments for `DataStreamWriter.trigger`."""
-        return {"availableNow": True} if self.drain else {"processingTime": f"{self.flush_seconds} seconds"}
+        if self.drain:
+            return {"availableNow": True}
+        return {"processingTime": f"{self.flush_seconds} seconds"}
 
 
 LIVE = Schedule()
@@ -88,18 +94,35 @@ def after_state(write: BatchWriter) -> BatchWriter:
     return write_computed
 
 
-def upserting_into(table: StoredTable) -> BatchWriter:
-    """A writer that mirrors an aggregation in update mode into a table keyed like its groups."""
+def mirroring(totals: DataFrame, key: list[str], path: str, schedule: Schedule) -> BatchWriter:
+    """A writer that upserts the changed groups of a streaming aggregation into a keyed table."""
+    table = schedule.open_table(totals.sparkSession, path, Layout(dict(totals.dtypes), key))
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
         table.upsert(changed, batch, unique=True)
-        table.compact(MOST_FOLDERS)
+        table.compact(COMPACT_AT_FOLDERS)
 
     return after_state(upsert)
 
 
+def _watch(query: StreamingQuery) -> None:
+    """Wait for the query to end, and warn whenever a watermark has cost it rows."""
+    last_warned, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(WATCH_SECONDS)
+        for progress in query.recentProgress:
+            late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if late and progress.batchId > last_warned:
+                last_warned = progress.batchId
+                log.warning("batch %d lost %d rows too far out of order", last_warned, late)
+
+
 def run_stream(
-    rows: DataFrame, write: BatchWriter, progress_path: str, schedule: Schedule, mode: str = "append"
+    rows: DataFrame,
+    write: BatchWriter,
+    progress_path: str,
+    schedule: Schedule,
+    mode: str = "append",
 ) -> None:
     """Hand every micro-batch to `write`, continuing from the progress that is saved in a folder."""
 
@@ -115,7 +138,7 @@ def run_stream(
         .start(checkpointLocation=progress_path)
     )
     try:
-        query.awaitTermination()
+        _watch(query)
     finally:
         query.stop()
 
@@ -134,11 +157,11 @@ def consume(
     schedule: Schedule,
     mode: str = "append",
 ) -> None:
-    """Run `prepare(messages)` as a stream. Only a job's very first start heeds the feed's `start`."""
+    """Run `prepare(messages)` as a stream. Only a job's first start heeds the feed's `start`."""
     backlog = feed.backlog_to_skip(spark)
     # An empty backlog leaves no batch behind, so a marker says that the job has been attached.
     marker = f"{progress_path}/attached"
-    if backlog is not None and not (files.exists(spark, marker) or has_progress(spark, progress_path)):
+    if not (backlog is None or files.exists(spark, marker) or has_progress(spark, progress_path)):
         run_stream(prepare(backlog), write, progress_path, replace(schedule, drain=True), mode)
-        files.publish_text(spark, marker, feed.location)
+        files.create_text(spark, marker, feed.location)
     run_stream(prepare(feed.read(spark)), write, progress_path, schedule, mode)

@@ -1,4 +1,4 @@
-"""Aggregates that are kept current in a table as input arrives.
+"""Aggregates that are kept current in a keyed table as input arrives.
 
 None of them has a watermark: input counts however late it comes and in whatever order.
 """
@@ -8,42 +8,20 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.sketches import distinct_sketch
 from tunemill.functions.times import slot_start
-from tunemill.plans.catalog import message_fates, name_counts
 from tunemill.plans.chart_stats import COUNTRY_MONTH, month_summaries, statistics
 from tunemill.plans.words import split_words
 from tunemill.sources.feed import Feed
-from tunemill.sources.messages import check_messages, delivered_plays
-from tunemill.sources.quarantine import OK
-from tunemill.sources.stored_table import Batch, Layout, StoredTable
-from tunemill.streaming.history import FLUSH_SECONDS, FLUSHING
-from tunemill.streaming.runner import (
-    LIVE,
-    MOST_FOLDERS,
-    BatchWriter,
-    Schedule,
-    cached,
-    consume,
-    run_stream,
-    upserting_into,
-)
+from tunemill.sources.messages import delivered_plays
+from tunemill.streaming.runner import LIVE, Schedule, consume, mirroring, run_stream
 
+PERIOD = ["grain", "period_start"]
 PERIOD_SECONDS = {"hour": 3600, "day": 86400}
-FATES = ["messages", "malformed", "unmatched", "records"]
-FLUSH_COUNTS_LAYOUT = Layout(
-    {"interval_start": "timestamp_ntz"} | dict.fromkeys(FATES, "bigint"),
-    partition="CAST(interval_start AS date)",
-)
-
-
-def _mirror(totals: DataFrame, key: list[str], table_path: str, schedule: Schedule) -> BatchWriter:
-    layout = Layout(dict(totals.dtypes), key)
-    return upserting_into(schedule.open_table(totals.sparkSession, table_path, layout))
 
 
 def count_words_live(
     lines: DataFrame, table_path: str, progress_path: str, schedule: Schedule = LIVE
 ) -> None:
-    """Keep each word's count, and its first and last `uploaded_at`, over a stream of lines."""
+    """Keep each word's count, and when it was first and last uploaded, as text files arrive."""
     counts = (
         split_words(lines, "uploaded_at")
         .groupBy("word")
@@ -53,16 +31,16 @@ def count_words_live(
             F.max("uploaded_at").alias("last_seen"),
         )
     )
-    write = _mirror(counts, ["word"], table_path, schedule)
+    write = mirroring(counts, ["word"], table_path, schedule)
     run_stream(counts, write, progress_path, schedule, "update")
 
 
 def keep_chart_stats(
     lines: DataFrame, table_path: str, progress_path: str, schedule: Schedule = LIVE
 ) -> None:
-    """Keep the monthly report's figures over a stream of chart lines."""
+    """Keep the monthly report's figures per country and month current as chart files arrive."""
     months = statistics(month_summaries(lines), *COUNTRY_MONTH)
-    write = _mirror(months, COUNTRY_MONTH, table_path, schedule)
+    write = mirroring(months, COUNTRY_MONTH, table_path, schedule)
     run_stream(months, write, progress_path, schedule, "update")
 
 
@@ -73,8 +51,8 @@ def _audience(messages: DataFrame) -> DataFrame:
     ]
     return (
         delivered_plays(messages)
-        .select("listener", "song", F.inline(F.array(*periods)).alias("grain", "period_start"))
-        .groupBy("grain", "period_start")
+        .select("listener", "song", F.inline(F.array(*periods)).alias(*PERIOD))
+        .groupBy(*PERIOD)
         .agg(
             F.hll_sketch_estimate(distinct_sketch("listener")).alias("listeners"),
             F.hll_sketch_estimate(distinct_sketch("song")).alias("distinct_songs"),
@@ -85,51 +63,9 @@ def _audience(messages: DataFrame) -> DataFrame:
 def estimate_audience(
     spark: SparkSession, feed: Feed, table_path: str, progress_path: str, schedule: Schedule = LIVE
 ) -> None:
-    """Keep each hour's and day's distinct listeners and songs, in two bounded sketches per period."""
-    write = _mirror(_audience(feed.read(spark)), ["grain", "period_start"], table_path, schedule)
-    consume(spark, feed, _audience, write, progress_path, schedule, "update")
+    """Keep estimates of each hour's and each day's distinct listeners and songs.
 
-
-def _positions(messages: DataFrame) -> DataFrame:
-    return (
-        check_messages(messages)
-        .groupBy("partition_id")
-        .agg(
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-            F.count("*").alias("consumed"),
-            F.count_if(F.col("verdict") == OK).alias("plays"),
-        )
-    )
-
-
-def track_partitions(
-    spark: SparkSession, feed: Feed, table_path: str, progress_path: str, schedule: Schedule = LIVE
-) -> None:
-    """Keep, per feed partition, the offsets, rows and plays seen since the job was attached."""
-    write = _mirror(_positions(feed.read(spark)), ["partition_id"], table_path, schedule)
-    consume(spark, feed, _positions, write, progress_path, schedule, "update")
-
-
-def record_flush_counts(
-    feed: Feed, songs: DataFrame, table_path: str, progress_path: str, schedule: Schedule = FLUSHING
-) -> None:
-    """Append to a metrics table what becomes of each batch's messages, per interval of arrival."""
-    spark = songs.sparkSession
-    table = schedule.open_table(spark, table_path, FLUSH_COUNTS_LAYOUT)
-    interval_start = slot_start(F.col("received_at"), FLUSH_SECONDS)
-
-    with cached(name_counts(songs)) as names:
-
-        def append(checked: DataFrame, batch: Batch) -> None:
-            timed = checked.withColumn("interval_start", interval_start)
-            table.append(message_fates(timed, names, "interval_start"), batch)
-            table.compact(MOST_FOLDERS)
-
-        consume(spark, feed, check_messages, append, progress_path, schedule)
-
-
-def read_flush_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """One row per interval, added up over the batches that its messages came in."""
-    counts = StoredTable(spark, table_path).read()
-    return counts.groupBy("interval_start").agg(*[F.sum(name).alias(name) for name in FATES])
+    A period's state is two sketches of bounded size, however large its audience.
+    """
+    write = mirroring(_audience(feed.read(spark)), PERIOD, table_path, schedule)
+    consume(spark, feed, _audience, write, progress_path, schedule, "update")

@@ -1,37 +1,36 @@
-"""Listening sessions from the live feed, each written once its listener has fallen silent."""
+"""Listening sessions from the live feed. Spark's state holds only those that are still open."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.plans.listening import SESSION_GAP_MINUTES
 from tunemill.session import temporary_settings
+from tunemill.sources.batch_table import BatchTable
 from tunemill.sources.feed import Feed
-from tunemill.sources.stored_table import Layout, StoredTable
 from tunemill.streaming.event_time import EVENT_TIME, held_back, plays_once
 from tunemill.streaming.runner import LIVE, Schedule, after_state, consume
 
-SESSIONS_LAYOUT = Layout(
-    {
-        "listener": "string",
-        "session_start": "timestamp_ntz",
-        "session_end": "timestamp_ntz",
-        "plays": "bigint",
-    },
-    partition="CAST(session_end AS date)",
-)
+SESSION = {
+    "listener": "string",
+    "session_start": "timestamp_ntz",
+    "session_end": "timestamp_ntz",
+    "plays": "bigint",
+}
 # Merges plays into sessions before the shuffle, so a busy account sends few rows to its task.
-MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def emit_sessions(
     spark: SparkSession, feed: Feed, table_path: str, progress_path: str, schedule: Schedule = LIVE
 ) -> None:
-    """Append each session to a table when the watermark has passed its gap, and forget it."""
-    table = schedule.open_table(spark, table_path, SESSIONS_LAYOUT)
+    """Append each session to a table once its listener has been silent for half an hour."""
+    table = BatchTable(spark, table_path, SESSION)
 
     def sessions(messages: DataFrame) -> DataFrame:
         return (
-            plays_once(messages, feed)
+            plays_once(messages, feed, "listener")
             .groupBy("listener", F.session_window(EVENT_TIME, f"{SESSION_GAP_MINUTES} minutes"))
             .agg(
                 F.min("received_at").alias("session_start"),
@@ -46,7 +45,7 @@ def emit_sessions(
 
 def read_sessions(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
     """The closed sessions, and those that were still open when the job stopped."""
-    closed = StoredTable(spark, table_path).read()
+    closed = BatchTable(spark, table_path, SESSION).read()
     still_open = held_back(spark, progress_path)
     if still_open is None:
         return closed

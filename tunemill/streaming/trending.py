@@ -5,46 +5,46 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.times import from_instant
 from tunemill.operators.ranking import top_per_group
+from tunemill.sources.batch_table import Batch, BatchTable
 from tunemill.sources.feed import Feed
-from tunemill.sources.stored_table import Batch, Layout, StoredTable
 from tunemill.streaming.event_time import EVENT_TIME, held_back, plays_once
-from tunemill.streaming.runner import LIVE, MOST_FOLDERS, Schedule, after_state, consume
+from tunemill.streaming.runner import LIVE, Schedule, after_state, consume
 
 WINDOW, SLIDE = "60 minutes", "15 minutes"
 PLACES = 10
-TRENDING_LAYOUT = Layout(
-    {"window_start": "timestamp_ntz", "place": "int", "song": "string", "plays": "bigint"},
-    partition="trunc(CAST(window_start AS date), 'month')",
-)
+TREND = {"window_start": "timestamp_ntz", "place": "int", "song": "string", "plays": "bigint"}
 
 
 def _leaders(counts: DataFrame) -> DataFrame:
     window_start = from_instant(F.col("window.start")).alias("window_start")
     songs = counts.select(window_start, "song", F.col("count").alias("plays"))
     leaders = top_per_group(songs, ["window_start"], [F.desc("plays"), "song"], PLACES)
-    return leaders.select(*TRENDING_LAYOUT.columns)
+    return leaders.select(*TREND)
 
 
 def publish_trending(
     spark: SparkSession, feed: Feed, table_path: str, progress_path: str, schedule: Schedule = LIVE
 ) -> None:
-    """Append each window's list to a table when the watermark has passed its end, and forget it."""
-    table = schedule.open_table(spark, table_path, TRENDING_LAYOUT)
+    """Every quarter of an hour, append the last hour's ten most played songs to a table.
+
+    A window is written, and then forgotten, when the watermark has passed its end.
+    """
+    table = BatchTable(spark, table_path, TREND)
 
     def count_plays(messages: DataFrame) -> DataFrame:
-        return plays_once(messages, feed).groupBy(F.window(EVENT_TIME, WINDOW, SLIDE), "song").count()
+        plays = plays_once(messages, feed, "song")
+        return plays.groupBy(F.window(EVENT_TIME, WINDOW, SLIDE), "song").count()
 
     # All songs of a window close in the same batch, so each batch can be ranked by itself.
     def append(closed: DataFrame, batch: Batch) -> None:
         table.append(_leaders(closed), batch)
-        table.compact(MOST_FOLDERS)
 
     consume(spark, feed, count_plays, after_state(append), progress_path, schedule)
 
 
 def read_trending(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
     """The lists of the closed windows, and of those still open when the job stopped."""
-    closed = StoredTable(spark, table_path).read()
+    closed = BatchTable(spark, table_path, TREND).read()
     still_open = held_back(spark, progress_path)
     if still_open is None:
         return closed
