@@ -10,12 +10,10 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunemill.functions.text import drop_ends
-
 QUOTED_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
 QUOTED_FIELD = rf'"{QUOTED_CONTENT}"'
-WELL_FORMED_FIELD = rf'(?:{QUOTED_FIELD}|[^",]*+)'
-RAW_FIELD = r'[^",]*+(?:"[^"]*+"[^",]*+)*+'
+PLAIN_FIELD = r'[^",]*+'
+RAW_FIELD = rf'{PLAIN_FIELD}(?:"[^"]*+"{PLAIN_FIELD})*+'
 UP_TO_UNPAIRED_QUOTE = r'(?:[^"]*+")??'
 
 
@@ -49,16 +47,11 @@ def quoted_fields(line: Column, positions: Collection[int], count: int) -> Colum
 
 
 def well_formed_fields(line: Column, count: int) -> Column:
-    """Exactly `count` fields, each plain or quoted and still to be `unquote`d."""
-    shape = _series(WELL_FORMED_FIELD, count, positions=())
-    return _cut(line, f"({shape})", 1, f"({WELL_FORMED_FIELD})")
+    """The contents of exactly `count` fields, each plain or quoted, still to be `unescape`d."""
+    shape = _series(f"(?:{QUOTED_FIELD}|{PLAIN_FIELD})", count, positions=())
+    return _cut(line, f"({shape})", 1, f'"?+((?<="){QUOTED_CONTENT}|{PLAIN_FIELD})"?+')
 
 
 def unescape(content: Column) -> Column:
     """Turn the doubled quotes inside a quoted field into single ones."""
     return F.replace(content, F.lit('""'), F.lit('"'))
-
-
-def unquote(field: Column) -> Column:
-    """The value of a well-formed field."""
-    return F.when(field.startswith('"'), unescape(drop_ends(field))).otherwise(field)

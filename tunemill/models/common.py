@@ -19,17 +19,24 @@ def input_stages(
     """Pipeline stages that turn the columns in `ranges` into a `features` vector without gaps.
 
     Each input is held to its plausible range, scaled by it and centred on the training rows. A
-    null or non-finite value becomes zero, that is, the training mean.
+    null or non-finite value becomes zero, that is, the training mean. So does every value of an
+    input that never varies in training, whose weight would be fitted to rounding errors.
     """
-    scaled = [
-        f"if(abs({name}) < double('inf'), least(greatest({name}, {low}D), {high}D), NULL)"
+    scaled = {
+        name: f"if(abs({name}) < double('inf'), least(greatest({name}, {low}D), {high}D), NULL)"
         f" / {high - low}D"
         for name, (low, high) in ranges.items()
-    ]
-    means = training.selectExpr(*[f"coalesce(avg({value}), 0D)" for value in scaled]).first()
+    }
+    means = training.selectExpr(
+        *[f"if(min({value}) < max({value}), avg({value}), NULL)" for value in scaled.values()]
+    ).first()
+    centred = {
+        name: "0D" if mean is None else f"coalesce({value} - ({mean}D), 0D)"
+        for (name, value), mean in zip(scaled.items(), means, strict=True)
+    }
     inputs = {
-        f"input_{name}_{power}": f"pow(coalesce({value} - ({mean}D), 0D), {power})"
-        for name, value, mean in zip(ranges, scaled, means)
+        f"input_{name}_{power}": f"pow({value}, {power})"
+        for name, value in centred.items()
         for power in powers
     }
     columns = ", ".join(f"{value} AS {name}" for name, value in inputs.items())

@@ -96,30 +96,30 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = materialize(edges)
     leaving = edges.select("source", F.lit(0), "weight").toDF("node", "weight_in", "weight_out")
-    nodes, node_count = _stored_with_total(
+    nodes = materialize(
         leaving.union(edges.select("target", "weight", F.lit(0)))
         .groupBy("node")
-        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out")),
-        "1",
+        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
+    node_count = nodes.count()
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"), "weight_in", "weight_out")
-    shares = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
-        "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    )
 
+    # The loop moves numbers instead of the nodes' names.
+    sources = nodes.select(F.col("node").alias("source"), "id", "weight_out")
+    targets = nodes.select("node", "id").toDF("target", "target_id")
+    shares = lookup(lookup(edges, sources, ["source"]), targets, ["target"]).select(
+        "id", "target_id", (damping * F.col("weight") / F.col("weight_out")).alias("share")
+    )
     # A score is what came along edges plus an even part, which makes up the rest of 1.
-    inflows = nodes.select("node", F.lit(0.0).alias("inflow"))
+    inflows = nodes.select("id", F.lit(0.0).alias("inflow"))
     score = F.lit(1 / node_count)
-    with joined_repeatedly(materialize(shares), ["node"]) as flows:
+    with joined_repeatedly(materialize(shares), ["id"]) as flows:
         for _ in range(iterations):
-            inflows, moved = _stored_with_total(
-                flows.join(inflows, "left")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("share") * score).alias("inflow")),
-                "inflow",
-            )
+            received = flows.join(inflows, "left").groupBy(F.col("target_id").alias("id"))
+            inflow = F.sum(F.col("share") * score).alias("inflow")
+            inflows, moved = _stored_with_total(received.agg(inflow), "inflow")
             score = F.coalesce("inflow", F.lit(0.0)) + (1 - moved) / node_count
-    return nodes.join(inflows, "node", "left").select(
-        "node", score.alias("score"), "weight_in", "weight_out"
-    )
+    scored = nodes.join(inflows, "id", "left")
+    return scored.select("node", score.alias("score"), "weight_in", "weight_out")

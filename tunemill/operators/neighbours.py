@@ -4,9 +4,11 @@ Points that are near in space are mostly near on a Z-order curve, and several tu
 curves cover one another's jumps (Zhang, Li and Jestes, "Efficient parallel kNN joins for large
 data in MapReduce", 2012). Spark sorts the points along each curve, and each point is compared
 with a short stretch around it. The work is linear in the points, however densely they cluster.
+
+The functions that run in tasks are closures, so executors need not have this package installed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -20,42 +22,40 @@ from tunemill.session import shuffle_partitions
 CURVES = 8
 STRETCH_POINTS = 512
 LARGEST_SHIFT = 0.3
+CANDIDATE_SCHEMA = "id bigint, other_id bigint, distance double"
 
-
-def _sql_array(values: np.ndarray, suffix: str) -> str:
-    items = [_sql_array(v, suffix) if np.ndim(v) else f"{v}{suffix}" for v in values]
-    return f"array({', '.join(items)})"
+Batches = Iterator[pd.DataFrame]
 
 
-def _on_curves(points: DataFrame, axes: Sequence[str], quantiles: np.ndarray) -> DataFrame:
-    """One row per point and `curve`, with its `position` there."""
+def _curve_placer(axes: list[str], quantiles: np.ndarray) -> Callable[[Batches], Batches]:
+    """Gives each point one row per `curve`, with its `position` there."""
     dimensions = len(axes)
     low, middle, high = quantiles.T
     radius = np.linalg.norm(high - low) / 3 or 1.0
     random = np.random.default_rng(0)
     turns = np.linalg.qr(random.normal(size=(CURVES, dimensions, dimensions))).Q / radius
-    shifts = random.uniform(-LARGEST_SHIFT, LARGEST_SHIFT, (CURVES, dimensions)) - turns @ middle
-    frames = np.concatenate([turns, shifts[..., None]], axis=2)
-
+    shifts = random.uniform(-LARGEST_SHIFT, LARGEST_SHIFT, (CURVES, dimensions))
     # `spaced[cell]` is the cell's number with room for the other axes between its bits.
-    bits = min(63 // dimensions, 10)
-    cells = np.arange(1 << bits)
-    spaced = sum(((cells >> bit) & 1) << (bit * dimensions) for bit in range(bits))
-    position = F.lit(0)
-    for axis in range(dimensions):
-        terms = [f"frame[{axis}][{index}] * `{name}`" for index, name in enumerate(axes)]
-        coordinate = F.expr(" + ".join([*terms, f"frame[{axis}][{dimensions}]"]))
-        cell = F.floor((F.tanh(coordinate) + 1) / 2 * int(cells[-1]))
-        position += F.shiftleft(F.expr(_sql_array(spaced, "L"))[cell], axis)
-    curves = F.posexplode(F.expr(_sql_array(frames, "D"))).alias("curve", "frame")
-    return points.select("*", curves).select("curve", position.alias("position"), "id", *axes)
-
-
-def _stretch_search(axes: Sequence[str], count: int):
-    """A `mapInPandas` function over rows in curve order; it needs no library code on executors."""
+    bits = min(63 // dimensions, 16)
+    spaced = sum(((np.arange(1 << bits) >> bit) & 1) << (bit * dimensions) for bit in range(bits))
+
+    def place(batches: Batches) -> Batches:
+        for points in batches:
+            centred = points[axes].to_numpy() - middle
+            for curve, (turn, shift) in enumerate(zip(turns, shifts, strict=True)):
+                in_unit_cube = (np.tanh(centred @ turn + shift) + 1) / 2
+                cells = (in_unit_cube * (len(spaced) - 1)).astype(int)
+                position = (spaced[cells] << np.arange(dimensions)).sum(axis=1)
+                yield points.assign(curve=curve, position=position)
+
+    return place
+
+
+def _stretch_search(axes: list[str], count: int) -> Callable[[Batches], Batches]:
+    """Gives each point, of rows in curve order, its `count` nearest within its stretch."""
     stretch_points = max(STRETCH_POINTS, count + 1)
 
-    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def stretches(batches: Batches) -> Batches:
         pieces = (piece for batch in batches for piece in batch.groupby("curve"))
         for _, of_one_curve in groupby(pieces, key=lambda piece: piece[0]):
             waiting = None
@@ -66,48 +66,51 @@ def _stretch_search(axes: Sequence[str], count: int):
                     waiting = waiting.iloc[stretch_points:]
             yield waiting
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(batches: Batches) -> Batches:
         for stretch in stretches(batches):
-            ids = stretch["id"].to_numpy()
-            squares = np.zeros((len(ids), len(ids)))
-            for axis in axes:
-                values = stretch[axis].to_numpy()
-                squares += np.subtract.outer(values, values) ** 2
-            np.fill_diagonal(squares, np.inf)
+            ids, points = stretch["id"].to_numpy(), stretch[axes].to_numpy()
+            centred = points - np.median(points, axis=0)
+            # Within a row, this differs from the squared distances by a constant.
+            remoteness = (centred**2).sum(axis=1) - 2 * centred @ centred.T
+            np.fill_diagonal(remoteness, np.inf)
             found = min(count, len(ids) - 1)
-            nearest = np.argpartition(squares, found, axis=1)[:, :found]
-            distances = np.sqrt(np.take_along_axis(squares, nearest, axis=1))
-            yield pd.DataFrame(
-                {
-                    "id": np.repeat(ids, found),
-                    "other_id": ids[nearest].ravel(),
-                    "distance": distances.ravel(),
-                }
-            )
+            own = np.repeat(np.arange(len(ids)), found)
+            other = np.argpartition(remoteness, found, axis=1)[:, :found].ravel()
+            distance = np.linalg.norm(points[own] - points[other], axis=1)
+            yield pd.DataFrame({"id": ids[own], "other_id": ids[other], "distance": distance})
 
     return search
 
 
+def _candidates(points: DataFrame, axes: list[str], count: int) -> DataFrame:
+    spark = points.sparkSession
+    spreads = [F.percentile_approx(axis, [0.05, 0.5, 0.95], 100) for axis in axes]
+    point_count, *quantiles = points.agg(F.count("*"), *spreads).first()
+    if point_count == 0:
+        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    placed = f"{points.schema.toDDL()}, curve bigint, position bigint"
+    order = ["curve", "position", "id"]
+    tasks = min(shuffle_partitions(spark), point_count // STRETCH_POINTS + 1)
+    return (
+        points.repartition(tasks, "id")
+        .mapInPandas(_curve_placer(axes, np.array(quantiles)), placed)
+        .repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
+        .mapInPandas(_stretch_search(axes, count), CANDIDATE_SCHEMA)
+    )
+
+
 def nearest_neighbours(points: DataFrame, axes: Sequence[str], count: int) -> DataFrame:
     """`count` near neighbours of each point, given a unique bigint `id` and finite `axes`.
 
     Returns `(id, place, other_id, distance)`, with the true Euclidean distance of each pair.
     """
     points = points.select("id", *[F.col(axis).cast("double") for axis in axes])
-    spreads = [F.percentile_approx(axis, [0.05, 0.5, 0.95], 100) for axis in axes]
-    point_count, *quantiles = points.agg(F.count("*"), *spreads).first()
-    schema = "id bigint, other_id bigint, distance double"
-    if point_count == 0:
-        candidates = points.sparkSession.createDataFrame([], schema)
-    else:
-        order = ["curve", "position", "id"]
-        tasks = min(shuffle_partitions(points.sparkSession), point_count // STRETCH_POINTS + 1)
-        candidates = (
-            _on_curves(points, axes, np.array(quantiles))
-            .repartitionByRange(tasks, *order)
-            .sortWithinPartitions(*order)
-            .mapInPandas(_stretch_search(axes, count), schema)
-        )
-    distinct = candidates.repartition("id").distinct()
-    nearest = top_per_group(distinct, ["id"], ["distance", "other_id"], count)
+    candidates = (
+        _candidates(points, list(axes), count)
+        .repartition("id")
+        .groupBy("id", "other_id")
+        .agg(F.min("distance").alias("distance"))
+    )
+    nearest = top_per_group(candidates, ["id"], ["distance", "other_id"], count)
     return nearest.select("id", "place", "other_id", "distance")

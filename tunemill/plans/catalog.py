@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.functions.csv_fields import unquote
+from tunemill.functions.csv_fields import unescape
 from tunemill.functions.numbers import parse_decimal, parse_integer
 from tunemill.functions.text import ascii_lower
 from tunemill.operators.joins import lookup
@@ -114,14 +114,14 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     cells = (
         with_song_fields(lines)
         .select("file_id", "line_no", F.posexplode("fields"))
-        .withColumns({"column_no": F.col("pos") + 1, "text": unquote(F.col("col"))})
+        .withColumns({"column_no": F.col("pos") + 1, "text": unescape(F.col("col"))})
     )
     headers = cells.where("line_no = 1").select(*column, text.alias("column_name"))
     values = (
         cells.where("line_no != 1")
         .groupBy(*column)
         .agg(
-            F.lit(INFERRED_TYPES)[F.max(_type_width(text))].alias("inferred_type"),
+            F.get(F.lit(INFERRED_TYPES), F.max(_type_width(text))).alias("inferred_type"),
             F.count_if(text != "").alias("filled_values"),
             F.count_if(text == "").alias("empty_values"),
         )

@@ -84,8 +84,10 @@ def estimate_frequent_words(lines: DataFrame, one_in: int = FREQUENT_ONE_IN) ->
         )
     )
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {tracked}), {reported})")
+    # Spark cannot combine zero summaries; with a constant group, no words give no row at all.
     return (
-        summaries.agg(F.sum("words").alias("total_words"), leaders.alias("leaders"))
+        summaries.groupBy(F.lit(True))
+        .agg(F.sum("words").alias("total_words"), leaders.alias("leaders"))
         .select(F.inline("leaders").alias("word", "estimate"), "total_words")
         .where(F.col("estimate") * one_in >= F.col("total_words"))
     )

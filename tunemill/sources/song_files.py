@@ -1,13 +1,10 @@
 """Song CSV files: the trusted catalog file, and delivered files that are checked line by line."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.functions.columns import evaluated_once
-from tunemill.functions.csv_fields import unquote, well_formed_fields
+from tunemill.functions.csv_fields import unescape, well_formed_fields
 from tunemill.functions.numbers import parse_decimal, parse_integer
 from tunemill.schemas import CATALOG, SONG, ddl
 from tunemill.sources.quarantine import OK
@@ -17,6 +14,11 @@ CATALOG_NAMES = {"name": "song_name", "key": "musical_key", "mode": "musical_mod
 HEADER_NAMES = {column: header for header, column in CATALOG_NAMES.items()}
 FILE_COLUMNS = {HEADER_NAMES.get(column, column): data_type for column, data_type in SONG.items()}
 
+FIELD_READERS = {
+    "string": lambda text: F.when(text != "", unescape(text)),
+    "int": lambda text: parse_integer(text, "int"),
+    "float": lambda text: parse_decimal(text, "float"),
+}
 CSV_DIALECT = {"header": True, "escape": '"'}
 
 
@@ -45,33 +47,33 @@ def write_catalog_file(songs: DataFrame, path: str) -> None:
 
 
 def with_song_fields(lines: DataFrame) -> DataFrame:
-    """Add `fields`: the 16 fields of `line_text` as written, or none if it has another shape."""
+    """Add `fields`: the 16 values in `line_text`, or none if it has another shape."""
     fields = well_formed_fields(F.col("line_text"), len(SONG))
     return lines.withColumn("fields", evaluated_once(fields))
 
 
-def _typed(text: Column, data_type: str) -> Column:
-    if data_type == "string":
-        return F.when(text != "", text)
-    return parse_integer(text) if data_type == "int" else parse_decimal(text, data_type)
-
-
 def check_song_lines(lines: DataFrame) -> DataFrame:
-    """Add a `verdict` and the typed song columns to each delivered line below its file's header."""
-    texts = {name: unquote(F.get("fields", position)) for position, name in enumerate(SONG)}
-    song = F.struct(*[_typed(texts[name], SONG[name]).alias(name) for name in SONG])
-    unreadable = [
-        F.col("song")[name].isNull() & (texts[name] != "")
-        for name, data_type in SONG.items()
-        if data_type != "string"
-    ]
+    """Add a `verdict` and the typed song columns to each delivered line below its file's header.
+
+    An empty field is null, quoted or not. Any other field must fit its column's type.
+    """
+    # One loop per type, and not one expression per column, keeps the generated code small enough
+    # for the JVM to compile.
+    arrays, typed = {}, {}
+    for data_type, read in FIELD_READERS.items():
+        names = [name for name in SONG if SONG[name] == data_type]
+        texts = F.array(*[F.get("fields", list(SONG).index(name)) for name in names])
+        arrays[f"{data_type}s"] = F.transform(texts, read)
+        typed |= {name: F.get(f"{data_type}s", index) for index, name in enumerate(names)}
+    values = sum(F.size(F.array_compact(name)) for name in arrays)
     verdict = (
         F.when(F.size("fields") == 0, "bad_fields")
-        .when(reduce(operator.or_, unreadable), "bad_number")
+        .when(values < F.size(F.array_remove("fields", "")), "bad_number")
         .otherwise(OK)
     )
     return (
         with_song_fields(lines.where(F.col("line_no") != 1))
-        .withColumn("song", evaluated_once(song))
-        .select(*lines.columns, verdict.alias("verdict"), "song.*")
+        .withColumns(arrays)
+        .withColumns({"verdict": verdict, **typed})
+        .select(*lines.columns, "verdict", *SONG)
     )
