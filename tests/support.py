@@ -1,16 +1,39 @@
 """Building small tables, and comparing results with expected rows or with DuckDB."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+import os
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tunemill.schemas import TABLES, ddl
-
+from tunemill.session import build_session
+
+SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # No result may depend on the zone. This one moves its clocks on 2024-03-10.
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.driver.memory": "6g",
+    # Tests run thousands of tiny jobs; these cut the fixed cost of each.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -21,6 +44,18 @@ ARROW_TYPES = {
 }
 
 
+def start_session(shared_folder: Path) -> SparkSession:
+    """The local session that all tests share."""
+    spark = build_session("tests", {**SETTINGS, "spark.checkpoint.dir": str(shared_folder)})
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+def sample_tables(scale: str) -> str:
+    """The folder of the sample tables of one scale."""
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows as one of the input tables; columns that a row leaves out are null."""
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
@@ -32,6 +67,21 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), ddl(TABLES[name]))
 
 
+def tuples(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Tuples as a DataFrame with any schema."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, columns), schema)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind="string"
+) -> dict:
+    """What a column function makes of each value."""
+    inputs = tuples(spark, f"value {kind}", [(value,) for value in values])
+    return dict(inputs.select("value", function(F.col("value"))).collect())
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Make a folder of all input tables, empty unless given."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -40,13 +90,26 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Make a text file, and its folder if need be."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
+def output_lines(folder: Path) -> list[str]:
+    """The lines of a job's output files, taken in the order of their names."""
+    text = b"".join(path.read_bytes() for path in sorted(folder.glob("part-*"))).decode()
+    return text.split("\n")[:-1]
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The result's rows in a fixed order."""
     return sorted(map(tuple, result.collect()), key=_sort_key)
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
+    exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [f"{value:.6e}" for value in row if isinstance(value, float)]
 
 
@@ -82,6 +145,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(result, rows)
 
 
+def assert_close_counts(estimates: dict, truth: dict) -> None:
+    """Every distinct count is estimated to within 5% or 2."""
+    assert estimates.keys() == truth.keys()
+    for key, true_count in truth.items():
+        assert abs(estimates[key] - true_count) <= max(2, 0.05 * true_count), key
+
+
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as text."""
-    return result._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as text, with the details of every operator."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
