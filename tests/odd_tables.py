@@ -74,7 +74,8 @@ def _charts(draw: Random) -> list[dict]:
 def _songs(draw: Random) -> list[dict]:
     def features() -> dict:
         values = {name: draw.random() for name in AUDIO_FEATURES}
-        return values | {"musical_key": draw.randrange(12)}
+        duration = draw.choice([200_000, 200_000, 60_000, 2**31 - 1, 0, None])
+        return values | {"musical_key": draw.randrange(12), "duration_ms": duration}
 
     credits = ["Hub, A", "Hub,B, B", " A , C", "C, D,", "Solo", "E, F, G, hub", "F, E", ",", None]
     names = [name for name in SONGS if name != "Gone"] + ["Twice", "Twice", None]
@@ -122,6 +123,7 @@ def _messages(draw: Random) -> list[dict]:
             listener, name = _skewed(draw, LISTENERS[:4]), _skewed(draw, SONGS)
             body = payload(listener, name, f"{played:%Y-%m-%d %I:%M}", id=index)
         rows += [message(offset, body, now, draw.randrange(3))] * draw.choice([1, 1, 1, 1, 2])
+    rows += [message(n, payload("Shop", "Hit", id=n), at(hours=n), partition=8) for n in range(44)]
     return rows + [message(n, body, at(n), partition=9) for n, body in enumerate(odd)]
 
 

@@ -1,17 +1,20 @@
 """The rules of the analyses, each on an example small enough to work out by hand."""
 
 import math
+import unicodedata
 from datetime import date, datetime
 
 from tests.rows import at, book, chart_line, delivered_file, message, payload, song, stored_play
 from tests.support import assert_rows, frame
 from tunemill.plans.affinity import lookalike_listeners
+from tunemill.plans.catalog import likely_songs
 from tunemill.plans.chart_days import daily_moves, plays_with_chart_rank
 from tunemill.plans.chart_stats import month_summaries, statistics
 from tunemill.plans.feed_quality import audit_offsets, repair_clock
 from tunemill.plans.history import hourly_means
 from tunemill.plans.listening import describe_sessions, skip_rates
 from tunemill.plans.terms import neighbouring_terms
+from tunemill.plans.usage import listeners_per_minute
 from tunemill.sources.chart_lines import current_entries
 from tunemill.sources.messages import delivered_plays, original_plays
 
@@ -105,3 +108,26 @@ def test_lookalike_listeners_need_ten_songs_and_ignore_repeats(spark):
     ]
     pairs = lookalike_listeners(frame(spark, "listening_history", rows))
     assert_rows(pairs, [("B", "b", 10, 10 / 11)])
+
+
+def test_misspelt_titles_are_traced_as_a_full_comparison_would(spark):
+    def loose(name: str) -> str:
+        return "".join(unicodedata.normalize("NFKC", name).lower().split())
+
+    names = ["Café Noir", "café noir", "Cafe Noir", "Ёлка", "🎵", " "]
+    titles = [*names, "Cafe\u0301 Noir", "CAFE\xa0 NOIR ", "Ｃａｆｅ Ｎｏｉｒ", "ёЛКА", "🎶", "", "Other"]
+    expected = []
+    for title in titles[len(names) :]:
+        matches = [(n, name) for n, name in enumerate(names) if loose(name) == loose(title)]
+        expected.append((title, 2, len(matches), *max(matches, default=(None, None))))
+    feed = frame(spark, "play_messages", [message(0, payload(song=title)) for title in titles * 2])
+    songs = frame(spark, "songs", [song(n, name) for n, name in enumerate([*names, None])])
+    assert_rows(likely_songs(delivered_plays(feed), songs), expected)
+
+
+def test_a_play_is_on_until_its_song_ends_or_the_next_begins(spark):
+    heard = [("Ann", "Tune", at(0)), ("Bo", "Tune", at(0.5)), ("Bo", "Unknown", at(2))]
+    rows = [message(n, payload(*play), time) for n, (*play, time) in enumerate(heard)]
+    plays = original_plays(frame(spark, "play_messages", rows))
+    songs = frame(spark, "songs", [song(1, "Tune", duration_ms=180_000)])
+    assert_rows(listeners_per_minute(plays, songs), [(at(0), 1), (at(1), 2), (at(2), 1)])

@@ -1,6 +1,7 @@
 """Start positions, retries, live running, and the jobs that only pass messages on."""
 
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
@@ -53,18 +54,29 @@ def test_records_are_appended_exactly_once_through_a_crash(spark, stage, crash_a
     assert "Batch 1: appended 1 records; dropped 1 messages" in capsys.readouterr().out
 
 
-def test_a_live_job_takes_messages_as_they_come_until_it_is_stopped(spark, stage):
+def wait_until(condition: Callable[[], bool]) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_a_live_job_runs_on_and_can_be_stopped_during_an_outage(spark, stage, monkeypatch, caplog):
+    def unreachable(*_):
+        raise OSError("outage made up for the test")
+
     with ThreadPoolExecutor() as pool:
         job = pool.submit(run_records_job, spark, stage.feed, stage.table, stage.progress)
-        stage.deliver([message(1, payload())])
-        deadline = time.monotonic() + 120
-        while not has_progress(spark, stage.progress) and time.monotonic() < deadline:
-            time.sleep(0.1)
-        was_running = not job.done()
-        for query in spark.streams.active:
-            query.stop()
-        job.result()
-    assert was_running
+        try:
+            stage.deliver([message(1, payload())])
+            wait_until(lambda: has_progress(spark, stage.progress))
+            monkeypatch.setattr(BatchTable, "append", unreachable)
+            stage.deliver([message(2, payload("Bo"))])
+            wait_until(lambda: "write attempt 2 failed" in caplog.text)
+            assert not job.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
     assert_rows(read_records(spark, stage.table), [(1, "Ann", "Tune")])
 
 

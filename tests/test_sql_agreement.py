@@ -42,6 +42,8 @@ from tunemill.plans import (
     listening_sql,
     terms,
     terms_sql,
+    usage,
+    usage_sql,
     words,
     words_sql,
 )
@@ -80,6 +82,8 @@ STATEMENTS = {
     listening.song_flow_rank: listening_sql.SONG_FLOW_RANK,
     terms.book_keywords: terms_sql.BOOK_KEYWORDS,
     terms.word_pair_counts: terms_sql.WORD_PAIR_COUNTS,
+    usage.concurrent_listeners: usage_sql.CONCURRENT_LISTENERS,
+    usage.shared_accounts: usage_sql.SHARED_ACCOUNTS,
     words.word_count: words_sql.WORD_COUNT,
     words.word_count_head: words_sql.WORD_COUNT_HEAD,
     words.document_word_count: words_sql.DOCUMENT_WORD_COUNT,

@@ -27,6 +27,7 @@ from tunemill.plans import (
     history,
     listening,
     terms,
+    usage,
     words,
 )
 from tunemill.sources.tables import read_table
@@ -54,6 +55,7 @@ ANALYSES = [
     chart_days.song_plays_with_chart_rank,
     catalog.enrich_plays_batch,
     catalog.song_match_audit,
+    catalog.song_match_repair,
     catalog.song_file_infer_types,
     artists.artist_month_totals,
     artists.artist_collab_groups,
@@ -67,6 +69,8 @@ ANALYSES = [
     listening.song_skip_rates,
     listening.song_followers,
     listening.song_flow_rank,
+    usage.concurrent_listeners,
+    usage.shared_accounts,
     song_vectors.song_vectors,
     history.history_hourly_means,
     history.history_bulk_lookup,

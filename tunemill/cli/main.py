@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -103,4 +104,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (OSError, ValueError, PySparkException) as error:
         log.error("%s failed: %s", given.command_name, error)
         return 1
+    except KeyboardInterrupt:
+        log.info("%s was interrupted", given.command_name)
+        return 128 + signal.SIGINT
     return 0

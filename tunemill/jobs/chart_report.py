@@ -19,7 +19,7 @@ from tunemill.sources.chart_lines import REPORT_COLUMNS, check_report_lines
 from tunemill.sources.feed import stream_text_files
 from tunemill.sources.keyed_table import KeyedTable, Layout
 from tunemill.sources.quarantine import Checked, write_checked
-from tunemill.sources.tables import read_for_parsing
+from tunemill.sources.tables import read_in_parallel
 from tunemill.sources.text_files import check_output, read_key_values, read_lines, write_key_values
 from tunemill.streaming.runner import DRAIN, run_stream
 
@@ -68,6 +68,6 @@ def validate_chart_lines(lines: DataFrame, output_path: str) -> Checked:
 
 def chart_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the monthly report makes of each chart line, or why it skips it."""
-    lines = read_for_parsing(spark, data_dir, "chart_lines")
+    lines = read_in_parallel(spark, data_dir, "chart_lines")
     checked = validate_chart_lines(lines, scratch_path(spark, "chart-lines"))
     return checked.with_verdicts().select(*LINE_ADDRESS, "verdict", *REPORT_COLUMNS)

@@ -8,7 +8,7 @@ from tunemill.scratch import scratch_path
 from tunemill.sources.chart_lines import ENTRY_KEY, check_entries
 from tunemill.sources.keyed_table import KeyedTable, Layout
 from tunemill.sources.quarantine import write_checked
-from tunemill.sources.tables import read_for_parsing
+from tunemill.sources.tables import read_in_parallel
 
 ENTRY = {
     "country": "string",
@@ -47,7 +47,7 @@ def chart_entries_upsert(
     spark: SparkSession, data_dir: str, cutoff: str = "2024-02-01"
 ) -> DataFrame:
     """The chart table after loading the earlier deliveries and merging in the later ones."""
-    lines = read_for_parsing(spark, data_dir, "chart_lines")
+    lines = read_in_parallel(spark, data_dir, "chart_lines")
     is_early = F.col("delivered_at") < F.lit(cutoff).cast("timestamp_ntz")
     paths = scratch_path(spark, "chart-entries"), scratch_path(spark, "chart-quarantine")
     load_chart_entries(lines.where(is_early), *paths)

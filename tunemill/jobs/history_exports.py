@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemill.plans.history import SAMPLE_ROWS, first_rows, means_at_hour, songs_at_hour
-from tunemill.scratch import materialize, scratch_path
+from tunemill.plans.history import SAMPLE_ROWS, first_rows, key_order, means_at_hour, songs_at_hour
+from tunemill.schemas import LISTENER_HOUR
+from tunemill.scratch import scratch_path
 from tunemill.sources.tables import read_table
 from tunemill.sources.text_files import export_text
 
@@ -11,31 +12,23 @@ from tunemill.sources.text_files import export_text
 EXAMPLE_HOUR = ("Orvaneth Quilbrask", "2024-03-03", 10)
 
 
-def _exported(answer: DataFrame, path: str | None) -> DataFrame:
-    if path is not None:
-        export_text(answer, path)
-    return answer
-
-
 def export_songs(
     history: DataFrame, listener: str, date: str, hour: int, path: str | None
 ) -> DataFrame:
     """Look up one listener's songs of one hour, and save them at `path` if there is one."""
-    songs = materialize(songs_at_hour(history, listener, date, hour))
-    return _exported(songs.orderBy("place"), path)
+    return export_text(songs_at_hour(history, listener, date, hour), ["place"], path)
 
 
 def export_means(
     history: DataFrame, listener: str, date: str, hour: int, path: str | None
 ) -> DataFrame:
     """Look up the means of one listener's hour, and save them at `path` if there is one."""
-    return _exported(materialize(means_at_hour(history, listener, date, hour)), path)
+    return export_text(means_at_hour(history, listener, date, hour), LISTENER_HOUR, path)
 
 
 def export_sample(history: DataFrame, path: str | None, count: int = SAMPLE_ROWS) -> DataFrame:
     """Take the first rows in key order, and save them at `path` if there is one."""
-    sample = materialize(first_rows(history, count))
-    return _exported(first_rows(sample, count), path)
+    return export_text(first_rows(history, count), key_order(), path)
 
 
 def history_songs_at_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tunemill.scratch import materialize, scratch_path
 from tunemill.sources.history import WRITE_ORDER, create_history, load_history
 from tunemill.sources.keyed_table import KeyedTable
 from tunemill.sources.messages import delivered_plays
-from tunemill.sources.tables import read_for_parsing, read_table
+from tunemill.sources.tables import read_in_parallel, read_table
 
 SOURCE_KEY = ["song", "artists", "album_name"]
 
@@ -83,7 +83,7 @@ def refresh_features(table: KeyedTable, songs: DataFrame) -> DataFrame:
 def working_history(spark: SparkSession, data_dir: str) -> KeyedTable:
     """A new history table filled from `listening_history`, which itself is never changed."""
     table = create_history(spark, scratch_path(spark, "history"))
-    load_history(table, read_table(spark, data_dir, "listening_history"), unique=True)
+    load_history(table, read_in_parallel(spark, data_dir, "listening_history"), unique=True)
     return table
 
 
@@ -94,7 +94,7 @@ def history_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the archived feed into the history does to each key."""
-    messages = read_for_parsing(spark, data_dir, "play_messages")
+    messages = read_in_parallel(spark, data_dir, "play_messages")
     songs = read_table(spark, data_dir, "songs")
     return backfill(working_history(spark, data_dir), messages, songs)
 

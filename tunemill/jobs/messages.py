@@ -15,7 +15,7 @@ from tunemill.sources.messages import (
     has_storable_time,
 )
 from tunemill.sources.quarantine import Checked, write_checked
-from tunemill.sources.tables import read_for_parsing, read_table
+from tunemill.sources.tables import read_in_parallel
 
 
 def validate_messages(messages: DataFrame, output_path: str) -> Checked:
@@ -43,7 +43,7 @@ def republish_untimed(messages: DataFrame, destination: str) -> DataFrame:
 
 def play_message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play in each message of the feed, or why it holds none."""
-    messages = read_for_parsing(spark, data_dir, "play_messages")
+    messages = read_in_parallel(spark, data_dir, "play_messages")
     checked = validate_messages(messages, scratch_path(spark, "plays"))
     return checked.with_verdicts().select(*MESSAGE_ADDRESS, "verdict", *PLAY)
 
@@ -51,11 +51,11 @@ def play_message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_play_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole history and return the messages as read back and decoded."""
     topic = scratch_path(spark, "topic")
-    publish_plays(read_table(spark, data_dir, "listening_history"), topic)
+    publish_plays(read_in_parallel(spark, data_dir, "listening_history"), topic)
     return decode_published(spark.read.text(topic))
 
 
 def republish_untimed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's plays without a usable time, as they were stamped and published again."""
-    messages = read_for_parsing(spark, data_dir, "play_messages")
+    messages = read_in_parallel(spark, data_dir, "play_messages")
     return republish_untimed(messages, scratch_path(spark, "topic"))

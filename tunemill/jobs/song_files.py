@@ -7,7 +7,7 @@ from tunemill.schemas import CATALOG, DELIVERY_ORDER, LINE_ADDRESS, SONG
 from tunemill.scratch import scratch_path, write_table
 from tunemill.sources.quarantine import OK, Checked, write_checked
 from tunemill.sources.song_files import check_song_lines
-from tunemill.sources.tables import read_for_parsing, read_table
+from tunemill.sources.tables import read_in_parallel, read_table
 
 SONG_IDENTITY = ["song_name", "artists", "album_name"]
 
@@ -57,12 +57,12 @@ def merge_catalog(songs: DataFrame, lines: DataFrame, output_path: str) -> DataF
 
 def song_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of the delivered song files."""
-    lines = read_for_parsing(spark, data_dir, "song_lines")
+    lines = read_in_parallel(spark, data_dir, "song_lines")
     return load_song_lines(lines, scratch_path(spark, "song-files")).accepted
 
 
 def song_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with the delivered song files merged in, and what happened to each song."""
     songs = read_table(spark, data_dir, "songs")
-    lines = read_for_parsing(spark, data_dir, "song_lines")
+    lines = read_in_parallel(spark, data_dir, "song_lines")
     return merge_catalog(songs, lines, scratch_path(spark, "catalog")).drop("song_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunemill.functions.text import terms_of
 from tunemill.plans.terms import SECTION_BITS
 from tunemill.scratch import scratch_path
-from tunemill.sources.tables import read_for_parsing
+from tunemill.sources.tables import read_in_parallel
 
 SHELVES = 16
 INDEX_SCHEMA = (
@@ -54,5 +54,5 @@ def read_index(spark: SparkSession, path: str, word: str | None = None) -> DataF
 def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the books and return the index as read back."""
     path = scratch_path(spark, "word-index")
-    build_index(read_for_parsing(spark, data_dir, "book_lines"), path)
+    build_index(read_in_parallel(spark, data_dir, "book_lines"), path)
     return read_index(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tunemill.plans.terms import count_terms
 from tunemill.scratch import materialize, scratch_path
 from tunemill.session import shuffle_partitions
-from tunemill.sources.tables import read_for_parsing
+from tunemill.sources.tables import read_in_parallel
 
 TOPICS = 12
 # The model is a topics by terms matrix that every task holds, so its width is fixed.
@@ -94,4 +94,4 @@ def learn_topics(lines: DataFrame, topics: int = TOPICS) -> DataFrame:
 
 def book_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's mix of twelve topics learned from the collection's term counts."""
-    return learn_topics(read_for_parsing(spark, data_dir, "book_lines"))
+    return learn_topics(read_in_parallel(spark, data_dir, "book_lines"))

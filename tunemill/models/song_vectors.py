@@ -4,6 +4,8 @@ The counts of songs near each other in a session are factorised by alternating l
 keeps the vectors spread over the cluster, whereas Word2Vec holds all of them in one process.
 """
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ from tunemill.sources.messages import original_plays
 from tunemill.sources.tables import read_table
 
 DIMENSIONS = 16
-SONGS_PER_BLOCK = 2000
+# ALS exchanges data between every two blocks, so their number grows only with a square root.
+SONGS_PER_BLOCK_PAIR = 500
 
 
 def count_contexts(plays: DataFrame) -> DataFrame:
@@ -67,7 +70,8 @@ def learn_song_vectors(plays: DataFrame, dimensions: int = DIMENSIONS) -> DataFr
 
     for name, role in (("song", "user"), ("other_song", "item")):
         ratings = lookup(ratings, songs.select("song", "id").toDF(name, role), [name])
-    blocks = min(shuffle_partitions(plays.sparkSession), songs.count() // SONGS_PER_BLOCK + 1)
+    wanted_blocks = math.isqrt(songs.count() // SONGS_PER_BLOCK_PAIR) + 1
+    blocks = min(wanted_blocks, shuffle_partitions(plays.sparkSession))
     als = ALS(rank=dimensions, implicitPrefs=True, alpha=20.0, regParam=1.0, maxIter=6, seed=1)
     factors = als.setNumBlocks(blocks).fit(ratings).userFactors
     squares = F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value)

@@ -14,7 +14,7 @@ from tunemill.operators.joins import lookup, measured
 from tunemill.plans.chart_days import CHART
 from tunemill.scratch import materialize, scratch_path, write_table
 from tunemill.sources.chart_lines import ENTRY_KEY, current_entries
-from tunemill.sources.tables import read_for_parsing
+from tunemill.sources.tables import read_in_parallel
 
 # A track has stayed if it is on the chart on `STAY_DAYS` of its first `WATCHED_DAYS` days.
 STAY_DAYS, WATCHED_DAYS = 10, 28
@@ -95,5 +95,5 @@ def predict_staying_power(
 
 def chart_staying_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of each recent chart debut to stay, and whether it did."""
-    lines = read_for_parsing(spark, data_dir, "chart_lines")
+    lines = read_in_parallel(spark, data_dir, "chart_lines")
     return predict_staying_power(lines, scratch_path(spark, "staying-power"))

@@ -1,6 +1,5 @@
 """Joins from many rows to a table about their keys, where a few keys may hold most of the rows."""
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
@@ -40,11 +39,9 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     There cannot be more such keys than pieces, which bounds what is collected.
     """
     pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    # A hash is never null, so the null key of the rollup holds the total.
-    counts = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(pieces + 1).collect())
-    piece = largest.pop(None, 0) // pieces + 1
-    return {key: math.ceil(count / piece) for key, count in largest.items() if count > piece}
+    counts = rows.groupBy(F.xxhash64(*on).alias("key")).count()
+    needed = F.ceil(F.col("count") / (counts.agg(F.sum("count")).scalar() / pieces + 1))
+    return dict(counts.select("key", needed.alias("pieces")).where("pieces > 1").collect())
 
 
 class SkewedRows:

@@ -21,7 +21,7 @@ from tunemill.schemas import (
 from tunemill.sources.messages import distinct_plays
 from tunemill.sources.quarantine import OK
 from tunemill.sources.song_files import with_song_fields
-from tunemill.sources.tables import read_for_parsing, read_table
+from tunemill.sources.tables import read_in_parallel, read_table
 
 FATES = ["messages", "malformed", "unmatched", "records"]
 # From narrow to wide: each type holds all values of those before it.
@@ -96,6 +96,30 @@ def match_problems(plays: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
+def likely_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """For each played title that the catalog lacks, the catalog song that it most likely means.
+
+    Names count as the same if they differ only in case, white space, width or Unicode form. Of
+    several such `candidates` the last in the catalog is named; without any, `song_name` is null.
+    """
+    loose_name = F.collate(F.regexp_replace("song", r"(?U)\s", ""), "UNICODE_CI").alias("loose")
+    catalog = named_songs(songs)
+    spellings = catalog.groupBy(loose_name).agg(
+        F.count("*").alias("candidates"),
+        F.max("song_id").alias("song_id"),
+        F.max_by("song", "song_id").alias("song_name"),
+    )
+    return (
+        plays.groupBy("song")
+        .agg(F.count("*").alias("plays"))
+        .join(catalog.select("song").distinct(), "song", "left_anti")
+        .select("*", loose_name)
+        .join(spellings, "loose", "left")
+        .fillna(0, ["candidates"])
+        .drop("loose")
+    )
+
+
 def _type_width(text: Column) -> Column:
     """The position in `INFERRED_TYPES` of the first type that holds the text; null if empty."""
     return (
@@ -132,17 +156,23 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 def enrich_plays_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived feed joined to the catalog, keeping every matching catalog row."""
-    plays = distinct_plays(read_for_parsing(spark, data_dir, "play_messages"), *PLAY)
+    plays = distinct_plays(read_in_parallel(spark, data_dir, "play_messages"), *PLAY)
     enriched = enrich(plays, read_table(spark, data_dir, "songs"))
     return enriched.select(*MESSAGE_ADDRESS, "song_id", *HISTORY)
 
 
 def song_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The played songs that the join to the catalog drops or multiplies."""
-    plays = distinct_plays(read_for_parsing(spark, data_dir, "play_messages"), "listener", "song")
+    plays = distinct_plays(read_in_parallel(spark, data_dir, "play_messages"), "listener", "song")
     return match_problems(plays, read_table(spark, data_dir, "songs"))
 
 
+def song_match_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog songs behind misspelt titles, whose plays the exact join loses."""
+    plays = distinct_plays(read_in_parallel(spark, data_dir, "play_messages"), "song")
+    return likely_songs(plays, read_table(spark, data_dir, "songs"))
+
+
 def song_file_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered song file's column types, to spot files that would change the schema."""
-    return infer_column_types(read_for_parsing(spark, data_dir, "song_lines"))
+    return infer_column_types(read_in_parallel(spark, data_dir, "song_lines"))

@@ -11,7 +11,7 @@ from tunemill.operators.joins import lookup, measured
 from tunemill.plans.history import dated_song_plays
 from tunemill.scratch import materialize
 from tunemill.sources.chart_lines import ENTRY_KEY, WORLDWIDE, all_entries, current_entries
-from tunemill.sources.tables import read_for_parsing, read_table
+from tunemill.sources.tables import read_in_parallel, read_table
 
 CHART = ["country", "snapshot_date"]
 QUICK_SPREAD_DAYS = 7
@@ -166,25 +166,25 @@ def plays_with_chart_rank(history: DataFrame, entries: DataFrame) -> DataFrame:
 
 def chart_song_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of days that a track spent on a country's chart."""
-    return unbroken_runs(current_entries(read_for_parsing(spark, data_dir, "chart_lines")))
+    return unbroken_runs(current_entries(read_in_parallel(spark, data_dir, "chart_lines")))
 
 
 def chart_daily_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newcomers, returns, climbers, fallers and dropouts of every chart."""
-    return daily_moves(current_entries(read_for_parsing(spark, data_dir, "chart_lines")))
+    return daily_moves(current_entries(read_in_parallel(spark, data_dir, "chart_lines")))
 
 
 def chart_song_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each track spread from the country where it first charted."""
-    return spread_across_countries(all_entries(read_for_parsing(spark, data_dir, "chart_lines")))
+    return spread_across_countries(all_entries(read_in_parallel(spark, data_dir, "chart_lines")))
 
 
 def chart_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily charts that did not come exactly once, whole and by the next day."""
-    return delivery_problems(all_entries(read_for_parsing(spark, data_dir, "chart_lines")))
+    return delivery_problems(all_entries(read_in_parallel(spark, data_dir, "chart_lines")))
 
 
 def song_plays_with_chart_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each song's daily plays beside its most recent place on the worldwide chart."""
-    entries = current_entries(read_for_parsing(spark, data_dir, "chart_lines"))
+    entries = current_entries(read_in_parallel(spark, data_dir, "chart_lines"))
     return plays_with_chart_rank(read_table(spark, data_dir, "listening_history"), entries)

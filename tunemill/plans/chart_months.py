@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunemill.functions.times import month_number
 from tunemill.operators.ranking import top_per_group
 from tunemill.sources.chart_lines import WORLDWIDE, all_entries, current_entries
-from tunemill.sources.tables import read_for_parsing
+from tunemill.sources.tables import read_in_parallel
 
 TRACKS_PER_MONTH = 5
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -107,19 +107,19 @@ def country_overlap(entries: DataFrame) -> DataFrame:
 
 def chart_top_danceable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most danceable tracks per country and month."""
-    return most_danceable_tracks(current_entries(read_for_parsing(spark, data_dir, "chart_lines")))
+    return most_danceable_tracks(current_entries(read_in_parallel(spark, data_dir, "chart_lines")))
 
 
 def chart_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each country's mean danceability moves from month to month."""
-    return danceability_trend(current_entries(read_for_parsing(spark, data_dir, "chart_lines")))
+    return danceability_trend(current_entries(read_in_parallel(spark, data_dir, "chart_lines")))
 
 
 def approx_chart_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of danceability over everything delivered for a country and month."""
-    return danceability_quantiles(all_entries(read_for_parsing(spark, data_dir, "chart_lines")))
+    return danceability_quantiles(all_entries(read_in_parallel(spark, data_dir, "chart_lines")))
 
 
 def chart_country_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the charts of two countries are in each month."""
-    return country_overlap(all_entries(read_for_parsing(spark, data_dir, "chart_lines")))
+    return country_overlap(all_entries(read_in_parallel(spark, data_dir, "chart_lines")))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.sources.chart_lines import REPORT_DECIMALS, report_rows
-from tunemill.sources.tables import read_for_parsing
+from tunemill.sources.tables import read_in_parallel
 
 COUNTRY_MONTH = ["country", "chart_year", "chart_month"]
 SUMMARY = {
@@ -105,10 +105,10 @@ def roll_up(lines: DataFrame) -> DataFrame:
 
 def chart_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report's figures as typed columns."""
-    lines = read_for_parsing(spark, data_dir, "chart_lines")
+    lines = read_in_parallel(spark, data_dir, "chart_lines")
     return statistics(month_summaries(lines), *COUNTRY_MONTH)
 
 
 def chart_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly figures together with yearly, country and overall totals."""
-    return roll_up(read_for_parsing(spark, data_dir, "chart_lines"))
+    return roll_up(read_in_parallel(spark, data_dir, "chart_lines"))

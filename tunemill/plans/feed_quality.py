@@ -7,7 +7,7 @@ from tunemill.functions.times import hours, in_seconds, minutes, real_date
 from tunemill.operators.sequences import with_previous
 from tunemill.schemas import MESSAGE_ADDRESS
 from tunemill.sources.messages import distinct_plays, first_sendings, original_plays
-from tunemill.sources.tables import read_for_parsing, read_table
+from tunemill.sources.tables import read_in_parallel, read_table
 
 CLOCK_TIME = r"\A[^ ]{10} (?:[01][0-9]|2[0-3]):[0-5][0-9]\z"
 # A sender's clock may run this far ahead of the broker's.
@@ -95,7 +95,7 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
 
 def play_clock_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play's likely time on a 24-hour clock, and how long it took to reach the broker."""
-    messages = read_for_parsing(spark, data_dir, "play_messages")
+    messages = read_in_parallel(spark, data_dir, "play_messages")
     repaired = repair_clock(distinct_plays(messages, "listener", "play_time", "received_at"))
     return repaired.select(*MESSAGE_ADDRESS, "listener", "played_at", "delay_seconds")
 

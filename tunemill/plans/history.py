@@ -42,10 +42,9 @@ def hourly_means(history: DataFrame) -> DataFrame:
 
 
 def songs_at_hour(history: DataFrame, listener: str, date: str, hour: int) -> DataFrame:
-    """One listener's songs of one hour, latest first. The key allows one row per minute."""
+    """One listener's songs of one hour, placed from the latest. There is at most one a minute."""
     place = F.row_number().over(Window.orderBy(F.desc("play_time")))
-    songs = _at_hour(history, listener, date, hour).select(place.alias("place"), "song")
-    return songs.orderBy("place")
+    return _at_hour(history, listener, date, hour).select(place.alias("place"), "song")
 
 
 def means_at_hour(history: DataFrame, listener: str, date: str, hour: int) -> DataFrame:
@@ -53,9 +52,14 @@ def means_at_hour(history: DataFrame, listener: str, date: str, hour: int) -> Da
     return hourly_means(_at_hour(history, listener, date, hour)).drop("plays")
 
 
+def key_order() -> list[Column | str]:
+    """The history's order: by listener, date and hour, and within those latest first."""
+    return [*LISTENER_HOUR, F.desc("play_time")]
+
+
 def first_rows(history: DataFrame, count: int = SAMPLE_ROWS) -> DataFrame:
     """A repeatable preview: the first rows in key order."""
-    return history.select(*HISTORY).orderBy(*LISTENER_HOUR, F.desc("play_time")).limit(count)
+    return history.select(*HISTORY).orderBy(*key_order()).limit(count)
 
 
 def answer_requests(requests: DataFrame, history: DataFrame) -> DataFrame:

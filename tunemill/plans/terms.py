@@ -9,7 +9,7 @@ from tunemill.operators.joins import lookup, measured
 from tunemill.operators.ranking import top_per_group
 from tunemill.operators.sequences import with_previous
 from tunemill.scratch import materialize
-from tunemill.sources.tables import read_for_parsing
+from tunemill.sources.tables import read_in_parallel
 
 KEYWORDS_PER_BOOK = 10
 MIN_PAIR_OCCURRENCES = 5
@@ -74,9 +74,9 @@ def score_term_pairs(lines: DataFrame, min_occurrences: int = MIN_PAIR_OCCURRENC
 
 def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms that best set each book apart from the others."""
-    return find_keywords(read_for_parsing(spark, data_dir, "book_lines"))
+    return find_keywords(read_in_parallel(spark, data_dir, "book_lines"))
 
 
 def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of neighbouring terms that the books hold at least five times."""
-    return score_term_pairs(read_for_parsing(spark, data_dir, "book_lines"))
+    return score_term_pairs(read_in_parallel(spark, data_dir, "book_lines"))

@@ -7,7 +7,7 @@ from tunemill.functions.sketches import distinct_sketch
 from tunemill.functions.text import lines_of, words_of
 from tunemill.operators.ranking import running_totals
 from tunemill.scratch import materialize
-from tunemill.sources.tables import read_for_parsing
+from tunemill.sources.tables import read_in_parallel
 
 PREVIEW_WORDS = 100
 FREQUENT_ONE_IN = 1000
@@ -95,7 +95,7 @@ def estimate_frequent_words(lines: DataFrame, one_in: int = FREQUENT_ONE_IN) ->
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the books."""
-    return count_words(read_for_parsing(spark, data_dir, "book_lines"))
+    return count_words(read_in_parallel(spark, data_dir, "book_lines"))
 
 
 def word_count_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,19 +105,19 @@ def word_count_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the documents of each language."""
-    return count_document_words(read_for_parsing(spark, data_dir, "documents"))
+    return count_document_words(read_in_parallel(spark, data_dir, "documents"))
 
 
 def word_rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books' whole vocabulary by frequency, with the share of text covered so far."""
-    return rank_vocabulary(read_for_parsing(spark, data_dir, "book_lines"))
+    return rank_vocabulary(read_in_parallel(spark, data_dir, "book_lines"))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated vocabulary of each book and of all books."""
-    return estimate_vocabulary(read_for_parsing(spark, data_dir, "book_lines"))
+    return estimate_vocabulary(read_in_parallel(spark, data_dir, "book_lines"))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth of the books or more, with estimated counts."""
-    return estimate_frequent_words(read_for_parsing(spark, data_dir, "book_lines"))
+    return estimate_frequent_words(read_in_parallel(spark, data_dir, "book_lines"))

@@ -61,8 +61,8 @@ def check_song_lines(lines: DataFrame) -> DataFrame:
     # for the JVM to compile.
     arrays, typed = {}, {}
     for data_type, read in FIELD_READERS.items():
-        names = [name for name in SONG if SONG[name] == data_type]
-        texts = F.array(*[F.get("fields", list(SONG).index(name)) for name in names])
+        names = [name for name in FILE_COLUMNS if FILE_COLUMNS[name] == data_type]
+        texts = F.array(*[F.get("fields", list(FILE_COLUMNS).index(name)) for name in names])
         arrays[f"{data_type}s"] = F.transform(texts, read)
         typed |= {name: F.get(f"{data_type}s", index) for index, name in enumerate(names)}
     values = sum(F.size(F.array_compact(name)) for name in arrays)
@@ -75,5 +75,6 @@ def check_song_lines(lines: DataFrame) -> DataFrame:
         with_song_fields(lines.where(F.col("line_no") != 1))
         .withColumns(arrays)
         .withColumns({"verdict": verdict, **typed})
+        .withColumnsRenamed(CATALOG_NAMES)
         .select(*lines.columns, "verdict", *SONG)
     )

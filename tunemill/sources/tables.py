@@ -11,6 +11,7 @@ ROW_ADDRESSES = {
     "chart_lines": LINE_ADDRESS,
     "song_lines": LINE_ADDRESS,
     "play_messages": MESSAGE_ADDRESS,
+    "listening_history": ["listener", "play_time"],
 }
 SMALLEST_WORTH_SPREADING = 512 << 10
 ROW_GROUP_BYTES = 128 << 20
@@ -26,8 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw text so that every core gets a share of the parsing.
+def read_in_parallel(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table so that every core gets a share of costly work on its rows, such as parsing.
 
     A Parquet row group cannot be split, so a table smaller than one is dealt out by a shuffle.
     Larger tables already scan in parallel and are left alone.

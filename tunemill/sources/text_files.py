@@ -89,13 +89,10 @@ def read_key_values(spark: SparkSession, path: str, key_pattern: str = r"[^\t]*"
     )
 
 
-def export_text(answer: DataFrame, path: str) -> None:
-    """Save a small answer, in its order, as one tab-separated file with a header."""
-    answer.coalesce(1).write.csv(
-        path,
-        sep="\t",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+def export_text(answer: DataFrame, order: Sequence[Column | str], path: str | None) -> DataFrame:
+    """Sort a small answer and, given a `path`, save it as one tab-separated file with a header."""
+    ordered = materialize(answer).coalesce(1).sortWithinPartitions(*order)
+    if path is not None:
+        keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        ordered.write.csv(path, sep="\t", header=True, escape='"', **keep_spaces)
+    return ordered

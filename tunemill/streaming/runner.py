@@ -41,14 +41,16 @@ class Schedule:
     attempts: int | None = None
     first_wait_seconds: float = 1.0
 
-    def retrying(self, write: Callable[[], Result]) -> Result:
+    def retrying(
+        self, write: Callable[[], Result], is_wanted: Callable[[], bool] = lambda: True
+    ) -> Result:
         """Call `write` until storage and cluster let it succeed. Other errors pass at once."""
         wait = self.first_wait_seconds
         for attempt in count(1):
             try:
                 return write()
             except (OSError, Py4JJavaError) as error:
-                if attempt == self.attempts:
+                if attempt == self.attempts or not is_wanted():
                     raise
                 reason = " ".join(str(error).splitlines()[:2])
                 log.warning("write attempt %d failed, next in %.1f s: %s", attempt, wait, reason)
@@ -129,7 +131,9 @@ def run_stream(
     def on_batch(batch_rows: DataFrame, number: int) -> None:
         # The query's id is kept with its progress, so it is the same after a restart.
         stream = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        schedule.retrying(lambda: write(batch_rows, Batch(stream, number)))
+        running = rows.sparkSession.streams.get(stream)
+        batch = Batch(stream, number)
+        schedule.retrying(lambda: write(batch_rows, batch), is_wanted=lambda: running.isActive)
 
     query = (
         rows.writeStream.outputMode(mode)
