@@ -1,5 +1,6 @@
 """The command line, from arguments to files and exit status."""
 
+import shlex
 import subprocess
 import sys
 from pathlib import Path
@@ -29,7 +30,8 @@ def run(spark, tmp_path, odd_dir, monkeypatch, capsys):
     pq.write_table(arrow_table("play_messages", messages), tmp_path / "feed" / "1.parquet")
 
     def run_line(line: str, status: int = 0) -> str:
-        words = [word.replace("@", odd_dir).replace("~", str(tmp_path)) for word in line.split()]
+        folders = str.maketrans({"@": odd_dir, "~": str(tmp_path)})
+        words = [word.translate(folders) for word in shlex.split(line)]
         with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
             assert command_line.main(words) == status
         return capsys.readouterr().out
@@ -73,6 +75,16 @@ def test_from_the_feed_to_an_answer(spark, run, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/plain").select("song", "tempo"), [("Tune", 90.0)])
 
 
+def test_a_published_history_can_be_replayed(run):
+    run("create-history ~/history")
+    run("backfill-history ~/history ~/feed ~/songs.csv")
+    run("publish-history ~/history ~/topic")
+    run("stream-history ~/topic ~/songs.csv ~/copy ~/progress --drain --json-lines")
+    query = "SELECT listener, song, play_time, tempo FROM listening_history"
+    assert "Tune|2024-03-09 11:00|120.0" in run(f"query-history ~/copy '{query}'")
+    assert "Ann" not in run("tap ~/topic ~/tapped --drain --json-lines --start latest")
+
+
 def test_indexing_and_finding_a_word(run):
     run("index-books @/book_lines.parquet ~/index")
     assert "|a-b" in run("find-word ~/index A-B")

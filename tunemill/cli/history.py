@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from tunemill.cli.output import show, show_counts
+from tunemill.cli.output import SHOWN_ROWS, show, show_counts
 from tunemill.jobs.history_exports import export_means, export_sample, export_songs
 from tunemill.jobs.history_table import backfill, refresh_features
 from tunemill.jobs.messages import publish_plays
@@ -49,6 +49,12 @@ def sample_history(
     show(export_sample(KeyedTable(spark, table).read(), export, rows), rows)
 
 
+def query_history(spark: SparkSession, table: str, sql: str, rows: int = SHOWN_ROWS) -> None:
+    """Show the answer to a Spark SQL query, in which the table is called listening_history."""
+    KeyedTable(spark, table).read().createOrReplaceTempView("listening_history")
+    show(spark.sql(sql), rows)
+
+
 def backfill_history(spark: SparkSession, table: str, archive: str, catalog: str) -> None:
     """Merge archived feed messages into the history; the last write of a key wins."""
     messages = read_parquet(spark, archive, "play_messages")
@@ -94,6 +100,7 @@ COMMANDS = [
     songs_at_hour,
     means_at_hour,
     sample_history,
+    query_history,
     backfill_history,
     refresh_history,
     publish_history,

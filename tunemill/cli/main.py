@@ -27,6 +27,7 @@ def _parameters(command: Callable) -> list[inspect.Parameter]:
 
 def _add_feed(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("feed", help="kafka://servers/topic, or a folder of Parquet messages")
+    parser.add_argument("--json-lines", action="store_true", help="the folder has published JSON")
     parser.add_argument(
         "--start",
         choices=["earliest", "latest"],
@@ -68,7 +69,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def _value(given: argparse.Namespace, parameter: inspect.Parameter):
     if parameter.annotation is Feed:
-        return Feed(given.feed, given.start, given.batch_limit, given.disorder_seconds)
+        options = given.start, given.batch_limit, given.disorder_seconds, given.json_lines
+        return Feed(given.feed, *options)
     if parameter.annotation is Schedule:
         usual = DRAIN if given.drain else parameter.default
         attempts = given.attempts or usual.attempts

@@ -1,6 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach.
 
-PySpark has no public API for these, so this module alone talks to Hadoop's `FileSystem`.
+PySpark has no public API for these, so this module talks to Hadoop's `FileSystem`.
 """
 
 import uuid

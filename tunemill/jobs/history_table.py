@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.operators.joins import lookup, measured
+from tunemill.operators.joins import lookup
 from tunemill.operators.ranking import keep_latest
+from tunemill.operators.sizes import measured
 from tunemill.plans.catalog import current_songs, history_rows, named_songs
 from tunemill.schemas import AUDIO_FEATURES, HISTORY, HISTORY_KEY
 from tunemill.scratch import materialize, scratch_path
@@ -23,7 +24,7 @@ def backfill(table: KeyedTable, messages: DataFrame, songs: DataFrame) -> DataFr
     came, and `replaced` otherwise. Only the dates of the messages are read.
     """
     catalog = measured(current_songs(songs))
-    candidates = materialize(history_rows(delivered_plays(messages), catalog))
+    candidates = materialize(history_rows(delivered_plays(messages), catalog, costly=True))
     shown = F.struct("song", "danceability", "written_at")
     stored = table.read(table.partitions_of(candidates)).select(
         *HISTORY_KEY, shown.alias("old"), F.struct(*WRITE_ORDER).alias("old_write")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunemill.operators.sizes import busy_tasks
 from tunemill.plans.terms import count_terms
 from tunemill.scratch import materialize, scratch_path
-from tunemill.session import shuffle_partitions
 from tunemill.sources.tables import read_in_parallel
 
 TOPICS = 12
@@ -43,7 +43,7 @@ def _count_vectors(counts: DataFrame, terms: DataFrame, width: int) -> DataFrame
     form = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
     path = scratch_path(spark, "book-vectors")
     indexed = counts.join(F.broadcast(terms), "term")
-    books = indexed.repartition(shuffle_partitions(spark), "book_id").groupBy("book_id")
+    books = indexed.repartition(busy_tasks(counts), "book_id").groupBy("book_id")
     books.agg(stored.cast(form).alias("features")).write.parquet(path)
     schema = StructType([counts.schema["book_id"]]).add("features", VectorUDT())
     return spark.read.schema(schema).parquet(path)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tunemill.models.common import report
 from tunemill.operators.joins import lookup
 from tunemill.operators.ranking import running_totals, top_per_group
+from tunemill.operators.sizes import busy_tasks
 from tunemill.plans.history import dated_song_plays
 from tunemill.scratch import materialize, scratch_path, write_table
-from tunemill.session import shuffle_partitions
 from tunemill.sources.tables import read_table
 
 PLACES = 10
@@ -39,9 +39,7 @@ def _memberships(heard: DataFrame, places: int) -> DataFrame:
 
 def _rankings(heard: DataFrame, memberships: DataFrame) -> DataFrame:
     """The `players` of each song in each circle. The rankings lie end to end, by `position`."""
-    # The join yields several times what it reads, so its input is dealt out over all tasks.
-    played = heard.select(*LISTENER_SONG)
-    played = played.repartition(shuffle_partitions(heard.sparkSession), *LISTENER_SONG)
+    played = heard.select(*LISTENER_SONG).repartition(busy_tasks(heard), *LISTENER_SONG)
     counts = (
         lookup(played, memberships.drop("depth"), ["listener"])
         .groupBy("circle", "song")
@@ -69,7 +67,7 @@ def unplayed_candidates(heard: DataFrame, places: int) -> DataFrame:
         lookup(memberships, materialize(spans.join(sizes, "circle")), ["circle"])
         .withColumn("last", F.least("last", F.col("first") + F.col("depth") - 1))
         .withColumn("part", F.explode(F.sequence("first", "last", F.lit(POSITIONS_PER_PART))))
-        .repartition(shuffle_partitions(heard.sparkSession), "listener", "part")
+        .repartition(busy_tasks(heard), "listener", "part")
         .select("listener", "members", F.explode(F.sequence("part", part_end)).alias("position"))
     )
     share = (F.col("players") - 1) / (F.col("members") + PRIOR_MEMBERS)

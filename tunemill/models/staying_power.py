@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemill.models.common import input_stages, report, with_prior
-from tunemill.operators.joins import lookup, measured
+from tunemill.operators.joins import lookup
+from tunemill.operators.sizes import measured
 from tunemill.plans.chart_days import CHART
 from tunemill.scratch import materialize, scratch_path, write_table
 from tunemill.sources.chart_lines import ENTRY_KEY, current_entries

@@ -31,16 +31,16 @@ class Baskets:
         tile_rows: int = TILE_ROWS,
     ):
         fingerprint = [F.xxhash64(F.lit(half), *basket).alias(half) for half in BASKET]
-        named = rows.select(*fingerprint, F.col(item).alias("name")).dropna().distinct()
+        named = rows.select(*fingerprint, F.col(item).alias("name")).dropna()
         self.min_baskets = min_baskets
         self.tile_rows = tile_rows
         self.items = materialize(
-            self._frequent(named, ["name"])
+            self._frequent(named.distinct(), ["name"])
             .orderBy("baskets", "name")
             .withColumn("item", F.monotonically_increasing_id())
         )
         self.members = materialize(
-            lookup(named, self.items.select("name", "item"), ["name"]).drop("name")
+            lookup(named, self.items.select("name", "item"), ["name"]).drop("name").distinct()
         )
 
     def _frequent(self, occurrences: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -43,14 +43,13 @@ def _contract(graph: DataFrame, step: int) -> DataFrame:
     ]
     merges = graph.where("is_link").groupBy("source").agg(F.min(F.least(*ends))["node"])
     merges = materialize(merges.toDF("node", "merged"))
-
-    def relabel(rows: DataFrame, end: str) -> DataFrame:
-        merged = lookup(rows, merges.withColumnRenamed("node", end), [end], "left")
-        return merged.withColumn(end, F.coalesce("merged", end)).drop("merged")
-
-    links = relabel(relabel(graph.where("is_link"), "source"), "target")
-    members = relabel(graph.where(~F.col("is_link")), "target")
-    return links.where(F.col("source") != F.col("target")).unionByName(members).distinct()
+    for end, applies in {"target": F.lit(True), "source": F.col("is_link")}.items():
+        graph = (
+            lookup(graph, merges.withColumnRenamed("node", end), [end], "left")
+            .withColumn(end, F.coalesce(F.when(applies, F.col("merged")), end))
+            .drop("merged")
+        )
+    return graph.where("source != target OR NOT is_link").distinct()
 
 
 def hop_distances(memberships: DataFrame, start: DataFrame) -> DataFrame:

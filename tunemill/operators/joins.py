@@ -7,32 +7,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.operators.sizes import fits_broadcast
 from tunemill.scratch import materialize
-from tunemill.session import broadcast_limit, shuffle_partitions
+from tunemill.session import shuffle_partitions
 
 # A hot key is cut into pieces of which this many make up one task's share of the rows.
 PIECES_PER_TASK = 4
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate: the size on disk for stored tables, a generous guess after joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """A derived table with a size to plan by: stored, unless even the estimate is small.
-
-    Spark guesses that an aggregate is about as large as its input, which would rule out the
-    broadcast of many a small summary.
-    """
-    return table if fits_broadcast(table) else materialize(table)
-
-
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hash of each key that is too large for one piece, and the pieces that it needs.
 
@@ -89,13 +71,18 @@ class SkewedRows:
             self._kept.unpersist()
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """An inner, left, semi or anti equi-join that no hot key of `rows` can pile up in one task.
 
     `table` is broadcast if its size allows. Otherwise the keys of `rows` are counted, the rows of
     each hot key are salted over as many tasks as they need, and only the matching rows of `table`
-    are copied to those tasks. The key columns must have the same types on both sides.
+    are copied to those tasks. That reads `rows` twice, so if they are `costly` to compute they are
+    stored first. The key columns must have the same types on both sides.
     """
+    if costly and not fits_broadcast(table):
+        rows = materialize(rows)
     return SkewedRows(rows, on).join(table, how)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.joins import lookup
 from tunemill.operators.pairs import TILE_ROWS, crowded_groups, match_within
+from tunemill.operators.sizes import busy_tasks
 from tunemill.scratch import materialize
-from tunemill.session import shuffle_partitions
 
 HASHES = 256
 SKETCH_WORDS = HASHES // 64
@@ -48,7 +48,7 @@ def _buckets(signatures: DataFrame, threshold: float) -> DataFrame:
     ]
     hashes = [F.col("signature")[F.col("band")[position]] for position in range(width)]
     return (
-        signatures.repartition(shuffle_partitions(signatures.sparkSession), "set_id")
+        signatures.repartition(busy_tasks(signatures), "set_id")
         .withColumn("band", F.explode(F.expr(f"array({', '.join(bands)})")))
         .select(F.xxhash64("band", *hashes).alias("bucket"), "set_id", "size", "sketch")
     )

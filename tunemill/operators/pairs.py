@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.joins import lookup
+from tunemill.operators.sizes import busy_tasks
 from tunemill.scratch import materialize
-from tunemill.session import shuffle_partitions
 
 TILE_ROWS = 512
 
@@ -37,8 +37,7 @@ def match_within(
         left = sized.select(*rows.columns, home.alias("_tile"), every.alias("_other_tile"))
         right = sized.select(*rows.columns, every.alias("_tile"), home.alias("_other_tile"))
         key += ["_tile", "_other_tile"]
-    # The join yields far more than it reads, so its tasks must not be merged for being small.
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = busy_tasks(rows)
     others = right.repartition(tasks, *key).withColumnsRenamed({c: f"other_{c}" for c in own})
     matched = left.repartition(tasks, *key).join(others.hint("merge"), key)
     return matched.where(condition).drop("_tile", "_other_tile")

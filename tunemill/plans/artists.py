@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.text import artists_of
 from tunemill.operators.graphs import connected_components, hop_distances
-from tunemill.operators.joins import lookup, measured
+from tunemill.operators.joins import lookup
+from tunemill.operators.sizes import measured
 from tunemill.plans.history import dated_plays
 from tunemill.scratch import materialize
 from tunemill.sources.tables import read_table

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemill.functions.numbers import finite
-from tunemill.operators.joins import lookup, measured
+from tunemill.operators.joins import lookup
 from tunemill.operators.ranking import top_per_group
+from tunemill.operators.sizes import measured
 from tunemill.plans.history import dated_plays, dated_song_plays
 from tunemill.scratch import materialize
 from tunemill.sources.tables import read_table

@@ -49,14 +49,17 @@ def name_counts(songs: DataFrame) -> DataFrame:
     return named_songs(songs).groupBy("song").agg(F.count("*").alias("catalog_rows"))
 
 
-def enrich(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each play with the details of every catalog row that bears exactly its song's name."""
-    return lookup(plays, named_songs(songs), ["song"])
+def enrich(plays: DataFrame, songs: DataFrame, costly: bool = False) -> DataFrame:
+    """Each play with the details of every catalog row that bears exactly its song's name.
+
+    `costly` says, as for `lookup`, that the plays should not be computed twice.
+    """
+    return lookup(plays, named_songs(songs), ["song"], costly=costly)
 
 
-def history_rows(plays: DataFrame, current: DataFrame) -> DataFrame:
+def history_rows(plays: DataFrame, current: DataFrame, costly: bool = False) -> DataFrame:
     """What the plays leave in the history: per key the last one of a song in `current_songs`."""
-    matched = lookup(plays, current.drop("catalog_rows"), ["song"])
+    matched = lookup(plays, current.drop("catalog_rows"), ["song"], costly=costly)
     winners = keep_latest(matched, HISTORY_KEY, MESSAGE_ORDER)
     return winners.withColumnRenamed("received_at", "written_at")
 
@@ -157,7 +160,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 def enrich_plays_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived feed joined to the catalog, keeping every matching catalog row."""
     plays = distinct_plays(read_in_parallel(spark, data_dir, "play_messages"), *PLAY)
-    enriched = enrich(plays, read_table(spark, data_dir, "songs"))
+    enriched = enrich(plays, read_table(spark, data_dir, "songs"), costly=True)
     return enriched.select(*MESSAGE_ADDRESS, "song_id", *HISTORY)
 
 

@@ -7,7 +7,8 @@ calendar bounds their size.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunemill.operators.joins import lookup, measured
+from tunemill.operators.joins import lookup
+from tunemill.operators.sizes import measured
 from tunemill.plans.history import dated_song_plays
 from tunemill.scratch import materialize
 from tunemill.sources.chart_lines import ENTRY_KEY, WORLDWIDE, all_entries, current_entries

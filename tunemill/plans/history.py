@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tunemill.functions.columns import evaluated_once
 from tunemill.functions.numbers import finite_mean
 from tunemill.functions.times import real_date
-from tunemill.operators.joins import lookup, measured
+from tunemill.operators.joins import lookup
+from tunemill.operators.sizes import measured
 from tunemill.schemas import HISTORY, LISTENER_HOUR
 from tunemill.sources.tables import read_table
 

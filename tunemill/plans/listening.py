@@ -32,12 +32,12 @@ def minute_received() -> Column:
 
 def describe_sessions(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """One row per listener and stretch of plays without a pause above `SESSION_GAP_MINUTES`."""
-    plays = materialize(plays.select("listener", "song", *MESSAGE_ORDER))
-    in_sessions = with_session_start(plays, ["listener"], "received_at", SESSION_GAP_MINUTES)
+    plays = plays.select("listener", "song", *MESSAGE_ORDER)
     ratings = current_songs(songs, ["danceability"]).select("song", "danceability")
+    rated = materialize(lookup(plays, ratings, ["song"], "left", costly=True))
     in_order = F.struct(*MESSAGE_ORDER)
     return (
-        lookup(in_sessions, ratings, ["song"], "left")
+        with_session_start(rated, ["listener"], "received_at", SESSION_GAP_MINUTES)
         .groupBy("listener", "session_start")
         .agg(
             F.max("received_at").alias("session_end"),

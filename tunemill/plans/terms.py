@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.columns import evaluated_once
 from tunemill.functions.text import terms_of
-from tunemill.operators.joins import lookup, measured
+from tunemill.operators.joins import lookup
 from tunemill.operators.ranking import top_per_group
 from tunemill.operators.sequences import with_previous
+from tunemill.operators.sizes import measured
 from tunemill.scratch import materialize
 from tunemill.sources.tables import read_in_parallel
 

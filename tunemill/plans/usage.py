@@ -26,7 +26,7 @@ def listeners_per_minute(plays: DataFrame, songs: DataFrame) -> DataFrame:
     touched = F.sequence(slot_start(F.col("received_at"), 60), "ended_at", minutes(1))
     timed = with_following_play(plays).select("song", "received_at", "pause")
     return (
-        lookup(timed, lengths.select("song", "duration_ms"), ["song"])
+        lookup(timed, lengths.select("song", "duration_ms"), ["song"], costly=True)
         .withColumn("ended_at", end)
         .withColumn("minute_start", F.explode(touched))
         .where("received_at <= minute_start AND minute_start < ended_at")

@@ -1,7 +1,7 @@
 """Where messages come from and go to: `kafka://servers/topic`, or a folder that stands for one."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 from urllib.parse import urlsplit
 
@@ -53,9 +53,26 @@ def stream_text_files(
     return lines.select(uploaded_at.alias("uploaded_at"), F.col("value").alias("line_text"))
 
 
+def stream_published_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The JSON lines that `publish` puts in a folder, as messages.
+
+    A file stands for a partition and was received when it was written. Lines have no offsets, so
+    their hashes take that place.
+    """
+    lines = _file_reader(spark, files_per_batch).text(folder)
+    return lines.select(
+        F.xxhash64("_metadata.file_name").alias("partition_id"),
+        F.xxhash64("value").alias("msg_offset"),
+        from_instant(F.col("_metadata.file_modification_time")).alias("received_at"),
+        F.col("value").cast("binary").alias("payload"),
+    )
+
+
 @dataclass(frozen=True)
 class Feed:
-    """A source of play messages.
+    """A source of play messages: a Kafka topic, or a folder of Parquet files or of `json_lines`.
 
     `start` says where a job begins that has no saved progress yet. `batch_limit` bounds one
     micro-batch, in messages for Kafka and in files for a folder. Jobs that close windows or follow
@@ -66,6 +83,7 @@ class Feed:
     start: Literal["earliest", "latest"] = "earliest"
     batch_limit: int | None = None
     disorder_seconds: int = 60
+    json_lines: bool = False
 
     def __post_init__(self):
         if self.start not in ("earliest", "latest"):
@@ -87,6 +105,8 @@ class Feed:
         """The stream of `(partition_id, msg_offset, received_at, payload)`."""
         if options := self.kafka_options():
             return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        if self.json_lines:
+            return stream_published_files(spark, self.location, self.batch_limit)
         return stream_parquet_files(spark, self.location, MESSAGE, self.batch_limit)
 
     def backlog_to_skip(self, spark: SparkSession) -> DataFrame | None:
@@ -97,7 +117,7 @@ class Feed:
         """
         if self.start == "earliest" or kafka_address(self.location):
             return None
-        backlog = stream_parquet_files(spark, self.location, MESSAGE)
+        backlog = replace(self, batch_limit=None).read(spark)
         return backlog.where(F.col("_metadata.file_size") < 0)
 
 

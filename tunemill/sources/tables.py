@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemill.operators.joins import estimated_bytes
+from tunemill.operators.sizes import estimated_bytes
 from tunemill.schemas import LINE_ADDRESS, MESSAGE_ADDRESS, TABLES, ddl
 
 ROW_ADDRESSES = {
