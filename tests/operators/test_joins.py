@@ -1,5 +1,7 @@
 """Joins that spread hot keys."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def test_a_salted_join_equals_a_plain_one(plays, details, no_broadcasts, how):
 
 
 def test_no_task_gets_most_of_a_hot_key(spark, plays, details, no_broadcasts):
-    assert sorted(hot_keys(plays, ["key"]).values()) == [4, 16]
+    assert sorted(pieces for _, pieces in hot_keys(plays, ["key"]).collect()) == [4, 16]
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup(plays, details, ["key"], "left_semi")
         sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
@@ -37,8 +39,11 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, plays):
     small, large = (spark.range(size).toDF("key") for size in (10, 10_000))
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
         assert broadcast_limit(spark) == 1024
-        assert "BroadcastHashJoin" in plan_of(lookup(plays, small, ["key"]))
-        assert "Broadcast" not in plan_of(lookup(plays, large, ["key"]))
+        assert "BroadcastHashJoin Inner" in plan_of(lookup(plays, small, ["key"]))
+        plan = plan_of(lookup(plays, large, ["key"]))
+    assert "SortMergeJoin Inner" in plan
+    broadcasts = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)
+    assert set(broadcasts) == {"_hot_hash"}
 
 
 def test_a_loop_keeps_its_rows_shuffled_and_frees_them(plays, details, no_broadcasts):

@@ -30,13 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     members = both_ways.select("source", "source", F.lit(False))
     graph = materialize(links.union(members).distinct())
     for step in count():
-        graph, links_left = _stored_with_total(_contract(graph, step), "int(is_link)")
+        graph, links_left = _stored_with_total(_merge_neighbours(graph, step), "int(is_link)")
         if links_left == 0:
             break
     return graph.select(F.col("source").alias("node"), F.col("target").alias("component"))
 
 
-def _contract(graph: DataFrame, step: int) -> DataFrame:
+def _merge_neighbours(graph: DataFrame, step: int) -> DataFrame:
     ends = [
         F.struct(F.xxhash64(F.lit(f"step {step}"), end).alias("hash"), F.col(end).alias("node"))
         for end in ("source", "target")

@@ -15,15 +15,15 @@ from tunemill.session import shuffle_partitions
 PIECES_PER_TASK = 4
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that is too large for one piece, and the pieces that it needs.
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The `_hot_hash` of each key that is too large for one piece, and the `_pieces` it needs.
 
-    There cannot be more such keys than pieces, which bounds what is collected.
+    There cannot be more such keys than pieces, a few per task, so the result is safe to broadcast.
     """
     pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(*on).alias("key")).count()
+    counts = rows.groupBy(F.xxhash64(*on).alias("_hot_hash")).count()
     needed = F.ceil(F.col("count") / (counts.agg(F.sum("count")).scalar() / pieces + 1))
-    return dict(counts.select("key", needed.alias("pieces")).where("pieces > 1").collect())
+    return materialize(counts.select("_hot_hash", needed.alias("_pieces")).where("_pieces > 1"))
 
 
 class SkewedRows:
@@ -36,12 +36,17 @@ class SkewedRows:
         self._kept: DataFrame | None = None
 
     @cached_property
-    def _pieces(self) -> Column:
-        """The number of pieces of a row's key."""
-        hot = hot_keys(self._rows, self._on)
-        entries = ", ".join(f"{key}L, {pieces}" for key, pieces in hot.items())
-        by_hash = F.expr(f"map({entries})").cast("map<bigint, bigint>")
-        return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*self._on)), F.lit(1))
+    def _hot_keys(self) -> DataFrame:
+        return F.broadcast(hot_keys(self._rows, self._on))
+
+    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
+        """Add `_salt`, which is an expression in the `_pieces` of a row's key."""
+        return (
+            side.withColumn("_hot_hash", F.xxhash64(*self._on))
+            .join(self._hot_keys, "_hot_hash", "left")
+            .fillna(1, ["_pieces"])
+            .select(*side.columns, salt.alias("_salt"))
+        )
 
     def _salted(self) -> DataFrame:
         if self._kept is not None:
@@ -49,7 +54,7 @@ class SkewedRows:
         # Nothing random goes into the salt, so a retried task sends each row to the same place.
         # The partition number parts rows that are exact copies.
         scatter = F.xxhash64(F.spark_partition_id(), *self._rows.columns)
-        salted = self._rows.withColumn("_salt", F.pmod(scatter, self._pieces))
+        salted = self._with_salt(self._rows, F.pmod(scatter, "_pieces"))
         if self._keep_shuffled:
             key = [*self._on, "_salt"]
             tasks = shuffle_partitions(salted.sparkSession)
@@ -62,7 +67,7 @@ class SkewedRows:
             return self._rows.join(F.broadcast(table), self._on, how)
         if fits_broadcast(self._rows):
             return self._rows.join(table, self._on, how)
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+        copies = self._with_salt(table, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
         return self._salted().join(copies, [*self._on, "_salt"], how).drop("_salt")
 
     def release(self) -> None:
