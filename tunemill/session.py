@@ -10,6 +10,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same generated code again and again. With a class loader per
+    # session and Spark's cache of 100 classes, much of it would be compiled anew each time.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 DEFAULT_SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
