@@ -11,33 +11,37 @@ from tunemill.operators.pairs import TILE_ROWS, crowded_groups, match_within
 from tunemill.operators.sizes import busy_tasks
 from tunemill.scratch import materialize
 
-HASHES = 256
-SKETCH_WORDS = HASHES // 64
+SKETCH_WORDS, WORD_BITS = 4, 64
+HASHES = SKETCH_WORDS * WORD_BITS
 # The number of bands that a pair just at the threshold agrees in on average.
-EXPECTED_MEETINGS = 4.5
+EXPECTED_MEETINGS = 7
 # A pair just at the threshold falls this many standard deviations short once in 4,000 times.
 SKETCH_TOLERANCE = 3.5
 
 
 def _signatures(members: DataFrame, min_size: int) -> DataFrame:
-    minima = ", ".join(f"min(hash({seed}, element_hash))" for seed in range(HASHES))
+    """Each set's `size`, its `signature` of least hashes, and a `sketch` of their lowest bits.
+
+    A partial signature is far larger than an element. So the elements are first brought together
+    in sorted ranges, which leaves one partial per set and still splits a huge set among tasks.
+    Hashes are taken a sketch word at a time, since Spark generates no code for wider rows.
+    """
+    minima = ", ".join(f"min(hash({seed}, word_hash))" for seed in range(WORD_BITS))
+    lowest_bits = F.expr("aggregate(minima, 0L, (bits, least) -> (bits << 1) | (least & 1))")
+    words = F.sort_array(F.collect_list(F.struct("word", "minima", lowest_bits.alias("bits"))))
     return (
-        members.withColumn("element_hash", F.xxhash64("element"))
-        .groupBy("set_id")
-        .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature"))
+        members.select("set_id", F.xxhash64("element").alias("element_hash"))
+        .repartitionByRange(busy_tasks(members), "set_id", "element_hash")
+        .withColumn("word", F.explode(F.lit(list(range(SKETCH_WORDS)))))
+        .withColumn("word_hash", F.xxhash64("word", "element_hash"))
+        .groupBy("set_id", "word")
+        .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("minima"))
         .where(F.col("size") >= min_size)
+        .groupBy("set_id", "size")
+        .agg(F.flatten(words["minima"]).alias("signature"), words["bits"].alias("sketch"))
     )
 
 
-def _sketch() -> Column:
-    """The lowest bit of each of the signature's hashes, packed into longs."""
-    words = [
-        f"aggregate(slice(signature, {64 * word + 1}, 64), 0L, (bits, h) -> (bits << 1) | (h & 1))"
-        for word in range(SKETCH_WORDS)
-    ]
-    return F.array(*map(F.expr, words))
-
-
 def _buckets(signatures: DataFrame, threshold: float) -> DataFrame:
     """One row per set and band. Bands widen as sets get more, so chance meetings stay few."""
     width = max(4, math.ceil(math.log10(signatures.count() + 1)))
@@ -73,10 +77,10 @@ def similar_sets(
     """Pairs of the sets in `(set_id, element)` rows whose Jaccard similarity reaches `threshold`.
 
     Returns `(set_id, other_set_id, shared, similarity)` with the smaller id first. All figures are
-    exact; about one in forty pairs just at the threshold is missed, and fewer above it.
+    exact; under one in 200 pairs just at the threshold is missed, and fewer above it.
     """
     members = materialize(members.distinct())
-    signatures = materialize(_signatures(members, min_size).withColumn("sketch", _sketch()))
+    signatures = materialize(_signatures(members, min_size))
     buckets = _buckets(signatures, threshold)
     crowded = crowded_groups(buckets, ["bucket"], tile_rows)
     condition = _is_plausible(threshold) & (F.col("set_id") < F.col("other_set_id"))

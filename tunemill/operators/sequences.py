@@ -27,6 +27,7 @@ def _with_lagged(
     columns: Sequence[str],
     name: str,
 ) -> DataFrame:
+    """The first window serves all rows but a block's first; that one looks at the block ends."""
     lagged = F.lag(F.struct(*columns))
     in_block = Window.partitionBy("_block", *key).orderBy(*order)
     in_lane = Window.partitionBy(*key, "_lane").orderBy(*order)
@@ -76,7 +77,11 @@ def with_session_start(
 
 
 def _join_stretches(stretches: DataFrame, window: WindowSpec, continues: Column) -> DataFrame:
-    """Keep the last of each series of stretches that continue one another, with their length."""
+    """Keep the last of each series of stretches that continue one another, with their length.
+
+    Laid end to end, a series reaches from `_start` to `_end`. `_goes_on` is null on the window's
+    last row.
+    """
     so_far = window.rowsBetween(Window.unboundedPreceding, 0)
     start = F.when(~F.col("_continues"), F.col("_end") - F.col("run_length"))
     return (

@@ -23,7 +23,7 @@ Result = TypeVar("Result")
 BatchWriter = Callable[[DataFrame, Batch], None]
 
 LONGEST_WAIT_SECONDS = 60
-WATCH_SECONDS = 30
+WATCH_SECONDS, POLL_SECONDS = 30, 0.05
 # A stream compacts a partition of its own table once that has this many folders.
 COMPACT_AT_FOLDERS = 20
 
@@ -107,16 +107,25 @@ def mirroring(totals: DataFrame, key: list[str], path: str, schedule: Schedule)
     return after_state(upsert)
 
 
+def _ends_within(query: StreamingQuery, seconds: float) -> bool:
+    """Wait in Python, where Ctrl-C can interrupt, and not in the JVM."""
+    deadline = time.monotonic() + seconds
+    while query.isActive and time.monotonic() < deadline:
+        time.sleep(POLL_SECONDS)
+    return not query.isActive
+
+
 def _watch(query: StreamingQuery) -> None:
-    """Wait for the query to end, and warn whenever a watermark has cost it rows."""
+    """Wait for the query to end or fail, and warn whenever a watermark has cost it rows."""
     last_warned, has_ended = -1, False
     while not has_ended:
-        has_ended = query.awaitTermination(WATCH_SECONDS)
+        has_ended = _ends_within(query, WATCH_SECONDS)
         for progress in query.recentProgress:
             late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
             if late and progress.batchId > last_warned:
                 last_warned = progress.batchId
                 log.warning("batch %d lost %d rows too far out of order", last_warned, late)
+    query.awaitTermination()
 
 
 def run_stream(
