@@ -11,6 +11,7 @@ from tests.support import assert_rows, tuples
 from tunemill.operators.baskets import Baskets
 from tunemill.operators.minhash import similar_sets
 from tunemill.operators.neighbours import nearest_neighbours
+from tunemill.operators.pairs import match_within
 
 
 @pytest.mark.parametrize("tile_rows", [4, 512])
@@ -29,6 +30,25 @@ def test_frequent_sets_are_exact_also_with_crowded_baskets(spark, tile_rows):
     assert_rows(found, [(list(items), count) for items, count in counts.items() if count >= 3])
 
 
+def test_giant_baskets_count_without_being_expanded(spark, monkeypatch):
+    draw = Random(2)
+    giants = [range(150), range(160), range(130, 300)]
+    baskets = [*giants, *(draw.sample(range(300), 4) for _ in range(150))]
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    expanded = []
+
+    def counting_match(*arguments):
+        expanded.append(match_within(*arguments))
+        return expanded[-1]
+
+    monkeypatch.setattr("tunemill.operators.baskets.match_within", counting_match)
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    members = tuples(spark, "basket int, product int", rows)
+    found = Baskets(members, ["basket"], "product", 3, tile_rows=16).frequent_sets(2, 2)
+    assert_rows(found, [(list(pair), count) for pair, count in counts.items() if count >= 3])
+    assert sum(pairs.count() for pairs in expanded) < counts.total() / 20
+
+
 @pytest.mark.parametrize("tile_rows", [5, 512])
 def test_similar_sets_are_true_and_nearly_complete(spark, tile_rows):
     draw = Random(3)

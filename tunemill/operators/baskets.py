@@ -7,7 +7,7 @@ grow only towards commoner items, so an item that is in every basket starts no s
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.joins import lookup
@@ -17,6 +17,11 @@ from tunemill.scratch import materialize
 
 # A basket is known by a 128-bit fingerprint of its columns.
 BASKET = ["basket_high", "basket_low"]
+AFFORDABLE_PAIRS_PER_MEMBER = 32
+
+
+def _ascending() -> Column:
+    return F.col("item") < F.col("other_item")
 
 
 class Baskets:
@@ -48,18 +53,23 @@ class Baskets:
         return counts.where(F.col("baskets") >= self.min_baskets)
 
     def _pair_occurrences(self) -> DataFrame:
-        """`(basket, item, other_item)` rows, complete for every pair that can be frequent.
+        """`(basket, item, other_item)` rows, complete for every pair that can be frequent."""
+        crowded = crowded_groups(self.members, BASKET, self.tile_rows)
+        (crowded_pairs,) = crowded.agg(F.sum(F.col("group_size") ** 2)).first()
+        if crowded_pairs is None:
+            return match_within(self.members, BASKET, _ascending())
+        if crowded_pairs <= AFFORDABLE_PAIRS_PER_MEMBER * self.members.count():
+            return match_within(self.members, BASKET, _ascending(), crowded)
+        return self._pairs_without_expanding_giants(crowded)
+
+    def _pairs_without_expanding_giants(self, crowded: DataFrame) -> DataFrame:
+        """The same, when the pairs of a few giant baskets would outweigh all other work.
 
         A frequent pair lies in some basket that is not among the `min_baskets - 1` largest of
         either item. Those largest baskets therefore propose no pairs when they are crowded; they
-        are only asked about the pairs that other baskets propose. A few giant baskets so cost
-        a lookup per candidate instead of the square of their size.
+        are only asked about the pairs that other baskets propose. They so cost a lookup per
+        candidate instead of the square of their size.
         """
-        ascending = F.col("item") < F.col("other_item")
-        crowded = crowded_groups(self.members, BASKET, self.tile_rows)
-        if crowded.isEmpty():
-            return match_within(self.members, BASKET, ascending)
-
         member = [*BASKET, "item"]
         in_crowded = lookup(self.members, crowded, BASKET)
         by_size = [F.desc("group_size"), *BASKET]
@@ -67,7 +77,7 @@ class Baskets:
             top_per_group(in_crowded, ["item"], by_size, self.min_baskets - 1).select(*member)
         )
         proposing = self.members.join(asked, member, "left_anti")
-        proposed = match_within(proposing, BASKET, ascending, crowded)
+        proposed = match_within(proposing, BASKET, _ascending(), crowded)
         candidates = materialize(proposed.select("item", "other_item").distinct())
 
         def confirmed(end: str, other_end: str) -> DataFrame:
@@ -111,6 +121,5 @@ class Baskets:
                 found.append(described.select(names.alias("names"), "baskets"))
             if size < largest:
                 surviving = materialize(lookup(occurrences, frequent, positions, "left_semi"))
-                ascending = F.col("item") < F.col("other_item")
-                grown = match_within(surviving, [*BASKET, *prefix], ascending)
+                grown = match_within(surviving, [*BASKET, *prefix], _ascending())
         return reduce(DataFrame.union, found)
