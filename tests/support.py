@@ -26,7 +26,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.driver.memory": "6g",
     # Tests run thousands of tiny jobs; these cut the fixed cost of each.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.buffer.pageSize": "1m",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

@@ -86,7 +86,7 @@ class Baskets:
             return lookup(questions, answers, [*BASKET, other_end], "left_semi")
 
         answered = confirmed("item", "other_item").unionByName(confirmed("other_item", "item"))
-        return proposed.unionByName(answered.distinct())
+        return proposed.unionByName(materialize(answered.distinct()))
 
     def _described(self, sets: DataFrame, positions: Sequence[str]) -> DataFrame:
         """Replace the item number at each position by a struct of its `name` and `baskets`."""
