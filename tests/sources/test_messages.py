@@ -20,6 +20,7 @@ def test_each_message_gets_the_first_verdict_that_applies(spark):
         "not_object": [
             *[b" ", b"null", b"17", b'"text"', b"ping", b"[]", b"[" + whole + b"]"],
             *[whole[:-1], whole + b"x", whole + whole, whole + b",", whole + b"]}", whole + b",{}"],
+            whole + b'],"more":[1',
             whole.replace(b'"', b"'"),
             whole.replace(b"Ann", b"A\xffn"),
             whole.replace(b"Ann", b"A\nn"),
@@ -37,6 +38,26 @@ def test_each_message_gets_the_first_verdict_that_applies(spark):
     assert decoded(spark, expected, "verdict") == expected
 
 
+def test_damaged_payloads_are_objects_exactly_if_python_agrees(spark):
+    def is_object(body: bytes) -> bool:
+        try:
+            return isinstance(json.loads(body.decode()), dict)
+        except ValueError:
+            return False
+
+    whole = payload("Zoë\n", device={"ids": [1, "x"]})
+    insertions = [b"", b"\xed\xa0\x80", *(bytes([byte]) for byte in b'"\\,:{}[] \t0-/\0\xff')]
+    damaged = {
+        whole[:start] + insertion + whole[start + removed :]
+        for start in range(len(whole) + 1)
+        for insertion in insertions
+        for removed in (0, 1, 9)
+    }
+    verdicts = decoded(spark, damaged, "verdict")
+    objects = {body for body, verdict in verdicts.items() if verdict != "not_object"}
+    assert objects == set(filter(is_object, damaged))
+
+
 def test_only_a_32_bit_integer_is_an_id(spark):
     cases = {payload(id=number): number for number in (0, 2**31 - 1, -(2**31))}
     cases |= {payload(id=other): None for other in ("7", 7.5, 7.0, 2**31, 10**40, True, [1], None)}

@@ -22,15 +22,16 @@ STRICT_JSON = {
 
 def _with_fields(messages: DataFrame, text_fields: Sequence[str]) -> DataFrame:
     """Add `is_object`, `play_id` and the columns of `text_fields`, null for other payloads."""
-    # `from_json` ignores whatever follows the first value; inside an envelope that is an error.
+    # `from_json` ignores whatever follows the first value. So the payload goes into a list, and
+    # counts only if the next item there is the end mark.
     # `id` is read as a variant so that the number 7 and the text "7" stay apart.
     declared = ", ".join(["id: variant", *[f"{field}: string" for field in text_fields]])
-    schema = f"bodies array<struct<{declared}>>, end_of_payload boolean, damage string"
+    schema = f"bodies array<struct<{declared}, end_mark: string>>, damage string"
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    enveloped = F.concat(F.lit('{"bodies":['), text, F.lit('],"end_of_payload":true}'))
-    envelope = F.col("envelope")
-    is_whole = envelope.damage.isNull() & envelope.end_of_payload & (F.size(envelope.bodies) == 1)
-    body = F.when(is_whole, F.get(envelope.bodies, 0))
+    enveloped = F.concat(F.lit('{"bodies":['), text, F.lit(',{"end_mark":""}]}'))
+    bodies = F.col("envelope.bodies")
+    is_marked = (F.size(bodies) == 2) & F.get(bodies, 1)["end_mark"].isNotNull()
+    body = F.when(F.col("envelope.damage").isNull() & is_marked, F.get(bodies, 0))
     number = F.col("body.id")
     play_id = F.when(F.schema_of_variant(number) == "BIGINT", number.try_cast("int").cast("bigint"))
     return (
