@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of, rows_of, tuples
-from tunemill.operators.joins import hot_keys, joined_repeatedly, lookup
+from tunemill.operators import joins
+from tunemill.operators.joins import hot_keys, joined_repeatedly, lookup, narrowed, standing_lookup
 from tunemill.session import broadcast_limit, temporary_settings
 
 
@@ -46,6 +47,24 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, plays):
     assert set(broadcasts) == {"_hot_hash"}
 
 
+def test_narrowing_keeps_all_wanted_rows_even_if_its_bitmap_is_crowded(spark, monkeypatch):
+    rows, wanted = spark.range(5000), spark.range(0, 5000, 50)
+    assert_rows(narrowed(rows, wanted, ["id"]), wanted.collect())
+    monkeypatch.setattr(joins, "FILTER_WORDS", 4)
+    kept = narrowed(rows, wanted, ["id"])
+    assert wanted.subtract(kept).count() == 0 and 100 < kept.count() < 2500
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_standing_table_is_not_shuffled_again(plays, details, no_broadcasts, how):
+    with standing_lookup(details, ["key"], how) as with_details:
+        joined = with_details(plays)
+        tree = plan_of(joined).partition("InMemoryTableScan")[0].splitlines()
+        steps_above_table = tree[max(n for n, step in enumerate(tree) if "Range" in step) :]
+        assert not any("Exchange" in step for step in steps_above_table)
+        assert_rows(joined, rows_of(plays.join(details, "key", how)))
+
+
 def test_a_loop_keeps_its_rows_shuffled_and_frees_them(plays, details, no_broadcasts):
     with joined_repeatedly(plays, ["key"]) as rows:
         assert "InMemoryTableScan" in plan_of(rows.join(details))

@@ -1,6 +1,6 @@
 """Joins from many rows to a table about their keys, where a few keys may hold most of the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -13,6 +13,7 @@ from tunemill.session import shuffle_partitions
 
 # A hot key is cut into pieces of which this many make up one task's share of the rows.
 PIECES_PER_TASK = 4
+FILTER_WORDS = 1 << 18
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -91,6 +92,55 @@ def lookup(
     return SkewedRows(rows, on).join(table, how)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every row whose key is in `wanted` and some others, found without shuffling the rows.
+
+    The wanted keys are hashed into a bitmap of `FILTER_WORDS` words at most, which is broadcast.
+    The more keys there are, the more other rows slip through; no wanted row is ever lost. The key
+    columns must have the same types on both sides.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(*on), 6), FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(*on), 64))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup` for micro-batches, which stores nothing and counts no keys.
+
+    All rows are salted, and fetch from `table` one copy for each key and salt that occurs.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), tasks))
+    fetched = salted.select(*on, "_salt").distinct().join(table, list(on))
+    return salted.join(fetched, [*on, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def standing_lookup(
+    table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For streams: a function that joins each batch's rows to a table that is read only once.
+
+    A table too large to broadcast is partitioned by its key once and kept on the executors. A batch
+    then shuffles only its own rows and the ones that they match.
+    """
+    table = materialize(table)
+    if fits_broadcast(table):
+        yield lambda rows: rows.join(F.broadcast(table), list(on), how)
+        return
+    tasks = shuffle_partitions(table.sparkSession)
+    kept = table.repartition(tasks, *on).sortWithinPartitions(*on).cache()
+    try:
+        kept.count()
+        yield lambda rows: salted_lookup(rows, kept.hint("merge"), on, how)
+    finally:
+        kept.unpersist()
+
+
 @contextmanager
 def joined_repeatedly(rows: DataFrame, on: Sequence[str]) -> Iterator[SkewedRows]:
     """For loops of lookups from the same rows, which are then counted and shuffled only once."""
