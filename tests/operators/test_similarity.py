@@ -12,6 +12,7 @@ from tunemill.operators.baskets import Baskets
 from tunemill.operators.minhash import similar_sets
 from tunemill.operators.neighbours import nearest_neighbours
 from tunemill.operators.pairs import match_within
+from tunemill.session import temporary_settings
 
 
 @pytest.mark.parametrize("tile_rows", [4, 512])
@@ -49,8 +50,27 @@ def test_giant_baskets_count_without_being_expanded(spark, monkeypatch):
     assert sum(pairs.count() for pairs in expanded) < counts.total() / 20
 
 
-@pytest.mark.parametrize("tile_rows", [5, 512])
-def test_similar_sets_are_true_and_nearly_complete(spark, tile_rows):
+def test_giant_baskets_are_tiled_at_every_size(spark, monkeypatch):
+    draw = Random(5)
+    baskets = [range(60), range(10, 70), *(draw.sample(range(70), 7) for _ in range(25))]
+    small_sets = {s for b in baskets[2:] for n in (3, 4, 5) for s in combinations(sorted(b), n)}
+    counts = {items: sum(set(items) <= set(basket) for basket in baskets) for items in small_sets}
+    tiled = []
+
+    def noting_match(rows, group, condition, crowded):
+        tiled.append(not crowded.isEmpty())
+        return match_within(rows, group, condition, crowded)
+
+    monkeypatch.setattr("tunemill.operators.baskets.match_within", noting_match)
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    members = tuples(spark, "basket int, product int", rows)
+    found = Baskets(members, ["basket"], "product", 3, tile_rows=2).frequent_sets(3, 5)
+    assert_rows(found, [(list(items), count) for items, count in counts.items() if count >= 3])
+    assert tiled == [True] * 4
+
+
+@pytest.mark.parametrize("tile_rows, band_width", [(5, 4), (512, 4), (512, 8)])
+def test_similar_sets_are_true_and_nearly_complete(spark, tile_rows, band_width):
     draw = Random(3)
     sets = [set(range(12))] * 15 + [{1, 2, 3}] * 2
     for _ in range(60):
@@ -62,7 +82,8 @@ def test_similar_sets_are_true_and_nearly_complete(spark, tile_rows):
         if 2 * len(one & other) >= len(one | other) and len(one) >= 10
     }
     rows = [(number, element) for number, elements in enumerate(sets) for element in elements]
-    pairs = similar_sets(tuples(spark, "set_id int, element int", rows * 2), 0.5, 10, tile_rows)
+    members = tuples(spark, "set_id int, element int", rows * 2)
+    pairs = similar_sets(members, 0.5, 10, tile_rows, band_width)
     found = {(a, b): (shared, similarity) for a, b, shared, similarity in pairs.collect()}
     assert found.items() <= truth.items()
     barely_similar = {pair for pair, (_, similarity) in truth.items() if similarity < 1}
@@ -89,6 +110,13 @@ def test_nearest_neighbours_with_a_heap_of_copies_and_an_outlier(spark):
     assert all(row.distance == 0 for row in found[: 3 * 1500])
 
 
+def test_neighbours_do_not_depend_on_the_number_of_tasks(spark):
+    points = np.random.default_rng(6).random((2500, 5))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        with_three_tasks = neighbours_of(spark, points, 5)
+    assert neighbours_of(spark, points, 5) == with_three_tasks
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_few_points_get_all_the_others(spark, size):
     assert len(neighbours_of(spark, np.ones((size, 5)), 5)) == size * (size - 1)

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.joins import lookup
+from tunemill.operators.joins import lookup, narrowed
 from tunemill.operators.pairs import TILE_ROWS, crowded_groups, match_within
 from tunemill.operators.ranking import top_per_group
 from tunemill.scratch import materialize
@@ -105,7 +105,8 @@ class Baskets:
     def frequent_sets(self, smallest: int, largest: int) -> DataFrame:
         """The frequent sets of two or more items within the given sizes: `(names, baskets)`.
 
-        Two frequent sets in one basket that differ only in their last item make a larger one.
+        Two frequent sets in one basket that differ only in their last item make a larger one. It
+        is counted only if, without its first item, it may be a frequent set too.
         """
         found = []
         prefix: list[str] = []
@@ -121,5 +122,9 @@ class Baskets:
                 found.append(described.select(names.alias("names"), "baskets"))
             if size < largest:
                 surviving = materialize(lookup(occurrences, frequent, positions, "left_semi"))
-                grown = match_within(surviving, [*BASKET, *prefix], _ascending())
+                group = [*BASKET, *prefix]
+                crowded = crowded_groups(surviving, group, self.tile_rows)
+                grown = match_within(surviving, group, _ascending(), crowded)
+                tail = [*positions[1:], "other_item"]
+                grown = narrowed(grown, frequent.select(*positions).toDF(*tail), tail)
         return reduce(DataFrame.union, found)

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.joins import lookup
+from tunemill.operators.joins import lookup, narrowed
 from tunemill.operators.pairs import TILE_ROWS, crowded_groups, match_within
 from tunemill.operators.sizes import busy_tasks
 from tunemill.scratch import materialize
@@ -15,6 +15,7 @@ SKETCH_WORDS, WORD_BITS = 4, 64
 HASHES = SKETCH_WORDS * WORD_BITS
 # The number of bands that a pair just at the threshold agrees in on average.
 EXPECTED_MEETINGS = 7
+BAND_WIDTH = 4
 # A pair just at the threshold falls this many standard deviations short once in 4,000 times.
 SKETCH_TOLERANCE = 3.5
 
@@ -42,20 +43,22 @@ def _signatures(members: DataFrame, min_size: int) -> DataFrame:
     )
 
 
-def _buckets(signatures: DataFrame, threshold: float) -> DataFrame:
-    """One row per set and band. Bands widen as sets get more, so chance meetings stay few."""
-    width = max(4, math.ceil(math.log10(signatures.count() + 1)))
+def _shared_buckets(signatures: DataFrame, threshold: float, width: int) -> DataFrame:
+    """`(bucket, number)` for each band in which a set agrees with another. Only numbers move."""
     draw = random.Random(0)
     bands = [
         f"array({', '.join(map(str, draw.sample(range(HASHES), width)))})"
         for _ in range(math.ceil(EXPECTED_MEETINGS / threshold**width))
     ]
     hashes = [F.col("signature")[F.col("band")[position]] for position in range(width)]
-    return (
-        signatures.repartition(busy_tasks(signatures), "set_id")
+    buckets = (
+        signatures.repartition(busy_tasks(signatures), "number")
         .withColumn("band", F.explode(F.expr(f"array({', '.join(bands)})")))
-        .select(F.xxhash64("band", *hashes).alias("bucket"), "set_id", "size", "sketch")
+        .select(F.xxhash64("band", *hashes).alias("bucket"), "number")
     )
+    shared = materialize(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
+    likely = narrowed(buckets, shared, ["bucket"])
+    return materialize(lookup(likely, shared, ["bucket"], "left_semi", costly=True))
 
 
 def _is_plausible(threshold: float) -> Column:
@@ -72,21 +75,35 @@ def _is_plausible(threshold: float) -> Column:
 
 
 def similar_sets(
-    members: DataFrame, threshold: float, min_size: int = 1, tile_rows: int = TILE_ROWS
+    members: DataFrame,
+    threshold: float,
+    min_size: int = 1,
+    tile_rows: int = TILE_ROWS,
+    band_width: int = BAND_WIDTH,
 ) -> DataFrame:
     """Pairs of the sets in `(set_id, element)` rows whose Jaccard similarity reaches `threshold`.
 
     Returns `(set_id, other_set_id, shared, similarity)` with the smaller id first. All figures are
-    exact; under one in 200 pairs just at the threshold is missed, and fewer above it.
+    exact; about one in 100 pairs just at the threshold is missed at most, and fewer above it.
+    Wider bands cost more rows per set and spare chance meetings; with very many sets, choose a
+    `band_width` near the number of digits in their count.
     """
     members = materialize(members.distinct())
-    signatures = materialize(_signatures(members, min_size))
-    buckets = _buckets(signatures, threshold)
-    crowded = crowded_groups(buckets, ["bucket"], tile_rows)
-    condition = _is_plausible(threshold) & (F.col("set_id") < F.col("other_set_id"))
+    number = F.monotonically_increasing_id()
+    signatures = materialize(_signatures(members, min_size).withColumn("number", number))
+    sketches = signatures.select("number", "size", "sketch")
+    shared = _shared_buckets(signatures, threshold, band_width)
+    condition = _is_plausible(threshold) & (F.col("number") < F.col("other_number"))
+    crowded = crowded_groups(shared, ["bucket"], tile_rows)
+    meetings = match_within(lookup(shared, sketches, ["number"]), ["bucket"], condition, crowded)
+    candidates = materialize(meetings.select("number", "other_number").distinct())
+    names = signatures.select("number", F.struct("set_id", "size"))
+    for end, name in (("number", "one"), ("other_number", "other")):
+        candidates = lookup(candidates, names.toDF(end, name), [end])
+    ends = F.least("one", "other"), F.greatest("one", "other")
     pair = ["set_id", "other_set_id", "size", "other_size"]
-    meetings = match_within(buckets, ["bucket"], condition, None if crowded.isEmpty() else crowded)
-    candidates = materialize(meetings.select(*pair).distinct())
+    columns = [end[field] for field in ("set_id", "size") for end in ends]
+    candidates = materialize(candidates.select(*columns).toDF(*pair))
 
     others = members.withColumnRenamed("set_id", "other_set_id")
     questions = lookup(members, candidates, ["set_id"])

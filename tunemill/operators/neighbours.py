@@ -4,24 +4,26 @@ Points that are near in space are mostly near on a Z-order curve, and several tu
 curves cover one another's jumps (Zhang, Li and Jestes, "Efficient parallel kNN joins for large
 data in MapReduce", 2012). Spark sorts the points along each curve, and each point is compared
 with a short stretch around it. The work is linear in the points, however densely they cluster.
+Stretches are cut by rank along the whole curve, so partitioning does not affect the result.
 
 The functions that run in tasks are closures, so executors need not have this package installed.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.ranking import top_per_group
-from tunemill.session import shuffle_partitions
+from tunemill.operators.ranking import running_totals, top_per_group
+from tunemill.operators.sizes import busy_tasks
 
 CURVES = 8
 STRETCH_POINTS = 512
 LARGEST_SHIFT = 0.3
+# The curves are centred and scaled by this many points, drawn by a hash of their ids.
+SCALING_POINTS = 4096
 CANDIDATE_SCHEMA = "id bigint, other_id bigint, distance double"
 
 Batches = Iterator[pd.DataFrame]
@@ -51,52 +53,43 @@ def _curve_placer(axes: list[str], quantiles: np.ndarray) -> Callable[[Batches],
     return place
 
 
-def _stretch_search(axes: list[str], count: int) -> Callable[[Batches], Batches]:
-    """Gives each point, of rows in curve order, its `count` nearest within its stretch."""
-    stretch_points = max(STRETCH_POINTS, count + 1)
-
-    def stretches(batches: Batches) -> Batches:
-        pieces = (piece for batch in batches for piece in batch.groupby("curve"))
-        for _, of_one_curve in groupby(pieces, key=lambda piece: piece[0]):
-            waiting = None
-            for _, piece in of_one_curve:
-                waiting = pd.concat([waiting, piece])
-                while len(waiting) >= 2 * stretch_points:
-                    yield waiting.iloc[:stretch_points]
-                    waiting = waiting.iloc[stretch_points:]
-            yield waiting
-
-    def search(batches: Batches) -> Batches:
-        for stretch in stretches(batches):
-            ids, points = stretch["id"].to_numpy(), stretch[axes].to_numpy()
-            centred = points - np.median(points, axis=0)
-            # Within a row, this differs from the squared distances by a constant.
-            remoteness = (centred**2).sum(axis=1) - 2 * centred @ centred.T
-            np.fill_diagonal(remoteness, np.inf)
-            found = min(count, len(ids) - 1)
-            own = np.repeat(np.arange(len(ids)), found)
-            other = np.argpartition(remoteness, found, axis=1)[:, :found].ravel()
-            distance = np.linalg.norm(points[own] - points[other], axis=1)
-            yield pd.DataFrame({"id": ids[own], "other_id": ids[other], "distance": distance})
+def _stretch_search(axes: list[str], count: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Gives each point of a stretch its `count` nearest within it."""
+
+    def search(stretch: pd.DataFrame) -> pd.DataFrame:
+        stretch = stretch.sort_values("id")
+        ids, points = stretch["id"].to_numpy(), stretch[axes].to_numpy()
+        centred = points - np.median(points, axis=0)
+        # Within a row, this differs from the squared distances by a constant.
+        remoteness = (centred**2).sum(axis=1) - 2 * centred @ centred.T
+        np.fill_diagonal(remoteness, np.inf)
+        found = min(count, len(ids) - 1)
+        own = np.repeat(np.arange(len(ids)), found)
+        other = np.argpartition(remoteness, found, axis=1)[:, :found].ravel()
+        distance = np.linalg.norm(points[own] - points[other], axis=1)
+        return pd.DataFrame({"id": ids[own], "other_id": ids[other], "distance": distance})
 
     return search
 
 
 def _candidates(points: DataFrame, axes: list[str], count: int) -> DataFrame:
-    spark = points.sparkSession
-    spreads = [F.percentile_approx(axis, [0.05, 0.5, 0.95], 100) for axis in axes]
-    point_count, *quantiles = points.agg(F.count("*"), *spreads).first()
+    point_count = points.count()
     if point_count == 0:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA)
-    placed = f"{points.schema.toDDL()}, curve bigint, position bigint"
-    order = ["curve", "position", "id"]
-    tasks = min(shuffle_partitions(spark), point_count // STRETCH_POINTS + 1)
+        return points.sparkSession.createDataFrame([], CANDIDATE_SCHEMA)
+    drawn = points.orderBy(F.xxhash64("id")).limit(SCALING_POINTS).select(*axes).collect()
+    quantiles = np.quantile(np.array(drawn), [0.05, 0.5, 0.95], axis=0).T
+    schema = f"{points.schema.toDDL()}, curve bigint, position bigint"
+    placed = points.mapInPandas(_curve_placer(axes, quantiles), schema)
+    ranked = running_totals(placed, ["curve", "position", "id"], {"rank": F.lit(1)})
+    # A curve's last stretch takes in the rest, so that none is too short.
+    length = max(STRETCH_POINTS, count + 1)
+    last = max(point_count // length - 1, 0)
+    stretch = F.least(F.expr(f"(rank - 1) % {point_count} div {length}"), F.lit(last))
     return (
-        points.repartition(tasks, "id")
-        .mapInPandas(_curve_placer(axes, np.array(quantiles)), placed)
-        .repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .mapInPandas(_stretch_search(axes, count), CANDIDATE_SCHEMA)
+        ranked.select("curve", stretch.alias("stretch"), *points.columns)
+        .repartition(busy_tasks(points), "curve", "stretch")
+        .groupBy("curve", "stretch")
+        .applyInPandas(_stretch_search(axes, count), CANDIDATE_SCHEMA)
     )
 
 

@@ -30,7 +30,7 @@ def match_within(
     own = [name for name in rows.columns if name not in group]
     left = right = rows
     key = list(group)
-    if crowded is not None:
+    if crowded is not None and not crowded.isEmpty():
         sized = lookup(rows, crowded.select(*group, "tiles"), group, "left")
         tiles = F.coalesce("tiles", F.lit(1))
         home, every = F.pmod(F.xxhash64(*own), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))

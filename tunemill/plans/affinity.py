@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.operators.baskets import Baskets
-from tunemill.operators.minhash import similar_sets
+from tunemill.operators.minhash import BAND_WIDTH, similar_sets
 from tunemill.operators.ranking import top_per_group
 from tunemill.schemas import LISTENER_HOUR
 from tunemill.sources.tables import read_table
@@ -38,11 +38,14 @@ def playlist_seeds(
 
 
 def lookalike_listeners(
-    history: DataFrame, min_similarity: float = 0.5, min_songs: int = 10
+    history: DataFrame,
+    min_similarity: float = 0.5,
+    min_songs: int = 10,
+    band_width: int = BAND_WIDTH,
 ) -> DataFrame:
     """Pairs of listeners whose songs overlap that much. A few are missed; none is made up."""
     played = history.select("listener", "song").dropna().toDF("set_id", "element")
-    pairs = similar_sets(played, min_similarity, min_songs)
+    pairs = similar_sets(played, min_similarity, min_songs, band_width=band_width)
     return pairs.toDF("listener_a", "listener_b", "shared_songs", "similarity")
 
 
