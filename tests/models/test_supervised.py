@@ -13,6 +13,7 @@ from tests.rows import chart_line, delivered_file, song, stored_play
 from tests.support import assert_rows, frame, rows_of
 from tunemill.models.danceability import danceability_model, estimate_danceability
 from tunemill.models.forecast import forecast_plays, song_play_forecast
+from tunemill.models.lapses import listener_lapse_model, predict_lapses
 from tunemill.models.recommendations import PRIOR_MEMBERS, recommend_songs, song_recommendations
 from tunemill.models.staying_power import (
     chart_staying_power_model,
@@ -67,15 +68,17 @@ def test_the_forecast_follows_level_and_weekday_without_seeing_its_week(spark, t
     assert_rows(blind.drop("actual_plays"), rows_of(found.drop("actual_plays")))
 
 
-def best_unplayed(heard: dict[str, set[str]], places: int) -> list[tuple]:
-    """Score every song for every listener, all of whose songs are taken to be favourites."""
-    songs, lists = set().union(*heard.values()), []
+def best_unplayed(heard: dict[str, set[str]], memberships: list[tuple], places: int) -> list[tuple]:
+    """Score every song for every listener, given their `(listener, circle)` pairs."""
+    songs, lists, members = set().union(*heard.values()), [], defaultdict(list)
+    for listener, circle in memberships:
+        members[circle].append(listener)
     for listener, own in heard.items():
-        circles = [[other for other in heard.values() if name in other] for name in own]
         scores = {
             name: max(
-                (sum(name in member for member in circle) - 1) / (len(circle) + PRIOR_MEMBERS)
-                for circle in [*circles, list(heard.values())]
+                (sum(name in heard[other] for other in circle) - 1) / (len(circle) + PRIOR_MEMBERS)
+                for circle in members.values()
+                if listener in circle
             )
             for name in songs - own
         }
@@ -94,7 +97,8 @@ def test_recommendations_equal_a_full_search_and_beat_popularity(spark, tmp_path
             rows.append(stored_play(listener, name, f"{day} 01:{index}"))
         heard[listener].update(liked[:5])
     lists = recommend_songs(frame(spark, "listening_history", rows), str(tmp_path))
-    assert_rows(lists, best_unplayed(heard, 10))
+    memberships = spark.read.parquet(str(tmp_path / "circles")).collect()
+    assert_rows(lists, best_unplayed(heard, memberships, 10))
     assert metrics_in(tmp_path)["hits"] > 3 * metrics_in(tmp_path)["baseline_hits"]
 
 
@@ -133,6 +137,23 @@ def test_staying_power_is_predicted_from_the_first_day_alone(spark, tmp_path):
     assert_rows(blind.drop("stayed"), rows_of(scores.drop("stayed")))
 
 
+def test_lapses_are_predicted_from_earlier_plays_better_than_by_idle_days(spark, tmp_path):
+    draw, rows, expected = Random(12), [], []
+    for listener in map(str, range(600)):
+        habit, leaves = draw.choice([0.08, 0.9]), draw.randrange(20, 110)
+        days = [day for day in range(min(leaves, 63)) if draw.random() < habit]
+        rows += [stored_play(listener, None, f"{date(2024, 1, 1) + timedelta(d)} 01") for d in days]
+        if recent := [day for day in days if 21 <= day <= 48]:
+            expected.append((listener, 48 - recent[-1], days[-1] <= 48))
+    found = predict_lapses(frame(spark, "listening_history", rows), str(tmp_path))
+    assert_rows(found.drop("probability"), expected)
+    assert metrics_in(tmp_path)["area_under_roc"] > metrics_in(tmp_path)["baseline_area"]
+
+    past = frame(spark, "listening_history", [r for r in rows if r["play_date"] <= "2024-02-18"])
+    blind = predict_lapses(past, str(tmp_path / "past"))
+    assert_rows(blind.drop("lapsed"), rows_of(found.drop("lapsed")))
+
+
 def test_scoring_may_not_begin_before_the_training_outcomes_are_known(spark, tmp_path):
     with pytest.raises(ValueError, match="watched to the end"):
         predict_staying_power(frame(spark, "chart_lines", []), str(tmp_path), "2024-01-01")
@@ -140,7 +161,13 @@ def test_scoring_may_not_begin_before_the_training_outcomes_are_known(spark, tmp
 
 @pytest.mark.parametrize(
     "query",
-    [danceability_model, song_play_forecast, song_recommendations, chart_staying_power_model],
+    [
+        danceability_model,
+        song_play_forecast,
+        song_recommendations,
+        chart_staying_power_model,
+        listener_lapse_model,
+    ],
 )
 def test_odd_and_empty_tables_give_finite_results(spark, odd_dir, empty_dir, query):
     rows = query(spark, odd_dir).collect()

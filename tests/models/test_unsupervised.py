@@ -1,5 +1,6 @@
 """Models that group: they find structure that the test plants."""
 
+import json
 import math
 from collections import Counter
 from random import Random
@@ -51,20 +52,33 @@ def test_similar_songs_of_a_small_catalog_are_the_true_nearest(spark):
     assert [row.other_song_id for row in rows] == nearest.ravel().tolist()
 
 
-def test_books_on_one_subject_share_their_main_topic(spark):
+def test_books_on_one_subject_share_their_main_topic(spark, tmp_path):
     draw, subjects = Random(14), ["sea", "farm", "city"]
     lines = book(-1, ["", "..."])
     for book_id in range(30):
         words = [f"the {subjects[book_id % 3]}{draw.randrange(20)}," for _ in range(150)]
         lines += book(book_id, [" ".join(words)])
-    mixes = learn_topics(frame(spark, "book_lines", lines), 8)
+    mixes = learn_topics(frame(spark, "book_lines", lines), str(tmp_path), 8)
     rows = {row.book_id: row for row in mixes.collect()}
+    assert rows.pop(-1) == (-1, None, None, None)
     assert all(sum(row.topic_mix) == pytest.approx(1) for row in rows.values())
-    assert rows.pop(-1).main_topic is None
     for book_id, row in rows.items():
         assert all(term.startswith(subjects[book_id % 3]) for term in row.topic_terms)
 
 
+def test_a_topic_of_rare_terms_is_found_beside_many_widespread_ones(spark, tmp_path):
+    draw, lines = Random(16), []
+    for book_id in range(40):
+        lines += book(book_id, [" ".join(f"w{n}" for n in range(book_id % 8, 12_000, 8))])
+    for book_id in range(40, 43):
+        lines += book(book_id, [" ".join(f"rare{draw.randrange(30)}" for _ in range(1500))])
+    rows = learn_topics(frame(spark, "book_lines", lines), str(tmp_path)).collect()
+    leading = [term for row in rows if row.book_id >= 40 for term in row.topic_terms]
+    assert len(leading) == 3 * 8 and all(term.startswith("rare") for term in leading)
+    metrics = json.loads((tmp_path / "metrics.json").read_text())
+    assert (metrics["books"], metrics["terms"]) == (43, 12_030) and metrics["coherence"] > 0.5
+
+
 def test_songs_heard_in_like_company_get_like_vectors(spark):
     draw = Random(15)
     heard = [("Solo", "Alone", 0)]

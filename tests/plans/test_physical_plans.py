@@ -1,10 +1,12 @@
 """The properties of the physical plans that make the queries cheap on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tests.support import plan_of
+from tunemill.models.forecast import daily_plays
 from tunemill.plans import catalog, chart_days, chart_stats, feed_quality, history, listening, words
 from tunemill.sources.tables import read_table
 
@@ -60,6 +62,11 @@ def test_a_lookup_reaches_the_parquet_scan(spark, odd_dir):
         assert f"EqualTo({condition})" in plan
 
 
+def test_the_forecast_scans_only_its_nine_weeks(spark, odd_dir):
+    plan = plan_of(daily_plays(read_table(spark, odd_dir, "listening_history"), date(2024, 2, 26)))
+    assert "GreaterThanOrEqual(play_date,2024-01-01), LessThanOrEqual(play_date,2024-03-03)" in plan
+
+
 def test_previews_sort_only_what_they_show(spark, odd_dir):
     sample = history.first_rows(read_table(spark, odd_dir, "listening_history"))
     for preview in (sample, words.word_count_head(spark, odd_dir)):

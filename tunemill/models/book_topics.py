@@ -1,97 +1,144 @@
-"""The topics of a collection of books, by online latent Dirichlet allocation."""
+"""The topics of a collection of books, by latent Dirichlet allocation.
+
+Every task holds the model, a matrix of topics by terms, so terms are hashed into a fixed number of
+buckets. No term and no book is left out: each iteration goes through all books, and widespread
+terms merely weigh less.
+"""
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemill.operators.sizes import busy_tasks
+from tunemill.models.common import report
+from tunemill.operators.joins import lookup
+from tunemill.operators.pairs import match_within
 from tunemill.plans.terms import count_terms
-from tunemill.scratch import materialize, scratch_path
+from tunemill.scratch import materialize, scratch_path, write_table
+from tunemill.session import shuffle_partitions
 from tunemill.sources.tables import read_in_parallel
 
 TOPICS = 12
-# The model is a topics by terms matrix that every task holds, so its width is fixed.
-MODEL_TERMS = 10_000
+TERM_BUCKETS = 1 << 16
 TERMS_SHOWN = 8
-ITERATIONS = 15
-BOOKS_PER_ITERATION = 1000
+ITERATIONS = 12
+TRIAL_STARTS, TRIAL_ITERATIONS = 3, 2
 MIX_SCHEMA = "book_id bigint, topic_mix array<double>, main_topic int, topic_terms array<string>"
 
 
-def _model_terms(counts: DataFrame, books: int) -> DataFrame:
-    """Number the terms that tell books apart best: held by several of them, but not by most."""
-    order = [F.desc("books"), "term"]
+def _term_weights(counts: DataFrame, books: int, buckets: int) -> DataFrame:
+    """Each term's `bucket`, `books`, `total` occurrences and inverse document frequency."""
     return materialize(
-        counts.groupBy("term")
-        .agg(F.count("*").alias("books"))
-        .where(F.col("books").between(min(2, books), max(2, books // 2)))
-        .orderBy(*order)
-        .limit(MODEL_TERMS)
-        .select("term", (F.row_number().over(Window.orderBy(*order)) - 1).alias("index"))
+        counts.groupBy("term").agg(
+            F.pmod(F.xxhash64("term"), buckets).cast("int").alias("bucket"),
+            F.count("*").alias("books"),
+            F.sum("occurrences").alias("total"),
+            F.log((books + 1) / F.count("*")).alias("rarity"),
+        )
     )
 
 
-def _count_vectors(counts: DataFrame, terms: DataFrame, width: int) -> DataFrame:
-    """Each book's counts of the model's terms as a sparse vector, at most `MODEL_TERMS` long."""
+def _book_vectors(counts: DataFrame, terms: DataFrame, buckets: int) -> DataFrame:
+    """Each book's weighted counts as a sparse vector, with `buckets` entries at most."""
     spark = counts.sparkSession
-    entries = F.sort_array(F.collect_list(F.struct("index", "occurrences")))
+    entries = F.sort_array(F.collect_list(F.struct("bucket", "weight")))
     # Written in the form in which Parquet stores a vector, they read back as one without a UDF.
-    stored = F.struct(F.lit(0), F.lit(width), entries["index"], entries["occurrences"])
+    stored = F.struct(F.lit(0), F.lit(buckets), entries["bucket"], entries["weight"])
     form = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
     path = scratch_path(spark, "book-vectors")
-    indexed = counts.join(F.broadcast(terms), "term")
-    books = indexed.repartition(busy_tasks(counts), "book_id").groupBy("book_id")
-    books.agg(stored.cast(form).alias("features")).write.parquet(path)
+    (
+        lookup(counts, terms.select("term", "bucket", "rarity"), ["term"])
+        .groupBy("book_id", "bucket")
+        .agg(F.sum(F.col("occurrences") * F.col("rarity")).alias("weight"))
+        .repartition(shuffle_partitions(spark), "book_id")
+        .groupBy("book_id")
+        .agg(stored.cast(form).alias("features"))
+        .sortWithinPartitions("book_id")
+        .write.parquet(path)
+    )
     schema = StructType([counts.schema["book_id"]]).add("features", VectorUDT())
     return spark.read.schema(schema).parquet(path)
 
 
+def _fit(vectors: DataFrame, topics: int) -> LDAModel:
+    """Go on from the best of a few starts; a bad one leaves two subjects stuck in one topic."""
+
+    def fit(seed: int, iterations: int) -> LDAModel:
+        lda = LDA(k=topics, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[1.0])
+        return lda.setSeed(seed).setMaxIter(iterations).fit(vectors)
+
+    trials = [fit(seed, TRIAL_ITERATIONS).logLikelihood(vectors) for seed in range(TRIAL_STARTS)]
+    return fit(trials.index(max(trials)), ITERATIONS)
+
+
 def _leading_terms(model: LDAModel, terms: DataFrame) -> DataFrame:
-    """One row per topic: its number as `main_topic`, and its weightiest `topic_terms`."""
-    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    return (
-        model.describeTopics(TERMS_SHOWN)
-        .select("topic", F.posexplode("termIndices").alias("place", "index"))
-        .join(terms, "index")
-        .groupBy(F.col("topic").alias("main_topic"))
-        .agg(in_order.alias("topic_terms"))
+    """`(topic, place, term, books)`: each topic's top buckets, named by their weightiest term."""
+    places = F.posexplode("termIndices").alias("place", "bucket")
+    leading = model.describeTopics(TERMS_SHOWN).select("topic", places)
+    weight = F.struct(F.col("total") * F.col("rarity"), "term")
+    return materialize(
+        terms.join(F.broadcast(leading), "bucket")
+        .groupBy("topic", "place")
+        .agg(*[F.max_by(name, weight).alias(name) for name in ("term", "books")])
     )
 
 
-def _mixes(counts: DataFrame, books: int, topics: int) -> DataFrame:
-    """The `MIX_SCHEMA` of each book that holds any of the model's terms."""
-    terms = _model_terms(counts, books)
-    width = terms.count()
-    if width == 0:
-        return counts.sparkSession.createDataFrame([], MIX_SCHEMA)
-    vectors = _count_vectors(counts, terms, width)
-    # Each iteration learns from a mini-batch; together they go through the books at least twice.
-    batch_share = min(1.0, max(2 / ITERATIONS, BOOKS_PER_ITERATION / books))
-    lda = LDA(k=topics, maxIter=ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=1)
-    model = lda.fit(vectors)
+def _mixes(model: LDAModel, vectors: DataFrame, leading: DataFrame) -> DataFrame:
     mix = F.col("topic_mix")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    names = leading.groupBy("topic").agg(in_order).toDF("main_topic", "topic_terms")
     return (
         model.transform(vectors)
         .select("book_id", vector_to_array(F.col("topicDistribution")).alias("topic_mix"))
         .withColumn("main_topic", (F.array_position(mix, F.array_max(mix)) - 1).cast("int"))
-        .join(F.broadcast(_leading_terms(model, terms)), "main_topic", "left")
+        .join(F.broadcast(names), "main_topic", "left")
+        .select("book_id", "topic_mix", "main_topic", "topic_terms")
     )
 
 
-def learn_topics(lines: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Every book's `topic_mix`, which adds up to 1, its `main_topic` and that topic's terms.
+def _coherence(counts: DataFrame, leading: DataFrame, books: int) -> float | None:
+    """The mean normalised mutual information of two leading terms of a topic, over the books.
 
-    A book without any of the model's terms gets an even mix and no main topic.
+    It is 0 for terms that meet by chance, 1 if they always come together and -1 if they never do.
+    """
+    pair = ["topic", "place", "other_place"]
+    ascending = F.col("place") < F.col("other_place")
+    held = counts.join(F.broadcast(leading), "term").select("book_id", "topic", "place")
+    met = match_within(materialize(held), ["book_id", "topic"], ascending).groupBy(*pair).count()
+    together = F.col("count") / books
+    by_chance = (F.col("books") / books) * (F.col("other_books") / books)
+    information = F.coalesce(F.try_divide(F.log(together / by_chance), -F.log(together)), F.lit(0))
+    pairs = match_within(leading, ["topic"], ascending).join(met, pair, "left")
+    return pairs.agg(F.avg(F.when(together > 0, information).otherwise(-1))).first()[0]
+
+
+def learn_topics(
+    lines: DataFrame, output_path: str, topics: int = TOPICS, buckets: int = TERM_BUCKETS
+) -> DataFrame:
+    """Write every book's `topic_mix`, which adds up to 1, its `main_topic` and that topic's terms.
+
+    All three are null for a book without any term. The topics' coherence is reported.
     """
-    books = lines.select("book_id").distinct()
-    mixes = _mixes(materialize(count_terms(lines)), books.count(), topics)
-    mix = F.coalesce("topic_mix", F.array_repeat(F.lit(1 / topics), topics)).alias("topic_mix")
-    return books.join(mixes, "book_id", "left").select("book_id", mix, "main_topic", "topic_terms")
+    counts = materialize(count_terms(lines))
+    books = counts.select("book_id").distinct().count()
+    terms = _term_weights(counts, books, buckets)
+    vectors = _book_vectors(counts, terms, buckets)
+    if books:
+        model = _fit(vectors, topics)
+        leading = _leading_terms(model, terms)
+        mixes, coherence = _mixes(model, vectors, leading), _coherence(counts, leading, books)
+    else:
+        mixes, coherence = lines.sparkSession.createDataFrame([], MIX_SCHEMA), None
+    every_book = lines.select("book_id").distinct().join(mixes, "book_id", "left")
+    stored = write_table(every_book, f"{output_path}/mixes")
+    metrics = {"books": books, "terms": terms.count(), "coherence": coherence}
+    report(lines.sparkSession, output_path, "Book topics", metrics)
+    return stored
 
 
 def book_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's mix of twelve topics learned from the collection's term counts."""
-    return learn_topics(read_in_parallel(spark, data_dir, "book_lines"))
+    lines = read_in_parallel(spark, data_dir, "book_lines")
+    return learn_topics(lines, scratch_path(spark, "topics"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.models.common import report
-from tunemill.plans.history import dated_song_plays
+from tunemill.plans.history import dated_song_plays, on_days
 from tunemill.scratch import materialize, scratch_path, write_table
 from tunemill.sources.tables import read_table
 
@@ -26,6 +26,13 @@ def _plays_on(offset: int) -> Column:
     return F.sum(F.when(F.col("offset") == offset, F.col("plays")).otherwise(0))
 
 
+def daily_plays(history: DataFrame, start: date) -> DataFrame:
+    """Each song's `plays` on the training days and the week after, by `offset` from `start`."""
+    relevant = on_days(history, start - timedelta(TRAINING_DAYS), start + timedelta(WEEK - 1))
+    offset = F.datediff("play_day", F.lit(start)).alias("offset")
+    return dated_song_plays(relevant).groupBy("song", offset).agg(F.count("*").alias("plays"))
+
+
 def forecast_plays(
     history: DataFrame,
     output_path: str,
@@ -38,13 +45,7 @@ def forecast_plays(
     true plays, as far as the history knows them, and those of a week earlier as a baseline.
     """
     start = date.fromisoformat(first_day)
-    days = materialize(
-        dated_song_plays(history)
-        .select("song", F.datediff("play_day", F.lit(start)).alias("offset"))
-        .where(F.col("offset").between(-TRAINING_DAYS, WEEK - 1))
-        .groupBy("song", "offset")
-        .agg(F.count("*").alias("plays"))
-    )
+    days = materialize(daily_plays(history, start))
     is_training = F.col("offset") < 0
     factors = _weekday_factors(days.where(is_training))
     past = range(-TRAINING_DAYS, 0)

@@ -1,12 +1,19 @@
-"""Recommending songs: what else is played by those who share one of a listener's favourites.
+"""Recommending songs: what else is played by listeners of like taste.
 
-A listener belongs to the *circle* of the fans of each of their favourite songs, and to the circle
+All of a listener's plays are factorised into a taste vector, and the vectors are clustered,
+coarsely and finely. A listener belongs to the *circle* of each of their clusters, and to the circle
 of everyone. The model is each circle's ranking of all songs by the share of its members who play
 them, and a song's score for a listener is its best share in any of their circles. The work grows
 with the plays, not with the square of anyone's collection, and the lists are exact for that score:
 whoever has played n songs finds their best k unplayed ones among the first n + k of a ranking.
 """
 
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +26,9 @@ from tunemill.scratch import materialize, scratch_path, write_table
 from tunemill.sources.tables import read_table
 
 PLACES = 10
-FAVOURITES = 5
+TASTE_DIMENSIONS = 16
+CLUSTERS = (16, 64)
+BLOCKS = 4
 EVERYONE = "everyone"
 # Added to a circle's members, so that what a handful of them happen to play weighs little.
 PRIOR_MEMBERS = 5
@@ -28,13 +37,43 @@ POSITIONS_PER_PART = 1024
 LISTENER_SONG = ["listener", "song"]
 
 
-def _memberships(heard: DataFrame, places: int) -> DataFrame:
-    """Each `listener`'s `circle`s, and the `depth` to which their rankings have to be searched."""
-    most_played = [F.desc("plays"), F.xxhash64(*LISTENER_SONG), "song"]
-    favourites = top_per_group(heard, ["listener"], most_played, FAVOURITES)
-    fans = favourites.select("listener", F.concat(F.lit("fans of "), "song").alias("circle"))
-    depths = heard.groupBy("listener").agg((F.count("*") + places).alias("depth"))
-    return depths.join(fans, "listener").union(depths.withColumn("circle", F.lit(EVERYONE)))
+def _tastes(heard: DataFrame, blocks: int) -> DataFrame:
+    """Each `listener`'s `taste`, a vector of length 1, by alternating least squares."""
+    ratings, numbers = heard.withColumn("rating", F.log1p("plays")), {}
+    for name, role in (("listener", "user"), ("song", "item")):
+        names = heard.select(name).distinct()
+        numbers[name] = materialize(running_totals(names, [name], {role: F.lit(1)}))
+        ratings = lookup(ratings, numbers[name], [name])
+    als = ALS(rank=TASTE_DIMENSIONS, implicitPrefs=True, alpha=10, regParam=1, maxIter=6, seed=1)
+    factors = als.setNumBlocks(blocks).fit(ratings).userFactors
+    vectors = factors.select(F.col("id").alias("user"), array_to_vector(F.col("features")))
+    tastes = Normalizer(inputCol="factors", outputCol="taste").transform(
+        vectors.toDF("user", "factors")
+    )
+    return materialize(tastes.join(numbers["listener"], "user").select("listener", "taste"))
+
+
+def taste_circles(
+    heard: DataFrame, clusters: Sequence[int] = CLUSTERS, blocks: int = BLOCKS
+) -> DataFrame:
+    """`(listener, circle)`: everyone's, and one from a clustering into each number of `clusters`.
+
+    The work is done by `blocks` tasks; allow one for every few million rows of `heard`.
+    """
+    circles = heard.select("listener", F.lit(EVERYONE).alias("circle")).distinct()
+    if heard.isEmpty():
+        return circles
+    tastes = _tastes(heard, blocks)
+    # K-means needs as many distinct points as clusters, and a fixed order for a repeatable start.
+    points = tastes.select("taste").distinct()
+    points = points.repartition(blocks, "taste").sortWithinPartitions("taste")
+    most = points.count()
+    for count in sorted({min(count, most) for count in clusters} - {1}):
+        k_means = KMeans(k=count, featuresCol="taste", initMode="random", maxIter=10, seed=1)
+        model = k_means.fit(points)
+        circle = F.format_string(f"%d of {count}", "prediction")
+        circles = circles.union(model.transform(tastes).select("listener", circle))
+    return circles
 
 
 def _rankings(heard: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -45,18 +84,19 @@ def _rankings(heard: DataFrame, memberships: DataFrame) -> DataFrame:
         .groupBy("circle", "song")
         .agg(F.count("*").alias("players"))
     )
-    # One fan's song scores zero in their circle, and it scores no less in that of everyone.
+    # One member's song scores zero in their circle, and it scores no less in that of everyone.
     telling = counts.where((F.col("players") > 1) | (F.col("circle") == EVERYONE))
     return running_totals(telling, ["circle", F.desc("players"), "song"], {"position": F.lit(1)})
 
 
-def unplayed_candidates(heard: DataFrame, places: int) -> DataFrame:
+def unplayed_candidates(heard: DataFrame, circles: DataFrame, places: int) -> DataFrame:
     """`(listener, song, score, popularity)` rows that include every listener's best `places` songs.
 
     That holds by `score` as well as by `popularity`, the song's listeners overall, which is null
-    for songs that only a circle of fans proposes.
+    for songs that only a circle of taste proposes.
     """
-    memberships = materialize(_memberships(heard, places))
+    depths = heard.groupBy("listener").agg((F.count("*") + places).alias("depth"))
+    memberships = materialize(circles.join(depths, "listener"))
     rankings = materialize(_rankings(heard, memberships))
     spans = rankings.groupBy("circle").agg(
         F.min("position").alias("first"), F.max("position").alias("last")
@@ -81,16 +121,24 @@ def unplayed_candidates(heard: DataFrame, places: int) -> DataFrame:
 
 
 def recommend_songs(
-    history: DataFrame, output_path: str, hold_out_from: str = "2024-02-26", places: int = PLACES
+    history: DataFrame,
+    output_path: str,
+    hold_out_from: str = "2024-02-26",
+    places: int = PLACES,
+    clusters: Sequence[int] = CLUSTERS,
+    blocks: int = BLOCKS,
 ) -> DataFrame:
     """Write `places` unplayed songs per listener, learned from the plays before `hold_out_from`.
 
     The later plays only serve to count the hits, beside those of recommending by popularity alone.
+    The `taste_circles` are written too.
     """
     plays = dated_song_plays(history)
     is_held_out = F.col("play_day") >= hold_out_from
     heard = plays.where(~is_held_out).groupBy(*LISTENER_SONG).agg(F.count("*").alias("plays"))
-    candidates = materialize(unplayed_candidates(materialize(heard), places))
+    heard = materialize(heard)
+    circles = write_table(taste_circles(heard, clusters, blocks), f"{output_path}/circles")
+    candidates = materialize(unplayed_candidates(heard, circles, places))
 
     def best_by(measure: str) -> DataFrame:
         return top_per_group(candidates, ["listener"], [F.desc(measure), "song"], places)

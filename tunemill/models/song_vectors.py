@@ -4,8 +4,6 @@ The counts of songs near each other in a session are factorised by alternating l
 keeps the vectors spread over the cluster, whereas Word2Vec holds all of them in one process.
 """
 
-import math
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +14,11 @@ from tunemill.operators.sequences import with_next
 from tunemill.plans.listening import minute_received, with_following_play
 from tunemill.schemas import MESSAGE_ORDER
 from tunemill.scratch import materialize
-from tunemill.session import shuffle_partitions
 from tunemill.sources.messages import original_plays
 from tunemill.sources.tables import read_table
 
 DIMENSIONS = 16
-# ALS exchanges data between every two blocks, so their number grows only with a square root.
-SONGS_PER_BLOCK_PAIR = 500
+BLOCKS = 4
 
 
 def count_contexts(plays: DataFrame) -> DataFrame:
@@ -50,11 +46,14 @@ def _unit_length(vector: Column, length: Column) -> Column:
     return F.transform(vector, lambda value: F.coalesce(F.try_divide(value, length), F.lit(0.0)))
 
 
-def learn_song_vectors(plays: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def learn_song_vectors(
+    plays: DataFrame, dimensions: int = DIMENSIONS, blocks: int = BLOCKS
+) -> DataFrame:
     """`(song, plays, contexts, vector)` for every played song.
 
     Vectors have length 1, so that their dot product is their cosine. A song that was only ever
-    played alone has no `contexts` to learn from, and gets zeros.
+    played alone has no `contexts` to learn from, and gets zeros. ALS works on `blocks` tasks, whose
+    number also affects its random start; allow one for every few million pairs of songs.
     """
     counts = materialize(count_contexts(plays))
     is_context = F.col("other_song").isNotNull()
@@ -70,8 +69,6 @@ def learn_song_vectors(plays: DataFrame, dimensions: int = DIMENSIONS) -> DataFr
 
     for name, role in (("song", "user"), ("other_song", "item")):
         ratings = lookup(ratings, songs.select("song", "id").toDF(name, role), [name])
-    wanted_blocks = math.isqrt(songs.count() // SONGS_PER_BLOCK_PAIR) + 1
-    blocks = min(wanted_blocks, shuffle_partitions(plays.sparkSession))
     als = ALS(rank=dimensions, implicitPrefs=True, alpha=20.0, regParam=1.0, maxIter=6, seed=1)
     factors = als.setNumBlocks(blocks).fit(ratings).userFactors
     squares = F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value)

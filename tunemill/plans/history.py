@@ -1,5 +1,7 @@
 """Questions about one listener's hour, asked of the listening history once or in bulk."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ MEAN_COLUMNS = [f"avg_{feature}" for feature in AVERAGED_FEATURES]
 SAMPLE_ROWS = 50
 
 
+def on_days(history: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+    """Narrow the history to a span of days by their text, which the scan can skip files by."""
+    return history.where(F.col("play_date").between(first.isoformat(), last.isoformat()))
+
+
 def dated_plays(history: DataFrame) -> DataFrame:
     """The rows whose `play_date` is a day of the calendar, with that day as `play_day`."""
     dated = history.withColumn("play_day", evaluated_once(real_date(F.col("play_date"))))
