@@ -1,4 +1,4 @@
-"""The parts of reading a broker that need no broker."""
+"""The parts of using a broker that need no broker."""
 
 from datetime import datetime
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_rows
 from tunemill.schemas import MESSAGE
-from tunemill.sources.feed import Feed, from_kafka_records
+from tunemill.sources.feed import Feed, from_kafka_records, kafka_sink_options
 
 
 def test_a_kafka_location_becomes_source_options():
@@ -21,6 +21,16 @@ def test_a_kafka_location_becomes_source_options():
     assert Feed("/data/feed").kafka_options() is None
 
 
+def test_a_kafka_destination_becomes_sink_options():
+    # The host name is made up for the test.
+    assert kafka_sink_options("kafka://one.invalid:9092/plays") == {
+        "kafka.bootstrap.servers": "one.invalid:9092",
+        "topic": "plays",
+        "kafka.compression.type": "gzip",
+    }
+    assert kafka_sink_options("/data/topic") is None
+
+
 def test_kafka_records_become_messages(spark):
     records = spark.sql(
         "SELECT 3 AS partition, 9L AS offset, timestamp_seconds(60) AS timestamp, x'7B7D' AS value"

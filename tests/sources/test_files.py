@@ -1,16 +1,14 @@
-"""Text files, the catalog file, and the shared folder."""
+"""Text files, small files, and the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
 
-from tests.rows import SONG_HEADER, song_line
-from tests.support import assert_rows, rows_of, write_lines
+from tests.support import write_lines
 from tunemill import files
 from tunemill.scratch import materialize, shared_folder
 from tunemill.session import temporary_settings
-from tunemill.sources.song_files import read_catalog_file, write_catalog_file
-from tunemill.sources.tables import read_table
 from tunemill.sources.text_files import read_delivered_lines
 
 
@@ -24,25 +22,6 @@ def test_lines_are_numbered_per_file_across_splits(spark, tmp_path):
     assert len({(line.file_id, line.line_text[0]) for line in lines}) == 2
 
 
-def test_the_catalog_survives_a_trip_through_csv(spark, odd_dir, tmp_path):
-    songs = read_table(spark, odd_dir, "songs")
-    write_catalog_file(songs, str(tmp_path / "songs"))
-    assert_rows(read_catalog_file(spark, str(tmp_path / "songs")), rows_of(songs))
-
-
-def test_a_catalog_without_ids_is_numbered_in_file_order(spark, tmp_path):
-    lines = [SONG_HEADER, song_line("B", key=3), song_line("A", mode="1")]
-    songs = read_catalog_file(spark, write_lines(tmp_path / "songs.csv", lines))
-    shown = songs.orderBy("song_id").select("song_name", "musical_key", "musical_mode")
-    assert shown.collect() == [("B", 3, None), ("A", None, 1.0)]
-
-
-def test_a_catalog_with_another_header_is_refused(spark, tmp_path):
-    swapped = SONG_HEADER.replace("name,artists", "artists,name")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_catalog_file(spark, write_lines(tmp_path / "songs.csv", [swapped, song_line()])).show()
-
-
 def test_a_small_file_is_created_only_once(spark, tmp_path):
     path = str(tmp_path / "folder" / "note")
     files.create_text(spark, path, "é")
@@ -52,6 +31,15 @@ def test_a_small_file_is_created_only_once(spark, tmp_path):
     assert files.list_names(spark, str(tmp_path / "folder")) == ["note"]
 
 
+def test_of_many_threads_that_create_one_file_exactly_one_succeeds(spark, tmp_path):
+    with ThreadPoolExecutor(6) as pool:
+        for number in range(30):
+            path = str(tmp_path / str(number))
+            tries = {text: pool.submit(files.create_text, spark, path, text) for text in "abcdef"}
+            winners = [text for text, outcome in tries.items() if outcome.exception() is None]
+            assert winners == [files.read_text(spark, path)]
+
+
 def test_working_tables_lie_in_the_configured_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

@@ -21,6 +21,7 @@ def test_each_message_gets_the_first_verdict_that_applies(spark):
             *[b" ", b"null", b"17", b'"text"', b"ping", b"[]", b"[" + whole + b"]"],
             *[whole[:-1], whole + b"x", whole + whole, whole + b",", whole + b"]}", whole + b",{}"],
             whole + b'],"more":[1',
+            whole + b',{"end_mark":""}]} junk',
             whole.replace(b'"', b"'"),
             whole.replace(b"Ann", b"A\xffn"),
             whole.replace(b"Ann", b"A\nn"),
@@ -61,6 +62,7 @@ def test_damaged_payloads_are_objects_exactly_if_python_agrees(spark):
 def test_only_a_32_bit_integer_is_an_id(spark):
     cases = {payload(id=number): number for number in (0, 2**31 - 1, -(2**31))}
     cases |= {payload(id=other): None for other in ("7", 7.5, 7.0, 2**31, 10**40, True, [1], None)}
+    cases[payload().replace(b"1", b'{"a":1,"a":2}', 1)] = None
     assert decoded(spark, cases, "play_id", "verdict") == {
         body: (play_id, "ok") for body, play_id in cases.items()
     }
@@ -75,6 +77,13 @@ def test_text_fields_are_decoded_but_not_trimmed(spark):
     assert decoded(spark, cases, "listener", "song", "play_date", "play_hour") == cases
 
 
+def test_a_number_in_a_text_field_reads_as_it_was_written(spark):
+    numbers = ["1.50", "1e3", "-0", "2E-07", "9" * 2000]
+    cases = {payload().replace(b'"Ann"', number.encode()): number for number in numbers}
+    cases[payload('\\": 1.50, "')] = '\\": 1.50, "'
+    assert decoded(spark, cases, "listener") == cases
+
+
 def test_a_record_needs_an_id_but_no_time(spark):
     cases = dict.fromkeys([payload(id="1"), payload(name=None), None], False)
     cases[payload(time=None)] = True

@@ -1,11 +1,15 @@
 """Keyed and append-only tables under repeated, failed and simultaneous writes."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, plan_of, tuples
+from tunemill import files
 from tunemill.sources.batch_table import Batch, BatchTable
-from tunemill.sources.keyed_table import KeyedTable, Layout
+from tunemill.sources.keyed_table import TIER_FOLDERS, KeyedTable, Layout
 from tunemill.sources.manifest import Manifest
 
 COLUMNS = {"name": "string", "version": "int", "value": "string"}
@@ -46,6 +50,7 @@ def test_a_null_key_fails_the_write_and_leaves_the_table_as_it_was(table, rows):
     with pytest.raises(Exception, match="key column name is null"):
         table.replace(rows(("b", 1, "y"), (None, 1, "z")).repartition(2))
     assert_rows(table.read(), [("a", 1, "x")])
+    assert len(files.list_names(table.spark, f"{table.path}/data")) == 1
 
 
 def test_a_batch_is_taken_once_per_stream(table, rows):
@@ -92,6 +97,51 @@ def test_a_write_during_compaction_is_kept_and_wins(spark, table, rows, monkeypa
     assert_rows(table.read(), [("a1", 1, "meanwhile"), ("a2", 1, "other")])
 
 
+def test_no_write_is_lost_when_appends_and_compactions_commit_together(
+    spark, table, rows, monkeypatch
+):
+    commit, together = KeyedTable._commit, Barrier(3, timeout=60)
+
+    def commit_together(*arguments):
+        together.wait()
+        commit(*arguments)
+
+    def append(name: str) -> None:
+        KeyedTable(spark, table.path).append(rows((name, 1, "x")))
+
+    append("a")
+    monkeypatch.setattr(KeyedTable, "_commit", commit_together)
+    with ThreadPoolExecutor(3) as pool:
+        for turn in range(12):
+            writes = [pool.submit(append, f"a{turn}{writer}") for writer in "lr"]
+            for write in [*writes, pool.submit(KeyedTable(spark, table.path).compact)]:
+                write.result()
+    assert table.read().count() == 1 + 2 * 12
+
+
+def test_small_writes_are_merged_with_one_another_and_not_with_the_large_one(spark, table, rows):
+    many = spark.range(50_000).selectExpr("'a' || id AS name", "1 AS version", "uuid() AS value")
+    table.upsert(many, unique=True)
+    (large,) = table.manifest().folders["a"]
+    for number in range(2 * TIER_FOLDERS):
+        table.upsert(rows(("a7", 1, str(number))), Batch("stream", number))
+        table.merge_tiers()
+    folders = table.manifest().folders["a"]
+    assert large in folders and len(folders) <= TIER_FOLDERS
+    assert_rows(table.read().where("name = 'a7'"), [("a7", 1, str(number))])
+    assert table.read().count() == 50_000
+
+
+def test_wanted_keys_are_picked_before_any_stored_row_is_shuffled(table, rows, no_broadcasts):
+    table.append(rows(("a1", 1, "old"), ("a1", 2, "new"), ("a2", 1, "other")))
+    found = table.read_matching(rows(("a1", 0, ""), ("a1", 0, ""), ("b", 0, "")).select("name"))
+    tree = plan_of(found).partition("\n\n")[0]
+    below_deduplication = tree.rpartition("WindowGroupLimit")[2].partition("Scan parquet")[0]
+    assert "BroadcastHashJoin LeftSemi" in below_deduplication
+    assert "Exchange" not in below_deduplication
+    assert_rows(found, [("a1", 2, "new")])
+
+
 def test_of_two_rewrites_of_one_partition_the_second_fails():
     rewritten = Manifest({}, folders={"a": ["compacted"]})
     with pytest.raises(OSError, match="another job"):

@@ -3,13 +3,15 @@
 from datetime import date
 from functools import partial
 
+import pytest
+
 from tests.rows import at, message, payload
 from tests.support import assert_rows, rows_of
 from tunemill.sources.batch_table import BatchTable
 from tunemill.sources.feed import Feed
 from tunemill.sources.keyed_table import KeyedTable
 from tunemill.streaming.daily_close import close_days, read_daily_counts
-from tunemill.streaming.event_time import held_back
+from tunemill.streaming.event_time import held_back, read_set_aside
 from tunemill.streaming.now_playing import follow_listeners, read_now_playing
 from tunemill.streaming.records import read_records, run_records_job
 from tunemill.streaming.resends import drop_resends, read_clean_feed
@@ -36,11 +38,44 @@ def test_a_session_survives_a_restart_and_is_written_once(spark, stage, crash_af
     assert_rows(everything, [*closed, ("Ann", at(62), at(62), 1)])
 
 
-def test_messages_too_far_out_of_order_are_reported(spark, stage, caplog):
-    for offset, minutes in enumerate([100, 101, 0]):
-        stage.deliver([message(offset, payload(), at(minutes))])
-    draining(emit_sessions, spark, stage)()
-    assert "batch 2 lost 1 rows too far out of order" in caplog.text
+@pytest.mark.parametrize(
+    "job, read, plays",
+    [
+        (emit_sessions, read_sessions, "sum(plays)"),
+        (publish_trending, read_trending, "sum(plays) / 4"),
+        (follow_listeners, read_now_playing, "sum(plays)"),
+        (drop_resends, read_clean_feed, "count(*)"),
+        (close_days, None, "sum(on_time_plays + late_plays)"),
+    ],
+)
+def test_no_play_is_lost_when_partitions_come_one_by_one(
+    spark, stage, crash_after, job, read, plays
+):
+    hours = [range(0, 40, 3), range(1, 30, 3), range(2, 70, 3), range(0, 100, 3)]
+    for partition, times in enumerate(hours):
+        sent = [(n, payload(time=f"{at(60 * n):%F} 01", id=partition * 100 + n)) for n in times]
+        stage.deliver([message(n, body, at(60 * n), partition) for n, body in sent])
+    crash_after(BatchTable, "append", draining(job, spark, stage))
+    draining(job, spark, stage)()
+    if job is close_days:
+        result = read_daily_counts(spark, stage.table)
+        closed = spark.read.parquet(f"{stage.table}/closed").select("play_day").collect()
+        assert sorted(row.play_day.day for row in closed) == [9, 10, 11, 12]
+    else:
+        result = read(spark, stage.table, stage.progress)
+    set_aside = read_set_aside(spark, stage.progress).count()
+    assert 0 < set_aside == sum(map(len, hours)) - result.selectExpr(plays).first()[0]
+
+
+def test_a_message_is_set_aside_exactly_when_the_watermark_has_reached_it(spark, stage, caplog):
+    job = draining(emit_sessions, spark, stage)
+    stage.deliver([message(1, payload(), at(1))])
+    job()
+    stage.deliver([message(2, payload(), at(0)), message(3, payload(), at(microseconds=1))])
+    job()
+    assert_rows(read_set_aside(spark, stage.progress), [(0, 2, at(0), payload())])
+    assert read_sessions(spark, stage.table, stage.progress).first().plays == 2
+    assert "set 1 rows aside" in caplog.text
 
 
 def test_trending_windows_are_written_when_they_close(spark, stage):
@@ -68,7 +103,7 @@ def test_a_chain_of_retries_is_dropped_across_batches(spark, stage, crash_after,
     job()
     passed = read_clean_feed(spark, stage.table, stage.progress)
     assert sorted(row.msg_offset for row in passed.collect()) == [1, 4, 7, 9]
-    assert_rows(KeyedTable(spark, f"{stage.progress}/sightings").read(), [(b"", at(50))])
+    assert held_back(spark, stage.progress).select("key.digest").distinct().count() == 2
 
     records = str(tmp_path / "records")
     run_records_job(spark, Feed(stage.table), records, str(tmp_path / "downstream"), DRAIN)
@@ -89,6 +124,15 @@ def test_runs_continue_across_a_restart_and_ties_keep_their_order(spark, stage,
     assert_rows(read_now_playing(spark, stage.table, stage.progress), expected)
 
 
+def test_a_batch_of_one_play_writes_one_standing(spark, stage):
+    job = draining(follow_listeners, spark, stage)
+    stage.deliver([message(n, payload(str(n)), at(5 * (n == 0))) for n in range(2000)])
+    job()
+    stage.deliver([message(2000, payload(), at(10))])
+    job()
+    assert KeyedTable(spark, stage.table).read_unmerged().count() == 2000
+
+
 def test_a_closed_day_never_changes(spark, stage, crash_after):
     job, close = draining(close_days, spark, stage), 7 * 60
     just_in_time = message(2, payload(), at(close, microseconds=-1))
@@ -96,7 +140,7 @@ def test_a_closed_day_never_changes(spark, stage, crash_after):
     job()
     next_day = message(4, payload(time="2024-03-10 06:05"), at(close + 5))
     stage.deliver([just_in_time, message(3, payload(), at(close)), next_day])
-    crash_after(KeyedTable, "replace", job)
+    crash_after(KeyedTable, "retain", job)
     closed = rows_of(spark.read.parquet(f"{stage.table}/closed"))
     assert [row[:3] for row in closed] == [(date(2024, 3, 9), "Tune", 2)]
 

@@ -8,8 +8,8 @@ import pytest
 
 from tests.rows import SONG_HEADER, at, message, payload, song_line
 from tests.support import assert_rows, write_lines
-from tunemill.sources.keyed_table import KeyedTable
-from tunemill.sources.song_files import read_catalog_file
+from tunemill.sources.catalog_file import read_catalog_file
+from tunemill.sources.keyed_table import TIER_FOLDERS, KeyedTable
 from tunemill.streaming.feed_metrics import read_flush_counts, record_flush_counts
 from tunemill.streaming.history import FLUSHING, maintain_hourly_means, run_history_job
 from tunemill.streaming.runner import DRAIN
@@ -73,6 +73,29 @@ def test_the_job_waits_until_the_table_can_be_written(spark, stage, history_job,
     assert KeyedTable(spark, stage.table).read_unmerged().count() == 1
 
 
+def test_fifty_batches_leave_few_folders_and_no_working_tables(
+    spark, stage, history_job, no_broadcasts
+):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    working_tables = len(list(shared.glob("*/*")))
+    for number in range(50):
+        stage.deliver([message(number, payload(str(number % 20)))])
+    history_job(DRAIN)
+    assert stored(spark, stage).count() == 20
+    assert len(KeyedTable(spark, stage.table).manifest().folders["2024-03-09"]) < TIER_FOLDERS
+    assert max(path.stat().st_size for path in Path(stage.table).glob("manifests/*")) < 2000
+    assert len(list(shared.glob("*/*"))) - working_tables < 12
+
+
+def test_the_catalog_may_be_reordered_wider_and_damaged(spark, stage, song_file, history_job):
+    lines = [SONG_HEADER, song_line('"Cut'), song_line("Tune", tempo=2)]
+    write_lines(Path(song_file), [",".join(["note", *line.split(",")[::-1]]) for line in lines])
+    stage.deliver([message(1, payload())])
+    history_job(DRAIN)
+    assert_rows(stored(spark, stage), [("Ann", "Tune", 2.0)])
+    assert spark.read.parquet(f"{stage.progress}/bad_songs").count() == 1
+
+
 def test_live_use_flushes_every_thirty_seconds():
     assert FLUSHING.trigger() == {"processingTime": "30 seconds"}
 
@@ -101,6 +124,7 @@ def test_an_overwritten_play_leaves_no_trace_in_the_hourly_means(
     job()
     means = KeyedTable(spark, stage.table).read().select("listener", "plays", "avg_tempo")
     assert_rows(means, [("Ann", 2, 5.0), ("Bo", 1, 2.0)])
+    assert KeyedTable(spark, stage.table).read_unmerged().count() == 3
 
 
 def test_flush_counts_add_up_over_batches(spark, stage, song_file):

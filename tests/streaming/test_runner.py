@@ -5,11 +5,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.rows import at, message, payload
-from tests.support import assert_rows
+from tests.support import assert_rows, write_lines
+from tunemill.session import temporary_settings
 from tunemill.sources.batch_table import BatchTable
 from tunemill.sources.keyed_table import KeyedTable
 from tunemill.streaming.console import read_tapped, tap_feed
@@ -31,6 +34,38 @@ def test_storage_errors_are_retried_up_to_the_limit_and_others_not_at_all():
     assert calls == [OSError, OSError, OSError, KeyError]
 
 
+def test_an_unreadable_feed_file_fails_the_job_at_once(spark, stage, caplog):
+    # The file is deliberately corrupted for the test.
+    write_lines(stage.folder / "1.parquet", ["no Parquet at all"])
+    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+        run_records_job(spark, stage.feed, stage.table, stage.progress, Schedule(drain=True))
+    assert "write attempt" not in caplog.text
+    assert list(Path(stage.table).glob("*")) == []
+
+
+def test_a_table_that_cannot_be_written_is_waited_for(spark, stage, caplog):
+    obstacle = Path(write_lines(Path(stage.table), ["a file where the table's folder should be"]))
+    stage.deliver([message(1, payload())])
+    patient = Schedule(drain=True, attempts=9, first_wait_seconds=0.1)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(run_records_job, spark, stage.feed, stage.table, stage.progress, patient)
+        wait_until(lambda: job.done() or "write attempt 2 failed" in caplog.text)
+        obstacle.unlink()
+        job.result()
+    assert_rows(read_records(spark, stage.table), [(1, "Ann", "Tune")])
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "100"])
+def test_json_lines_keep_their_order_and_equal_ones_stay_apart(spark, stage, split_bytes):
+    lines = [*map(str, range(200, 0, -1)), "", "same", "same", "same"]
+    write_lines(stage.folder / "1.json", lines)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        tap_feed(spark, replace(stage.feed, json_lines=True), stage.progress, stage.table, DRAIN)
+    tapped = read_tapped(spark, stage.table).orderBy("msg_offset").collect()
+    assert [bytes.fromhex(row.payload_hex).decode() for row in tapped] == lines
+    assert len({row.msg_offset for row in tapped}) == len(lines)
+
+
 @pytest.mark.parametrize("backlog", [0, 2])
 def test_only_the_first_start_skips_to_the_latest(spark, stage, backlog):
     feed = replace(stage.feed, start="latest")

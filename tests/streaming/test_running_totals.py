@@ -5,9 +5,9 @@ from datetime import datetime
 
 from tests.rows import CHART_HEADER, at, chart_line, message, payload
 from tests.support import assert_close_counts, assert_rows, write_lines
+from tunemill.sources import keyed_table
 from tunemill.sources.feed import stream_text_files
 from tunemill.sources.keyed_table import KeyedTable
-from tunemill.streaming import runner
 from tunemill.streaming.runner import DRAIN
 from tunemill.streaming.running_totals import count_words_live, estimate_audience, keep_chart_stats
 
@@ -27,7 +27,7 @@ def test_words_are_counted_once_through_a_crash_and_however_late(spark, stage, c
 
 
 def test_chart_statistics_follow_each_file_and_their_table_is_compacted(spark, stage, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AT_FOLDERS", 3)
+    monkeypatch.setattr(keyed_table, "TIER_FOLDERS", 3)
     for name, value in {"b": 0.5, "a": 0.5, "c": 0.2}.items():
         write_lines(stage.folder / f"{name}.csv", [CHART_HEADER, '"', chart_line(name, value)])
     lines = stream_text_files(spark, stage.feed.location, files_per_batch=1)

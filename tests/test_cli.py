@@ -85,6 +85,16 @@ def test_a_published_history_can_be_replayed(run):
     assert "Ann" not in run("tap ~/topic ~/tapped --drain --json-lines --start latest")
 
 
+def test_expiring_plays_and_erasing_listeners(run, tmp_path):
+    write_lines(tmp_path / "names.txt", ["Ann"])
+    run("create-history ~/history --load @/listening_history.parquet")
+    run("store-log play_messages ~/feed ~/archive")
+    report = run("erase-listeners ~/names.txt ~/history --messages ~/archive")
+    assert "play_messages    |2" in report
+    run("expire-plays ~/history ~/totals 9999-12-31")
+    assert "|0 " in run("query-history ~/history 'SELECT count(*) FROM listening_history'")
+
+
 def test_indexing_and_finding_a_word(run):
     run("index-books @/book_lines.parquet ~/index")
     assert "|a-b" in run("find-word ~/index A-B")
@@ -105,6 +115,9 @@ def test_indexing_and_finding_a_word(run):
         ("train-danceability @ ~/out 2023", "baseline_rmse"),
         ("train-staying-power @ ~/out 2023-12-01 2024-01-01 2024-03-01", "area_under_roc"),
         ("recommend @ ~/out 2024-03-01", "baseline_hits"),
+        ("predict-lapses @ ~/out 2024-02-18", "baseline_area"),
+        ("load-catalog ~/fixes.csv ~/out", "bad_line"),
+        ("catalog-from-charts ~/charts ~/songs.csv ~/out", "true"),
         ("forecast-week @ ~/out 2024-02-05", "baseline_error"),
     ],
 )
@@ -123,6 +136,7 @@ def test_commands_that_report(run, line, printed):
         "stream-word-count ~/texts ~/out ~/progress --drain",
         "stream-chart-stats ~/charts ~/out ~/progress --drain",
         "stream-hourly-means ~/feed ~/songs.csv ~/history ~/out ~/progress --drain",
+        "stream-live-catalog ~/feed ~/songs.csv ~/fixes*.csv ~/out ~/progress --drain",
         "stream-flush-counts ~/feed ~/songs.csv ~/out ~/progress --drain",
         *[f"stream-{job} @/play_messages*.parquet ~/out ~/progress --drain" for job in FEED_JOBS],
     ],

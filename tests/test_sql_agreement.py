@@ -4,6 +4,8 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tunemill.jobs import (
+    catalog_sources,
+    catalog_sources_sql,
     chart_report,
     chart_report_sql,
     chart_table,
@@ -14,6 +16,8 @@ from tunemill.jobs import (
     history_table_sql,
     messages,
     messages_sql,
+    retention,
+    retention_sql,
     song_files,
     song_files_sql,
     word_index,
@@ -34,6 +38,8 @@ from tunemill.plans import (
     chart_months_sql,
     chart_stats,
     chart_stats_sql,
+    features,
+    features_sql,
     feed_quality,
     feed_quality_sql,
     history,
@@ -102,6 +108,10 @@ STATEMENTS = {
     song_files.song_file_load: song_files_sql.SONG_FILE_LOAD,
     song_files.song_catalog_merge: song_files_sql.SONG_CATALOG_MERGE,
     word_index.word_index: word_index_sql.WORD_INDEX,
+    features.song_feature_correlations: features_sql.SONG_FEATURE_CORRELATIONS,
+    catalog_sources.catalog_from_charts: catalog_sources_sql.CATALOG_FROM_CHARTS,
+    retention.history_expire_old_plays: retention_sql.HISTORY_EXPIRE_OLD_PLAYS,
+    retention.history_erase_listeners: retention_sql.HISTORY_ERASE_LISTENERS,
 }
 every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
@@ -129,6 +139,9 @@ def test_odd_tables_without_broadcasts(spark, odd_dir, no_broadcasts, query):
         history_table.history_backfill_merge,
         song_files.song_catalog_merge,
         word_index.word_index,
+        catalog_sources.catalog_from_charts,
+        retention.history_expire_old_plays,
+        retention.history_erase_listeners,
     ],
     ids=lambda query: query.__name__,
 )

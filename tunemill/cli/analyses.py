@@ -10,6 +10,7 @@ from tunemill.models import (
     book_topics,
     danceability,
     forecast,
+    lapses,
     recommendations,
     song_vectors,
     sound,
@@ -23,6 +24,7 @@ from tunemill.plans import (
     chart_days,
     chart_months,
     chart_stats,
+    features,
     feed_quality,
     history,
     listening,
@@ -57,6 +59,7 @@ ANALYSES = [
     catalog.song_match_audit,
     catalog.song_match_repair,
     catalog.song_file_infer_types,
+    features.song_feature_correlations,
     artists.artist_month_totals,
     artists.artist_collab_groups,
     artists.artist_collab_distance,
@@ -123,10 +126,24 @@ def train_staying_power(
     staying_power.predict_staying_power(lines, output, train_before, score_from, score_through)
 
 
-def recommend(spark: SparkSession, data_dir: str, output: str, hold_out_from: str) -> None:
-    """Recommend ten unplayed songs to every listener, from the plays before a date."""
+def recommend(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    hold_out_from: str,
+    blocks: int = recommendations.BLOCKS,
+) -> None:
+    """Recommend ten unplayed songs to every listener, from the plays before a date.
+
+    Tastes are learnt by --blocks tasks; allow one for every few million plays.
+    """
     plays = read_table(spark, data_dir, "listening_history")
-    recommendations.recommend_songs(plays, output, hold_out_from)
+    recommendations.recommend_songs(plays, output, hold_out_from, blocks=blocks)
+
+
+def predict_lapses(spark: SparkSession, data_dir: str, output: str, as_of: str) -> None:
+    """Estimate for each recent listener the chance of two silent weeks after a date."""
+    lapses.predict_lapses(read_table(spark, data_dir, "listening_history"), output, as_of)
 
 
 def forecast_week(spark: SparkSession, data_dir: str, output: str, first_day: str) -> None:
@@ -140,5 +157,6 @@ COMMANDS = [
     train_danceability,
     train_staying_power,
     recommend,
+    predict_lapses,
     forecast_week,
 ]

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tunemill.cli.output import show, show_counts
+from tunemill.jobs.catalog_sources import distil_catalog, load_catalog_lines
 from tunemill.jobs.chart_report import run_chart_report, update_chart_stats, validate_chart_lines
 from tunemill.jobs.chart_table import load_chart_entries
 from tunemill.jobs.messages import republish_untimed, validate_messages
@@ -10,9 +11,9 @@ from tunemill.jobs.song_files import load_song_lines, merge_catalog
 from tunemill.jobs.word_count import run_word_count, update_word_counts
 from tunemill.jobs.word_index import build_index, read_index
 from tunemill.plans.words import first_words
-from tunemill.sources.song_files import read_catalog_file, write_catalog_file
+from tunemill.sources.catalog_file import read_catalog_file, write_catalog_file
 from tunemill.sources.tables import read_parquet
-from tunemill.sources.text_files import read_delivered_lines
+from tunemill.sources.text_files import read_delivered_lines, read_numbered_lines
 
 
 def word_count(spark: SparkSession, texts: str, output: str, replace: bool = False) -> None:
@@ -69,6 +70,22 @@ def load_songs(spark: SparkSession, song_files: str, output: str) -> None:
     show_counts(checked.with_verdicts(), "verdict")
 
 
+def load_catalog(spark: SparkSession, catalog_files: str, output: str) -> None:
+    """Load catalog CSV files by their header names, whatever the order of their columns.
+
+    Bad lines are quarantined. Files that lack a column are refused and listed.
+    """
+    checked, refused = load_catalog_lines(read_numbered_lines(spark, catalog_files), output)
+    show_counts(checked.with_verdicts(), "verdict")
+    show(refused)
+
+
+def catalog_from_charts(spark: SparkSession, charts: str, catalog: str, output: str) -> None:
+    """Write the tracks of chart files as a catalog CSV, and count those that a catalog lacks."""
+    lines, songs = read_delivered_lines(spark, charts), read_catalog_file(spark, catalog)
+    show_counts(distil_catalog(lines, songs, output), "in_catalog")
+
+
 def merge_songs(spark: SparkSession, catalog: str, song_files: str, output: str) -> None:
     """Merge song CSV files into the catalog CSV, giving songs.csv and songs.parquet in a folder."""
     songs, lines = read_catalog_file(spark, catalog), read_delivered_lines(spark, song_files)
@@ -102,6 +119,8 @@ COMMANDS = [
     check_charts,
     load_charts,
     load_songs,
+    load_catalog,
+    catalog_from_charts,
     merge_songs,
     check_archive,
     republish,

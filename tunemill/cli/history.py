@@ -3,14 +3,16 @@
 from pyspark.sql import SparkSession
 
 from tunemill.cli.output import SHOWN_ROWS, show, show_counts
+from tunemill.jobs import retention
 from tunemill.jobs.history_exports import export_means, export_sample, export_songs
 from tunemill.jobs.history_table import backfill, refresh_features
 from tunemill.jobs.messages import publish_plays
 from tunemill.plans.history import SAMPLE_ROWS
 from tunemill.sources import history
+from tunemill.sources.catalog_file import read_catalog_file
 from tunemill.sources.keyed_table import KeyedTable
-from tunemill.sources.song_files import read_catalog_file
 from tunemill.sources.tables import read_parquet
+from tunemill.sources.text_files import read_lines
 
 
 def create_history(spark: SparkSession, table: str, load: str | None = None) -> None:
@@ -76,6 +78,33 @@ def publish_history(spark: SparkSession, table: str, topic: str) -> None:
     publish_plays(KeyedTable(spark, table).read(), topic)
 
 
+def expire_plays(spark: SparkSession, table: str, totals: str, cut_off: str) -> None:
+    """Remove the plays before a date from the history, keeping their totals per song and month."""
+    retention.expire_plays(KeyedTable(spark, table), totals, cut_off)
+
+
+def store_log(spark: SparkSession, name: str, rows: str, table: str) -> None:
+    """Append Parquet play_messages or history_requests to a table that allows erasures."""
+    retention.store_log(spark.read.parquet(rows), name, table)
+
+
+def erase_listeners(
+    spark: SparkSession,
+    listeners: str,
+    table: str,
+    messages: str | None = None,
+    requests: str | None = None,
+) -> None:
+    """Erase the listeners in a text file, one a line, from the history and from stored logs.
+
+    Afterwards, delete what unused-folders lists for each table.
+    """
+    paths = {"listening_history": table, "play_messages": messages, "history_requests": requests}
+    tables = {name: KeyedTable(spark, path) for name, path in paths.items() if path}
+    report = retention.erase_and_report(tables, read_lines(spark, listeners).toDF("listener"))
+    show(report.groupBy("source_table").sum("rows_erased", "rows_after"))
+
+
 def compact_table(spark: SparkSession, table: str) -> None:
     """Rewrite the appended partitions of the history, or of any keyed table, to one row per key.
 
@@ -104,6 +133,9 @@ COMMANDS = [
     backfill_history,
     refresh_history,
     publish_history,
+    expire_plays,
+    store_log,
+    erase_listeners,
     compact_table,
     export_table,
     unused_folders,

@@ -2,12 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-from tunemill.sources.feed import Feed, stream_text_files
-from tunemill.sources.song_files import read_catalog_file
+from tunemill.sources.catalog_file import read_catalog_file
+from tunemill.sources.feed import Feed, stream_delivered_lines, stream_text_files
 from tunemill.streaming.console import tap_feed
 from tunemill.streaming.daily_close import close_days
 from tunemill.streaming.feed_metrics import record_flush_counts, track_partitions
 from tunemill.streaming.history import FLUSHING, maintain_hourly_means, run_history_job
+from tunemill.streaming.live_catalog import enrich_from_live_catalog
 from tunemill.streaming.now_playing import follow_listeners
 from tunemill.streaming.records import run_records_job
 from tunemill.streaming.resends import drop_resends
@@ -48,6 +49,20 @@ def stream_hourly_means(
     maintain_hourly_means(feed, songs, history, means, progress, schedule)
 
 
+def stream_live_catalog(
+    spark: SparkSession,
+    feed: Feed,
+    catalog: str,
+    song_files: str,
+    output: str,
+    progress: str,
+    schedule: Schedule = LIVE,
+) -> None:
+    """Add song details to plays as song files arrive in a folder; plays wait for unknown songs."""
+    lines, songs = stream_delivered_lines(spark, song_files), read_catalog_file(spark, catalog)
+    enrich_from_live_catalog(feed, lines, songs, output, progress, schedule)
+
+
 def stream_records(
     spark: SparkSession, feed: Feed, table: str, progress: str, schedule: Schedule = LIVE
 ) -> None:
@@ -144,6 +159,7 @@ def stream_chart_stats(
 COMMANDS = [
     stream_history,
     stream_hourly_means,
+    stream_live_catalog,
     stream_records,
     tap,
     stream_clean_feed,

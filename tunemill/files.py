@@ -3,8 +3,12 @@
 PySpark has no public API for these, so this module talks to Hadoop's `FileSystem`.
 """
 
+import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +42,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)
@@ -60,18 +70,38 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all; `FileExistsError` if it is there."""
+    """Create a small file that appears whole or not at all; `FileExistsError` if it is there.
+
+    Of several programs that create the same file at once, exactly one succeeds.
+    """
     draft = f"{path.rpartition('/')[0]}/_draft-{unique_suffix()}"
     file_system, draft_location = _resolve(spark, draft)
     stream = file_system.create(draft_location, False)
     try:
-        stream.write(text.encode())
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        uri = file_system.resolvePath(draft_location).toUri()
+        if uri.getScheme() == "file":
+            # HDFS refuses to rename onto a file. POSIX would overwrite it, but refuses a link.
+            os.link(uri.getPath(), f"{os.path.dirname(uri.getPath())}/{os.path.basename(path)}")
+        else:
+            rename(spark, draft, path)
     finally:
-        stream.close()
-    try:
-        rename(spark, draft, path)
-    except OSError:
         file_system.delete(draft_location, False)
+
+
+@contextmanager
+def new_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """An unused path under `parent` to write to. If the write fails, its remains are removed."""
+    folder = f"{parent}/{label}-{unique_suffix()}"
+    try:
+        yield folder
+    except Exception:
+        with suppress(Py4JJavaError):
+            file_system, location = _resolve(spark, folder)
+            file_system.delete(location, True)
         raise
 
 

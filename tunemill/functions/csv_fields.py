@@ -1,4 +1,4 @@
-"""Three ways to cut a CSV line into fields, from forgiving to strict.
+"""Ways to cut a CSV line into fields, from forgiving to strict.
 
 Spark's CSV reader repairs broken quoting silently, so it cannot tell good lines from bad ones.
 Each function here returns an array of fields, which is empty if the line has another shape. All
@@ -52,6 +52,23 @@ def well_formed_fields(line: Column, count: int) -> Column:
     return _cut(line, f"({shape})", 1, f'"?+((?<="){QUOTED_CONTENT}|{PLAIN_FIELD})"?+')
 
 
+def any_fields(line: Column) -> Column:
+    """Any number of fields, each plain or quoted, still to be `unquote`d."""
+    field = f"(?:{QUOTED_FIELD}|{PLAIN_FIELD})"
+    return _cut(line, f"((?:{field},)++)", 1, f"({field})")
+
+
+def records(text: Column) -> Column:
+    """The non-empty lines of a whole file, where line breaks inside quotes end no line."""
+    return F.regexp_extract_all(text, F.lit(r'\uFEFF?((?:[^"\r\n]++|"[^"]*+"?+)++)'), 1)
+
+
+def unquote(field: Column) -> Column:
+    """The text that a well-formed field stands for."""
+    content = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), unescape(content)).otherwise(field)
+
+
 def unescape(content: Column) -> Column:
     """Turn the doubled quotes inside a quoted field into single ones."""
     return F.replace(content, F.lit('""'), F.lit('"'))

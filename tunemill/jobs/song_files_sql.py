@@ -4,7 +4,8 @@ from tunemill.schemas import SONG
 from tunemill.sources.parsing_sql import SONG_FIELDS, decimal, integer
 
 
-def _typed(field: str, data_type: str) -> str:
+def typed(field: str, data_type: str) -> str:
+    """SQL for a field as a value of the type, or null."""
     if data_type == "string":
         return f"nullif({field}, '')"
     return integer(field) if data_type == "int" else decimal(field, "FLOAT")
@@ -12,7 +13,7 @@ def _typed(field: str, data_type: str) -> str:
 
 SONG_COLUMNS = ", ".join(SONG)
 FIELDS = {name: f"f[{position}]" for position, name in enumerate(SONG, start=1)}
-TYPED = [f"{_typed(field, SONG[name])} AS {name}" for name, field in FIELDS.items()]
+TYPED = [f"{typed(field, SONG[name])} AS {name}" for name, field in FIELDS.items()]
 READABLE = [f"({name} IS NOT NULL OR {field} = '')" for name, field in FIELDS.items()]
 GOOD_LINES = f"""{SONG_FIELDS},
 good_lines AS (

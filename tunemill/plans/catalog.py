@@ -18,7 +18,7 @@ from tunemill.schemas import (
     PLAY,
     SONG_DETAILS,
 )
-from tunemill.sources.messages import distinct_plays
+from tunemill.sources.messages import check_messages, distinct_plays
 from tunemill.sources.quarantine import OK
 from tunemill.sources.song_files import with_song_fields
 from tunemill.sources.tables import read_in_parallel, read_table
@@ -59,26 +59,29 @@ def enrich(plays: DataFrame, songs: DataFrame, costly: bool = False) -> DataFram
 
 def history_rows(plays: DataFrame, current: DataFrame, costly: bool = False) -> DataFrame:
     """What the plays leave in the history: per key the last one of a song in `current_songs`."""
-    matched = lookup(plays, current.drop("catalog_rows"), ["song"], costly=costly)
+    return last_plays(lookup(plays, current.drop("catalog_rows"), ["song"], costly=costly))
+
+
+def last_plays(matched: DataFrame) -> DataFrame:
+    """Of plays with their song's details, the last of each history key, as a row to store."""
     winners = keep_latest(matched, HISTORY_KEY, MESSAGE_ORDER)
     return winners.withColumnRenamed("received_at", "written_at")
 
 
-def message_fates(checked: DataFrame, names: DataFrame, *by: str) -> DataFrame:
-    """Count checked messages: all, `malformed`, `unmatched`, and the `records` that the join makes.
+def possible_plays(messages: DataFrame) -> DataFrame:
+    """Every message as a play; its `song` is null if it is none."""
+    song = F.when(F.col("verdict") == OK, F.col("song"))
+    return check_messages(messages).withColumn("song", song).drop("payload", "verdict")
 
-    `names` has the `catalog_rows` of each `song`. Messages are counted per song before they meet
-    it, so a hit song is a single row of the join.
-    """
+
+def fate_counts() -> list[Column]:
+    """Counts of the `FATES`, over `possible_plays` joined to their song's `catalog_rows`."""
     song, matches = F.col("song"), F.col("catalog_rows")
-    played = F.when(F.col("verdict") == OK, song).alias("song")
-    per_song = checked.groupBy(*by, played).agg(F.count("*").alias("rows"))
     weights = [F.lit(1), song.isNull(), song.isNotNull() & matches.isNull(), matches]
-    totals = [
-        F.coalesce(F.sum(F.col("rows") * weight.cast("bigint")), F.lit(0)).alias(fate)
+    return [
+        F.coalesce(F.sum(weight.cast("bigint")), F.lit(0)).alias(fate)
         for fate, weight in zip(FATES, weights, strict=True)
     ]
-    return per_song.join(names, "song", "left").groupBy(*by).agg(*totals)
 
 
 def match_problems(plays: DataFrame, songs: DataFrame) -> DataFrame:

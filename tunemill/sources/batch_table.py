@@ -37,10 +37,10 @@ class BatchTable:
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the table's columns of the rows, unless the batch is there already."""
         if not self.holds(batch):
-            draft = f"{self.path}/_draft-{files.unique_suffix()}"
             typed = [f"CAST(`{name}` AS {data_type})" for name, data_type in self.columns.items()]
-            rows.selectExpr(*typed).write.parquet(draft)
-            files.rename(self.spark, draft, self._folder(batch))
+            with files.new_folder(self.spark, self.path, "_draft") as draft:
+                rows.selectExpr(*typed).write.parquet(draft)
+                files.rename(self.spark, draft, self._folder(batch))
 
     def read(self) -> DataFrame:
         """All rows; none before the first batch."""

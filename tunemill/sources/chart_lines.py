@@ -40,7 +40,7 @@ RANK = r"\A[0-9]{1,9}\z"
 
 def _locate(names: Sequence[str]) -> tuple[list[int], dict[str, Column]]:
     """The named fields' positions in a line, and their values in the `fields` cut at those."""
-    positions = sorted(CHART_FIELDS.index(name) for name in names)
+    positions = sorted({CHART_FIELDS.index(name) for name in names})
     values = {CHART_FIELDS[p]: F.get("fields", index) for index, p in enumerate(positions)}
     return positions, values
 
@@ -88,13 +88,16 @@ def report_rows(lines: DataFrame) -> DataFrame:
     return check_report_lines(lines).where(F.col("verdict") == OK).select(*REPORT_COLUMNS)
 
 
-def check_entries(lines: DataFrame, numbers: Sequence[str] = USUAL_NUMBERS) -> DataFrame:
+def check_entries(
+    lines: DataFrame, numbers: Sequence[str] = USUAL_NUMBERS, raw: Sequence[str] = ()
+) -> DataFrame:
     """Add to each `line_text` a `verdict` and the typed columns of an entry.
 
     An entry has exactly 25 quoted fields, a real date and a rank of up to nine digits. Its text is
     not trimmed. The fields named in `numbers` are read too, and are null unless they are finite.
+    Any named in `raw` are listed in a column of that name, still to be `unescape`d.
     """
-    positions, field = _locate([*ENTRY_FIELDS, *numbers])
+    positions, field = _locate([*ENTRY_FIELDS, *numbers, *raw])
     rank = field["daily_rank"]
     placing = F.struct(
         real_date(field["snapshot_date"]).alias("snapshot_date"),
@@ -120,6 +123,7 @@ def check_entries(lines: DataFrame, numbers: Sequence[str] = USUAL_NUMBERS) -> D
             unescape(field["artists"]).alias("artists"),
             "placing.*",
             *[parse_decimal(field[name]).alias(name) for name in numbers],
+            *([F.array(*[field[name] for name in raw]).alias("raw")] if raw else []),
         )
     )
 

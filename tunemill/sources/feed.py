@@ -1,16 +1,18 @@
 """Where messages come from and go to: `kafka://servers/topic`, or a folder that stands for one."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from typing import Literal
 from urllib.parse import urlsplit
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tunemill.functions.times import from_instant
-from tunemill.schemas import MESSAGE, ddl
+from tunemill.schemas import DELIVERED_LINE, MESSAGE, ddl
 
 # By default a file stream silently skips files dated a week before the newest one.
 ANY_FILE_AGE = "36500d"
@@ -53,21 +55,34 @@ def stream_text_files(
     return lines.select(uploaded_at.alias("uploaded_at"), F.col("value").alias("line_text"))
 
 
-def stream_published_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The JSON lines that `publish` puts in a folder, as messages.
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A stream of text files as delivered lines; a file came when it was last changed.
 
-    A file stands for a partition and was received when it was written. Lines have no offsets, so
-    their hashes take that place.
+    Line numbers start at 1 and rise through a file, with a gap wherever Spark has split it. Spark's
+    own row numbers are not available in streams.
     """
-    lines = _file_reader(spark, files_per_batch).text(folder)
-    return lines.select(
-        F.xxhash64("_metadata.file_name").alias("partition_id"),
-        F.xxhash64("value").alias("msg_offset"),
-        from_instant(F.col("_metadata.file_modification_time")).alias("received_at"),
-        F.col("value").cast("binary").alias("payload"),
-    )
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lines_read = Counter()
+        for batch in batches:
+            for split, part in batch.groupby(["file_id", "line_no"]):
+                first = split[1] + lines_read[split]
+                lines_read[split] += len(part)
+                yield part.assign(line_no=range(first, first + len(part)))
+
+    in_splits = lines.select(
+        F.xxhash64("_metadata.file_path"),
+        2 * F.col("_metadata.file_block_start") + 1,
+        from_instant(F.col("_metadata.file_modification_time")),
+        F.col("value").cast("binary"),
+    ).toDF(*DELIVERED_LINE)
+    numbered = in_splits.mapInPandas(number, ddl(DELIVERED_LINE | {"line_text": "binary"}))
+    return numbered.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def stream_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files that arrive in a folder: `(file_id, line_no, delivered_at, line_text)`."""
+    return _numbered(_file_reader(spark, None).text(folder))
 
 
 @dataclass(frozen=True)
@@ -76,7 +91,8 @@ class Feed:
 
     `start` says where a job begins that has no saved progress yet. `batch_limit` bounds one
     micro-batch, in messages for Kafka and in files for a folder. Jobs that close windows or follow
-    the order of messages count on none coming more than `disorder_seconds` behind a later one.
+    the order of messages set aside those that come more than `disorder_seconds` behind a later one.
+    A file of JSON lines stands for a partition, and its line numbers for offsets.
     """
 
     location: str
@@ -105,9 +121,17 @@ class Feed:
         """The stream of `(partition_id, msg_offset, received_at, payload)`."""
         if options := self.kafka_options():
             return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        return self._as_messages(self._read_files(spark, self.batch_limit))
+
+    def _read_files(self, spark: SparkSession, files_per_batch: int | None) -> DataFrame:
         if self.json_lines:
-            return stream_published_files(spark, self.location, self.batch_limit)
-        return stream_parquet_files(spark, self.location, MESSAGE, self.batch_limit)
+            return _file_reader(spark, files_per_batch).text(self.location)
+        return stream_parquet_files(spark, self.location, MESSAGE, files_per_batch)
+
+    def _as_messages(self, rows: DataFrame) -> DataFrame:
+        if not self.json_lines:
+            return rows
+        return _numbered(rows).toDF(*MESSAGE).withColumn("payload", F.col("payload").cast("binary"))
 
     def backlog_to_skip(self, spark: SparkSession) -> DataFrame | None:
         """A stream that ticks off a folder's present files unread, if a first start needs that.
@@ -117,15 +141,22 @@ class Feed:
         """
         if self.start == "earliest" or kafka_address(self.location):
             return None
-        backlog = replace(self, batch_limit=None).read(spark)
-        return backlog.where(F.col("_metadata.file_size") < 0)
+        backlog = self._read_files(spark, files_per_batch=None)
+        return self._as_messages(backlog.where(F.col("_metadata.file_size") < 0))
+
+
+def kafka_sink_options(destination: str) -> dict[str, str] | None:
+    """The options for Spark's Kafka sink; None for a folder."""
+    address = kafka_address(destination)
+    if address is None:
+        return None
+    servers, topic = address
+    return {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.compression.type": "gzip"}
 
 
 def publish(values: DataFrame, destination: str) -> None:
     """Add each row's `value` to a topic as one gzip-compressed message."""
-    if address := kafka_address(destination):
-        servers, topic = address
-        options = {"kafka.bootstrap.servers": servers, "kafka.compression.type": "gzip"}
-        values.write.format("kafka").options(**options, topic=topic).save()
+    if options := kafka_sink_options(destination):
+        values.write.format("kafka").options(**options).save()
     else:
         values.write.mode("append").text(destination, compression="gzip")

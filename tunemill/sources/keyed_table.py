@@ -4,11 +4,13 @@ Spark's own writer cannot upsert: an overwrite that fails has already destroyed
 an append that is retried adds its rows twice. So every write goes to a new folder under `data/`,
 and counts only once a numbered `Manifest` under `manifests/` names it. An upsert writes just its
 own rows. Readers keep the latest row per key in the partitions that were written more than once,
-until `compact` has rewritten those.
+until `compact` has rewritten those. Any number of jobs may write at once.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import files
+from tunemill.operators.joins import narrowed
 from tunemill.operators.ranking import keep_latest
 from tunemill.schemas import ddl
 from tunemill.sources.batch_table import Batch
@@ -23,6 +26,8 @@ from tunemill.sources.manifest import Folders, Manifest
 
 PARTITION = "part"
 WRITE_NUMBER = "_write"
+# A size tier spans this factor, and its folders are merged when there are as many of them.
+TIER_FOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -66,6 +71,7 @@ class KeyedTable:
         if number is None:
             raise FileNotFoundError(f"no table at {path}")
         self._manifest = self._load(number)
+        self._tiers: dict[tuple[str, str], int] = {}
         self.layout = Layout(**self._manifest.layout)
 
     @classmethod
@@ -89,9 +95,23 @@ class KeyedTable:
             self._manifest = self._load(number)
         return self._manifest
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, partitions: Collection[str] | None = None, as_of: Manifest | None = None
+    ) -> DataFrame:
         """The rows that count, in the given partitions or all. Later writes do not affect them."""
-        return self._merged(self.manifest(), partitions).drop(WRITE_NUMBER)
+        return self._merged(as_of or self.manifest(), partitions).drop(WRITE_NUMBER)
+
+    def read_matching(
+        self, wanted: DataFrame, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows that count and agree with a row of `wanted`, whose columns are part of the key.
+
+        Nearly all other rows are left out as they are scanned, and never shuffled.
+        """
+        on = wanted.columns
+        wanted = wanted.select(*[F.col(name).cast(self.layout.columns[name]) for name in on])
+        likely = narrowed(self._scan(self.manifest().select(partitions)), wanted, on)
+        return self._latest(likely).drop(WRITE_NUMBER).join(wanted.distinct(), on, "left_semi")
 
     def read_unmerged(self) -> DataFrame:
         """Every stored row, including those that a later one of the same key overrides."""
@@ -115,6 +135,22 @@ class KeyedTable:
         """Put the rows, one per key, in place of the whole table."""
         self._write(rows, batch, replaced=self.manifest().folders)
 
+    def retain(
+        self,
+        keep: Callable[[DataFrame], DataFrame],
+        partitions: Collection[str],
+        batch: Batch | None = None,
+        as_of: Manifest | None = None,
+    ) -> None:
+        """Rewrite the partitions to what `keep` leaves of their stored rows, overridden ones too.
+
+        Rows written after `as_of`, or while this runs, stay as they are.
+        """
+        manifest = as_of or self.manifest()
+        if folders := manifest.select(partitions):
+            unique = folders.keys().isdisjoint(manifest.unmerged)
+            self._write(keep(self._scan(folders)), batch, unique, replaced=folders)
+
     def compact(self, min_folders: int = 1) -> list[str]:
         """Rewrite the unmerged partitions that have that many folders, and return their names.
 
@@ -123,9 +159,18 @@ class KeyedTable:
         manifest = self.manifest()
         due = [p for p in manifest.unmerged if len(manifest.folders[p]) >= min_folders]
         if due:
-            self._write(self._merged(manifest, due), batch=None, replaced=manifest.select(due))
+            self._merge(manifest.select(due))
         return due
 
+    def merge_tiers(self) -> None:
+        """Merge folders of like size once a partition has `TIER_FOLDERS` of them.
+
+        Streams call this after each batch. Both a partition's folders and the times that a row is
+        rewritten then grow only with the logarithm of its size.
+        """
+        while due := self._full_tiers():
+            self._merge(due)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or still running writes, for a retention policy to judge."""
         folders = self.manifest().folders
@@ -136,6 +181,23 @@ class KeyedTable:
             if name not in folders.get(partition, ())
         ]
 
+    def _full_tiers(self) -> Folders:
+        known, self._tiers = self._tiers, {}
+        members = defaultdict(list)
+        for partition, names in self.manifest().folders.items():
+            for name in names if len(names) >= TIER_FOLDERS else []:
+                tier = known.get((partition, name)) or self._tier_of(name, partition)
+                self._tiers[partition, name] = tier
+                members[partition, tier].append(name)
+        return {p: names for (p, _), names in members.items() if len(names) >= TIER_FOLDERS}
+
+    def _tier_of(self, name: str, partition: str) -> int:
+        size = files.size(self.spark, self._folder_path(name, partition))
+        return int(math.log(size, TIER_FOLDERS))
+
+    def _merge(self, folders: Folders) -> None:
+        self._write(self._latest(self._scan(folders)), batch=None, replaced=folders)
+
     def _load(self, number: int) -> Manifest:
         text = files.read_text(self.spark, _manifest_path(self.path, number))
         return Manifest(**json.loads(text))
@@ -155,13 +217,15 @@ class KeyedTable:
         schema = ddl({**self.layout.columns, WRITE_NUMBER: "bigint"})
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        return keep_latest(stored, self.layout.key, [*self.layout.precedence, WRITE_NUMBER])
+
     def _merged(self, manifest: Manifest, partitions: Collection[str] | None) -> DataFrame:
         settled = manifest.select(partitions)
         unmerged = {p: settled.pop(p) for p in manifest.unmerged if p in settled}
         if not unmerged:
             return self._scan(settled)
-        precedence = [*self.layout.precedence, WRITE_NUMBER]
-        latest = keep_latest(self._scan(unmerged), self.layout.key, precedence)
+        latest = self._latest(self._scan(unmerged))
         return latest.union(self._scan(settled)) if settled else latest
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
@@ -191,10 +255,11 @@ class KeyedTable:
         # Micro-batches and appends are compacted later, and do without that shuffle.
         if unique and batch is None:
             rows = rows.repartitionByRange(PARTITION, *key)
-        name = f"{self._manifest.number + 1:08d}-{files.unique_suffix()}"
         writer = rows.sortWithinPartitions(PARTITION, *key).write.partitionBy(PARTITION)
-        writer.parquet(f"{self.path}/data/{name}")
-        self._commit(name, batch, unique, replaced or {})
+        label = f"{self._manifest.number + 1:08d}"
+        with files.new_folder(self.spark, f"{self.path}/data", label) as folder:
+            writer.parquet(folder)
+        self._commit(folder.rpartition("/")[2], batch, unique, replaced or {})
 
     def _commit(self, name: str, batch: Batch | None, unique: bool, replaced: Folders) -> None:
         """Make a written folder count. If another job takes the manifest's number, build on it."""

@@ -1,12 +1,12 @@
-"""Song CSV files: the trusted catalog file, and delivered files that are checked line by line."""
+"""Delivered song CSV files, whose columns have a fixed order, checked line by line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.columns import evaluated_once
 from tunemill.functions.csv_fields import unescape, well_formed_fields
 from tunemill.functions.numbers import parse_decimal, parse_integer
-from tunemill.schemas import CATALOG, SONG, ddl
+from tunemill.schemas import SONG
 from tunemill.sources.quarantine import OK
 
 # Header names that the catalog spells differently.
@@ -19,31 +19,6 @@ FIELD_READERS = {
     "int": lambda text: parse_integer(text, "int"),
     "float": lambda text: parse_decimal(text, "float"),
 }
-CSV_DIALECT = {"header": True, "escape": '"'}
-
-
-def read_catalog_file(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read the catalog from CSV against its declared schema; any other header is an error.
-
-    Without a last column `song_id`, rows are numbered as they lie in the file. `multiline` allows
-    line breaks inside quotes; turn it off to have one very large file read in splits.
-    """
-    options = {**CSV_DIALECT, "multiLine": multiline}
-    has_ids = "song_id" in spark.read.options(**options).csv(path).columns
-    columns = FILE_COLUMNS | ({"song_id": "bigint"} if has_ids else {})
-    # A null marker that never occurs keeps a quoted empty text apart from a missing value.
-    reader = spark.read.options(**options, enforceSchema=False, nullValue="\0")
-    songs = reader.schema(ddl(columns)).csv(path).withColumnsRenamed(CATALOG_NAMES)
-    if not has_ids:
-        songs = songs.withColumn("song_id", F.monotonically_increasing_id())
-    return songs.select(*CATALOG)
-
-
-def write_catalog_file(songs: DataFrame, path: str) -> None:
-    """Write the catalog as the CSV that `read_catalog_file` reads."""
-    renamed = songs.select(*SONG, "song_id").withColumnsRenamed(HEADER_NAMES)
-    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    renamed.write.options(**CSV_DIALECT, **keep_spaces).csv(path)
 
 
 def with_song_fields(lines: DataFrame) -> DataFrame:

@@ -19,29 +19,36 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line_text")
 
 
-def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as `(file_id, line_no, delivered_at, line_text)`.
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as `(file, line_no, delivered_at, line_text)`; `file` is the path.
 
-    A file's id is a hash of its path, and it counts as delivered when it was last changed. Large
-    files are read in splits; lines are numbered from the sizes of the splits before theirs.
+    A file counts as delivered when it was last changed. Large files are read in splits; lines are
+    numbered from the sizes of the splits before theirs.
     """
     lines = materialize(
         spark.read.text(path).select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
             from_instant(F.col("_metadata.file_modification_time")).alias("delivered_at"),
             F.col("value").alias("line_text"),
         )
     )
-    through_split = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
-    shifts = (
-        lines.groupBy("file_id", "split")
+    through_split = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
+    shifts = materialize(
+        lines.groupBy("file", "split")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select("file_id", "split", (through_split - F.col("last_serial")).alias("shift"))
+        .select("file", "split", (through_split - F.col("last_serial")).alias("shift"))
     )
-    numbered = lines.join(shifts, ["file_id", "split"])
-    return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).select(*DELIVERED_LINE)
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    shifted = lines.join(shifts, ["file", "split"])
+    return shifted.select("file", line_no, "delivered_at", "line_text")
+
+
+def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The same with a hash of the path, `file_id`, in place of the path."""
+    lines = read_numbered_lines(spark, path)
+    return lines.withColumn("file_id", F.xxhash64("file")).select(*DELIVERED_LINE)
 
 
 def check_output(spark: SparkSession, input_path: str, output_path: str, replace: bool) -> None:

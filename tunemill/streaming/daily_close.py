@@ -4,25 +4,24 @@ The output folder holds three tables: `closed` counts, which never change; `open
 days that are not over; and the `late` plays.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.functions.times import hours, real_date, seconds
+from tunemill.functions.times import hours, real_date
 from tunemill.schemas import MESSAGE, MESSAGE_ORDER
 from tunemill.sources.batch_table import Batch, BatchTable
 from tunemill.sources.feed import Feed
 from tunemill.sources.keyed_table import KeyedTable, Layout
-from tunemill.streaming.event_time import plays_once
-from tunemill.streaming.runner import LIVE, Schedule, after_state, cached, consume
+from tunemill.streaming.event_time import consume_in_order, plays_once, watermark
+from tunemill.streaming.runner import LIVE, Schedule
 
 GRACE_HOURS = 6
 SONG_DAY = {"play_day": "date", "song": "string"}
 COUNTS = SONG_DAY | {"on_time_plays": "bigint"}
 LATE_PLAY = SONG_DAY | {"listener": "string"} | {name: MESSAGE[name] for name in MESSAGE_ORDER}
-
-
-def _first_open_day(moment: Column) -> Column:
-    return (moment - hours(GRACE_HOURS)).cast("date")
+OPEN_LAYOUT = Layout(COUNTS, key=list(SONG_DAY), partition="play_day")
 
 
 def _final_tables(spark: SparkSession, output_path: str) -> tuple[BatchTable, BatchTable]:
@@ -35,32 +34,35 @@ def close_days(
 ) -> None:
     """Count plays per day and song, and write a day's counts once at 06:00 on the next day.
 
-    Whether a play is late depends only on its own times, never on the batch that brings it.
+    Whether a play is late depends only on its own times, never on the batch that brings it. A day
+    closes when the watermark passes its end, after which no play can still be counted for it.
     """
     closed, late = _final_tables(spark, output_path)
-    still_open = schedule.open_table(spark, f"{output_path}/open", Layout(COUNTS, list(SONG_DAY)))
+    still_open = schedule.open_table(spark, f"{output_path}/open", OPEN_LAYOUT)
 
     def dated(messages: DataFrame) -> DataFrame:
         plays = plays_once(messages, feed, "listener", "song", "play_date")
         plays = plays.withColumn("play_day", real_date(F.col("play_date")))
         return plays.where(F.col("play_day").isNotNull()).select(*LATE_PLAY)
 
-    # The open counts move on last, so a batch that is run again finds them as they were.
-    def settle(plays: DataFrame, batch: Batch) -> None:
-        is_late = F.col("play_day") < _first_open_day(F.col("received_at"))
-        watermark = F.max("received_at") - seconds(feed.disorder_seconds)
-        late_plays, open_from = plays.agg(F.count_if(is_late), _first_open_day(watermark)).first()
-        if late_plays:
+    def count(plays: DataFrame, batch: Batch) -> None:
+        is_late = F.col("play_day") < (F.col("received_at") - hours(GRACE_HOURS)).cast("date")
+        if not plays.where(is_late).isEmpty():
             late.append(plays.where(is_late), batch)
-        on_time = still_open.read().union(plays.where(~is_late).select(*SONG_DAY, F.lit(1)))
-        totals = on_time.groupBy(*SONG_DAY).agg(F.sum("on_time_plays").alias("on_time_plays"))
-        with cached(totals):
-            closing = totals.where(F.col("play_day") < open_from)
-            if not closing.isEmpty():
-                closed.append(closing, batch)
-            still_open.replace(totals.where(F.col("play_day") >= open_from), batch)
-
-    consume(spark, feed, dated, after_state(settle), progress_path, schedule)
+        on_time = plays.where(~is_late).select(*SONG_DAY)
+        counts = still_open.read_matching(on_time).union(on_time.select("*", F.lit(1)))
+        totals = counts.groupBy(*SONG_DAY).agg(F.sum("on_time_plays").alias("on_time_plays"))
+        still_open.upsert(totals, batch, unique=True)
+        still_open.merge_tiers()
+
+    # The days leave the open table last, so a batch that is run again closes the same ones.
+    def close(batch: Batch) -> None:
+        reached = watermark(spark, progress_path, batch.number) - timedelta(hours=GRACE_HOURS)
+        if over := [day for day in still_open.manifest().folders if day < str(reached.date())]:
+            closed.append(still_open.read(over), batch)
+            still_open.retain(lambda counts: counts.limit(0), over)
+
+    consume_in_order(spark, feed, dated, count, progress_path, schedule, after_batch=close)
 
 
 def read_daily_counts(spark: SparkSession, output_path: str) -> DataFrame:

@@ -1,15 +1,30 @@
-"""Watermarks on the time of arrival, and a look at what they still hold back."""
+"""Jobs that follow the time of arrival: their watermark, what it holds back and what misses it.
+
+A message that comes more than the feed's `disorder_seconds` behind a later one may belong to a
+result that is already final. Spark would drop it. Here it is set aside, whole, in a table of the
+job's progress folder, which can serve as the feed or archive of a later run.
+"""
+
+import json
+import logging
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill import files
 from tunemill.functions.times import to_instant
-from tunemill.schemas import MESSAGE_ADDRESS, MESSAGE_ORDER
+from tunemill.schemas import MESSAGE, MESSAGE_ADDRESS, MESSAGE_ORDER
+from tunemill.sources.batch_table import Batch, BatchTable
 from tunemill.sources.feed import Feed
 from tunemill.sources.messages import delivered_plays
-from tunemill.streaming.runner import has_progress
+from tunemill.streaming.runner import BatchWriter, Schedule, cached, consume, has_progress
+
+log = logging.getLogger(__name__)
 
 EVENT_TIME = "event_time"
+SET_ASIDE = "set_aside"
 
 
 def _watermarked(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -17,10 +32,14 @@ def _watermarked(rows: DataFrame, feed: Feed) -> DataFrame:
     return timed.withWatermark(EVENT_TIME, f"{feed.disorder_seconds} seconds")
 
 
+def messages_once(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The messages without repeated deliveries, watermarked on `EVENT_TIME`."""
+    return _watermarked(messages, feed).dropDuplicates([*MESSAGE_ADDRESS, EVENT_TIME])
+
+
 def plays_once(messages: DataFrame, feed: Feed, *columns: str) -> DataFrame:
-    """The given columns of the plays without repeated deliveries, watermarked on `EVENT_TIME`."""
-    plays = _watermarked(delivered_plays(messages).select(*MESSAGE_ORDER, *columns), feed)
-    return plays.dropDuplicates([*MESSAGE_ADDRESS, EVENT_TIME])
+    """The same for the given columns of the plays."""
+    return messages_once(delivered_plays(messages).select(*MESSAGE_ORDER, *columns), feed)
 
 
 def settled(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -32,6 +51,62 @@ def settled(rows: DataFrame, feed: Feed) -> DataFrame:
     return _watermarked(rows, feed).groupBy(EVENT_TIME, *rows.columns).count().select(*rows.columns)
 
 
+def watermark(spark: SparkSession, progress_path: str, batch_number: int) -> datetime:
+    """The time up to which a batch makes results final. The next one takes only later messages."""
+    milliseconds = 0
+    if batch_number >= 0:
+        # Spark notes it, before the batch runs, on the second line of the batch's offsets.
+        metadata = files.read_text(spark, f"{progress_path}/offsets/{batch_number}").split("\n")[1]
+        milliseconds = json.loads(metadata)["batchWatermarkMs"]
+    return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
+
+
+def consume_in_order(
+    spark: SparkSession,
+    feed: Feed,
+    prepare: Callable[[DataFrame], DataFrame],
+    write: BatchWriter,
+    progress_path: str,
+    schedule: Schedule,
+    after_batch: Callable[[Batch], None] = lambda batch: None,
+    merged_with: DataFrame | None = None,
+) -> None:
+    """Run `prepare(messages)`, built on `messages_once` or `settled`, and set late ones aside.
+
+    Each batch is computed exactly once, since that saves Spark's state. `write` gets those with
+    rows, and `after_batch` hears of all. `merged_with` is a second stream with a `received_at`.
+    """
+    arrival = F.col("arrival")
+
+    def with_arrivals(messages: DataFrame) -> DataFrame:
+        if merged_with is not None:
+            messages = messages.unionByName(merged_with, allowMissingColumns=True)
+        arrivals = messages.select(F.struct(*messages.columns).alias("arrival"))
+        return prepare(messages).unionByName(arrivals, allowMissingColumns=True)
+
+    def sort_out(rows: DataFrame, batch: Batch) -> None:
+        final_to = F.lit(str(watermark(spark, progress_path, batch.number - 1)))
+        is_late = arrival["received_at"] <= final_to.cast("timestamp_ntz")
+        with cached(rows.where(arrival.isNull() | is_late)) as kept:
+            results, missed = kept.agg(F.count_if(arrival.isNull()), F.count(arrival)).first()
+            if missed:
+                late = kept.where(is_late).select("arrival.*")
+                table = BatchTable(spark, f"{progress_path}/{SET_ASIDE}", dict(late.dtypes))
+                table.append(late, batch)
+                log.warning("batch %d set %d rows aside in %s", batch.number, missed, table.path)
+            if results:
+                write(kept.where(arrival.isNull()).drop("arrival"), batch)
+        after_batch(batch)
+
+    consume(spark, feed, with_arrivals, sort_out, progress_path, schedule)
+
+
+def read_set_aside(spark: SparkSession, progress_path: str) -> DataFrame:
+    """The messages that came too far out of order for a job to count them."""
+    stored = BatchTable(spark, f"{progress_path}/{SET_ASIDE}", MESSAGE).read()
+    return stored.dropna(subset=MESSAGE_ADDRESS)
+
+
 def held_back(spark: SparkSession, progress_path: str) -> DataFrame | None:
     """The `key` and `value` of the groups still open in a stopped job's last stateful operator."""
     if not has_progress(spark, progress_path):

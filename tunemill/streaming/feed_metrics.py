@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.functions.times import slot_start
-from tunemill.plans.catalog import FATES, message_fates, name_counts
-from tunemill.scratch import materialize
+from tunemill.operators.joins import standing_lookup
+from tunemill.plans.catalog import FATES, fate_counts, name_counts, possible_plays
+from tunemill.schemas import MESSAGE_ADDRESS
 from tunemill.sources.batch_table import Batch, BatchTable
 from tunemill.sources.feed import Feed
 from tunemill.sources.messages import check_messages
@@ -46,16 +47,16 @@ def record_flush_counts(
     """
     spark = songs.sparkSession
     table = BatchTable(spark, table_path, FLUSH_COUNTS)
-    names = materialize(name_counts(songs))
 
     def decode(messages: DataFrame) -> DataFrame:
         interval_start = slot_start(F.col("received_at"), FLUSH_SECONDS).alias("interval_start")
-        return check_messages(messages).select(interval_start, "verdict", "song")
+        return possible_plays(messages).select(*MESSAGE_ADDRESS, interval_start, "song")
 
-    def append(checked: DataFrame, batch: Batch) -> None:
-        table.append(message_fates(checked, names, "interval_start"), batch)
+    def append(messages: DataFrame, batch: Batch) -> None:
+        table.append(with_matches(messages).groupBy("interval_start").agg(*fate_counts()), batch)
 
-    consume(spark, feed, decode, append, progress_path, schedule)
+    with standing_lookup(name_counts(songs), ["song"], "left") as with_matches:
+        consume(spark, feed, decode, append, progress_path, schedule)
 
 
 def read_flush_counts(spark: SparkSession, table_path: str) -> DataFrame:

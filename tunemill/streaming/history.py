@@ -7,19 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemill.plans.catalog import current_songs, enrich, history_rows, message_fates
-from tunemill.plans.history import AVERAGED_FEATURES, MEAN_COLUMNS, hourly_means
+from tunemill import files
+from tunemill.operators.joins import standing_lookup
+from tunemill.plans.catalog import (
+    current_songs,
+    fate_counts,
+    last_plays,
+    named_songs,
+    possible_plays,
+)
+from tunemill.plans.history import MEAN_COLUMNS, hourly_means
 from tunemill.schemas import CATALOG, HISTORY, LISTENER_HOUR, PLAY, ddl
-from tunemill.scratch import materialize
 from tunemill.sources.batch_table import Batch, BatchTable
+from tunemill.sources.catalog_file import read_catalog_file
 from tunemill.sources.feed import Feed
 from tunemill.sources.history import DAY_PARTITION, HISTORY_LAYOUT
 from tunemill.sources.keyed_table import KeyedTable, Layout
-from tunemill.sources.messages import check_messages, delivered_plays
-from tunemill.sources.quarantine import OK
-from tunemill.sources.song_files import read_catalog_file
+from tunemill.sources.messages import delivered_plays
 from tunemill.streaming.console import show_batch
-from tunemill.streaming.runner import COMPACT_AT_FOLDERS, LIVE, Schedule, cached, consume
+from tunemill.streaming.runner import LIVE, Schedule, cached, consume
 
 FLUSH_SECONDS = 30
 FLUSHING = replace(LIVE, flush_seconds=FLUSH_SECONDS)
@@ -45,9 +51,11 @@ def run_history_job(
     """Keep the history table current from the feed, with the catalog as the song file has it now.
 
     With `debug`, the joined plays go to the console, and to `capture_path` if given. The table is
-    then left alone, and so is the job's own progress.
+    then left alone, and so is the job's own progress. Bad lines of the song file are quarantined
+    under `bad_songs` in the progress folder.
     """
-    songs = read_catalog_file(spark, song_file)
+    quarantine_path = f"{progress_path}/bad_songs/start={files.unique_suffix()}"
+    songs = read_catalog_file(spark, song_file, quarantine_path)
     if debug:
         show_joined_plays(feed, songs, f"{progress_path}/debug", capture_path, schedule)
     else:
@@ -68,16 +76,13 @@ def upsert_plays(
     `songs` are read once, at the start. The table orders writes by when their messages were
     received, so neither the cut of the batches nor a repeated batch changes the result.
     """
-    catalog = materialize(current_songs(songs))
-
-    def decode(messages: DataFrame) -> DataFrame:
-        return check_messages(messages).drop("payload")
 
-    def flush(checked: DataFrame, batch: Batch) -> None:
-        with cached(checked):
-            fates = message_fates(checked, catalog).first()
-            plays = checked.where(F.col("verdict") == OK).drop("verdict")
-            table.upsert(history_rows(plays, catalog), batch, unique=True)
+    def flush(messages: DataFrame, batch: Batch) -> None:
+        with cached(with_songs(messages)) as joined:
+            fates = joined.agg(*fate_counts()).first()
+            plays = joined.where(F.col("catalog_rows").isNotNull())
+            table.upsert(last_plays(plays), batch, unique=True)
+            table.merge_tiers()
             if after_flush is not None:
                 after_flush(plays, batch)
         print(
@@ -85,7 +90,8 @@ def upsert_plays(
             f" messages; dropped {fates.malformed} malformed and {fates.unmatched} unmatched"
         )
 
-    consume(songs.sparkSession, feed, decode, flush, progress_path, schedule)
+    with standing_lookup(current_songs(songs), ["song"], "left") as with_songs:
+        consume(songs.sparkSession, feed, possible_plays, flush, progress_path, schedule)
 
 
 def show_joined_plays(
@@ -97,18 +103,18 @@ def show_joined_plays(
 ) -> None:
     """Print the schemas of the join, then each batch's plays with every catalog row they match."""
     spark = songs.sparkSession
-    catalog = materialize(songs)
     capture = BatchTable(spark, capture_path, HISTORY) if capture_path else None
 
     def decode(messages: DataFrame) -> DataFrame:
         return delivered_plays(messages).select(*PLAY)
 
     def show(plays: DataFrame, batch: Batch) -> None:
-        show_batch(enrich(plays, catalog).select(*HISTORY), batch, capture)
+        show_batch(with_songs(plays).select(*HISTORY), batch, capture)
 
     for title, columns in {"Song": CATALOG, "Play": PLAY, "Joined": HISTORY}.items():
         print(f"{title} schema:\n{StructType.fromDDL(ddl(columns)).treeString()}")
-    consume(spark, feed, decode, show, progress_path, schedule)
+    with standing_lookup(named_songs(songs), ["song"]) as with_songs:
+        consume(spark, feed, decode, show, progress_path, schedule)
 
 
 def maintain_hourly_means(
@@ -122,17 +128,15 @@ def maintain_hourly_means(
     """Keep the history current, and beside it a table of every listener's hourly means.
 
     An upsert may take a play out of an hour, and plays come days late. So the hours that a batch
-    touches are worked out again from the history, reading only the days concerned.
+    touches are worked out again from the history; only their rows are shuffled and written.
     """
     spark = songs.sparkSession
     history = schedule.open_table(spark, history_path, HISTORY_LAYOUT)
     means = schedule.open_table(spark, means_path, MEANS_LAYOUT)
 
     def recompute(plays: DataFrame, batch: Batch) -> None:
-        days = history.read(history.partitions_of(plays)).select(*LISTENER_HOUR, *AVERAGED_FEATURES)
-        hours = plays.select(*LISTENER_HOUR).distinct()
-        means.upsert(hourly_means(days.join(hours, LISTENER_HOUR, "left_semi")), batch, unique=True)
-        for table in (history, means):
-            table.compact(COMPACT_AT_FOLDERS)
+        touched = history.read_matching(plays.select(*LISTENER_HOUR), history.partitions_of(plays))
+        means.upsert(hourly_means(touched), batch, unique=True)
+        means.merge_tiers()
 
     upsert_plays(feed, songs, history, progress_path, schedule, after_flush=recompute)

@@ -11,8 +11,8 @@ from tunemill.sources.batch_table import Batch
 from tunemill.sources.feed import Feed
 from tunemill.sources.keyed_table import KeyedTable, Layout
 from tunemill.sources.messages import delivered_plays
-from tunemill.streaming.event_time import held_back, settled
-from tunemill.streaming.runner import COMPACT_AT_FOLDERS, LIVE, Schedule, after_state, consume
+from tunemill.streaming.event_time import consume_in_order, held_back, settled
+from tunemill.streaming.runner import LIVE, Schedule, cached
 
 LAST_PLAY = [*MESSAGE_ORDER, "song"]
 NOW_PLAYING_LAYOUT = Layout(
@@ -23,9 +23,8 @@ NOW_PLAYING_LAYOUT = Layout(
 )
 
 
-def advance(standing: DataFrame, plays: DataFrame) -> DataFrame:
-    """The new standing of the listeners in `plays`, all of which follow their `standing`."""
-    before = standing.join(plays.select("listener").distinct(), "listener", "left_semi")
+def advance(before: DataFrame, plays: DataFrame) -> DataFrame:
+    """The new standing of the listeners in `plays`, given their standing `before` all of these."""
     # A listener's current run goes in front of the new plays, as one row with its length.
     stretches = before.select("listener", *LAST_PLAY, F.col("current_run").alias("run_length"))
     stretches = stretches.union(plays.select("listener", *LAST_PLAY, F.lit(1)))
@@ -57,18 +56,21 @@ def follow_listeners(
         return settled(delivered_plays(messages).select("listener", *LAST_PLAY), feed)
 
     def upsert(plays: DataFrame, batch: Batch) -> None:
-        table.upsert(advance(table.read(), plays), batch, unique=True)
-        table.compact(COMPACT_AT_FOLDERS)
+        with cached(table.read_matching(plays.select("listener"))) as before:
+            table.upsert(advance(before, plays), batch, unique=True)
+        table.merge_tiers()
 
-    consume(spark, feed, prepare, after_state(upsert), progress_path, schedule)
+    consume_in_order(spark, feed, prepare, upsert, progress_path, schedule)
 
 
 def read_now_playing(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
     """Every listener's standing, including the newest plays that a stopped job holds back."""
-    standing = KeyedTable(spark, table_path).read()
+    table = KeyedTable(spark, table_path)
+    standing = table.read()
     waiting = held_back(spark, progress_path)
     if waiting is not None:
         plays = materialize(waiting.select("key.*"))
         unchanged = standing.join(plays.select("listener").distinct(), "listener", "left_anti")
-        standing = unchanged.unionByName(advance(standing, plays))
+        before = table.read_matching(plays.select("listener"))
+        standing = unchanged.unionByName(advance(before, plays))
     return standing.drop(*MESSAGE_ADDRESS)

@@ -1,53 +1,46 @@
 """A clean copy of the feed, without repeated deliveries and senders' retries.
 
 A message is a retry if the same payload came within `RESEND_MINUTES` before it, even as a retry
-itself. Spark's own deduplication measures from the first copy and not from the latest, so the job
-keeps each payload's last sighting in a small table beside its progress.
+itself. Spark's own deduplication measures from the first copy and not from the latest. So time is
+cut into steps, and each step is judged in a window that also covers the minutes before it. Spark's
+state forgets a window when it ends.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.functions.times import minutes, time_slot
+from tunemill.functions.times import minutes
 from tunemill.schemas import MESSAGE, MESSAGE_ORDER
-from tunemill.sources.batch_table import Batch, BatchTable
+from tunemill.sources.batch_table import BatchTable
 from tunemill.sources.feed import Feed
-from tunemill.sources.keyed_table import KeyedTable, Layout
-from tunemill.streaming.event_time import held_back, settled
-from tunemill.streaming.runner import LIVE, Schedule, after_state, consume
+from tunemill.streaming.event_time import EVENT_TIME, consume_in_order, held_back, messages_once
+from tunemill.streaming.runner import LIVE, Schedule
 
 RESEND_MINUTES = 10
-SIGHTINGS_LAYOUT = Layout({"payload": "binary", "last_seen": "timestamp_ntz"}, key=["payload"])
+# Messages are passed on at the end of their step. Shorter steps mean less delay and more state.
+STEP_MINUTES = 5
 
 
-def without_resends(messages: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The messages that are no retry of one another or of an earlier `(payload, last_seen)`.
-
-    Only the first copy in a slot of `RESEND_MINUTES` can pass, so a payload is reduced to one row
-    per slot before the shuffle, however often it is sent.
-    """
-    first = F.min(F.struct(*MESSAGE_ORDER))
-    slots = (
-        messages.groupBy(time_slot(F.col("received_at"), 60 * RESEND_MINUTES), "payload")
-        .agg(first.alias("first"), F.max("received_at").alias("last_seen"))
-        .select("payload", "first", "last_seen")
-    )
-    seen_before = F.lag("last_seen").over(Window.partitionBy("payload").orderBy("last_seen"))
-    is_resend = F.col("first.received_at") - seen_before <= minutes(RESEND_MINUTES)
+def _sightings(messages: DataFrame) -> DataFrame:
+    """Per payload and window: its `first` message in the last step, and when `seen_before` that."""
+    length = RESEND_MINUTES + STEP_MINUTES
+    window = F.window(EVENT_TIME, f"{length} minutes", f"{STEP_MINUTES} minutes")
+    is_judged = F.col(EVENT_TIME) >= F.col("window.end") - minutes(STEP_MINUTES)
     return (
-        slots.unionByName(sightings, allowMissingColumns=True)
-        .withColumn("is_resend", is_resend.eqNullSafe(True))
-        .where(F.col("first").isNotNull() & ~F.col("is_resend"))
-        .select("first.*", "payload")
-        .select(*MESSAGE)
+        messages.withColumn("window", window)
+        .withColumn("digest", F.unhex(F.sha2("payload", 256)))
+        .groupBy("window", "digest")
+        .agg(
+            F.min(F.when(is_judged, F.struct(*MESSAGE_ORDER, "payload"))).alias("first"),
+            F.max(F.when(~is_judged, F.col("received_at"))).alias("seen_before"),
+        )
     )
 
 
-def _recent_sightings(messages: DataFrame, sightings: DataFrame) -> DataFrame:
-    horizon = messages.agg(F.max("received_at") - minutes(RESEND_MINUTES)).scalar()
-    seen = sightings.union(messages.select("payload", "received_at"))
-    recent = seen.where(F.col("last_seen") >= horizon)
-    return recent.groupBy("payload").agg(F.max("last_seen").alias("last_seen"))
+def _passed(sightings: DataFrame) -> DataFrame:
+    is_resend = F.col("first.received_at") - F.col("seen_before") <= minutes(RESEND_MINUTES)
+    passed = sightings.where(F.col("first").isNotNull() & ~is_resend.eqNullSafe(True))
+    return passed.select("first.*").select(*MESSAGE)
 
 
 def drop_resends(
@@ -55,18 +48,11 @@ def drop_resends(
 ) -> None:
     """Copy the feed without null payloads and retries to a folder that other jobs can read."""
     clean = BatchTable(spark, table_path, MESSAGE)
-    sightings = schedule.open_table(spark, f"{progress_path}/sightings", SIGHTINGS_LAYOUT)
 
     def prepare(messages: DataFrame) -> DataFrame:
-        return settled(messages.where(F.col("payload").isNotNull()), feed)
-
-    # The sightings move on last, so a batch that is run again finds them as they were.
-    def pass_on(messages: DataFrame, batch: Batch) -> None:
-        earlier = sightings.read()
-        clean.append(without_resends(messages, earlier), batch)
-        sightings.replace(_recent_sightings(messages, earlier), batch)
+        return _passed(_sightings(messages_once(messages.dropna(subset="payload"), feed)))
 
-    consume(spark, feed, prepare, after_state(pass_on), progress_path, schedule)
+    consume_in_order(spark, feed, prepare, clean.append, progress_path, schedule)
 
 
 def read_clean_feed(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
@@ -75,5 +61,5 @@ def read_clean_feed(spark: SparkSession, table_path: str, progress_path: str) ->
     waiting = held_back(spark, progress_path)
     if waiting is None:
         return clean
-    sightings = KeyedTable(spark, f"{progress_path}/sightings").read()
-    return clean.union(without_resends(waiting.select("key.*"), sightings))
+    sightings = waiting.select("value.min", "value.max").toDF("first", "seen_before")
+    return clean.union(_passed(sightings))

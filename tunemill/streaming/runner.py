@@ -9,6 +9,7 @@ from itertools import count
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,17 +24,30 @@ Result = TypeVar("Result")
 BatchWriter = Callable[[DataFrame, Batch], None]
 
 LONGEST_WAIT_SECONDS = 60
-WATCH_SECONDS, POLL_SECONDS = 30, 0.05
-# A stream compacts a partition of its own table once that has this many folders.
-COMPACT_AT_FOLDERS = 20
+POLL_SECONDS = 0.05
+
+
+def _is_io_error(error: Exception) -> bool:
+    """Whether the error is one of input or output, or a Java error that such a one caused."""
+    if not isinstance(error, Py4JJavaError):
+        return isinstance(error, OSError)
+    cause = error.java_exception
+    while cause is not None:
+        kind = cause.getClass()
+        while kind is not None:
+            if kind.getName() == "java.io.IOException":
+                return True
+            kind = kind.getSuperclass()
+        cause = cause.getCause()
+    return False
 
 
 @dataclass(frozen=True)
 class Schedule:
     """How a stream runs: for ever, or with `drain` until it has caught up with its source.
 
-    A live stream starts a batch every `flush_seconds`, or as soon as it can. A write that fails is
-    tried `attempts` times, or without end, with ever longer waits.
+    A live stream starts a batch every `flush_seconds`, or as soon as it can. A write that the
+    storage refuses is tried `attempts` times, or without end, with ever longer waits.
     """
 
     drain: bool = False
@@ -44,13 +58,13 @@ class Schedule:
     def retrying(
         self, write: Callable[[], Result], is_wanted: Callable[[], bool] = lambda: True
     ) -> Result:
-        """Call `write` until storage and cluster let it succeed. Other errors pass at once."""
+        """Call `write` until the storage lets it succeed. Other errors pass at once."""
         wait = self.first_wait_seconds
         for attempt in count(1):
             try:
                 return write()
             except (OSError, Py4JJavaError) as error:
-                if attempt == self.attempts or not is_wanted():
+                if attempt == self.attempts or not (_is_io_error(error) and is_wanted()):
                     raise
                 reason = " ".join(str(error).splitlines()[:2])
                 log.warning("write attempt %d failed, next in %.1f s: %s", attempt, wait, reason)
@@ -102,32 +116,27 @@ def mirroring(totals: DataFrame, key: list[str], path: str, schedule: Schedule)
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
         table.upsert(changed, batch, unique=True)
-        table.compact(COMPACT_AT_FOLDERS)
+        table.merge_tiers()
 
     return after_state(upsert)
 
 
-def _ends_within(query: StreamingQuery, seconds: float) -> bool:
-    """Wait in Python, where Ctrl-C can interrupt, and not in the JVM."""
-    deadline = time.monotonic() + seconds
-    while query.isActive and time.monotonic() < deadline:
+def _wait_for(query: StreamingQuery) -> None:
+    """Wait for the query to end or fail: in Python, where Ctrl-C can interrupt, not in the JVM."""
+    while query.isActive:
         time.sleep(POLL_SECONDS)
-    return not query.isActive
-
-
-def _watch(query: StreamingQuery) -> None:
-    """Wait for the query to end or fail, and warn whenever a watermark has cost it rows."""
-    last_warned, has_ended = -1, False
-    while not has_ended:
-        has_ended = _ends_within(query, WATCH_SECONDS)
-        for progress in query.recentProgress:
-            late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            if late and progress.batchId > last_warned:
-                last_warned = progress.batchId
-                log.warning("batch %d lost %d rows too far out of order", last_warned, late)
     query.awaitTermination()
 
 
+def _is_readable(rows: DataFrame) -> bool:
+    """Whether a batch can be computed. If not, no waiting for its table will help."""
+    try:
+        rows.write.format("noop").mode("append").save()
+    except (Py4JJavaError, PySparkException):
+        return False
+    return True
+
+
 def run_stream(
     rows: DataFrame,
     write: BatchWriter,
@@ -141,8 +150,10 @@ def run_stream(
         # The query's id is kept with its progress, so it is the same after a restart.
         stream = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         running = rows.sparkSession.streams.get(stream)
-        batch = Batch(stream, number)
-        schedule.retrying(lambda: write(batch_rows, batch), is_wanted=lambda: running.isActive)
+        schedule.retrying(
+            lambda: write(batch_rows, Batch(stream, number)),
+            is_wanted=lambda: running.isActive and _is_readable(batch_rows),
+        )
 
     query = (
         rows.writeStream.outputMode(mode)
@@ -151,7 +162,7 @@ def run_stream(
         .start(checkpointLocation=progress_path)
     )
     try:
-        _watch(query)
+        _wait_for(query)
     finally:
         query.stop()
 

@@ -7,8 +7,8 @@ from tunemill.plans.listening import SESSION_GAP_MINUTES
 from tunemill.session import temporary_settings
 from tunemill.sources.batch_table import BatchTable
 from tunemill.sources.feed import Feed
-from tunemill.streaming.event_time import EVENT_TIME, held_back, plays_once
-from tunemill.streaming.runner import LIVE, Schedule, after_state, consume
+from tunemill.streaming.event_time import EVENT_TIME, consume_in_order, held_back, plays_once
+from tunemill.streaming.runner import LIVE, Schedule
 
 SESSION = {
     "listener": "string",
@@ -40,7 +40,7 @@ def emit_sessions(
         )
 
     with temporary_settings(spark, MERGE_BEFORE_SHUFFLE):
-        consume(spark, feed, sessions, after_state(table.append), progress_path, schedule)
+        consume_in_order(spark, feed, sessions, table.append, progress_path, schedule)
 
 
 def read_sessions(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:

@@ -7,8 +7,8 @@ from tunemill.functions.times import from_instant
 from tunemill.operators.ranking import top_per_group
 from tunemill.sources.batch_table import Batch, BatchTable
 from tunemill.sources.feed import Feed
-from tunemill.streaming.event_time import EVENT_TIME, held_back, plays_once
-from tunemill.streaming.runner import LIVE, Schedule, after_state, consume
+from tunemill.streaming.event_time import EVENT_TIME, consume_in_order, held_back, plays_once
+from tunemill.streaming.runner import LIVE, Schedule
 
 WINDOW, SLIDE = "60 minutes", "15 minutes"
 PLACES = 10
@@ -39,7 +39,7 @@ def publish_trending(
     def append(closed: DataFrame, batch: Batch) -> None:
         table.append(_leaders(closed), batch)
 
-    consume(spark, feed, count_plays, after_state(append), progress_path, schedule)
+    consume_in_order(spark, feed, count_plays, append, progress_path, schedule)
 
 
 def read_trending(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
