@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.prose import column_by_id, documents, prose
 from tests.support import assert_rows, tuples
-from tunemill.llm import corpus
-from tunemill.llm.corpus import in_fold, narrowed, one_row_per_id, text_for_tasks
+from tunemill.llm.corpus import in_fold, one_row_per_id, text_for_tasks
 from tunemill.llm.training import labelled_sample
 
 
@@ -29,14 +28,6 @@ def test_invalid_utf8_is_replaced_before_python_sees_it(spark):
     assert docs.select(text_for_tasks(docs)).first()[0] == "a�"
 
 
-def test_narrowing_keeps_all_wanted_rows_even_if_its_bitmap_is_crowded(spark, monkeypatch):
-    rows, wanted = spark.range(5000), spark.range(0, 5000, 50)
-    assert_rows(narrowed(rows, wanted, "id"), wanted.collect())
-    monkeypatch.setattr(corpus, "FILTER_WORDS", 4)
-    kept = narrowed(rows, wanted, "id")
-    assert wanted.subtract(kept).count() == 0 and 100 < kept.count() < 2500
-
-
 def test_the_sample_is_bounded_balanced_and_free_of_copies(spark):
     docs = documents(spark, [prose(number) for number in range(400)] + [prose(0)] * 200)
     labels = docs.select("doc_id", F.col("doc_id").between(1, 60).cast("int").alias("label"))

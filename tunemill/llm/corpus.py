@@ -15,7 +15,6 @@ TABLES = {
 }
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 8 << 20
-FILTER_WORDS = 1 << 18
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,16 +55,3 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     packed = rows.select(key, F.struct("*").alias("row"))
     order = [F.col("row")[content].desc(), F.col("row").cast("string")]
     return keep_first(packed, [key], order).select("row.*")
-
-
-def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Every row whose key is in `wanted` and some others, found without shuffling the rows.
-
-    The wanted keys are hashed into a bitmap of `FILTER_WORDS` words at most, which is broadcast.
-    The more keys there are, the more other rows slip through; no wanted row is ever lost.
-    """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), FILTER_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key), 64))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "semi")

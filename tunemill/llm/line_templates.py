@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.llm.corpus import let, narrowed, one_row_per_id, read_table
-from tunemill.operators.joins import lookup
+from tunemill.llm.corpus import let, one_row_per_id, read_table
+from tunemill.operators.joins import lookup, narrowed
 from tunemill.scratch import materialize
 
 WILDCARD = "<*>"
@@ -63,7 +63,7 @@ def _busy_lines(docs: DataFrame, rule: TemplateRule) -> DataFrame:
     # A row of a table of numbers would be all wildcards; it matches only its exact copies.
     line = F.when(F.col("masked").rlike(r"\p{L}"), F.col("masked")).otherwise(F.col("line"))
     return materialize(
-        narrowed(lines, materialize(busy), "leaf")
+        narrowed(lines, materialize(busy), ["leaf"])
         .withColumn("masked", _masked(F.col("line")))
         .select("doc_id", "line_no", "leaf", line.alias("line"))
         .withColumn("line_key", _key_of("line"))
@@ -86,7 +86,7 @@ def _templates(lines: DataFrame, rule: TemplateRule) -> DataFrame:
     )
     supports = tokens.groupBy("field").agg(F.sum("count").alias("support"))
     recurring = materialize(supports.where(F.col("support") >= rule.min_documents))
-    supported = lookup(narrowed(tokens, recurring, "field"), recurring, ["field"], costly=True)
+    supported = lookup(narrowed(tokens, recurring, ["field"]), recurring, ["field"], costly=True)
 
     # A line's template rests on its best-supported tokens, as many as must stay. Any other token
     # stays too if it has over half the support of the weakest of these.
