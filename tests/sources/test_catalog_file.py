@@ -64,11 +64,15 @@ def test_a_stray_quote_costs_its_own_line_or_fails_loudly(spark, tmp_path):
     assert_rows(spark.read.parquet(quarantine).drop("file"), [(2, DAMAGED[1], "bad_line")])
 
 
+@pytest.mark.parametrize("lines", [[], [SONG_HEADER]])
+def test_a_file_without_songs_is_an_empty_catalog(spark, tmp_path, lines):
+    assert read_catalog_file(spark, write_lines(tmp_path / "songs.csv", lines)).collect() == []
+
+
 def test_several_tasks_share_one_large_file(spark, tmp_path):
     path = write_lines(tmp_path / "songs.csv", [SONG_HEADER, *DAMAGED[2:]])
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = read_numbered_lines(spark, path)
         songs = read_catalog_file(spark, path)
-    assert len(lines.inputFiles()) > 4
+    assert len(songs.inputFiles()) > 4
     names = [row.song_name for row in songs.orderBy("song_id").collect()]
     assert names == [f"s{n}" for n in range(100)]

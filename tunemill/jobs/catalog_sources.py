@@ -7,7 +7,7 @@ from tunemill.operators.joins import lookup
 from tunemill.operators.sizes import measured
 from tunemill.schemas import DELIVERY_ORDER, SONG
 from tunemill.scratch import materialize, scratch_path, write_table
-from tunemill.sources.catalog_file import check_catalog_lines, headers, write_catalog_file
+from tunemill.sources.catalog_file import check_catalog_lines, describe_headers, write_catalog_file
 from tunemill.sources.chart_lines import check_entries
 from tunemill.sources.quarantine import OK, Checked, write_checked
 from tunemill.sources.song_files import CATALOG_NAMES, FIELD_READERS, FILE_COLUMNS
@@ -20,11 +20,12 @@ def load_catalog_lines(lines: DataFrame, output_path: str) -> tuple[Checked, Dat
     Under `lines`, the folder gets the typed songs and the quarantined lines. Under `refused`, it
     gets each `file` whose header is unusable, with the columns `lacking` in it. Both are returned.
     """
-    checked = check_catalog_lines(lines)
+    headers = materialize(describe_headers(lines.where("line_no = 1")))
+    checked = check_catalog_lines(lines.where("line_no > 1"), headers)
     address = ["file", "line_no"]
     stored = write_checked(checked, address, list(SONG), "line_text", f"{output_path}/lines")
     lacking = F.coalesce("lacking", F.lit(list(FILE_COLUMNS))).alias("lacking")
-    all_files = lines.select("file").distinct().join(headers(lines), "file", "left")
+    all_files = lines.select("file").distinct().join(headers, "file", "left")
     refused = all_files.select("file", lacking).where(F.size("lacking") > 0)
     return stored, write_table(refused, f"{output_path}/refused")
 

@@ -1,6 +1,7 @@
 """The catalog as CSV files. Each file's header says where its columns are; others are ignored."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,16 @@ from tunemill.schemas import CATALOG, SONG
 from tunemill.scratch import materialize
 from tunemill.sources.quarantine import OK
 from tunemill.sources.song_files import CATALOG_NAMES, FILE_COLUMNS, HEADER_NAMES
-from tunemill.sources.text_files import read_numbered_lines
+from tunemill.sources.text_files import scan_lines, with_line_numbers
 
 log = logging.getLogger(__name__)
 
-FILE_LINE = ["file", "line_no", "line_text"]
-BAD_HEADER = "bad_header"
+SCANNED_LINE = ["file", "split", "serial", "line_text"]
+SONG_ID = {"song_id": "bigint"}
+BY_TYPE = {
+    kind: [name for name, data_type in (FILE_COLUMNS | SONG_ID).items() if data_type == kind]
+    for kind in ("string", "int", "float", "bigint")
+}
 # Lies in a written catalog's folder if some text in it has a line break.
 MULTILINE_MARKER = "_MULTILINE"
 SONGS_PER_FILE = 200_000
@@ -29,16 +34,17 @@ LINE_NUMBER_BITS = 40
 SPECIAL_FLOATS = ["NaN", "Infinity", "-Infinity"]
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """Per `file` with a first line: its `header` names, and the columns not there exactly once."""
+def describe_headers(first_lines: DataFrame) -> DataFrame:
+    """Per `file`, its `header_text`, the `header`'s names, and those `lacking` or repeated."""
     header = F.col("header")
     names = F.transform(any_fields(F.col("line_text")), unquote)
 
     def is_lacking(column: Column) -> Column:
         return F.size(header) - F.size(F.array_remove(header, column)) != 1
 
-    first_lines = lines.where("line_no = 1").select("file", evaluated_once(names).alias("header"))
-    return first_lines.withColumn("lacking", F.filter(F.lit(list(FILE_COLUMNS)), is_lacking))
+    named = first_lines.select("file", "line_text", evaluated_once(names).alias("header"))
+    lacking = F.filter(F.lit(list(FILE_COLUMNS)), is_lacking)
+    return named.withColumn("lacking", lacking).withColumnRenamed("line_text", "header_text")
 
 
 def _read_value(field: Column, data_type: str, exact: bool) -> Column:
@@ -51,56 +57,69 @@ def _read_value(field: Column, data_type: str, exact: bool) -> Column:
     return parse_integer(text, data_type)
 
 
-def check_catalog_lines(lines: DataFrame, exact: bool = False) -> DataFrame:
-    """Add a `verdict` and the typed catalog columns to each `FILE_LINE` below its file's header.
+def _layouts(headers: DataFrame) -> DataFrame:
+    """For each file with a usable header, its `width` and the places of each type's columns."""
 
-    A line is a 'bad_line' if it is malformed or has another number of fields than its header, and a
-    'bad_value' if a filled field does not fit its type. Empty fields are null. With `exact`, all
-    that `write_catalog_file` writes is kept: quoted empty texts, special floats and `song_id`.
+    def place_of(name: Column) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
+    places = [F.transform(F.lit(names), place_of).alias(kind) for kind, names in BY_TYPE.items()]
+    usable = headers.where(F.size("lacking") == 0)
+    return usable.select("file", "header_text", F.size("header").alias("width"), *places)
+
+
+def _checked(laid_out: DataFrame, kept: Sequence[str], exact: bool) -> DataFrame:
+    """The `kept` columns, a `verdict` and the catalog columns of lines that have their layout.
+
+    With `exact`, all that `write_catalog_file` writes counts: quoted empty texts, floats that are
+    not finite, and `song_id`.
     """
-    columns = FILE_COLUMNS | ({"song_id": "bigint"} if exact else {})
-    by_type = {kind: [c for c in columns if columns[c] == kind] for kind in columns.values()}
-    places = {
-        f"{kind}s": F.transform(F.lit(names), lambda name: F.array_position("header", name) - 1)
-        for kind, names in by_type.items()
-    }
-    layouts = headers(lines).where(F.size("lacking") == 0)
-    layouts = layouts.withColumns({"width": F.size("header"), **places}).drop("header", "lacking")
+    columns = FILE_COLUMNS | (SONG_ID if exact else {})
+    kinds = list(dict.fromkeys(columns.values()))
 
     # One loop per type, and not one expression per column, keeps the generated code small.
-    def values_of(kind: str) -> Column:
-        return F.transform(f"{kind}s", lambda field: _read_value(field, kind, exact))
+    def fields_of(kind: str) -> Column:
+        return F.transform(kind, lambda place: F.get("fields", place))
 
-    def field_at(place: Column) -> Column:
-        return F.get("fields", place.cast("int"))
+    def values_of(kind: str) -> Column:
+        return F.transform(kind, lambda field: _read_value(field, kind, exact))
 
     def is_unreadable(field: Column, value: Column) -> Column:
         return value.isNull() & ~field.isin("", '""')
 
-    unreadable = [F.zip_with(f"{kind}s", f"{kind}_values", is_unreadable) for kind in by_type]
+    unreadable = [F.zip_with(kind, f"{kind}_values", is_unreadable) for kind in kinds]
     verdict = (
-        F.when(F.col("width").isNull(), BAD_HEADER)
+        F.when(F.col("width").isNull(), "bad_header")
         .when(F.size("fields") != F.col("width"), "bad_line")
         .when(F.array_contains(F.concat(*unreadable), True), "bad_value")
         .otherwise(OK)
     )
     typed = [
-        F.get(f"{kind}_values", by_type[kind].index(name)).alias(CATALOG_NAMES.get(name, name))
+        F.get(f"{kind}_values", BY_TYPE[kind].index(name)).alias(CATALOG_NAMES.get(name, name))
         for name, kind in columns.items()
     ]
     return (
-        lookup(lines.where("line_no > 1"), measured(layouts), ["file"], "left")
-        .withColumn("fields", evaluated_once(any_fields(F.col("line_text"))))
-        .withColumns({name: F.transform(name, field_at) for name in places})
-        .withColumns({f"{kind}_values": values_of(kind) for kind in by_type})
-        .select(*lines.columns, verdict.alias("verdict"), *typed)
+        laid_out.withColumn("fields", evaluated_once(any_fields(F.col("line_text"))))
+        .withColumns({kind: fields_of(kind) for kind in kinds})
+        .withColumns({f"{kind}_values": values_of(kind) for kind in kinds})
+        .select(*kept, verdict.alias("verdict"), *typed)
     )
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
+def check_catalog_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add a `verdict` and the typed song columns to each `line_text`, by its `file`'s header.
+
+    A line is a 'bad_line' if it is malformed or has another number of fields than its header, and a
+    'bad_value' if a filled field does not fit its type. Empty fields are null.
+    """
+    laid_out = lookup(lines, measured(_layouts(headers)), ["file"], "left")
+    return _checked(laid_out, lines.columns, exact=False)
+
+
+def _scan_records(spark: SparkSession, path: str) -> DataFrame:
     whole_files = spark.read.text(path, wholetext=True)
-    numbered = whole_files.select("_metadata.file_path", F.posexplode(records(F.col("value"))))
-    return materialize(numbered.withColumn("pos", F.col("pos") + 1).toDF(*FILE_LINE))
+    cut = whole_files.select("_metadata.file_path", F.lit(0), F.posexplode(records(F.col("value"))))
+    return cut.toDF(*SCANNED_LINE)
 
 
 def read_catalog_file(
@@ -116,22 +135,28 @@ def read_catalog_file(
     line is always an error.
     """
     multiline = multiline or files.exists(spark, f"{path}/{MULTILINE_MARKER}")
-    lines = _read_records(spark, path) if multiline else read_numbered_lines(spark, path)
-    lines = lines.select(*FILE_LINE).where("line_text != '' OR line_no = 1")
-    seen = Observation()
-    is_bad = F.col("verdict") != OK
-    checked = check_catalog_lines(lines, exact=True)
-    counts = F.count_if(is_bad).alias("bad"), F.count_if(F.isnull("song_id")).alias("unnumbered")
-    checked = materialize(checked.observe(seen, *counts))
+    lines = (_scan_records if multiline else scan_lines)(spark, path)
+    first_line = F.min_by("line_text", F.when(F.col("split") == 0, F.col("serial")))
+    headers = describe_headers(lines.groupBy("file").agg(first_line.alias("line_text")))
+    # The layouts have a row for each file, no more than Spark itself has listed.
+    laid_out = lines.join(F.broadcast(_layouts(headers)), "file", "left")
+    is_skipped = F.col("line_text").isin("", F.col("header_text"))
+    checked = _checked(laid_out, [*SCANNED_LINE, "header_text"], exact=True)
+    checked = checked.withColumn("verdict", F.when(is_skipped, None).otherwise(F.col("verdict")))
+
+    seen, is_good = Observation(), F.col("verdict") == OK
+    unnumbered = F.count_if(is_good & F.isnull("song_id")).alias("unnumbered")
+    checked = materialize(checked.observe(seen, F.count_if(~is_good).alias("bad"), unnumbered))
+    if any(seen.get.values()):
+        checked = _with_song_ids(with_line_numbers(checked))
     if seen.get["bad"]:
-        bad = checked.where(is_bad).select(*FILE_LINE, "verdict")
-        _refuse_or_quarantine(lines, bad, None if multiline else quarantine_path)
-    songs = checked.where(~is_bad)
-    return (_numbered(songs) if seen.get["unnumbered"] else songs).select(*CATALOG)
+        bad = checked.where(~is_good).select("file", "line_no", "line_text", "verdict")
+        _refuse_or_quarantine(headers, bad, None if multiline else quarantine_path)
+    return checked.where(is_good).select(*CATALOG)
 
 
-def _refuse_or_quarantine(lines: DataFrame, bad: DataFrame, quarantine_path: str | None) -> None:
-    if refused := headers(lines).where(F.size("lacking") > 0).orderBy("file").first():
+def _refuse_or_quarantine(headers: DataFrame, bad: DataFrame, quarantine_path: str | None) -> None:
+    if refused := headers.where(F.size("lacking") > 0).orderBy("file").first():
         raise ValueError(f"the header of {refused.file} lacks {', '.join(refused.lacking)}")
     first = bad.orderBy("file", "line_no").first()
     problem = f"{bad.count()} bad catalog lines, first line {first.line_no} of {first.file}"
@@ -141,8 +166,8 @@ def _refuse_or_quarantine(lines: DataFrame, bad: DataFrame, quarantine_path: str
     log.warning("%s; they are in %s", problem, quarantine_path)
 
 
-def _numbered(songs: DataFrame) -> DataFrame:
-    """Fill in `song_id`. The window has a row for each file, no more than Spark itself lists."""
+def _with_song_ids(songs: DataFrame) -> DataFrame:
+    """Fill in `song_id` from the order of files and lines. The window has a row for each file."""
     rank = F.row_number().over(Window.orderBy("file")).cast("bigint") - 1
     starts = songs.select("file").distinct().withColumn("start", rank * (1 << LINE_NUMBER_BITS))
     numbered = lookup(songs, measured(starts), ["file"])

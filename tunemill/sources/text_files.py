@@ -19,30 +19,36 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line_text")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as `(file, line_no, delivered_at, line_text)`; `file` is the path.
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as `(file, split, serial, delivered_at, line_text)`; `file` is the path.
 
-    A file counts as delivered when it was last changed. Large files are read in splits; lines are
-    numbered from the sizes of the splits before theirs.
+    Large files are read in splits, within each of which `serial` counts up. A file counts as
+    delivered when it was last changed.
     """
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            from_instant(F.col("_metadata.file_modification_time")).alias("delivered_at"),
-            F.col("value").alias("line_text"),
-        )
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        from_instant(F.col("_metadata.file_modification_time")).alias("delivered_at"),
+        F.col("value").alias("line_text"),
     )
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add `line_no` to stored `scan_lines`, from the sizes of the splits before a line's own."""
     through_split = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
     shifts = materialize(
         lines.groupBy("file", "split")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select("file", "split", (through_split - F.col("last_serial")).alias("shift"))
     )
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
     shifted = lines.join(shifts, ["file", "split"])
-    return shifted.select("file", line_no, "delivered_at", "line_text")
+    return shifted.withColumn("line_no", F.col("serial") + F.col("shift")).drop("shift")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as `(file, delivered_at, line_text, line_no)`."""
+    return with_line_numbers(materialize(scan_lines(spark, path))).drop("split", "serial")
 
 
 def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
