@@ -43,7 +43,7 @@ def nearest_neighbours(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = 10,
-    arrays: int = 128,
+    arrays: int = 64,
     miss_rate: float = 0.05,
     shard_rows: int = 8192,
     block_rows: int = 4096,
