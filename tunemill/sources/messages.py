@@ -1,12 +1,12 @@
 """The feed's message format: a UTF-8 JSON object with `id`, `name`, `song` and `time`."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.columns import evaluated_once
-from tunemill.functions.numbers import parse_integer
 from tunemill.operators.ranking import keep_first
 from tunemill.schemas import MESSAGE_ADDRESS, MESSAGE_ORDER
 from tunemill.sources.quarantine import OK
@@ -21,44 +21,40 @@ STRICT_JSON = {
 }
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-UP_TO_NUMBER_FIELD = (
-    rf'\G((?:[^":]++|{JSON_STRING}|:(?!\s*+{JSON_NUMBER}))*+:\s*+)({JSON_NUMBER})'
-)
+UP_TO_NUMBER_FIELD = rf'\G((?:[^":]++|{JSON_STRING}|:(?!\s*+{JSON_NUMBER}))*+:\s*+)({JSON_NUMBER})'
+# Drawn anew by every program, so no payload holds it. It never shows in a result.
+MARK = f"#{secrets.token_hex(10)}"
 
 
 def _with_fields(messages: DataFrame, text_fields: Sequence[str]) -> DataFrame:
     """Add `is_object`, `play_id` and the columns of `text_fields`, null for other payloads.
 
     `from_json` ignores whatever follows the first value, and respells numbers. So the payload goes
-    into a list, and counts only if the next item there is a mark. Numbers go between quotes and
-    marks, which keeps their spelling and tells 7 from "7". The mark is the payload's own hash,
-    which it cannot contain.
+    into a list, and counts only if the next item there holds the `MARK`. Numbers go between quotes
+    and marks, which keeps their spelling and tells 7 from "7".
     """
-    mark, quote = F.col("mark"), F.lit('"')
     declared = ", ".join(f"{field}: string" for field in ["id", *text_fields, "end_mark"])
     schema = f"bodies array<struct<{declared}>>, damage string"
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    marked_number = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, quote)
-    marked = F.regexp_replace(text, F.lit(UP_TO_NUMBER_FIELD), marked_number)
-    enveloped = F.concat(F.lit('{"bodies":['), marked, F.lit(',{"end_mark":"'), mark, F.lit('"}]}'))
+    marked = F.regexp_replace(text, UP_TO_NUMBER_FIELD, f'$1"{MARK}$2{MARK}"')
+    enveloped = F.concat(F.lit('{"bodies":['), marked, F.lit(f',{{"end_mark":"{MARK}"}}]}}'))
     bodies = F.col("envelope.bodies")
-    is_marked = (F.size(bodies) == 2) & (F.get(bodies, 1)["end_mark"] == mark)
+    is_marked = (F.size(bodies) == 2) & (F.get(bodies, 1)["end_mark"] == MARK)
     body = F.when(F.col("envelope.damage").isNull() & is_marked, F.get(bodies, 0))
 
     def as_sent(field: str) -> Column:
         value = F.col("body")[field]
-        unmarked = F.regexp_replace(value, F.concat(F.lit('"?'), mark, F.lit('"?')), F.lit(""))
-        return F.when(value.contains(mark), unmarked).otherwise(value).alias(MESSAGE_FIELDS[field])
+        unmarked = F.regexp_replace(value, f'"?{MARK}"?', "")
+        return F.when(value.contains(MARK), unmarked).otherwise(value).alias(MESSAGE_FIELDS[field])
 
-    number = F.when(F.col("body.id").startswith(mark), F.replace("body.id", mark))
+    number = F.when(F.col("body.id").startswith(MARK), F.replace("body.id", F.lit(MARK)))
     return (
-        messages.withColumn("mark", F.concat(F.lit("#"), F.md5("payload")))
-        .withColumn("envelope", evaluated_once(F.from_json(enveloped, schema, STRICT_JSON)))
+        messages.withColumn("envelope", evaluated_once(F.from_json(enveloped, schema, STRICT_JSON)))
         .withColumn("body", body)
         .select(
             *messages.columns,
             F.col("body").isNotNull().alias("is_object"),
-            parse_integer(number).cast("bigint").alias("play_id"),
+            number.try_cast("int").cast("bigint").alias("play_id"),
             *map(as_sent, text_fields),
         )
     )
