@@ -24,14 +24,15 @@ SHARPNESS_CHOICES = np.geomspace(0.25, 16, 19)
 HALF_TRUST_CHOICES = (4, 16, 64, 256)
 # The share of labels that are taken to be wrong; even a flawless sample then gives no certainty.
 LABEL_NOISE = 0.01
-LEAST_SCORE = 0.65
+# An answer must be likelier than not. More would reject texts for a foreign footer or quotation.
+THRESHOLD = 0.5
 
 
 @dataclass(frozen=True)
 class Calibration:
     """Scales logits by up to `sharpness`: by half of it for a text whose variety is `half_trust`.
 
-    A text less familiar than `least_familiar` is in no known language, and gets even chances.
+    A text less familiar than `least_familiar` has no chance of being in a known language.
     """
 
     sharpness: float = 1.0
@@ -41,8 +42,8 @@ class Calibration:
     def probabilities(self, evidence: Evidence) -> np.ndarray:
         """The chance of each language for each text."""
         trust = evidence.variety / (evidence.variety + self.half_trust)
-        trust *= evidence.familiar >= self.least_familiar
-        return softmax(evidence.logits * self.sharpness * trust[:, None])
+        is_familiar = evidence.familiar >= self.least_familiar
+        return softmax(evidence.logits * self.sharpness * trust[:, None]) * is_familiar[:, None]
 
 
 @dataclass(frozen=True)
@@ -118,9 +119,9 @@ def _calibrate(evidence: Evidence, answers: np.ndarray) -> Calibration:
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageIdentifier, least_score: float = LEAST_SCORE
+    docs: DataFrame, model: LanguageIdentifier, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add `lang_pred`, its calibrated chance `score`, and `accepted` from `least_score` on.
+    """Add `lang_pred`, its calibrated chance `score`, and `accepted`: a score above `threshold`.
 
     Each row is judged by its whole `text` alone, without a shuffle, so repeated rows and null ids
     stay. Ties go to the first language by name. Texts that are null or have no letter get `und`
@@ -130,8 +131,9 @@ def identify_languages(
 
     @F.arrow_udf("language string, score double")
     def likeliest(texts: pa.Array) -> pa.Array:
-        chances = model.calibration.probabilities(model.classifier.evidence(texts))
-        language = pa.array(model.languages).take(chances.argmax(axis=1))
+        evidence = model.classifier.evidence(texts)
+        chances = model.calibration.probabilities(evidence)
+        language = pa.array(model.languages).take(evidence.logits.argmax(axis=1))
         return pa.StructArray.from_arrays([language, chances.max(axis=1)], ["language", "score"])
 
     guess = F.col("lang_pred")
@@ -140,7 +142,7 @@ def identify_languages(
         {
             "lang_pred": F.when(is_known, guess["language"]).otherwise(UNDETERMINED),
             "score": F.when(is_known, guess["score"]).otherwise(0.0),
-            "accepted": is_known & (guess["score"] >= least_score),
+            "accepted": is_known & (guess["score"] > threshold),
         }
     )
 
