@@ -196,7 +196,7 @@ def word_boundaries(data: Lists) -> np.ndarray:
 
 
 def _merge_all(vocabulary: Vocabulary, fragments: Lists) -> Lists:
-    """Encode non-empty fragments. In each round, every fragment makes its best-ranked merge."""
+    """Encode non-empty fragments. In each step, every fragment makes its best-ranked merge."""
     ids = vocabulary.byte_ids[fragments.values]
     is_token = np.ones(len(ids), bool)
     owners = fragments.owners()

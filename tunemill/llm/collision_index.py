@@ -20,7 +20,8 @@ def random_directions(dimensions: int, count: int, seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
     group = min(dimensions, count)
     groups = [random.normal(size=(dimensions, group)) for _ in range(0, count, group)]
-    return np.hstack([np.linalg.qr(columns).Q for columns in groups]).T[:count] * np.sqrt(dimensions)
+    directions = np.hstack([np.linalg.qr(columns).Q for columns in groups]).T
+    return directions[:count] * np.sqrt(dimensions)
 
 
 def collision_threshold(directions: np.ndarray, miss_rate: float, seed: int) -> int:
