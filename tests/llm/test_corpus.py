@@ -28,6 +28,12 @@ def test_invalid_utf8_is_replaced_before_python_sees_it(spark):
     assert docs.select(text_for_tasks(docs)).first()[0] == "a�"
 
 
+def test_one_long_text_cannot_crowd_the_others_out_of_the_sample(spark):
+    docs = documents(spark, ["x" * 990, "short one", "short two"])
+    sample = labelled_sample(docs, docs.withColumn("label", F.lit(1)), max_bytes=1000)
+    assert sorted(sample["text"].to_pylist()) == ["short one", "short two"]
+
+
 def test_the_sample_is_bounded_balanced_and_free_of_copies(spark):
     docs = documents(spark, [prose(number) for number in range(400)] + [prose(0)] * 200)
     labels = docs.select("doc_id", F.col("doc_id").between(1, 60).cast("int").alias("label"))
@@ -35,5 +41,5 @@ def test_the_sample_is_bounded_balanced_and_free_of_copies(spark):
     assert len(set(sample["text"].to_pylist())) == len(sample) == 80
     assert 28 <= sum(sample["label"].to_pylist()) <= 52
     assert labelled_sample(docs.repartition(7), labels, max_examples=80).equals(sample)
-    small = labelled_sample(docs, labels, max_bytes=5000)["text"].to_pylist()
-    assert 4400 < sum(map(len, small)) <= 5000 and all(len(text.split()) == 60 for text in small)
+    small = labelled_sample(docs, labels, max_bytes=8000)["text"].to_pylist()
+    assert 7400 < sum(map(len, small)) <= 8000 and all(len(text.split()) == 60 for text in small)

@@ -15,6 +15,7 @@ from tunemill.scratch import materialize
 
 MAX_EXAMPLES = 4000
 MAX_SAMPLE_BYTES = 24 << 20
+LARGEST_TEXT_SHARE = 0.1
 
 
 def labelled_sample(
@@ -28,7 +29,8 @@ def labelled_sample(
 
     `labels` has `(doc_id, label)`; null ids and labels are ignored. Copies of a text count once
     for each label that they carry. Labels get equal shares as far as their texts last. The choice
-    and its order follow a hash of the text, so neither ids nor partitioning affect them.
+    and its order follow a hash of the text, so neither ids nor partitioning affect them. A text
+    that would take more than `LARGEST_TEXT_SHARE` of the bytes is not drawn.
     """
     text = text_for_tasks(docs)
     extra = F.lit(0) if extra is None else extra
@@ -45,7 +47,7 @@ def labelled_sample(
     order = ["place", "text_key", "label"]
     drawn = (
         lookup(examples, materialize(examples.groupBy("label").count()), ["label"])
-        .where(F.col("bytes") <= max_bytes)
+        .where(F.col("bytes") <= LARGEST_TEXT_SHARE * max_bytes)
         .withColumn("place", place)
         .orderBy(*order)
         .limit(max_examples)
