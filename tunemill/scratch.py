@@ -6,8 +6,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemill import files
+from tunemill.session import temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Otherwise the shuffles behind a stored table fill the disks until a garbage collection frees them.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +36,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path)
+    with temporary_settings(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
