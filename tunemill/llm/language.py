@@ -16,10 +16,11 @@ UNDETERMINED = "und"
 SUBWORDS = Subwords(shortest=2, longest=4, bits=20)
 MAX_EXAMPLES = 2000
 MAX_SAMPLE_BYTES = 8 << 20
-# Every fifth example is kept from training to calibrate with: whole, and in excerpts of so many
-# words, since long texts alone are too easy to show where the model errs.
+# Every fifth example is kept from training to calibrate with.
 CALIBRATION_STRIDE = 5
-EXCERPT_WORDS = (1, 2, 4, 8, 16, 64)
+# Examples also count in excerpts of so many characters. Whole texts are so easy that they neither
+# teach what a single subword is worth nor show where the model errs.
+EXCERPT_LENGTHS = (2, 3, 5, 10, 30, 100)
 SHARPNESS_CHOICES = np.geomspace(0.25, 16, 19)
 HALF_TRUST_CHOICES = (4, 16, 64, 256)
 # The share of labels that are taken to be wrong; even a flawless sample then gives no certainty.
@@ -76,17 +77,17 @@ def fit_languages(
         examples = np.flatnonzero(truth == language)
         calibrates[examples[CALIBRATION_STRIDE - 1 :: CALIBRATION_STRIDE]] = True
 
+    lessons, targets = _with_excerpts(texts.filter(~calibrates), truth[~calibrates])
     classifier = train_softmax(
         SUBWORDS,
-        SparseRows.stacked([bags for _, bags in SUBWORDS.bags(texts.filter(~calibrates))]),
-        _with_noise(np.eye(len(languages))[truth[~calibrates]]),
+        SparseRows.stacked([bags for _, bags in SUBWORDS.bags(lessons)]),
+        _with_noise(np.eye(len(languages))[targets]),
         dimensions=16,
-        steps=400,
+        steps=1500,
         embedding_rate=0.5,
         bias_rate=0,
     )
-    probes = _with_excerpts(texts.filter(calibrates).to_pylist())
-    answers = np.repeat(truth[calibrates], len(EXCERPT_WORDS) + 1)
+    probes, answers = _with_excerpts(texts.filter(calibrates), truth[calibrates])
     calibration = _calibrate(classifier.evidence(probes), answers)
     return LanguageIdentifier(tuple(languages), classifier, calibration)
 
@@ -95,12 +96,11 @@ def _with_noise(chances: np.ndarray) -> np.ndarray:
     return chances * (1 - LABEL_NOISE) + LABEL_NOISE / chances.shape[1]
 
 
-def _with_excerpts(texts: list[str]) -> pa.Array:
+def _with_excerpts(texts: pa.Array, truth: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     probes = []
-    for text in texts:
-        words = text.split()
-        probes += [text, *(" ".join(words[len(words) // 2 :][:size]) for size in EXCERPT_WORDS)]
-    return pa.array(probes, pa.string())
+    for text in texts.to_pylist():
+        probes += [text, *(text[len(text) // 2 :][:length] for length in EXCERPT_LENGTHS)]
+    return pa.array(probes, pa.string()), np.repeat(truth, 1 + len(EXCERPT_LENGTHS))
 
 
 def _calibrate(evidence: Evidence, answers: np.ndarray) -> Calibration:
@@ -121,7 +121,10 @@ def _calibrate(evidence: Evidence, answers: np.ndarray) -> Calibration:
 def identify_languages(
     docs: DataFrame, model: LanguageIdentifier, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add `lang_pred`, its calibrated chance `score`, and `accepted`: a score above `threshold`.
+    """Add `lang_pred`, its calibrated chance `score`, and whether the answer is `accepted`.
+
+    For that the score must exceed `threshold` by its standard error, taking each distinct subword
+    as one observation. A narrow lead thus counts in a long text, but not in a word or two.
 
     Each row is judged by its whole `text` alone, without a shuffle, so repeated rows and null ids
     stay. Ties go to the first language by name. Texts that are null or have no letter get `und`
@@ -129,12 +132,14 @@ def identify_languages(
     Columns of the three names are replaced, and all others kept.
     """
 
-    @F.arrow_udf("language string, score double")
+    @F.arrow_udf("language string, score double, error double")
     def likeliest(texts: pa.Array) -> pa.Array:
         evidence = model.classifier.evidence(texts)
         chances = model.calibration.probabilities(evidence)
         language = pa.array(model.languages).take(evidence.logits.argmax(axis=1))
-        return pa.StructArray.from_arrays([language, chances.max(axis=1)], ["language", "score"])
+        score = chances.max(axis=1)
+        error = np.sqrt(score * (1 - score) / np.maximum(evidence.variety, 1))
+        return pa.StructArray.from_arrays([language, score, error], ["language", "score", "error"])
 
     guess = F.col("lang_pred")
     is_known = _has_letter(docs) & (guess["language"] != UNDETERMINED)
@@ -142,7 +147,7 @@ def identify_languages(
         {
             "lang_pred": F.when(is_known, guess["language"]).otherwise(UNDETERMINED),
             "score": F.when(is_known, guess["score"]).otherwise(0.0),
-            "accepted": is_known & (guess["score"] > threshold),
+            "accepted": is_known & (guess["score"] - guess["error"] > threshold),
         }
     )
 
