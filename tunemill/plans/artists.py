@@ -1,6 +1,6 @@
 """Artists: their monthly totals, and the network that their joint songs make."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.functions.text import artists_of
@@ -12,6 +12,8 @@ from tunemill.scratch import materialize
 from tunemill.sources.tables import read_table
 
 MILLISECONDS_PER_MINUTE = 60_000
+# The lineups of one tier differ in size by less than this factor, so there are eight tiers at most.
+TIER_RATIO = 16.0
 
 
 def monthly_artist_totals(history: DataFrame) -> DataFrame:
@@ -50,28 +52,39 @@ def _lineup_members(songs: DataFrame) -> DataFrame:
     )
 
 
+def _troupe(tier: int) -> Column:
+    """128 bits that are the same for artists with the same lineups from this tier upwards."""
+    marks = [F.xxhash64("lineup", F.lit(half)) for half in range(2)]
+    counted = [F.when(F.col("tier") >= tier, mark).otherwise(0) for mark in marks]
+    return F.array(*map(F.bit_xor, counted))
+
+
 def _partner_counts(members: DataFrame) -> DataFrame:
     """How many other artists each one shares a lineup with.
 
-    An artist's largest lineup counts by its size. Only their other lineups are gone through, for
-    names that the largest lacks, so a song with a huge cast is not expanded into its pairs.
+    Lineups are taken in tiers by size, the largest first. Artists who have had the same lineups so
+    far form a troupe, whose partners are listed once for all of them. Huge casts thus cost their
+    size for each way in which they overlap, and are not expanded into their pairs.
     """
-    largest = F.max(F.struct("size", "lineup"))
-    homes = measured(
-        members.groupBy("artist").agg(
-            largest["lineup"].alias("home"), (largest["size"] - 1).alias("partners")
-        )
-    )
-    cast = members.select("lineup", F.col("artist").alias("partner"))
-    away = lookup(members.select("artist", "lineup"), homes, ["artist"]).where("lineup != home")
-    met_away = lookup(away, cast, ["lineup"]).select("artist", "home", "partner").distinct()
-    met_only_away = lookup(met_away, cast.toDF("home", "partner"), ["home", "partner"], "left_anti")
-    return (
-        homes.select("artist", "partners")
-        .union(met_only_away.select("artist", F.lit(1)))
-        .groupBy("artist")
-        .agg(F.sum("partners").alias("partners"))
+    members = members.withColumn("tier", F.floor(F.log(TIER_RATIO, "size")))
+    present = {row.tier for row in members.select("tier").distinct().collect()}
+    names = {tier: f"troupe_{tier}" for tier in sorted(present or {0}, reverse=True)}
+    troupes = materialize(
+        members.groupBy("artist").agg(*[_troupe(tier).alias(name) for tier, name in names.items()])
     )
+    # Everyone is among the names of their own lineups, and no partner of their own.
+    counts = troupes.select("artist", F.lit(-1).alias("count"))
+    met: dict[str, DataFrame] = {}
+    for tier, name in names.items():
+        cast = members.where(F.col("tier") == tier).select("lineup", "artist")
+        seats = measured(lookup(cast, troupes, ["artist"]).select(*met, name, "lineup").distinct())
+        new = lookup(seats, cast.toDF("lineup", "partner"), ["lineup"]).drop("lineup").distinct()
+        for larger, known in met.items():
+            new = lookup(new, known, [larger, "partner"], "left_anti", costly=True)
+        met[name] = materialize(new.select(name, "partner"))
+        gained = measured(met[name].groupBy(name).count())
+        counts = counts.union(lookup(troupes, gained, [name]).select("artist", "count"))
+    return counts.groupBy("artist").agg(F.sum("count").alias("partners"))
 
 
 def collaboration_groups(songs: DataFrame) -> DataFrame:
