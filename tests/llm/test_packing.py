@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 from tests.llm.prose import AWKWARD_TEXTS, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of, tuples
 from tunemill.llm.corpus import read_table
-from tunemill.llm.packing import CAPACITY, best_fit, pack, pack_documents, packed_documents
+from tunemill.llm.packing import (
+    CAPACITY,
+    best_fit,
+    pack,
+    pack_documents,
+    pack_tokens,
+    packed_documents,
+)
 
 ITEMS = "doc_id long, n_tokens long, source string, cluster long"
 BITS = st.sampled_from([0, 1, 2, 4, 1 << 70])
@@ -95,3 +102,22 @@ def test_the_sample_documents_fill_their_bins(spark, sample_dir):
     sizes = {doc.doc_id: len(doc.text.split()) for doc in docs}
     bins = count_sound_bins(packed_documents(spark, sample_dir), sizes, CAPACITY)
     assert sum(sizes.values()) > 0.95 * bins * CAPACITY
+
+
+def test_sequences_hold_every_token_once_and_in_order(spark, no_broadcasts):
+    sizes = {**{n: n * 7 % 23 for n in range(60)}, 60: 5000}
+    tokens = {n: list(range(1000 * n, 1000 * n + size)) for n, size in sizes.items()}
+    rows = [(n, ids, f"site {n % 9}", n // 2) for n, ids in tokens.items()]
+    odd = [rows[1], (2, [5], None, None), (61, None, None, None), (None, [6], None, None)]
+    schema = "doc_id long, token_ids array<int>, source string, cluster long"
+    docs = tuples(spark, schema, rows + odd)
+    pieces = {}
+    for row in pack_tokens(docs.withColumn("bin_id", docs.source), capacity=16).collect():
+        assert 0 < len(row.token_ids) <= 16 and row.starts[0] == 0
+        assert len({n % 9 for n in row.doc_ids}) == len(row.doc_ids)
+        assert len({n // 2 for n in row.doc_ids}) == len(row.doc_ids)
+        for n, start, end in zip(row.doc_ids, row.starts, [*row.starts[1:], None], strict=True):
+            pieces.setdefault(n, []).append(row.token_ids[start:end])
+    rejoined = {n: sum(sorted(own), []) for n, own in pieces.items()}
+    assert rejoined == {n: ids for n, ids in tokens.items() if ids}
+    assert pack_tokens(docs.limit(0)).collect() == []

@@ -108,6 +108,32 @@ def pack(items: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_P
     )
 
 
+def pack_tokens(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """`pack` encoded documents, `(doc_id, token_ids, source, cluster)`, and fill the bins.
+
+    Returns `(bin_id, token_ids, doc_ids, starts)`: a sequence without padding, and the document and
+    first place of each piece in it, from which a trainer builds its attention mask. Null and empty
+    lists are in no sequence. Of rows that share an id the longest counts, and the rest is as in
+    `pack`. The input is computed once.
+    """
+    counted = docs.select(
+        "doc_id", F.array_size("token_ids").alias("n_tokens"), "source", "cluster", "token_ids"
+    )
+    encoded = one_row_per_id(materialize(counted), content="n_tokens")
+    own_tokens = F.slice("token_ids", F.col("token_start") + 1, F.col("n_tokens"))
+    piece = F.struct("bin_offset", "doc_id", own_tokens.alias("token_ids"))
+    return (
+        pack(encoded, capacity)
+        .where("bin_id IS NOT NULL")
+        .join(encoded.select("doc_id", "token_ids"), "doc_id")
+        .select("bin_id", piece.alias("piece"))
+        .groupBy("bin_id")
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        .select("bin_id", F.flatten("pieces.token_ids"), "pieces.doc_id", "pieces.bin_offset")
+        .toDF("bin_id", "token_ids", "doc_ids", "starts")
+    )
+
+
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """`pack` documents by their words, given `(doc_id, text, source)`.
 
