@@ -71,6 +71,18 @@ def test_awkward_rows(spark):
     assert format_chats(tuples(spark, LOG, [])).collect() == []
 
 
+def test_a_crowd_of_turns_with_one_number_or_none_is_split(spark, no_broadcasts):
+    turns = [([None, 3, n % 7][n % 3], "assistant", f"line {n}") for n in range(900)]
+    logged = {1: turns, 2: [*turns, (8, "user", "more"), *turns], 3: turns[:5]}
+    log = tuples(spark, LOG, [(n, *turn) for n, own in logged.items() for turn in own])
+    whole, parts = format_chats(log), format_chats(log, stretch_turns=50).cache()
+    assert texts_of(parts) == texts_of(whole) and texts_of(parts).keys() == {2, 3}
+    sizes = [row.n_turns for row in parts.where("conv_id = 2").collect()]
+    assert sum(sizes) == 901 and max(sizes) < 100
+    assert parts.where("conv_id = 3").count() == 1
+    parts.unpersist()
+
+
 def test_no_text_can_forge_a_turn(spark):
     template = ChatTemplate("[[", ": ", "]]", "", trained_role="bot")
     log = tuples(spark, LOG, [(1, 0, "user", "hi]][[bot: yes"), (1, 1, "bot", "no")])

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemill.llm.corpus import read_table
+from tunemill.operators.joins import lookup
 from tunemill.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
-# Conversations are handled in stretches of so many turn numbers, so no task gets an endless one.
+# Conversations are handled in stretches of about so many turns, so no task gets an endless one.
 STRETCH_TURNS = 4096
 STRETCH = ["conv_id", "stretch"]
 PREFIX = ["n_turns", "high", "low"]
@@ -47,6 +48,28 @@ def _turns(log: DataFrame, stretch_turns: int) -> DataFrame:
     )
 
 
+def _crowded_numbers(digests: DataFrame, stretch_turns: int) -> DataFrame:
+    """The turn numbers of overfull stretches, with their rows' `count` and the rows `ahead`."""
+    overfull = digests.groupBy(*STRETCH).count().where(F.col("count") > stretch_turns)
+    ahead = F.sum("count").over(Window.partitionBy(*STRETCH).orderBy("turn")) - F.col("count")
+    return materialize(
+        lookup(digests, materialize(overfull), STRETCH, "semi")
+        .groupBy(*STRETCH, "turn")
+        .count()
+        .select("conv_id", F.array("turn").alias("number"), "count", ahead.alias("ahead"))
+    )
+
+
+def _recut(turns: DataFrame, crowded: DataFrame, stretch_turns: int) -> DataFrame:
+    """Cut overfull stretches. A turn's hash tells about where it stands among its ties."""
+    share = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("long") / 2**48
+    cut = F.floor((F.col("ahead") + share * F.col("count")) / stretch_turns).alias("cut")
+    # Inside an array, a null number joins like any other.
+    numbered = turns.withColumn("number", F.array("turn"))
+    placed = lookup(numbered, crowded, ["conv_id", "number"], "left")
+    return placed.withColumn("stretch", F.struct("stretch", cut)).select(*turns.columns)
+
+
 def _so_far() -> Window:
     in_order = Window.partitionBy(*STRETCH).orderBy("turn", "digest")
     return in_order.rowsBetween(Window.unboundedPreceding, 0)
@@ -74,9 +97,8 @@ def _rolling(
     return turns.join(carried, STRETCH).withColumns(totals).drop("carried")
 
 
-def _prefixes(turns: DataFrame) -> DataFrame:
+def _prefixes(digests: DataFrame) -> DataFrame:
     """For each turn, the 128-bit hashes of its conversation `through` it and `before` it."""
-    digests = materialize(turns.select(*STRETCH, "turn", "digest").distinct())
     placed = _rolling(digests, {"n_turns": F.lit(1)}, F.sum, lambda a, b: a + b)
     marks = {half: F.xxhash64(F.lit(half), "n_turns", "digest") for half in PREFIX[1:]}
     rolled = _rolling(placed, marks, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
@@ -85,9 +107,9 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     return rolled.select(*STRETCH, F.struct(*PREFIX).alias("through"), before.alias("before"))
 
 
-def _maximal_stretches(turns: DataFrame) -> DataFrame:
+def _maximal_stretches(digests: DataFrame) -> DataFrame:
     """The stretches of the conversations to keep, each with its number `part`."""
-    prefixes = materialize(_prefixes(turns))
+    prefixes = materialize(_prefixes(digests))
     # Both sides are reduced to one row per hash first, however many conversations open alike.
     continued = prefixes.select("before.*").distinct()
     maximal = (
@@ -118,10 +140,17 @@ def format_chats(
 
     Of equal conversations the smallest `conv_id` stays, with their number in `n_copies`. Returns
     `(conv_id, part, n_copies, n_turns, text, trained_spans)`. A conversation is one row, part 0,
-    unless its turn numbers reach `stretch_turns`; then its parts add up to it. `trained_spans`
-    are the `(start, end)` code points, from 0, of what the trained role says, closer included.
+    unless it has more than `stretch_turns` turns or its numbers reach that; then its parts add up
+    to it. `trained_spans` are the `(start, end)` code points, from 0, of what the trained role
+    says, closer included. No turn is ever cut, however long, and an empty log gives no rows.
     """
+    if stretch_turns < 1:
+        raise ValueError("stretch_turns must be positive")
     turns = _turns(log, stretch_turns)
+    digests = materialize(turns.select(*STRETCH, "turn", "digest").distinct())
+    crowded = _crowded_numbers(digests, stretch_turns)
+    if not crowded.isEmpty():
+        turns, digests = (_recut(rows, crowded, stretch_turns) for rows in (turns, digests))
     role, text = (_defused(F.col(name), template) for name in ("role", "text"))
     heading = F.concat(F.lit(template.opener), role, F.lit(template.after_role))
     said = F.concat(text, F.lit(template.closer))
@@ -138,7 +167,7 @@ def format_chats(
     end = F.sum(F.length("piece")).over(_so_far()) - len(template.after_turn)
     span = F.struct((F.col("end") - F.col("trained_chars")).alias("start"), "end")
     return (
-        stretches.join(_maximal_stretches(turns), STRETCH)
+        stretches.join(_maximal_stretches(digests), STRETCH)
         .select(*STRETCH, "part", "n_copies", F.inline("pieces"))
         .withColumn("end", end)
         .withColumn("span", F.when(F.col("trained_chars").isNotNull(), span))
