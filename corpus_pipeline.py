@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill import files
 from tunemill.llm.corpus import in_fold, read_table
 from tunemill.llm.jaccard_join import drop_near_duplicates
 from tunemill.llm.language import fit_languages, identify_languages
@@ -75,16 +76,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the folder's documents, and return what the last one made.
 
     Each result is written as Parquet, under the stage's name, and read again for the next stage.
     Without an `output` folder they go to the shared folder and last until the program ends.
+
+    A result gets its name only when it is whole. `resume` goes on after the stages that an earlier
+    run over the same corpus finished; any other result in the way is a `FileExistsError`.
     """
     folder = output or scratch_path(spark, "pipeline")
     rows = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        rows = write_table(stage(spark, rows, sf_dir), f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        if not files.exists(spark, path):
+            with files.new_folder(spark, folder, "draft") as draft:
+                write_table(stage(spark, rows, sf_dir), draft)
+                files.rename(spark, draft, path)
+            resume = False
+        elif not resume:
+            raise FileExistsError(f"{path} exists")
+        rows = spark.read.parquet(path)
     return rows
 
 
@@ -93,8 +107,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder that gets a Parquet table for each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages finished earlier")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.corpus, arguments.output)
+    run(build_session("corpus pipeline"), arguments.corpus, arguments.output, arguments.resume)
 
 
 if __name__ == "__main__":

@@ -1,6 +1,7 @@
 """The five stages, one after the other."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -62,3 +63,21 @@ def test_every_stage_takes_awkward_rows_and_empty_tables(spark, sample_dir, stag
     assert stage is corpus_pipeline.pack_sequences or result.dtypes == docs.dtypes
     assert {row.doc_id for row in result.collect()} <= {None, *range(len(rows))}
     assert stage(spark, docs.limit(0), sample_dir).collect() == []
+
+
+def test_a_failed_run_resumes_after_its_last_whole_stage(spark, sample_dir, tmp_path, monkeypatch):
+    def run(*conditions: str, resume: bool = False):
+        stages = [
+            (f"stage_{n}", lambda spark, docs, folder, condition=condition: docs.where(condition))
+            for n, condition in enumerate(conditions)
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, sample_dir, str(tmp_path), resume)
+
+    failing = "raise_error(concat('outage at ', doc_id)) IS NULL"
+    with pytest.raises(SparkRuntimeException, match="outage"):
+        run("doc_id IN (1, 2, 3)", failing)
+    assert [folder.name for folder in tmp_path.glob("stage_*")] == ["stage_0"]
+    with pytest.raises(FileExistsError):
+        run("true", "true")
+    assert texts_of(run(failing, "doc_id > 1", resume=True)).keys() == {2, 3}
