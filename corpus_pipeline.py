@@ -4,6 +4,7 @@
 
 The corpus folder holds `documents.parquet` and `labels.parquet`. A stage takes the session, the
 documents that the stage before it kept, and that folder. All but the last return documents.
+Every stage reads texts whole, leaves out extra columns, and makes an empty table of an empty one.
 """
 
 import argparse
@@ -27,7 +28,8 @@ DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; without labels it rejects none.
 
-    A third of the labels is left unused, so that the filter can be measured on them.
+    A third of the labels is left unused, so that the filter can be measured on them. Each row is
+    judged by itself, whether its id is null or repeated, and a null text as an empty one.
     """
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(folds=3, fold=1))
     model = fit_quality(docs, labels, metadata=[SIZE_CLASS])
@@ -38,6 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents whose language cannot be told, such as null texts and bare numbers.
 
     The languages are learnt from the `lang` of four fifths of the documents; it stays unchanged.
+    Each row is judged by itself, whether its id is null or repeated.
     """
     model = fit_languages(docs.where(~in_fold(folds=5, fold=0)))
     return identify_languages(docs, model).where("accepted").select(*DOCUMENT)
@@ -46,7 +49,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each recurring line template in its first document only, and recount `n_chars`.
 
-    A document that consisted of such lines alone goes. So do rows with a null or repeated id.
+    A document that consisted of such lines alone goes. So do rows without an id; of a repeated id
+    one stays. Null and empty texts stay as they are.
     """
     is_changed = F.col("lines_dropped") > 0
     return (
@@ -58,12 +62,19 @@ def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the document with the smallest id.
+
+    Null and empty texts are copies of nothing. Rows without an id go; of a repeated id one stays.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every word of every document its place in a training sequence."""
+    """Give every word of every document its place in a training sequence.
+
+    A text without words gets a piece without a bin, and a null source conflicts with none. Rows
+    without an id go; of a repeated id one counts.
+    """
     return pack_documents(docs)
 
 

@@ -129,7 +129,8 @@ def identify_languages(
     Each row is judged by its whole `text` alone, without a shuffle, so repeated rows and null ids
     stay. Ties go to the first language by name. Texts that are null or have no letter get `und`
     and a score of 0 and are rejected, as are all texts if the model had nothing to learn from.
-    Columns of the three names are replaced, and all others kept.
+    Columns of the three names are replaced, and all others kept. A very long text is judged by the
+    mean over all of it, and an empty table stays empty.
     """
 
     @F.arrow_udf("language string, score double, error double")

@@ -142,6 +142,8 @@ def drop_template_lines(
     With `keep_first`, a template stays in the document with the smallest id, so that no content
     vanishes from the corpus altogether. Other lines stay exactly as they are, a null text stays
     null, and a text may become empty. A column of that name is replaced, and all others kept.
+    Lines of any length are compared whole. Rows without an id go, a repeated id keeps its greatest
+    text, and an empty table stays empty.
     """
     doomed = template_lines(docs, rule)
     if keep_first:

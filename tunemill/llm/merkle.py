@@ -81,7 +81,8 @@ def merkle_tree(text: Column) -> Column:
 def fingerprint(docs: DataFrame) -> DataFrame:
     """Add the `tree` of each `text`, without a shuffle.
 
-    Repeated rows and null ids stay. A column of that name is replaced, and all others kept.
+    Repeated rows and null ids stay. A column of that name is replaced, and all others kept. A null
+    text has the tree of the empty one, a tree grows with its text, and an empty table stays empty.
     """
     return docs.withColumn("tree", merkle_tree(F.col("text")))
 

@@ -69,7 +69,7 @@ def pack(items: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_P
     piece: `(doc_id, piece, token_start, n_tokens, source, cluster, bin_id, bin_offset)`. A null
     source or cluster conflicts with nothing. A document with a null count or no tokens gets one
     empty piece without a bin. Ties go to the smaller id and the older bin. Other columns are
-    ignored, and ids treated as in `one_row_per_id`.
+    ignored, and ids treated as in `one_row_per_id`. An empty table gives no pieces.
 
     Pieces are dealt by a hash of their id into shards of about `shard_pieces`, which are packed
     side by side. That spreads a large source or cluster evenly, whatever the input's partitions.
@@ -139,7 +139,8 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     A document's cluster is the least hash among its five-word shingles. Copies always agree in it,
     and near copies with a chance equal to their Jaccard similarity. To pack by the tokens of a
-    model or by exact groups of near copies, call `pack` with those columns.
+    model or by exact groups of near copies, call `pack` or `pack_tokens` with those columns. Null
+    and empty texts have no words and no cluster; all other cases are as in `pack`.
     """
 
     @F.arrow_udf("n_tokens long, cluster long")

@@ -87,7 +87,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Each row is scored by its whole `text` and the model's metadata, without a shuffle, so repeated
     rows and null ids stay. A null text scores like an empty one. Columns of the two names are
-    replaced, and all others kept.
+    replaced, and all others kept. No text is cut, however long, and an empty table stays empty.
     """
 
     @F.arrow_udf("double")

@@ -32,7 +32,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids` for each whole `text`, as `tokenizers` gives them without added tokens.
 
     Null and empty texts have no tokens. Rows are encoded one by one, so repeated rows and null
-    ids stay. A column of that name is replaced, and all others kept.
+    ids stay. A column of that name is replaced, and all others kept. Of equal merges the leftmost
+    goes first. Nothing is truncated or padded, and an empty table stays empty.
     """
 
     @F.arrow_udf("array<int>")
@@ -49,7 +50,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the text of `token_ids`, special tokens included.
 
     A null list gives the empty text. Null and unknown ids are skipped, and bytes that make no
-    character become U+FFFD. A column of that name is replaced, and all others kept.
+    character become U+FFFD. A column of that name is replaced, and all others kept. Every row
+    stays, a list of any length is decoded whole, and an empty table stays empty.
     """
 
     @F.arrow_udf("string")

@@ -94,7 +94,8 @@ def score_toxicity(docs: DataFrame, model: SubwordSoftmax) -> DataFrame:
 
     Each row is scored by its whole `text` alone, without a shuffle, so repeated rows and null ids
     stay. Null and empty texts score like a text without insults. Columns of the two names are
-    replaced, and all others kept.
+    replaced, and all others kept. A very long text is judged by the mean over all of it, and an
+    empty table stays empty.
     """
 
     @F.arrow_udf("double")

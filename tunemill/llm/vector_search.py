@@ -57,7 +57,8 @@ def nearest_neighbours(
 
     A query is never its own neighbour, and meets only vectors of its own length. Rows take no part
     if the id is null or the vector is null, zero, or holds a null or non-finite value. Of rows
-    with the same id, the greatest vector counts.
+    with the same id, the greatest vector counts. A query with fewer than `k` candidates gets them
+    all, and an empty table on either side gives no rows.
     """
     if min(k, arrays, shard_rows, block_rows) < 1 or not 0 <= miss_rate < 1:
         raise ValueError("counts must be positive, and miss_rate from 0 to below 1")
