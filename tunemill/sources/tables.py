@@ -9,9 +9,11 @@ ROW_ADDRESSES = {
     "book_lines": ["book_id", "byte_offset"],
     "documents": ["doc_id"],
     "chart_lines": LINE_ADDRESS,
+    "songs": ["song_id"],
     "song_lines": LINE_ADDRESS,
     "play_messages": MESSAGE_ADDRESS,
     "listening_history": ["listener", "play_time"],
+    "history_requests": ["request_id"],
 }
 SMALLEST_WORTH_SPREADING = 512 << 10
 ROW_GROUP_BYTES = 128 << 20
