@@ -70,3 +70,17 @@ def test_a_loop_keeps_its_rows_shuffled_and_frees_them(plays, details, no_broadc
         assert "InMemoryTableScan" in plan_of(rows.join(details))
         assert rows.join(details).count() == 4001
     assert "InMemoryTableScan" not in plan_of(rows.join(details))
+
+
+def test_a_loop_broadcasts_no_more_in_all_than_one_join_may(spark, plays):
+    table, broadcasts = spark.range(50).toDF("key"), []
+    expected = rows_of(plays.join(table, "key"))
+    with (
+        temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}),
+        joined_repeatedly(plays, ["key"]) as rows,
+    ):
+        for _ in range(4):
+            joined = rows.join(table)
+            assert_rows(joined, expected)
+            broadcasts.append("BroadcastHashJoin Inner" in plan_of(joined))
+    assert broadcasts == [True, True, False, False]

@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.sizes import fits_broadcast
+from tunemill.operators.sizes import busy_tasks, estimated_bytes, fits_broadcast
 from tunemill.scratch import materialize
-from tunemill.session import shuffle_partitions
+from tunemill.session import broadcast_limit, shuffle_partitions
 
 # A hot key is cut into pieces of which this many make up one task's share of the rows.
 PIECES_PER_TASK = 4
@@ -35,6 +35,7 @@ class SkewedRows:
         self._on = list(on)
         self._keep_shuffled = keep_shuffled
         self._kept: DataFrame | None = None
+        self._broadcast_room = broadcast_limit(rows.sparkSession)
 
     @cached_property
     def _hot_keys(self) -> DataFrame:
@@ -58,17 +59,28 @@ class SkewedRows:
         salted = self._with_salt(self._rows, F.pmod(scatter, "_pieces"))
         if self._keep_shuffled:
             key = [*self._on, "_salt"]
-            tasks = shuffle_partitions(salted.sparkSession)
+            tasks = busy_tasks(self._rows)
             salted = self._kept = salted.repartition(tasks, *key).sortWithinPartitions(*key).cache()
         return salted
 
+    def _may_broadcast(self, side: DataFrame) -> bool:
+        """Whether the side fits what earlier joins have left of the limit; if so, it is charged."""
+        size = estimated_bytes(side)
+        if size > self._broadcast_room:
+            return False
+        self._broadcast_room -= size
+        return True
+
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join as `lookup` does."""
-        if fits_broadcast(table):
+        if self._may_broadcast(table):
             return self._rows.join(F.broadcast(table), self._on, how)
-        if fits_broadcast(self._rows):
+        if self._may_broadcast(self._rows):
             return self._rows.join(table, self._on, how)
         copies = self._with_salt(table, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+        if self._keep_shuffled:
+            # Spark judges each join by itself, and would go on broadcasting in every turn.
+            copies = copies.hint("merge")
         return self._salted().join(copies, [*self._on, "_salt"], how).drop("_salt")
 
     def release(self) -> None:
@@ -143,7 +155,10 @@ def standing_lookup(
 
 @contextmanager
 def joined_repeatedly(rows: DataFrame, on: Sequence[str]) -> Iterator[SkewedRows]:
-    """For loops of lookups from the same rows, which are then counted and shuffled only once."""
+    """For loops of lookups from the same rows, which are then counted and shuffled only once.
+
+    The session's limit on a broadcast holds for all turns of the loop together.
+    """
     skewed = SkewedRows(rows, on, keep_shuffled=True)
     try:
         yield skewed
