@@ -5,9 +5,11 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import SONG_HEADER, at, message, payload, song_line
 from tests.support import assert_rows, write_lines
+from tunemill.plans.catalog import possible_plays
 from tunemill.sources.catalog_file import read_catalog_file
 from tunemill.sources.keyed_table import TIER_FOLDERS, KeyedTable
 from tunemill.streaming.feed_metrics import read_flush_counts, record_flush_counts
@@ -73,6 +75,33 @@ def test_the_job_waits_until_the_table_can_be_written(spark, stage, history_job,
     assert KeyedTable(spark, stage.table).read_unmerged().count() == 1
 
 
+def test_each_message_is_parsed_once_despite_a_large_catalog_and_a_failed_write(
+    spark, stage, history_job, monkeypatch, no_broadcasts
+):
+    commit, outages = KeyedTable._commit, [OSError("outage made up for the test")]
+    parsed = spark.sparkContext.accumulator(0)
+
+    def unreliable_commit(*arguments):
+        if outages:
+            raise outages.pop()
+        commit(*arguments)
+
+    @F.udf("binary")
+    def counted(body):
+        parsed.add(1)
+        return body
+
+    def counting(messages):
+        return possible_plays(messages.withColumn("payload", counted("payload")))
+
+    monkeypatch.setattr(KeyedTable, "_commit", unreliable_commit)
+    monkeypatch.setattr("tunemill.streaming.history.possible_plays", counting)
+    stage.deliver([message(1, payload()), message(2, payload("Bo")), message(3, b"{")])
+    history_job(replace(DRAIN, first_wait_seconds=0.01))
+    assert_rows(stored(spark, stage), [("Ann", "Tune", 2.0), ("Bo", "Tune", 2.0)])
+    assert not outages and parsed.value == 3
+
+
 def test_fifty_batches_leave_few_folders_and_no_working_tables(
     spark, stage, history_job, no_broadcasts
 ):

@@ -12,7 +12,7 @@ from tunemill.sources.feed import Feed
 from tunemill.sources.messages import check_messages
 from tunemill.sources.quarantine import OK
 from tunemill.streaming.history import FLUSH_SECONDS, FLUSHING
-from tunemill.streaming.runner import LIVE, Schedule, consume, mirroring
+from tunemill.streaming.runner import LIVE, Schedule, cached, consume, mirroring
 
 FLUSH_COUNTS = {"interval_start": "timestamp_ntz"} | dict.fromkeys(FATES, "bigint")
 
@@ -56,7 +56,7 @@ def record_flush_counts(
         table.append(with_matches(messages).groupBy("interval_start").agg(*fate_counts()), batch)
 
     with standing_lookup(name_counts(songs), ["song"], "left") as with_matches:
-        consume(spark, feed, decode, append, progress_path, schedule)
+        consume(spark, feed, decode, append, progress_path, schedule, hold=cached)
 
 
 def read_flush_counts(spark: SparkSession, table_path: str) -> DataFrame:

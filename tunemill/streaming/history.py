@@ -1,6 +1,7 @@
 """From the feed to the listening history: parse, add the song's details, upsert."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from tunemill.plans.catalog import (
     possible_plays,
 )
 from tunemill.plans.history import MEAN_COLUMNS, hourly_means
-from tunemill.schemas import CATALOG, HISTORY, LISTENER_HOUR, PLAY, ddl
+from tunemill.schemas import CATALOG, HISTORY, LISTENER_HOUR, MESSAGE_ADDRESS, PLAY, ddl
+from tunemill.session import shuffle_partitions
 from tunemill.sources.batch_table import Batch, BatchTable
 from tunemill.sources.catalog_file import read_catalog_file
 from tunemill.sources.feed import Feed
@@ -76,22 +78,32 @@ def upsert_plays(
     `songs` are read once, at the start. The table orders writes by when their messages were
     received, so neither the cut of the batches nor a repeated batch changes the result.
     """
+    spark = songs.sparkSession
 
-    def flush(messages: DataFrame, batch: Batch) -> None:
-        with cached(with_songs(messages)) as joined:
-            fates = joined.agg(*fate_counts()).first()
-            plays = joined.where(F.col("catalog_rows").isNotNull())
-            table.upsert(last_plays(plays), batch, unique=True)
-            table.merge_tiers()
-            if after_flush is not None:
-                after_flush(plays, batch)
+    def decode(messages: DataFrame) -> DataFrame:
+        # Parsing is the costly part, and a feed's files or partitions may be few and uneven.
+        tasks = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        return possible_plays(messages.repartition(tasks, *MESSAGE_ADDRESS))
+
+    @contextmanager
+    def match(decoded: DataFrame) -> Iterator[DataFrame]:
+        with cached(decoded), cached(with_songs(decoded)) as joined:
+            yield joined
+
+    def flush(joined: DataFrame, batch: Batch) -> None:
+        fates = joined.agg(*fate_counts()).first()
+        plays = joined.where(F.col("catalog_rows").isNotNull())
+        table.upsert(last_plays(plays), batch, unique=True)
+        table.merge_tiers()
+        if after_flush is not None:
+            after_flush(plays, batch)
         print(
             f"Batch {batch.number}: flushed {fates.records} records from {fates.messages}"
             f" messages; dropped {fates.malformed} malformed and {fates.unmatched} unmatched"
         )
 
     with standing_lookup(current_songs(songs), ["song"], "left") as with_songs:
-        consume(songs.sparkSession, feed, possible_plays, flush, progress_path, schedule)
+        consume(spark, feed, decode, flush, progress_path, schedule, hold=match)
 
 
 def show_joined_plays(
@@ -114,7 +126,7 @@ def show_joined_plays(
     for title, columns in {"Song": CATALOG, "Play": PLAY, "Joined": HISTORY}.items():
         print(f"{title} schema:\n{StructType.fromDDL(ddl(columns)).treeString()}")
     with standing_lookup(named_songs(songs), ["song"]) as with_songs:
-        consume(spark, feed, decode, show, progress_path, schedule)
+        consume(spark, feed, decode, show, progress_path, schedule, hold=cached)
 
 
 def maintain_hourly_means(

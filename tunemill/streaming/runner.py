@@ -3,7 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from itertools import count
 from typing import TypeVar
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 BatchWriter = Callable[[DataFrame, Batch], None]
+BatchHolder = Callable[[DataFrame], AbstractContextManager[DataFrame]]
 
 LONGEST_WAIT_SECONDS = 60
 POLL_SECONDS = 0.05
@@ -143,17 +144,22 @@ def run_stream(
     progress_path: str,
     schedule: Schedule,
     mode: str = "append",
+    hold: BatchHolder = nullcontext,
 ) -> None:
-    """Hand every micro-batch to `write`, continuing from the progress that is saved in a folder."""
+    """Hand every micro-batch to `write`, continuing from the progress that is saved in a folder.
+
+    `write` gets what `hold` makes of the batch. That lasts through all attempts to write it.
+    """
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
         # The query's id is kept with its progress, so it is the same after a restart.
         stream = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         running = rows.sparkSession.streams.get(stream)
-        schedule.retrying(
-            lambda: write(batch_rows, Batch(stream, number)),
-            is_wanted=lambda: running.isActive and _is_readable(batch_rows),
-        )
+        with hold(batch_rows) as held:
+            schedule.retrying(
+                lambda: write(held, Batch(stream, number)),
+                is_wanted=lambda: running.isActive and _is_readable(batch_rows),
+            )
 
     query = (
         rows.writeStream.outputMode(mode)
@@ -180,12 +186,14 @@ def consume(
     progress_path: str,
     schedule: Schedule,
     mode: str = "append",
+    hold: BatchHolder = nullcontext,
 ) -> None:
     """Run `prepare(messages)` as a stream. Only a job's first start heeds the feed's `start`."""
     backlog = feed.backlog_to_skip(spark)
     # An empty backlog leaves no batch behind, so a marker says that the job has been attached.
     marker = f"{progress_path}/attached"
     if not (backlog is None or files.exists(spark, marker) or has_progress(spark, progress_path)):
-        run_stream(prepare(backlog), write, progress_path, replace(schedule, drain=True), mode)
+        draining = replace(schedule, drain=True)
+        run_stream(prepare(backlog), write, progress_path, draining, mode, hold)
         files.create_text(spark, marker, feed.location)
-    run_stream(prepare(feed.read(spark)), write, progress_path, schedule, mode)
+    run_stream(prepare(feed.read(spark)), write, progress_path, schedule, mode, hold)
