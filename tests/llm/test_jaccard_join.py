@@ -109,7 +109,14 @@ def test_a_task_sends_two_rows_of_a_hot_block_to_one_place_however_many_hold_it(
 
 def test_the_sample_documents(spark, sample_dir):
     texts = dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
-    assert_rows(document_similarity(spark, sample_dir), [row[:3] for row in all_pairs(texts)])
+    assert_rows(document_similarity(spark, sample_dir), all_pairs(texts))
+
+
+def test_every_link_within_a_crowd_of_documents_is_counted(spark, tmp_path):
+    base = words("crowd", 80)
+    texts = [" ".join([*base[: n % 80], f"x{n}", *base[n % 80 + 1 :]]) for n in range(600)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(document_similarity(spark, str(tmp_path)), all_pairs(dict(enumerate(texts))))
 
 
 def test_awkward_rows(spark):

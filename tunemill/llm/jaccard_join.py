@@ -315,5 +315,5 @@ def _components(found: DataFrame) -> DataFrame:
 
 
 def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies: 80% of five-word shingles in common, or a chain."""
-    return similarity_classes(read_table(spark, data_dir, "documents"), count_links=False)
+    """Every document's group of near copies and its number of links, at 80% of 5-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))

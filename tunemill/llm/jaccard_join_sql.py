@@ -21,9 +21,12 @@ links AS (
     FROM sized a JOIN sized b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
     HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))),
+degrees AS (
+    SELECT doc_id, n_shingles, count(*) FILTER (partner != doc_id) AS n_links
+    FROM sizes LEFT JOIN links USING (doc_id) GROUP BY ALL),
 reach AS (
     SELECT doc_id AS origin, doc_id FROM sizes
     UNION
     SELECT origin, partner FROM reach JOIN links USING (doc_id))
-SELECT doc_id, n_shingles, min(origin) AS component_id
-FROM sizes JOIN reach USING (doc_id) GROUP BY ALL"""
+SELECT doc_id, n_shingles, min(origin) AS component_id, n_links
+FROM degrees JOIN reach USING (doc_id) GROUP BY ALL"""
