@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tunemill.models.common import report
 from tunemill.operators.joins import lookup
+from tunemill.operators.lda import log_likelihood
 from tunemill.operators.pairs import match_within
 from tunemill.plans.terms import count_terms
 from tunemill.scratch import materialize, scratch_path, write_table
@@ -69,7 +70,7 @@ def _fit(vectors: DataFrame, topics: int) -> LDAModel:
         lda = LDA(k=topics, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[1.0])
         return lda.setSeed(seed).setMaxIter(iterations).fit(vectors)
 
-    trials = [fit(seed, TRIAL_ITERATIONS).logLikelihood(vectors) for seed in range(TRIAL_STARTS)]
+    trials = [log_likelihood(fit(seed, TRIAL_ITERATIONS), vectors) for seed in range(TRIAL_STARTS)]
     return fit(trials.index(max(trials)), ITERATIONS)
 
 
